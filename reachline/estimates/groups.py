@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -34,7 +35,10 @@ def jointly_cut_groups(log: DataFrame) -> DataFrame:
 
 
 def demand_segments(purchases: DataFrame, segments: int, fewest_purchases: int) -> DataFrame:
-    """Cluster the areas by their shares of purchases in each hour of the day, with k-means."""
+    """Cluster the areas by their shares of purchases in each hour of the day, with k-means.
+
+    Segments are numbered from the earliest to the latest mean hour of ordering.
+    """
     shares = f"""transform(sequence(0, {HOURS_PER_DAY - 1}),
                            hour -> zeroifnull(by_hour[hour]) / purchase_count)"""
     profiles = checkpoint(
@@ -49,7 +53,8 @@ def demand_segments(purchases: DataFrame, segments: int, fewest_purchases: int)
         .where(F.col("purchase_count") >= fewest_purchases)
         .select(AREA, "purchase_count", F.expr(shares).alias("profile"))
     )
-    centres = constant(_centres(profiles, segments), "array<array<double>>")
+    by_mean_hour = sorted(_centres(profiles, segments), key=partial(np.dot, range(HOURS_PER_DAY)))
+    centres = constant(by_mean_hour, "array<array<double>>")
     distances = F.transform(centres, lambda centre: distance(centre, F.col("profile")))
     return profiles.withColumn("distances", distances).selectExpr(
         AREA,
@@ -63,13 +68,13 @@ def _centres(profiles: DataFrame, count: int) -> list[list[float]]:
     """The converged centres of the best of several starts, or the profiles if there are few."""
     few = profiles.select("profile").distinct().take(count + 1)
     if len(few) <= count:
-        return sorted(profile for (profile,) in few)
+        return [profile for (profile,) in few]
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
 
     def attempt(seed: int) -> tuple[int, float, list[list[float]]]:
         model = KMeans(k=count, seed=seed, maxIter=500, tol=0.0).fit(vectors)
         unused = count - sum(size > 0 for size in model.summary.clusterSizes)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        centres = [centre.tolist() for centre in model.clusterCenters()]
         return unused, model.summary.trainingCost, centres
 
     attempts = [partial(attempt, seed) for seed in range(_KMEANS_STARTS)]

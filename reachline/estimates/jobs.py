@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.estimates import baseline, causal, delivery, demand, effects, groups, policy, sketches
 from reachline.functions.clock import Moment
 from reachline.plans.facts import current_purchases
-from reachline.plans.mart import corrected_area_hours, corrected_inputs, raw_area_hours
+from reachline.plans.hours import Calendar
+from reachline.plans.mart import raw_area_hours
 from reachline.plans.runs import episodes, log_history, log_runs
-from reachline.schemas import LOADED_AT, PURCHASE_ID
+from reachline.schemas import AMOUNT, AREA, LOADED_AT, PURCHASE_ID, RECEIVED
 from reachline.session import checkpoint, materialize
 from reachline.sources.raw import RawTables
 from reachline.sources.store import output_table
@@ -110,13 +111,12 @@ def episode_causal_loss(
 ) -> DataFrame:
     """Estimate each reduction's revenue loss, with an interval, from similar unreduced areas."""
     raw = RawTables(spark, data_dir)
-    events, purchases, calendar = corrected_inputs(raw)
-    purchases = materialize(purchases.drop(PURCHASE_ID, LOADED_AT))
+    purchases = materialize(current_purchases(raw.purchases).select(AREA, RECEIVED, AMOUNT))
     return causal.episode_losses(
         episodes(log_runs(raw.radius_log)),
-        corrected_area_hours(events, purchases, calendar),
+        raw_area_hours(raw, purchases),
         groups.demand_segments(purchases, segments, fewest_purchases),
-        calendar,
+        Calendar.of(raw.hourly_periods),
         confidence,
     )
 
@@ -125,7 +125,7 @@ def radius_recommendation(
     spark: SparkSession, data_dir: str, euros_per_minute: float = 0.6, step_meters: int = 500
 ) -> DataFrame:
     """Recommend a radius per area and hour of week, given the price of a minute of delivery."""
-    events, purchases, calendar = corrected_inputs(RawTables(spark, data_dir))
-    purchases = materialize(purchases.drop(PURCHASE_ID, LOADED_AT))
-    area_hours = checkpoint(corrected_area_hours(events, purchases, calendar))
+    raw = RawTables(spark, data_dir)
+    purchases = materialize(current_purchases(raw.purchases).drop(PURCHASE_ID, LOADED_AT))
+    area_hours = checkpoint(raw_area_hours(raw, purchases))
     return policy.recommended_radii(purchases, area_hours, euros_per_minute, step_meters)

@@ -24,13 +24,13 @@ MICROS_PER_HOUR = HOUR // MICROSECOND
 # A Monday midnight before every real time: ticks are never negative and weeks start on Monday.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
-ColumnOrName = Column | str
+ColumnOrSql = Column | str
 Moment = datetime | date | str
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+def as_column(value: ColumnOrSql) -> Column:
+    """The column itself, or the column for a name or another SQL expression."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def as_datetime(value: Moment) -> datetime:
@@ -43,57 +43,57 @@ def moment(value: Moment) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_datetime(value)}'")
 
 
-def whole_times(dividend: ColumnOrName, divisor: int | timedelta) -> Column:
+def whole_times(dividend: ColumnOrSql, divisor: int | timedelta) -> Column:
     """Integer division, truncated towards zero, of a number or of an interval."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def ticks(time: ColumnOrName, unit: timedelta) -> Column:
+def ticks(time: ColumnOrSql, unit: timedelta) -> Column:
     """The number of the minute, hour, day or week that holds ``time``."""
     return whole_times(as_column(time) - F.expr(_ORIGIN), unit)
 
 
-def tick_start(tick: ColumnOrName, unit: timedelta) -> Column:
+def tick_start(tick: ColumnOrSql, unit: timedelta) -> Column:
     """The time at which a tick begins; the inverse of `ticks`."""
     return F.expr(_ORIGIN) + F.lit(unit) * as_column(tick)
 
 
-def day_date(day: ColumnOrName) -> Column:
+def day_date(day: ColumnOrSql) -> Column:
     """The calendar date of a day tick."""
     return tick_start(day, DAY).cast("date")
 
 
-def hour_of_week(hour: ColumnOrName) -> Column:
+def hour_of_week(hour: ColumnOrSql) -> Column:
     """An hour tick's place in the week, from 0 (Monday 00:00) to 167 (Sunday 23:00)."""
     return (as_column(hour) % HOURS_PER_WEEK).cast("int")
 
 
-def boundaries_crossed(start: ColumnOrName, end: ColumnOrName, unit: timedelta = MINUTE) -> Column:
+def boundaries_crossed(start: ColumnOrSql, end: ColumnOrSql, unit: timedelta = MINUTE) -> Column:
     """How often the clock passes a whole unit: from 00:00:59 to 00:01:00 is one minute."""
     return ticks(end, unit) - ticks(start, unit)
 
 
-def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+def elapsed_micros(start: ColumnOrSql, end: ColumnOrSql) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds."""
     return whole_times(as_column(end) - as_column(start), MICROSECOND)
 
 
-def nearest_hour(time: ColumnOrName) -> Column:
+def nearest_hour(time: ColumnOrSql) -> Column:
     """The tick of the closest whole hour; half past rounds up."""
     return ticks(as_column(time) + HOUR / 2, HOUR)
 
 
-def add_month(time: ColumnOrName) -> Column:
+def add_month(time: ColumnOrSql) -> Column:
     """The same time of day one calendar month later, clamped to the month's last day."""
     return as_column(time) + F.expr("INTERVAL 1 MONTH")
 
 
-def month_start(time: ColumnOrName) -> Column:
+def month_start(time: ColumnOrSql) -> Column:
     """The first day of the month that holds ``time``, as a date."""
     return F.trunc(as_column(time).cast("date"), "month")
 
 
-def previous_midnight(time: ColumnOrName) -> Column:
+def previous_midnight(time: ColumnOrSql) -> Column:
     """00:00 of the day before ``time``."""
     return tick_start(ticks(time, DAY) - 1, DAY)
 

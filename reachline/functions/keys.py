@@ -5,19 +5,19 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import ColumnOrName, as_column
+from reachline.functions.clock import ColumnOrSql, as_column
 
 # The text that stands for a null inside a surrogate key. Stored keys depend on it.
 NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(*parts: ColumnOrName) -> Column:
+def surrogate_key(*parts: ColumnOrSql) -> Column:
     """The MD5 of the parts as text, joined by dashes. Times drop trailing fractional zeros."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit(NULL_IN_KEY)) for part in parts]
     return F.md5(F.concat_ws("-", *texts))
 
 
-def normalized_id(value: ColumnOrName) -> Column:
+def normalized_id(value: ColumnOrSql) -> Column:
     """An id without surrounding spaces and with A to Z in lower case; null if nothing is left."""
     lowered = F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
     return F.nullif(lowered, F.lit(""))

@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import ColumnOrName, as_column
+from reachline.functions.clock import ColumnOrSql, as_column
 
 
-def cents(amount: ColumnOrName) -> Column:
+def cents(amount: ColumnOrSql) -> Column:
     """An amount in euros as whole cents; a missing amount is 0."""
     return F.zeroifnull(F.rint(as_column(amount) * 100).cast("long"))
 
 
-def euros(amount: ColumnOrName) -> Column:
+def euros(amount: ColumnOrSql) -> Column:
     """An amount in cents as euros."""
     return as_column(amount) / 100

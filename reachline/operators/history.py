@@ -8,13 +8,13 @@ one-row summary of the other slices. Results are the same either way.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import ColumnOrName, as_column
+from reachline.functions.clock import ColumnOrSql, as_column
 from reachline.operators.relational import stack
 from reachline.session import BUSY_KEY_ROWS, checkpoint, materialize
 
@@ -26,76 +26,55 @@ _MAX_TASKS = 16_384
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
+_EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_SO_FAR = "OVER ({window} ROWS UNBOUNDED PRECEDING)"
+_IF_FILLED = "if({value} IS NULL, NULL, {position})"
+
 
 @dataclass(frozen=True)
 class Fold:
-    """A window calculation that can be put together from slices."""
-
-    value: Column
-    within: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Column], Column]
-    across: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column] = F.coalesce
-
-
-def _before(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _up_to(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _after(value: Column, window: WindowSpec) -> Column:
-    # LEAD ... IGNORE NULLS takes linear time; `first` over a frame open to the end is quadratic.
-    return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True)).over(window)
-
-
-def _total(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _max_before(value: Column, window: WindowSpec) -> Column:
-    return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _last_filled(value: Column, position: Column) -> Column:
-    return F.max_by(value, F.when(value.isNotNull(), position))
+    """A window calculation that can be put together from slices, as SQL templates.
 
+    ``within`` runs over the rows of a slice and ``summary`` reduces a slice to one value.
+    ``across`` runs over those values, and ``merge`` adds its result to that of ``within``.
+    """
 
-def _first_filled(value: Column, position: Column) -> Column:
-    return F.min_by(value, F.when(value.isNotNull(), position))
+    value: str
+    within: str
+    summary: str
+    across: str
+    merge: str = "coalesce({own}, {others})"
 
 
-def previous(value: ColumnOrName) -> Fold:
+def previous(value: str) -> Fold:
     """The nearest non-null value before the current row."""
-    return Fold(as_column(value), _before, _last_filled, _before)
+    nearest = "last({value}) IGNORE NULLS " + _EARLIER
+    return Fold(value, nearest, "max_by({value}, " + _IF_FILLED + ")", nearest)
 
 
-def carried(value: ColumnOrName) -> Fold:
+def carried(value: str) -> Fold:
     """The current row's value or, if that is null, the nearest non-null one before it."""
-    return Fold(as_column(value), _up_to, _last_filled, _before)
+    return replace(previous(value), within="last({value}) IGNORE NULLS " + _SO_FAR)
 
 
-def following(value: ColumnOrName) -> Fold:
+def following(value: str) -> Fold:
     """The nearest non-null value after the current row."""
-    return Fold(as_column(value), _after, _first_filled, _after)
+    # This takes linear time; `first` over a frame that is open to the end would be quadratic.
+    nearest = "lead({value}) IGNORE NULLS OVER ({window})"
+    return Fold(value, nearest, "min_by({value}, " + _IF_FILLED + ")", nearest)
 
 
-def previous_max(value: ColumnOrName) -> Fold:
+def previous_max(value: str) -> Fold:
     """The greatest value before the current row."""
-    return Fold(as_column(value), _max_before, lambda part, _: F.max(part), _max_before, F.greatest)
+    greatest = "max({value}) " + _EARLIER
+    return Fold(value, greatest, "max({value})", greatest, merge="greatest({own}, {others})")
 
 
-def running_total(value: ColumnOrName) -> Fold:
+def running_total(value: str) -> Fold:
     """The sum up to and including the current row, with nulls as 0."""
-    return Fold(
-        F.zeroifnull(value),
-        within=_total,
-        summarize=lambda part, _: F.sum(part),
-        across=lambda total, window: _total(total, window) - total,
-        merge=lambda own, earlier: own + F.zeroifnull(earlier),
-    )
+    total = "sum({value}) "
+    merge = "{own} + coalesce({others}, 0)"
+    return Fold(f"coalesce({value}, 0)", total + _SO_FAR, total, total + _EARLIER, merge)
 
 
 @dataclass(frozen=True)
@@ -138,35 +117,46 @@ class History:
         """Keep some rows; later scans no longer see the others."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_columns(self, **columns: Column) -> History:
+    def with_columns(self, **columns: ColumnOrSql) -> History:
         """Add columns computed from each row alone."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        added = {name: as_column(column) for name, column in columns.items()}
+        return replace(self, _rows=self._rows.withColumns(added))
 
     def scan(self, **folds: Fold) -> History:
         """Add one column per fold. Consecutive scans share a single shuffle and sort."""
         group = [*self.keys, _SLICE] if self.is_sliced else self.keys
-        window = Window.partitionBy(*group).orderBy(*self.order)
-        own = {name: fold.within(fold.value, window) for name, fold in folds.items()}
-        rows = self._rows.withColumns(own)
+        window = _window(group, self.order)
+        rows = self._rows.withColumns(
+            {name: _fill(fold.within, fold.value, window=window) for name, fold in folds.items()}
+        )
         if self.is_sliced:
-            whole = {
-                name: fold.merge(F.col(name), F.col("_others")[name])
+            merged = {
+                name: F.expr(fold.merge.format(own=name, others=f"_others.{name}"))
                 for name, fold in folds.items()
             }
-            rows = _attach(rows, self._other_slices(folds), group).withColumns(whole)
-        return replace(self, _rows=rows.drop("_others"))
+            rows = _attach(rows, self._other_slices(folds), group)
+            rows = rows.withColumns(merged).drop("_others")
+        return replace(self, _rows=rows)
 
     def _other_slices(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice with what the key's other slices contribute to each fold."""
-        position = F.struct(*self.order)
-        summaries = (
-            self._rows.where(F.col(_SLICE).isNotNull())
+        position, window = f"struct({', '.join(self.order)})", _window(self.keys, [_SLICE])
+        summaries = [_fill(f.summary, f.value, position=position).alias(n) for n, f in folds.items()]
+        others = [_fill(f.across, name, window=window).alias(name) for name, f in folds.items()]
+        return checkpoint(
+            self._rows.where(f"{_SLICE} IS NOT NULL")
             .groupBy(*self.keys, _SLICE)
-            .agg(*[fold.summarize(fold.value, position).alias(n) for n, fold in folds.items()])
+            .agg(*summaries)
+            .select(*self.keys, _SLICE, F.struct(*others).alias("_others"))
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        others = [fold.across(F.col(name), slices).alias(name) for name, fold in folds.items()]
-        return checkpoint(summaries.select(*self.keys, _SLICE, F.struct(*others).alias("_others")))
+
+
+def _window(group: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+
+
+def _fill(template: str, value: str, **parts: str) -> Column:
+    return F.expr(template.format(value=f"({value})", **parts))
 
 
 def _fair_share(spark: SparkSession, total_rows: int) -> int:

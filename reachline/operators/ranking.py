@@ -44,7 +44,7 @@ def describe_exactly(
     size = F.count("*")
     mean = F.sum(F.col(value).cast("decimal(19,0)")).cast("double") / size
     groups = values.groupBy(*keys).agg(size.alias("size"), mean.alias("mean"))
-    ranked = History.of(values, keys, [value]).scan(_rank=running_total(F.lit(1))).rows
+    ranked = History.of(values, keys, [value]).scan(_rank=running_total("1")).rows
 
     def interpolated(share: float) -> Column:
         distance = F.abs(F.col("_rank") - 1 - (F.col("size") - 1) * share)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.session import BROADCAST_BYTES, checkpoint
@@ -21,8 +21,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
 
     Spark applies the rank limit before the shuffle too, so each task sends one row per key.
     """
-    ranking = Window.partitionBy(*keys).orderBy(F.struct(*precedence).desc())
-    return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
+    order = ", ".join(f"`{name}` DESC" for name in precedence)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     every row of ``rows`` meets one of the copies. ``how`` is inner, left, semi or anti.
     """
     table = checkpoint(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachline.functions.clock import (
     MICROSECOND,
-    ColumnOrName,
+    ColumnOrSql,
     add_month,
     as_column,
     elapsed_micros,
@@ -22,7 +22,7 @@ def spread(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame
     return rows.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last))))
 
 
-def ticks_touched(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> tuple[Column, Column]:
+def ticks_touched(start: ColumnOrSql, end: ColumnOrSql, unit: timedelta) -> tuple[Column, Column]:
     """The first and the last tick that overlap the span, whose end is excluded."""
     return ticks(start, unit), ticks(as_column(end) - MICROSECOND, unit)
 

@@ -28,8 +28,9 @@ def precedence(rows: DataFrame, key: tuple[str, ...]) -> list[str]:
 
 def current_events(log: DataFrame) -> DataFrame:
     """The winning version for each area and time, among the log rows that are complete."""
-    complete = log.where(F.isnotnull(AREA) & F.isnotnull(EVENT_TIME) & F.isnotnull(RADIUS))
-    return greatest_per_key(complete, EVENT_KEY, precedence(log, EVENT_KEY))
+    complete = log.where(" AND ".join(f"{name} IS NOT NULL" for name in RADIUS_EVENT.names))
+    # Spark sorts much faster when the first column already tells most rows apart.
+    return greatest_per_key(complete, [EVENT_TIME, AREA], precedence(log, EVENT_KEY))
 
 
 def keyed_events(log: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def keyed_events(log: DataFrame) -> DataFrame:
 
 def current_purchases(purchases: DataFrame) -> DataFrame:
     """The winning version of each purchase that has an id."""
-    identified = purchases.where(F.isnotnull(PURCHASE_ID))
+    identified = purchases.where(f"{PURCHASE_ID} IS NOT NULL")
     return greatest_per_key(identified, PURCHASE_KEY, precedence(purchases, PURCHASE_KEY))
 
 

@@ -88,7 +88,7 @@ def hourly_financial_impact(
     Frontfill can give an area two defaults in one hour. The ids that then repeat are stored in a
     table of their own.
     """
-    rows = mart.original_mart(*mart.original_inputs(RawTables(spark, data_dir)))
+    rows = mart.raw_mart(RawTables(spark, data_dir))
     stored = output_table(spark, out_dir, "hourly_financial_impact").replace(rows).read()
     repeats = output_table(spark, out_dir, "repeated_mart_ids").replace(repeated_ids(stored))
     if not repeats.read().isEmpty():
@@ -100,7 +100,7 @@ def hourly_financial_impact_corrected(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the hourly mart with each purchase counted once and true reduced time."""
-    rows = mart.corrected_mart(*mart.corrected_inputs(RawTables(spark, data_dir)))
+    rows = mart.raw_mart(RawTables(spark, data_dir), corrected=True)
     table = output_table(spark, out_dir, "hourly_financial_impact_corrected")
     return table.replace(rows, audit=require_unique_ids).read()
 

@@ -1,7 +1,7 @@
 """The hourly mart: sales and reductions per area and hour, with week-over-week changes.
 
-Events are spread over the hours they cover and purchases are summed per hour before the two meet,
-so there is no range join, and a busy area has no more rows in the join than a quiet one.
+Events are spread over the hours they cover and added up together with the purchases. That takes
+one aggregation and no join, and a busy area's purchases are combined before they are shuffled.
 
 *Area hours* are the mart's rows in exact units: the ``hour`` tick, ``cents``, ``purchase_count``,
 ``reduction_count`` and, under the corrected rules, ``reduced_micros``.
@@ -9,7 +9,7 @@ so there is no range join, and a busy area has no more rows in the join than a q
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import (
@@ -17,15 +17,13 @@ from reachline.functions.clock import (
     HOURS_PER_WEEK,
     MICROS_PER_HOUR,
     MICROSECOND,
-    hour_of_week,
     nearest_hour,
     tick_start,
     ticks,
 )
 from reachline.functions.keys import surrogate_key
-from reachline.functions.money import cents, euros
+from reachline.functions.money import cents
 from reachline.operators.relational import stack
-from reachline.operators.spans import overlap_micros, spread, ticks_touched
 from reachline.plans.facts import current_purchases
 from reachline.plans.hours import Calendar
 from reachline.plans.runs import log_history
@@ -40,6 +38,7 @@ from reachline.schemas import (
     PERIOD_START,
     RECEIVED,
 )
+from reachline.session import checkpoint
 from reachline.sources.raw import RawTables
 
 SALES = ["cents", "purchase_count"]
@@ -59,106 +58,124 @@ def hourly_sales(purchases: DataFrame, time: str = RECEIVED) -> DataFrame:
 def with_prior_week(area_hours: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add the struct ``prior``: the area's measures seven days earlier, null without such a row.
 
-    Several earlier rows give one result row each. A window holds one hour of each week.
+    Takes one row per area and hour, so a window holds at most one row for each week.
     """
-    week_earlier = (
-        Window.partitionBy(AREA, hour_of_week("hour"))
-        .orderBy("hour")
-        .rangeBetween(-HOURS_PER_WEEK, -HOURS_PER_WEEK)
+    weeks = f"OVER (PARTITION BY {AREA}, hour % {HOURS_PER_WEEK} ORDER BY hour)"
+    earlier = ", ".join(f"lag({measure}) {weeks} AS {measure}" for measure in measures)
+    is_adjacent = f"lag(hour) {weeks} = hour - {HOURS_PER_WEEK}"
+    return area_hours.selectExpr("*", f"if({is_adjacent}, struct({earlier}), NULL) AS prior")
+
+
+def corrected_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+    """Area hours in which each purchase counts once and reduced time is the true overlap."""
+    opens, closes = f"hour * {MICROS_PER_HOUR}", f"(hour + 1) * {MICROS_PER_HOUR}"
+    overlap = f"least(end, {closes}) - greatest(start, {opens})"
+    touched = F.expr(f"start DIV {MICROS_PER_HOUR}"), F.expr(f"(end - 1) DIV {MICROS_PER_HOUR}")
+    event_hours = calendar.spread(_spans(events), *touched).selectExpr(
+        AREA,
+        "hour",
+        "int(hour BETWEEN first_hour AND last_hour) AS events",
+        f"if(hour BETWEEN first_hour AND last_hour, {DEFAULT}, NULL) AS {DEFAULT}",
+        f"if(is_radius_reduction = 1, {overlap}, 0) AS reduced_micros",
+        "coalesce(is_radius_reduction, 0) AS reduction_count",
     )
-    listed = area_hours.withColumn("prior", F.collect_list(F.struct(*measures)).over(week_earlier))
-    return listed.withColumn("prior", F.explode_outer("prior"))
+    return _add_up(event_hours, _sold(purchases, ticks(RECEIVED, HOUR))).drop("events")
 
 
 def original_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
-    """Area hours by the original rules, one row per default in force.
+    """Per area and hour, the array ``totals`` by the original rules, with one entry per default.
 
-    These rules count every pairing of an event with a purchase: sales repeat for each event that
-    covers the hour, and reductions for each purchase. A purchase on the hour counts in two hours.
+    An hour is covered by a real event, a frontfill event or both. The rules count every pairing of
+    an event with a purchase, so sales repeat for each event and reductions for each purchase. A
+    purchase on the hour counts in the hour before as well.
     """
-    is_reduction = F.col("is_radius_reduction") == 1
-    covered = (
-        _covered_hours(events, calendar)
-        .groupBy(AREA, "hour", DEFAULT)
-        .agg(
-            F.count("*").alias("events"),
-            F.sum(F.when(is_reduction, F.col("event_duration")).otherwise(0)).alias("duration"),
-            F.sum("is_radius_reduction").alias("reductions"),
-        )
-    )
-    earliest_hour = ticks(F.col(RECEIVED) - MICROSECOND, HOUR)
-    placed = spread(purchases, earliest_hour, ticks(RECEIVED, HOUR), "hour")
-    sales = placed.groupBy(AREA, "hour").agg(*sales_totals())
-    pairings = F.greatest("purchase_count", F.lit(1))
-    return _with_sales(covered, sales).select(
+    event_hours = _covered_hours(events, calendar).selectExpr(
         AREA,
         "hour",
-        DEFAULT,
-        *[(F.col(measure) * F.col("events")).alias(measure) for measure in SALES],
-        (F.col("duration") * pairings).alias("reduction_duration"),
-        (F.col("reductions") * pairings).alias("reduction_count"),
-    )
-
-
-def corrected_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
-    """Area hours in which each purchase counts once and reduced time is the true overlap."""
-    covers = F.col("hour").between(*_rounded_hours())
-    is_reduction = F.col("is_radius_reduction") == 1
-    overlap = overlap_micros(EVENT_TIME, EVENT_END, "hour", HOUR)
-    covered = (
-        calendar.spread(events, *ticks_touched(EVENT_TIME, EVENT_END, HOUR))
-        .withColumn("covers", covers)
-        .groupBy(AREA, "hour")
-        .agg(
-            F.max(F.when(F.col("covers"), F.col(DEFAULT))).alias(DEFAULT),
-            F.sum(F.when(is_reduction, overlap).otherwise(0)).alias("reduced_micros"),
-            F.count_if(is_reduction).alias("reduction_count"),
-            F.bool_or("covers").alias("is_covered"),
-        )
-        .where("is_covered")
-        .drop("is_covered")
+        "1 AS events",
+        "int(is_frontfill = 'TRUE') AS frontfills",
+        f"if(is_frontfill = 'TRUE', NULL, {DEFAULT}) AS real_default",
+        f"if(is_frontfill = 'TRUE', {DEFAULT}, NULL) AS frontfill_default",
+        "if(is_frontfill = 'TRUE', NULL, is_radius_reduction) AS flag",
+        "if(is_radius_reduction = 1, event_duration, 0) AS duration",
     )
-    return _with_sales(covered, hourly_sales(purchases))
+    hours = F.sequence(ticks(F.col(RECEIVED) - MICROSECOND, HOUR), ticks(RECEIVED, HOUR))
+
+    def entry(default: str, flag: str, duration: str = "duration", events: int = 1) -> str:
+        return f"""struct(
+            {default} AS {DEFAULT},
+            cents * {events} AS cents,
+            purchase_count * {events} AS purchase_count,
+            {duration} * greatest(purchase_count, 1) AS reduction_duration,
+            {flag} * greatest(purchase_count, 1) AS reduction_count
+        )"""
+
+    real, blank = entry("real_default", "flag"), entry("frontfill_default", "0", "0")
+    both = entry("real_default", "coalesce(flag, 0)", events=2)
+    totals = f"""CASE WHEN frontfills = 0 THEN array({real})
+                      WHEN events = 1 THEN array({blank})
+                      WHEN real_default <=> frontfill_default THEN array({both})
+                      ELSE array({real}, {blank}) END AS totals"""
+    return _add_up(event_hours, _sold(purchases, F.explode(hours))).selectExpr(AREA, "hour", totals)
 
 
 def original_mart(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
-    """The mart by the original rules, from `original_events` and unique purchases."""
-    area_hours = original_area_hours(events, purchases, calendar)
-    return _as_mart(area_hours, _uncovered_hours(events, calendar), "reduction_duration")
+    """The mart by the original rules, from `original_events` and unique purchases.
+
+    Where an hour had two defaults a week earlier, each gives a row of changes.
+    """
+    compared = (
+        with_prior_week(original_area_hours(events, purchases, calendar), ["totals"])
+        .selectExpr(AREA, "hour", "totals", "explode_outer(prior.totals) AS prior")
+        .selectExpr(AREA, "hour", "prior", "inline(totals)")
+    )
+    return _as_mart(compared, _uncovered_hours(events, calendar), "reduction_duration")
 
 
 def corrected_mart(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
     """The mart by the corrected rules, from `corrected_events` and unique purchases."""
     area_hours = corrected_area_hours(events, purchases, calendar)
-    mart = _as_mart(area_hours, _uncovered_hours(events, calendar), "reduced_micros")
+    compared = with_prior_week(area_hours, [*SALES, "reduced_micros", "reduction_count"])
+    mart = _as_mart(compared, _uncovered_hours(events, calendar), "reduced_micros")
     durations = ["reduction_duration", "reduction_duration_wow_variation"]
     return mart.withColumns({name: F.col(name) / MICROS_PER_HOUR for name in durations})
 
 
-def original_inputs(raw: RawTables) -> tuple[DataFrame, DataFrame, Calendar]:
-    """The arguments of `original_mart`, straight from the raw tables."""
-    events = original_events(log_history(raw.radius_log))
-    return events, current_purchases(raw.purchases), Calendar.of(raw.hourly_periods)
-
+def raw_mart(raw: RawTables, corrected: bool = False) -> DataFrame:
+    """The mart straight from the raw tables, by the original or the corrected rules."""
+    classify, build = (
+        (corrected_events, corrected_mart) if corrected else (original_events, original_mart)
+    )
+    events = checkpoint(classify(log_history(raw.radius_log)))
+    return build(events, current_purchases(raw.purchases), Calendar.of(raw.hourly_periods))
 
-def corrected_inputs(raw: RawTables) -> tuple[DataFrame, DataFrame, Calendar]:
-    """The arguments of `corrected_mart`, straight from the raw tables."""
-    events = corrected_events(log_history(raw.radius_log))
-    return events, current_purchases(raw.purchases), Calendar.of(raw.hourly_periods)
 
+def raw_area_hours(raw: RawTables, purchases: DataFrame | None = None) -> DataFrame:
+    """`corrected_area_hours` of the raw tables: the input of most reports and models.
 
-def raw_area_hours(raw: RawTables) -> DataFrame:
-    """`corrected_area_hours` of the raw tables: the input of most reports and models."""
-    return corrected_area_hours(*corrected_inputs(raw))
+    Pass the current ``purchases`` if they have been computed already.
+    """
+    return corrected_area_hours(
+        corrected_events(log_history(raw.radius_log)),
+        current_purchases(raw.purchases) if purchases is None else purchases,
+        Calendar.of(raw.hourly_periods),
+    )
 
 
-def _rounded_hours() -> tuple[Column, Column]:
-    """The first and last hour that an event covers once its bounds are rounded."""
-    return nearest_hour(EVENT_TIME), nearest_hour(EVENT_END) - 1
+def _spans(events: DataFrame) -> DataFrame:
+    """Add each event's bounds in microseconds, and the hours it covers once they are rounded."""
+    return events.withColumns(
+        {
+            "start": ticks(EVENT_TIME, MICROSECOND),
+            "end": ticks(EVENT_END, MICROSECOND),
+            "first_hour": nearest_hour(EVENT_TIME),
+            "last_hour": nearest_hour(EVENT_END) - 1,
+        }
+    )
 
 
 def _covered_hours(events: DataFrame, calendar: Calendar) -> DataFrame:
-    return calendar.spread(events, *_rounded_hours())
+    return calendar.spread(_spans(events), F.col("first_hour"), F.col("last_hour"))
 
 
 def _uncovered_hours(events: DataFrame, calendar: Calendar) -> DataFrame:
@@ -166,29 +183,40 @@ def _uncovered_hours(events: DataFrame, calendar: Calendar) -> DataFrame:
     return calendar.hours.join(covered, "hour", "anti")
 
 
-def _with_sales(covered: DataFrame, sales: DataFrame) -> DataFrame:
-    return covered.join(sales, [AREA, "hour"], "left").fillna(0, SALES)
-
-
-def _as_mart(area_hours: DataFrame, uncovered: DataFrame, duration: str) -> DataFrame:
-    """Add the weekly changes, the id, and a row without an area for each hour that has none."""
-    measures = [*SALES, duration, "reduction_count"]
-    blank_hours = uncovered.withColumns(dict.fromkeys([*SALES, duration], F.lit(0)))
+def _sold(purchases: DataFrame, hour: Column) -> DataFrame:
+    return purchases.select(
+        AREA, hour.alias("hour"), cents(AMOUNT).alias("cents"), F.expr("1 AS purchase_count")
+    )
 
-    def change(measure: str) -> Column:
-        return F.col(measure) - F.col(f"prior.{measure}")
 
-    return stack([with_prior_week(area_hours, measures), blank_hours]).select(
-        surrogate_key(tick_start("hour", HOUR), AREA).alias(AREA_HOUR_ID),
-        tick_start("hour", HOUR).alias(PERIOD_START),
-        AREA,
-        DEFAULT,
-        euros("cents").alias("revenue"),
-        "purchase_count",
-        F.col(duration).alias("reduction_duration"),
-        "reduction_count",
-        euros(change("cents")).alias("revenue_wow_variation"),
-        change("purchase_count").alias("purchase_count_wow_variation"),
-        change(duration).alias("reduction_duration_wow_variation"),
-        change("reduction_count").alias("reduction_count_wow_variation"),
+def _add_up(event_hours: DataFrame, sold: DataFrame) -> DataFrame:
+    """Sum all columns of both sides for every area and hour that an event covers."""
+    measures = [name for name in event_hours.columns if name not in (AREA, "hour")]
+    sums = [f"sum({name}) AS {name}" for name in measures]
+    sums += [f"coalesce(sum({name}), 0) AS {name}" for name in SALES]
+    totals = stack([event_hours, sold]).groupBy(AREA, "hour").agg(*map(F.expr, sums))
+    return totals.where("events > 0")
+
+
+def _as_mart(compared: DataFrame, uncovered: DataFrame, duration: str) -> DataFrame:
+    """Add the id, the weekly changes, and a row without an area for each hour that has none."""
+    blank_hours = uncovered.selectExpr("hour", *[f"0 AS {name}" for name in (*SALES, duration)])
+    return (
+        stack([compared, blank_hours])
+        .withColumn(PERIOD_START, tick_start("hour", HOUR))
+        .withColumn(AREA_HOUR_ID, surrogate_key(PERIOD_START, AREA))
+        .selectExpr(
+            AREA_HOUR_ID,
+            PERIOD_START,
+            AREA,
+            DEFAULT,
+            "cents / 100 AS revenue",
+            "purchase_count",
+            f"{duration} AS reduction_duration",
+            "reduction_count",
+            "(cents - prior.cents) / 100 AS revenue_wow_variation",
+            "purchase_count - prior.purchase_count AS purchase_count_wow_variation",
+            f"{duration} - prior.{duration} AS reduction_duration_wow_variation",
+            "reduction_count - prior.reduction_count AS reduction_count_wow_variation",
+        )
     )

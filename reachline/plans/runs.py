@@ -31,10 +31,10 @@ def event_history(events: DataFrame, log: DataFrame | None = None) -> History:
         )
         .scan(
             previous_radius=previous(RADIUS),
-            event_number=running_total(F.lit(1)),
+            event_number=running_total("1"),
             **{EVENT_END: following(EVENT_TIME)},
         )
-        .with_columns(starts_run=~F.col(RADIUS).eqNullSafe(F.col("previous_radius")))
+        .with_columns(starts_run=f"{RADIUS} IS DISTINCT FROM previous_radius")
     )
 
 
@@ -43,14 +43,14 @@ def log_history(log: DataFrame) -> History:
     return event_history(current_events(log), log)
 
 
-def promoted_radius(threshold_minutes: int) -> Column:
-    """The radius of a run that becomes the default; null for all other rows."""
-    return F.when(F.col("run_minutes") > threshold_minutes, F.col(RADIUS))
+def promoted_radius(threshold_minutes: int) -> str:
+    """SQL for the radius of a run that becomes the default; null for all other rows."""
+    return f"if(run_minutes > {threshold_minutes:d}, {RADIUS}, NULL)"
 
 
 def reduction_flag() -> Column:
     """1 if the radius is below the default, else 0; null without a default."""
-    return (F.col(RADIUS) < F.col(DEFAULT)).cast("int").alias("is_radius_reduction")
+    return F.expr(f"int({RADIUS} < {DEFAULT})").alias("is_radius_reduction")
 
 
 def with_run_ends(events: History, open_until: Moment | None = None) -> History:
@@ -59,38 +59,38 @@ def with_run_ends(events: History, open_until: Moment | None = None) -> History:
     The first event of a run also gets ``run_minutes`` and ``event_count``. With ``open_until``,
     the last run counts as closed at that time.
     """
-    starts_run, is_last, number = F.col("starts_run"), F.isnull(EVENT_END), F.col("event_number")
-    time = F.col(EVENT_TIME)
+    is_last = f"{EVENT_END} IS NULL"
     ended = events.scan(
-        run_end=following(F.when(starts_run, time)),
-        last_event_at=following(F.when(is_last, time)),
-        number_after_run=following(F.when(starts_run, number).when(is_last, number + 1)),
+        run_end=following(f"if(starts_run, {EVENT_TIME}, NULL)"),
+        last_event_at=following(f"if({is_last}, {EVENT_TIME}, NULL)"),
+        run_last_number=following(
+            f"CASE WHEN starts_run THEN event_number - 1 WHEN {is_last} THEN event_number END"
+        ),
     )
     if open_until is not None:
         ended = ended.with_columns(run_end=F.coalesce("run_end", moment(open_until)))
     return ended.with_columns(
-        last_event_at=F.coalesce("last_event_at", time),
-        run_minutes=F.when(starts_run, boundaries_crossed(time, "run_end")),
-        event_count=F.when(starts_run, F.coalesce("number_after_run", number + 1) - number),
+        last_event_at=f"coalesce(last_event_at, {EVENT_TIME})",
+        run_minutes=boundaries_crossed(EVENT_TIME, "if(starts_run, run_end, NULL)"),
+        event_count="if(starts_run, coalesce(run_last_number - event_number, 0) + 1, NULL)",
     )
 
 
 def with_defaults(ended: History, threshold_minutes: int = THRESHOLD_MINUTES) -> History:
     """Add the default in force, the ``previous_default`` before the row, and ``is_reduced``."""
     promoted = promoted_radius(threshold_minutes)
-    return (
-        ended.scan(previous_default=previous(promoted))
-        .with_columns(**{DEFAULT: F.coalesce(promoted, "previous_default")})
-        .with_columns(is_reduced=F.expr(f"({RADIUS} < {DEFAULT}) IS TRUE"))
+    default = f"coalesce({promoted}, previous_default)"
+    return ended.scan(previous_default=previous(promoted)).with_columns(
+        **{DEFAULT: default}, is_reduced=f"({RADIUS} < {default}) IS TRUE"
     )
 
 
 def bare_runs(events: History, open_until: Moment | None = None) -> History:
     """One row per run, from ``run_start`` to ``run_end``, before any default is known."""
     # Events that only restate the radius are dropped early; the last one dates the open run.
-    outline = events.where(F.col("starts_run") | F.isnull(EVENT_END))
+    outline = events.where(f"starts_run OR {EVENT_END} IS NULL")
     runs = with_run_ends(outline, open_until).where("starts_run")
-    return runs.with_columns(run_start=F.col(EVENT_TIME))
+    return runs.with_columns(run_start=EVENT_TIME)
 
 
 def run_history(
@@ -108,12 +108,12 @@ def log_runs(log: DataFrame) -> History:
 def episodes(runs: History) -> DataFrame:
     """One row per episode. ``episode_end`` is null while the episode includes the open run."""
     # An area's first run is never reduced, so every episode begins where a normal run ends.
-    labelled = runs.scan(episode_start=previous(F.when(~F.col("is_reduced"), F.col("run_end"))))
+    labelled = runs.scan(episode_start=previous("if(is_reduced, NULL, run_end)"))
     return (
         labelled.rows.where("is_reduced")
         .groupBy(AREA, "episode_start")
         .agg(
-            F.when(F.every(F.isnotnull("run_end")), F.max("run_end")).alias("episode_end"),
+            F.expr("if(count(run_end) = count(*), max(run_end), NULL)").alias("episode_end"),
             F.max(DEFAULT).alias(DEFAULT),
             F.min(RADIUS).alias("min_radius"),
             F.count("*").alias("run_count"),
@@ -123,4 +123,4 @@ def episodes(runs: History) -> DataFrame:
 
 def radius_cuts(events: History) -> DataFrame:
     """The area and time of every event that lowers the radius, whatever the default is."""
-    return events.rows.where(F.col(RADIUS) < F.col("previous_radius")).select(AREA, EVENT_TIME)
+    return events.rows.where(f"{RADIUS} < previous_radius").select(AREA, EVENT_TIME)

@@ -5,7 +5,7 @@ event. The original rules do that with an extra row, and are kept because publis
 on them. The corrected rules close the open run instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import Moment, add_month, boundaries_crossed, moment, whole_times
@@ -38,12 +38,12 @@ def timeline_as_of(log: DataFrame, as_of: Moment) -> DataFrame:
 
 def original_timeline(events: History) -> DataFrame:
     """One row per run, and per area a frontfill row that has no start."""
-    rows = _with_frontfill(run_history(events).rows, seed=F.isnull("run_end"))
-    return rows.select(
+    runs = run_history(events).with_columns(month_later=add_month("run_start"))
+    return _with_frontfill(runs.rows, seed="run_end IS NULL").selectExpr(
         AREA,
         DEFAULT,
-        _real_or_frontfill(F.col("run_start"), None).alias("event_started"),
-        _real_or_frontfill(F.col("run_end"), add_month("run_start")).alias("event_ended"),
+        "if(is_frontfill, NULL, run_start) AS event_started",
+        "if(is_frontfill, month_later, run_end) AS event_ended",
     )
 
 
@@ -63,23 +63,25 @@ def original_events(events: History) -> DataFrame:
     Events of the open run have no default. Each area also gets a blank frontfill event, which
     follows its last event in a closed run or, if it has no closed run, its last event.
     """
-    is_closed = F.isnotnull("run_end")
-    neighbours = with_defaults(with_run_ends(events)).scan(
-        next_is_closed=following(is_closed), earlier_run_end=previous("run_end")
+    minutes = boundaries_crossed(EVENT_TIME, EVENT_END)
+    described = (
+        with_defaults(with_run_ends(events))
+        .scan(next_is_open=following("run_end IS NULL"), earlier_run_end=previous("run_end"))
+        .with_columns(
+            duration=whole_times(minutes, ORIGINAL_DURATION_MINUTES),
+            month_later=add_month(EVENT_TIME),
+            closed_default=f"if(run_end IS NULL, NULL, {DEFAULT})",
+        )
     )
-    seed = F.when(is_closed, ~F.col("next_is_closed")).otherwise(
-        F.isnull(EVENT_END) & F.isnull("earlier_run_end")
-    )
-    rows = neighbours.rows.withColumn(DEFAULT, F.when(is_closed, F.col(DEFAULT)))
-    duration = whole_times(boundaries_crossed(EVENT_TIME, EVENT_END), ORIGINAL_DURATION_MINUTES)
-    return _with_frontfill(rows, seed).select(
+    seed = f"if(run_end IS NULL, {EVENT_END} IS NULL AND earlier_run_end IS NULL, next_is_open)"
+    return _with_frontfill(described.rows, seed).selectExpr(
         AREA,
-        DEFAULT,
-        _real_or_frontfill(F.col(EVENT_TIME), F.col(EVENT_END)).alias(EVENT_TIME),
-        _real_or_frontfill(F.col(EVENT_END), add_month(EVENT_TIME)).alias(EVENT_END),
-        _real_or_frontfill(duration, 0).alias("event_duration"),
-        _real_or_frontfill(reduction_flag(), 0).alias("is_radius_reduction"),
-        _as_text(F.col("is_frontfill")).alias("is_frontfill"),
+        f"closed_default AS {DEFAULT}",
+        f"if(is_frontfill, {EVENT_END}, {EVENT_TIME}) AS {EVENT_TIME}",
+        f"if(is_frontfill, month_later, {EVENT_END}) AS {EVENT_END}",
+        "if(is_frontfill, 0, duration) AS event_duration",
+        f"if(is_frontfill, 0, int({RADIUS} < closed_default)) AS is_radius_reduction",
+        "if(is_frontfill, 'TRUE', 'FALSE') AS is_frontfill",
     )
 
 
@@ -96,19 +98,11 @@ def corrected_events(events: History) -> DataFrame:
         end.alias(EVENT_END),
         (boundaries_crossed(EVENT_TIME, end) / 60).alias("event_duration"),
         reduction_flag(),
-        _as_text(F.isnull(EVENT_END)).alias("is_frontfill"),
+        F.expr(f"if({EVENT_END} IS NULL, 'TRUE', 'FALSE') AS is_frontfill"),
     )
 
 
-def _with_frontfill(rows: DataFrame, seed: Column) -> DataFrame:
+def _with_frontfill(rows: DataFrame, seed: str) -> DataFrame:
     """Repeat the seed rows with ``is_frontfill`` set. A union would compute ``rows`` twice."""
-    copies = F.when(seed, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
-    return rows.withColumn("is_frontfill", F.explode(copies))
-
-
-def _real_or_frontfill(real: Column, frontfill: Column | int | None) -> Column:
-    return F.when(F.col("is_frontfill"), frontfill).otherwise(real)
-
-
-def _as_text(flag: Column) -> Column:
-    return F.when(flag, "TRUE").otherwise("FALSE")
+    copies = f"if({seed}, array(false, true), array(false))"
+    return rows.selectExpr("*", f"explode({copies}) AS is_frontfill")

@@ -58,11 +58,11 @@ def repeated_ids(mart: DataFrame) -> DataFrame:
 
 def require_area(rows: DataFrame) -> None:
     """Raise if any row lacks its area."""
-    if not rows.where(F.isnull(AREA)).isEmpty():
-        raise DataTestFailed(f"{AREA} is null in some rows")
+    if failures := rows.where(F.isnull(AREA)).count():
+        raise DataTestFailed(f"{AREA} is null in {failures} rows")
 
 
 def require_unique_ids(mart: DataFrame) -> None:
     """Raise if any id of an hourly mart repeats."""
-    if example := repeated_ids(mart).first():
-        raise DataTestFailed(f"{AREA_HOUR_ID} is not unique, for example {example[0]}")
+    if failures := repeated_ids(mart).count():
+        raise DataTestFailed(f"{failures} values of {AREA_HOUR_ID} occur more than once")

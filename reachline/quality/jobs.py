@@ -38,12 +38,11 @@ def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the three keys that the warehouse upserts on for nulls, repeats and conflicts."""
     raw = RawTables(spark, data_dir)
-    hourly = mart.original_mart(*mart.original_inputs(raw))
     return stack(
         [
             checks.unique_key_check("radius_log", raw.radius_log, EVENT_KEY),
             checks.unique_key_check("purchases", raw.purchases, PURCHASE_KEY),
-            checks.unique_key_check("hourly_financial_impact", hourly, [AREA_HOUR_ID]),
+            checks.unique_key_check("hourly_financial_impact", mart.raw_mart(raw), [AREA_HOUR_ID]),
         ]
     )
 

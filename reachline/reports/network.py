@@ -88,14 +88,15 @@ def survival_curve(episodes: DataFrame, as_of: Moment) -> DataFrame:
         )
     )
     episode_count = lengths.agg(F.sum("leaving")).first()[0] or 0
-    hazard = F.col("ended_count") / F.col("at_risk_count")
     curve = (
         History.of(lengths, [], ["duration_minutes"])
         .scan(gone=running_total("leaving"))
-        .with_columns(at_risk_count=episode_count - F.col("gone") + F.col("leaving"))
-        .scan(log_survival=running_total(F.log1p(-hazard)))
+        .with_columns(at_risk_count=f"{episode_count} - gone + leaving")
+        .scan(log_survival=running_total("log1p(-ended_count / at_risk_count)"))
     )
-    survival = F.when(hazard < 1, F.exp("log_survival")).otherwise(0.0)
-    return curve.rows.where("ended_count > 0").select(
-        "duration_minutes", "at_risk_count", "ended_count", survival.alias("survival")
+    return curve.rows.where("ended_count > 0").selectExpr(
+        "duration_minutes",
+        "at_risk_count",
+        "ended_count",
+        "if(ended_count < at_risk_count, exp(log_survival), 0) AS survival",
     )

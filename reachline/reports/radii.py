@@ -28,7 +28,7 @@ from reachline.schemas import AREA, DEFAULT, EVENT_TIME, RADIUS
 
 def run_intervals(runs: History) -> DataFrame:
     """Each area's runs, numbered from 0, with their lengths and defaults."""
-    return runs.scan(run_number=running_total(F.lit(1))).rows.selectExpr(
+    return runs.scan(run_number=running_total("1")).rows.selectExpr(
         AREA,
         "run_number - 1 AS interval_ordinal",
         RADIUS,
@@ -127,20 +127,20 @@ def threshold_sensitivity(events: History, thresholds: Sequence[int]) -> DataFra
     """Each area's defaults and reduced time under several thresholds, from one pass."""
     earlier = {f"default_before_{limit}": previous(promoted_radius(limit)) for limit in thresholds}
 
-    def outcome(limit: int) -> Column:
-        before = F.col(f"default_before_{limit}")
-        default = F.coalesce(promoted_radius(limit), before)
-        reduced_minutes = F.when(F.col(RADIUS) < default, F.col("run_minutes"))
-        return F.struct(
-            F.lit(limit).alias("threshold_minutes"),
-            AREA,
-            F.count_if(~default.eqNullSafe(before)).alias("default_changes"),
-            F.max(F.when(F.isnull("run_end"), default)).alias("final_default"),
-            F.count(reduced_minutes).alias("reduced_runs"),
-            F.zeroifnull(F.sum(reduced_minutes)).alias("reduced_minutes"),
-        )
-
-    outcomes = F.array(*map(outcome, thresholds)).alias("outcomes")
+    def outcome(limit: int) -> str:
+        before = f"default_before_{limit}"
+        default = f"coalesce({promoted_radius(limit)}, {before})"
+        reduced_minutes = f"if({RADIUS} < {default}, run_minutes, NULL)"
+        return f"""struct(
+            {limit} AS threshold_minutes,
+            {AREA},
+            count_if({default} IS DISTINCT FROM {before}) AS default_changes,
+            max({default}) FILTER (WHERE run_end IS NULL) AS final_default,
+            count({reduced_minutes}) AS reduced_runs,
+            coalesce(sum({reduced_minutes}), 0) AS reduced_minutes
+        )"""
+
+    outcomes = F.expr(f"array({', '.join(map(outcome, thresholds))}) AS outcomes")
     runs = bare_runs(events).scan(**earlier).rows
     return runs.groupBy(AREA).agg(outcomes).select(F.inline("outcomes"))
 
@@ -149,10 +149,11 @@ def flapping_bursts(events: History, longest_pause: timedelta, fewest_changes: i
     """Sequences of radius changes that each follow the one before within ``longest_pause``."""
     time = F.col(EVENT_TIME)
     changes = events.where(F.col(RADIUS) != F.col("previous_radius"))
-    changes = changes.scan(changed_before=previous(time))
+    changes = changes.scan(changed_before=previous(EVENT_TIME))
     opens_burst = F.isnull("changed_before") | (time > F.col("changed_before") + longest_pause)
     return (
-        changes.scan(burst_start=carried(F.when(opens_burst, time)))
+        changes.with_columns(opens_burst=opens_burst)
+        .scan(burst_start=carried(f"if(opens_burst, {EVENT_TIME}, NULL)"))
         .rows.groupBy(AREA, "burst_start")
         .agg(
             F.max(time).alias("burst_end"),

@@ -4,16 +4,18 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachline.operators.relational import greatest_per_key, lookup, stack
-from reachline.session import checkpoint
+from reachline.operators.relational import lookup, stack
+from reachline.session import materialize
 from reachline.sources.store import Notes, Table
 
 logger = logging.getLogger(__name__)
 
+_SIDES = ("old", "new")
+
 
 class LayoutChange(NamedTuple):
     """How the columns of a batch differ from those of the stored table."""
@@ -35,8 +37,10 @@ def layout_change(old: StructType, new: StructType) -> LayoutChange:
 
 def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     """``rows`` in another layout. New columns, and values that do not fit a new type, are null."""
-    widened = rows.withColumns(dict.fromkeys(layout_change(rows.schema, layout).added, F.lit(None)))
-    return widened.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in layout])
+    change = layout_change(rows.schema, layout)
+    added = {name: F.lit(None).cast(layout[name].dataType) for name in change.added}
+    retyped = {name: F.col(name).try_cast(layout[name].dataType) for name in change.retyped}
+    return rows.withColumns(added | retyped).select(*layout.names)
 
 
 def upsert(
@@ -46,30 +50,23 @@ def upsert(
     precedence: Sequence[str] = (),
     notes: Notes | None = None,
 ) -> None:
-    """Merge a batch with one row per non-null key into the table. Repeating it changes nothing.
+    """Merge a batch with one row per non-null key into the table. Repeating it writes nothing.
 
     A batch row replaces the stored row of its key, wherever that is stored, unless the stored
     row is greater in the ``precedence`` columns. If the batch has other columns than the table,
     the whole table is rewritten in the batch's layout.
     """
-
-    def merged(stored: DataFrame) -> DataFrame:
-        if precedence:
-            return greatest_per_key(stack([batch, stored]), keys, precedence)
-        return stack([batch, stored.join(batch, list(keys), "anti")])
-
     if not table.version:
         table.replace(batch, notes)
-    elif not table.has_layout_of(batch):
-        logger.info("%s changes layout: %s", table.path, layout_change(table.schema, batch.schema))
-        batch = checkpoint(batch)
-        table.replace(merged(conform(table.read(), batch.schema)), notes)
-    else:
-        touched = batch = checkpoint(batch)
-        if table.time_column not in keys:
-            touched = stack([batch, table.read().join(batch, list(keys), "semi")])
-        if days := table.days_around(touched):
-            table.replace_days(merged(table.read(days)), days, notes)
+        return
+    batch = materialize(batch)
+    stored = conform(table.read(), batch.schema)
+    matched = stored.where(_within_range(batch, keys)).join(batch, list(keys), "semi")
+    changes = _changes(matched, batch, keys)
+    if precedence:
+        old, new = (F.struct(*[f"{side}.{name}" for name in precedence]) for side in _SIDES)
+        changes = changes.where(F.isnull("old") | (new >= old))
+    _apply(table, materialize(changes), keys, batch.schema, notes)
 
 
 def replace_groups(
@@ -82,21 +79,46 @@ def replace_groups(
     """Make ``rows`` the only stored rows of the listed groups and return what that changed.
 
     The result has the ``keys`` and the other columns as structs ``old`` and ``new``, each null
-    where the row is absent. Partitions without a difference are left alone.
+    where the row is absent.
     """
-    values = F.struct(*[name for name in rows.columns if name not in keys])
     if not table.version:
         stored = table.replace(rows, notes).read()
-        return stored.select(*keys, F.when(F.lit(False), values).alias("old"), values.alias("new"))
+        return _changes(stored.where("false"), stored, keys)
+    stored = lookup(conform(table.read(), rows.schema), groups, groups.columns, "semi")
+    changes = materialize(_changes(stored, rows, keys))
+    _apply(table, changes, keys, rows.schema, notes)
+    return changes
 
-    old = lookup(table.read(), groups, groups.columns, "semi").select(*keys, values.alias("old"))
-    both = old.join(rows.select(*keys, values.alias("new")), list(keys), "full")
-    changes = checkpoint(both.where("old IS DISTINCT FROM new"))
-    removed, added = (
-        changes.where(F.isnotnull(side)).select(*keys, f"{side}.*") for side in ("old", "new")
-    )
+
+def _within_range(batch: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter that lets Parquet skip old files whenever a key grows with time."""
+    ends = [f"string({extreme}({key}))" for key in keys for extreme in ("min", "max")]
+    bounds = batch.selectExpr(*ends).first()
+    is_within = F.lit(True)
+    for key, *limits in zip(keys, bounds[0::2], bounds[1::2]):
+        kind = batch.schema[key].dataType
+        is_within &= F.col(key).between(*[F.lit(limit).cast(kind) for limit in limits])
+    return is_within
+
+
+def _changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*[name for name in new.columns if name not in keys])
+    old, new = (rows.select(*keys, values.alias(side)) for side, rows in zip(_SIDES, (old, new)))
+    return old.join(new, list(keys), "full").where("old IS DISTINCT FROM new")
+
+
+def _apply(
+    table: Table, changes: DataFrame, keys: Sequence[str], layout: StructType, notes: Notes | None
+) -> None:
+    removed, added = (changes.dropna(subset=side).select(*keys, f"{side}.*") for side in _SIDES)
+
+    def changed(stored: DataFrame) -> DataFrame:
+        return stack([stored.join(removed, list(keys), "anti"), added]).select(*layout.names)
+
+    if not table.has_layout(layout):
+        logger.info("%s changes layout: %s", table.path, layout_change(table.schema, layout))
+        table.replace(changed(conform(table.read(), layout)), notes)
+        return
     days = table.days_around(stack([removed, added]))
     if days or (notes or {}) != table.notes:
-        kept = table.read(days).join(removed, list(keys), "anti")
-        table.replace_days(stack([kept, added]).select(*rows.columns), days, notes)
-    return changes
+        table.replace_days(changed(table.read(days)), days, notes)

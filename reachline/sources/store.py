@@ -147,7 +147,7 @@ class Table:
         latest = self._latest()
         if latest.schema is None:
             return self.replace(rows, notes)
-        if not self.has_layout_of(rows):
+        if not self.has_layout(rows.schema):
             raise ValueError(f"{self.path} holds {self.schema}, not {rows.schema}")
         dropped = latest.partitions_of(days)
         if latest.days_of(dropped) != set(days):
@@ -161,9 +161,9 @@ class Table:
         """Add rows to the table, creating it if necessary."""
         return self.replace_days(rows, (), notes)
 
-    def has_layout_of(self, rows: DataFrame) -> bool:
-        """Whether the table has the same columns as ``rows``, in the same order and types."""
-        return self.schema.simpleString() == rows.schema.simpleString()
+    def has_layout(self, layout: StructType) -> bool:
+        """Whether the table has just these columns, in this order and with these types."""
+        return self.schema.simpleString() == layout.simpleString()
 
     def _day(self) -> Column:
         if self.time_column is None:

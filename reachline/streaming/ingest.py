@@ -14,7 +14,7 @@ from reachline.sources.store import Table
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch unless the table already holds it from before a stop."""
-    if batch_id > table.notes.get("batch_id", -1):
+    if not table.version or batch_id > table.notes["batch_id"]:
         table.append(rows, {"batch_id": batch_id})
 
 

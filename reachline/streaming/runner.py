@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.operators.relational import stack
+from reachline.sources.files import Folder
 
 
 def run_stream(
@@ -19,6 +20,9 @@ def run_stream(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(**trigger).start().awaitTermination()
+    if not Folder(rows.sparkSession, folder).names("progress/commits/*"):
+        # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
+        sink(rows.sparkSession.createDataFrame([], rows.schema), -1)
 
 
 def run_streams(
