@@ -1,7 +1,7 @@
 """Window calculations over each key's rows that stay parallel when one key dominates.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. A `History` first counts rows per
-key. If no key exceeds a task's fair share, it uses that plain window. Otherwise it cuts the large
+key. If none is far above a task's fair share, it uses that plain window. Otherwise it cuts large
 keys into consecutive slices, runs the window inside each slice, and completes the results from a
 one-row summary of the other slices. Results are the same either way.
 """
@@ -11,19 +11,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import ColumnOrSql, as_column
 from reachline.operators.relational import stack
-from reachline.session import BUSY_KEY_ROWS, checkpoint, materialize
+from reachline.session import BUSY_KEY_ROWS, checkpoint, materialize, shuffle_tasks
 
-_WHOLE, _SLICE, _TIE = "_whole", "_slice", "_tie"
+_WHOLE, _IS_CUT, _SLICE, _TIE = "_whole", "_is_cut", "_slice", "_tie"
 
-# There are about _SLICES_PER_TASK slices per task at most, however large the data. That bounds
-# the sample and the two tables that are broadcast: the cut points and the slice summaries.
-_MAX_TASKS = 16_384
-_SLICES_PER_TASK = 4
+# Fewer rows than this are not worth a task of their own.
+_ROWS_PER_TASK = 15_000
+
+# The number of slices follows the number of tasks, not of rows, and has a ceiling. That bounds the
+# sample and the two tables that are broadcast: the cut points and the slice summaries.
+_MAX_SLICES = 65_536
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 32
 
 _EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -85,6 +88,8 @@ class History:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_sliced: bool
+    _tasks: int
+    _is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -99,19 +104,24 @@ class History:
         ``sized_by`` names tables that are cheaper to count than ``rows`` and have about as many
         rows per key or more, usually the raw tables that ``rows`` derives from.
         """
-        is_busy = _has_busy_key(sized_by or [rows], keys)
+        sizes = stack(table.select(*keys) for table in sized_by or [rows]).groupBy(*keys).count()
+        largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+        tasks = min(total // _ROWS_PER_TASK + 1, shuffle_tasks(rows.sparkSession))
+        fair_share = total / shuffle_tasks(rows.sparkSession)
+        is_busy = largest > max(BUSY_KEY_ROWS.get(rows.sparkSession), 2 * fair_share)
         if not keys:
             rows, keys = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE]
         if is_busy:
             # The tie-breaker lets a cut fall between rows that share their place in the order.
+            rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
             order = [*order, _TIE]
-            rows = _slice(materialize(rows.withColumn(_TIE, F.spark_partition_id())), keys, order)
-        return cls(rows, tuple(keys), tuple(order), is_busy)
+            rows = _slice(rows, keys, order)
+        return cls(rows, tuple(keys), tuple(order), is_busy, tasks)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self._rows.drop(_WHOLE, _SLICE, _TIE)
+        return self._rows.drop(_WHOLE, _IS_CUT, _SLICE, _TIE)
 
     def where(self, condition: Column | str) -> History:
         """Keep some rows; later scans no longer see the others."""
@@ -124,9 +134,12 @@ class History:
 
     def scan(self, **folds: Fold) -> History:
         """Add one column per fold. Consecutive scans share a single shuffle and sort."""
-        group = [*self.keys, _SLICE] if self.is_sliced else self.keys
+        group = [*self.keys, _IS_CUT, _SLICE] if self.is_sliced else self.keys
         window = _window(group, self.order)
-        rows = self._rows.withColumns(
+        # The number of tasks is fixed, as adaptive execution cannot foresee that most callers go
+        # on to multiply the rows.
+        rows = self._rows if self._is_shuffled else self._rows.repartition(self._tasks, *group)
+        rows = rows.withColumns(
             {name: _fill(fold.within, fold.value, window=window) for name, fold in folds.items()}
         )
         if self.is_sliced:
@@ -134,9 +147,9 @@ class History:
                 name: F.expr(fold.merge.format(own=name, others=f"_others.{name}"))
                 for name, fold in folds.items()
             }
-            rows = _attach(rows, self._other_slices(folds), group)
+            rows = _attach(rows, self._other_slices(folds), [*self.keys, _SLICE])
             rows = rows.withColumns(merged).drop("_others")
-        return replace(self, _rows=rows)
+        return replace(self, _rows=rows, _is_shuffled=True)
 
     def _other_slices(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice with what the key's other slices contribute to each fold."""
@@ -144,7 +157,7 @@ class History:
         summaries = [_fill(f.summary, f.value, position=position).alias(n) for n, f in folds.items()]
         others = [_fill(f.across, name, window=window).alias(name) for name, f in folds.items()]
         return checkpoint(
-            self._rows.where(f"{_SLICE} IS NOT NULL")
+            self._rows.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
             .agg(*summaries)
             .select(*self.keys, _SLICE, F.struct(*others).alias("_others"))
@@ -159,43 +172,34 @@ def _fill(template: str, value: str, **parts: str) -> Column:
     return F.expr(template.format(value=f"({value})", **parts))
 
 
-def _fair_share(spark: SparkSession, total_rows: int) -> int:
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
-    return max(BUSY_KEY_ROWS.get(spark), total_rows // tasks, 1)
-
-
-def _has_busy_key(tables: Sequence[DataFrame], keys: Sequence[str]) -> bool:
-    rows = stack(table.select(*keys) for table in tables)
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
-    if largest is None or largest["count"] <= BUSY_KEY_ROWS.get(rows.sparkSession):
-        return False
-    return not keys or largest["count"] > _fair_share(rows.sparkSession, rows.count())
-
-
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices of each large key from 0, cutting at evenly spaced rows of a sample.
+    """Number the slices of each key from 0, cutting at evenly spaced rows of a sample.
 
-    The sample only balances the slices; every row is kept. Small keys get a null slice.
+    The sample only balances the slices; every row is kept. Small keys end up without a cut.
     """
+    slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SLICES)
+    slice_rows = rows.count() // slices + 1
+    samples = min(_SAMPLES_PER_SLICE, slice_rows)
     position = F.struct(*order)
-    slice_rows = _fair_share(rows.sparkSession, rows.count()) / _SLICES_PER_TASK
     cuts = checkpoint(
         rows.select(*keys, position.alias("_cut"))
-        .sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
+        .sample(samples / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_rank") % min(_SAMPLES_PER_SLICE, int(slice_rows) + 1) == 0)
+        .where(F.col("_rank") % samples == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
-    # A binary search for the number of cuts at or before the row, one projection per bit.
-    rows = _attach(rows, cuts, keys).withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    # A binary search for the number of cuts at or before the row, one projection per bit. Filter
+    # on _IS_CUT only: Spark would expand a filter on the slice into all paths of the search.
+    start = {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_position": position}
+    rows = _attach(rows, cuts, keys).withColumns(start)
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
-        is_passed = F.try_element_at("_cuts", further) <= position
+        is_passed = F.try_element_at("_cuts", further) <= F.col("_position")
         rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts")
+    return rows.drop("_cuts", "_position")
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:

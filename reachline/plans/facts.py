@@ -17,7 +17,8 @@ from reachline.schemas import (
 )
 from reachline.sources.merge import conform
 
-EVENT_KEY = (AREA, EVENT_TIME)
+# Time comes first: Spark sorts much faster when the first column tells most rows apart.
+EVENT_KEY = (EVENT_TIME, AREA)
 PURCHASE_KEY = (PURCHASE_ID,)
 
 
@@ -29,13 +30,12 @@ def precedence(rows: DataFrame, key: tuple[str, ...]) -> list[str]:
 def current_events(log: DataFrame) -> DataFrame:
     """The winning version for each area and time, among the log rows that are complete."""
     complete = log.where(" AND ".join(f"{name} IS NOT NULL" for name in RADIUS_EVENT.names))
-    # Spark sorts much faster when the first column already tells most rows apart.
-    return greatest_per_key(complete, [EVENT_TIME, AREA], precedence(log, EVENT_KEY))
+    return greatest_per_key(complete, EVENT_KEY, precedence(log, EVENT_KEY))
 
 
 def keyed_events(log: DataFrame) -> DataFrame:
     """`current_events` with the warehouse's event id in front."""
-    return current_events(log).select(surrogate_key(*EVENT_KEY).alias(EVENT_ID), "*")
+    return current_events(log).select(surrogate_key(AREA, EVENT_TIME).alias(EVENT_ID), "*")
 
 
 def current_purchases(purchases: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def consolidated_events(oms_log: DataFrame, app_log: DataFrame) -> DataFrame:
         .agg(radius_of("oms"), radius_of("app"))
     )
     return winners.select(
-        surrogate_key(*EVENT_KEY).alias(EVENT_ID),
+        surrogate_key(AREA, EVENT_TIME).alias(EVENT_ID),
         AREA,
         F.coalesce("oms", "app").alias(RADIUS),
         EVENT_TIME,

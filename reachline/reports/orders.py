@@ -28,7 +28,7 @@ from reachline.schemas import (
     RADIUS,
     RECEIVED,
 )
-from reachline.session import checkpoint
+from reachline.session import checkpoint, shuffle_tasks
 
 
 def _with_radius(log: DataFrame, purchases: DataFrame, *columns: str) -> DataFrame:
@@ -137,17 +137,18 @@ def event_study(
     episodes, the difference between two neighbouring edges is the count of that window.
     """
     edges = F.expr(f"explode(sequence({-reach_minutes}, {reach_minutes}, {step_minutes}))")
+    shift = F.lit(MINUTE) * F.col("offset_minutes") - F.lit(WEEK) * F.col("weeks_back")
+    ended = episodes(log_runs(log)).select(AREA, "episode_start", "episode_end").dropna()
     probes = (
-        episodes(log_runs(log))
-        .dropna(subset="episode_end")
+        checkpoint(ended.repartition(shuffle_tasks(log.sparkSession), AREA, "episode_start"))
         .selectExpr(AREA, "stack(2, 'start', episode_start, 'end', episode_end) AS (anchor, bound)")
         .withColumn("offset_minutes", edges)
         .withColumn("weeks_back", F.expr("explode(array(0, 1))"))
+        .withColumn(RECEIVED, F.col("bound") + shift)
+        .drop("bound")
     )
-    shift = F.lit(MINUTE) * F.col("offset_minutes") - F.lit(WEEK) * F.col("weeks_back")
-    probes = probes.withColumn(RECEIVED, F.col("bound") + shift).drop("bound")
     sales = current_purchases(purchases).select(AREA, RECEIVED, F.lit(1).alias("sold"))
-    totals = totals_before(probes, sales, AREA, RECEIVED, [log, purchases])
+    totals = totals_before(probes, sales, AREA, RECEIVED, [probes, purchases])
     every_edge = log.sparkSession.sql("SELECT explode(array('start', 'end')) AS anchor")
 
     def in_window(weeks_back: int) -> Column:

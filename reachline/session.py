@@ -22,7 +22,7 @@ class Setting(NamedTuple):
 
 
 # A key with fewer rows than this is never worth splitting over several tasks.
-BUSY_KEY_ROWS = Setting("spark.reachline.busyKeyRows", 500_000)
+BUSY_KEY_ROWS = Setting("spark.reachline.busyKeyRows", 1_000_000)
 # Lookup tables measured above this size are joined by a salted shuffle instead of a broadcast.
 BROADCAST_BYTES = Setting("spark.reachline.broadcastBytes", 32 << 20)
 # Days per partition of a stored table; takes effect when the table is written in full.
@@ -39,6 +39,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -46,6 +47,12 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before any are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
