@@ -5,7 +5,10 @@ times around a clock change. These functions count whole units ("ticks") from a
 instead, so they give the same answer in any session. Ticks also make cheap join keys.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +61,13 @@ def tick_start(tick: ColumnOrSql, unit: timedelta) -> Column:
     return F.expr(_ORIGIN) + F.lit(unit) * as_column(tick)
 
 
+def is_among(tick: ColumnOrSql, wanted: Collection[int]) -> Column:
+    """Like ``isin``, but with a single range test for each stretch of consecutive ticks."""
+    firsts = sorted(n for n in wanted if n - 1 not in wanted)
+    lasts = sorted(n for n in wanted if n + 1 not in wanted)
+    return reduce(or_, map(as_column(tick).between, firsts, lasts), F.lit(False))
+
+
 def day_date(day: ColumnOrSql) -> Column:
     """The calendar date of a day tick."""
     return tick_start(day, DAY).cast("date")

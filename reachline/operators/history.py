@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import ColumnOrSql, as_column
-from reachline.operators.relational import stack
+from reachline.operators.relational import attach, stack
 from reachline.session import BUSY_KEY_ROWS, checkpoint, materialize, shuffle_tasks
 
 _WHOLE, _IS_CUT, _SLICE, _TIE = "_whole", "_is_cut", "_slice", "_tie"
@@ -147,7 +147,7 @@ class History:
                 name: F.expr(fold.merge.format(own=name, others=f"_others.{name}"))
                 for name, fold in folds.items()
             }
-            rows = _attach(rows, self._other_slices(folds), [*self.keys, _SLICE])
+            rows = attach(rows, self._other_slices(folds), [*self.keys, _SLICE])
             rows = rows.withColumns(merged).drop("_others")
         return replace(self, _rows=rows, _is_shuffled=True)
 
@@ -194,17 +194,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     # A binary search for the number of cuts at or before the row, one projection per bit. Filter
     # on _IS_CUT only: Spark would expand a filter on the slice into all paths of the search.
     start = {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_position": position}
-    rows = _attach(rows, cuts, keys).withColumns(start)
+    rows = attach(rows, cuts, keys).withColumns(start)
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
         is_passed = F.try_element_at("_cuts", further) <= F.col("_position")
         rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
     return rows.drop("_cuts", "_position")
-
-
-def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with at most one row per slice. A null key is a key like any other."""
-    renamed = {key: f"_their{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_key, "left")
-    return joined.drop(*renamed.values())

@@ -51,7 +51,7 @@ def describe_exactly(
         return F.sum(F.when(distance < 1, (1 - distance) * F.col(value)))
 
     return (
-        lookup(ranked, groups, keys, "inner")
+        lookup(ranked, groups, keys, "inner", sized_by=values)
         .groupBy(*keys, "size", "mean")
         .agg(*[interpolated(share).alias(name) for name, share in percentiles.items()])
     )

@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachline.session import BROADCAST_BYTES, checkpoint
-
-_SALTS = 32
+from reachline.session import BROADCAST_BYTES, checkpoint, shuffle_tasks
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,19 +24,42 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a table with few rows per key.
 
-    The table is measured and broadcast if it is small. Otherwise it is repeated once per salt and
-    every row of ``rows`` meets one of the copies. ``how`` is inner, left, semi or anti.
+    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, and each
+    key is salted over as many tasks as it would fill. ``how`` is inner, left, semi or anti.
+    ``sized_by`` may name a table with about the same keys as ``rows`` that is cheaper to count.
     """
-    table = checkpoint(table)
+    spark, table = rows.sparkSession, checkpoint(table)
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= BROADCAST_BYTES.get(rows.sparkSession):
+    if size <= BROADCAST_BYTES.get(spark):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    counts = checkpoint((rows if sized_by is None else sized_by).groupBy(*keys).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // (4 * shuffle_tasks(spark)) + 1
+    # At most four keys per task can exceed a quarter of a task's share, so this table is small.
+    busy = counts.where(f"count > {share}").selectExpr(*keys, f"ceil(count / {share}) AS _salts")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = attach(rows, busy, keys).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = attach(table, busy, keys).withColumn("_salt", every_salt)
+    joined = salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table that is small by construction. A null key is a key like any other."""
+    renamed = {key: f"_their_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {theirs}" for key, theirs in renamed.items()))
+    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_key, "left")
+    return joined.drop(*renamed.values())
 
 
 def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:

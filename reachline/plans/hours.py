@@ -12,6 +12,7 @@ from reachline.functions.clock import (
     HOUR,
     HOURS_PER_DAY,
     add_month,
+    is_among,
     tick_start,
     ticks,
     whole_times,
@@ -40,7 +41,7 @@ class Calendar:
     def on_days(self, days: Collection[int]) -> Calendar:
         """The part of the calendar that lies on the given day ticks."""
         return Calendar(
-            self.hours.where(whole_times("hour", HOURS_PER_DAY).isin(sorted(days))),
+            self.hours.where(is_among(whole_times("hour", HOURS_PER_DAY), days)),
             max(self.first, min(days, default=0) * HOURS_PER_DAY),
             min(self.last, (max(days, default=-1) + 1) * HOURS_PER_DAY - 1),
         )

@@ -16,15 +16,19 @@ from reachline.schemas import AREA, DEFAULT, EVENT_END, EVENT_TIME, RADIUS
 
 THRESHOLD_MINUTES = 24 * 60
 
+# An optional input column for a log that begins mid-history: the default in force at that point.
+INITIAL_DEFAULT = "initial_default"
+
 
 def event_history(events: DataFrame, log: DataFrame | None = None) -> History:
     """Unique events in order, each with its end, ``previous_radius`` and ``starts_run``.
 
     If the events are not stored, pass the raw ``log`` that they come from; it is cheaper to count.
     """
+    initial = INITIAL_DEFAULT if INITIAL_DEFAULT in events.columns else "bigint(NULL)"
     return (
         History.of(
-            events.select(AREA, EVENT_TIME, RADIUS),
+            events.selectExpr(AREA, EVENT_TIME, RADIUS, f"{initial} AS {INITIAL_DEFAULT}"),
             keys=[AREA],
             order=[EVENT_TIME],
             sized_by=[events if log is None else log],
@@ -79,7 +83,7 @@ def with_run_ends(events: History, open_until: Moment | None = None) -> History:
 def with_defaults(ended: History, threshold_minutes: int = THRESHOLD_MINUTES) -> History:
     """Add the default in force, the ``previous_default`` before the row, and ``is_reduced``."""
     promoted = promoted_radius(threshold_minutes)
-    default = f"coalesce({promoted}, previous_default)"
+    default = f"coalesce({promoted}, previous_default, {INITIAL_DEFAULT})"
     return ended.scan(previous_default=previous(promoted)).with_columns(
         **{DEFAULT: default}, is_reduced=f"({RADIUS} < {default}) IS TRUE"
     )

@@ -98,7 +98,7 @@ def rule_violations(purchases: DataFrame, log: DataFrame) -> DataFrame:
     logged_areas = log.select(AREA, F.lit(True).alias("is_logged")).distinct()
     broken = F.array(*[F.when(is_broken, rule) for rule, is_broken in rules.items()])
     return (
-        lookup(current_purchases(purchases), logged_areas, [AREA])
+        lookup(current_purchases(purchases), logged_areas, [AREA], sized_by=purchases)
         .select(PURCHASE_ID, F.explode(broken).alias("rule_name"), AREA)
         .dropna(subset="rule_name")
     )
@@ -120,10 +120,11 @@ def silences(
     )
     # Long gaps do not overlap, so a purchase meets only the few that touch its week.
     gap_weeks = spread(gaps, *ticks_touched("gap_start", "gap_end", WEEK), "week")
-    weekly = current_purchases(purchases).withColumn("week", ticks(RECEIVED, WEEK))
+    week = {"week": ticks(RECEIVED, WEEK)}
+    current, versions = current_purchases(purchases).withColumns(week), purchases.withColumns(week)
     received = F.col(RECEIVED)
     sales = (
-        lookup(weekly, gap_weeks, [AREA, "week"], "inner")
+        lookup(current, gap_weeks, [AREA, "week"], "inner", sized_by=versions)
         .where((received >= F.col("gap_start")) & (received < F.col("gap_end")))
         .groupBy(AREA, "gap_start")
         .agg(*sales_totals(), F.count_if(received >= add_month("gap_start")).alias("beyond"))

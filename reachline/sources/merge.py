@@ -1,14 +1,14 @@
 """Changing a stored table by key while rewriting only the partitions that are affected."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachline.operators.relational import lookup, stack
+from reachline.operators.relational import stack
 from reachline.session import materialize
 from reachline.sources.store import Notes, Table
 
@@ -69,14 +69,14 @@ def upsert(
     _apply(table, materialize(changes), keys, batch.schema, notes)
 
 
-def replace_groups(
+def replace_part(
     table: Table,
+    part: Callable[[DataFrame], DataFrame],
     rows: DataFrame,
-    groups: DataFrame,
     keys: Sequence[str],
     notes: Notes | None = None,
 ) -> DataFrame:
-    """Make ``rows`` the only stored rows of the listed groups and return what that changed.
+    """Put ``rows`` in place of the stored rows that ``part`` selects, and return what changed.
 
     The result has the ``keys`` and the other columns as structs ``old`` and ``new``, each null
     where the row is absent.
@@ -84,8 +84,7 @@ def replace_groups(
     if not table.version:
         stored = table.replace(rows, notes).read()
         return _changes(stored.where("false"), stored, keys)
-    stored = lookup(conform(table.read(), rows.schema), groups, groups.columns, "semi")
-    changes = materialize(_changes(stored, rows, keys))
+    changes = materialize(_changes(conform(part(table.read()), rows.schema), rows, keys))
     _apply(table, changes, keys, rows.schema, notes)
     return changes
 
@@ -110,7 +109,7 @@ def _changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _apply(
     table: Table, changes: DataFrame, keys: Sequence[str], layout: StructType, notes: Notes | None
 ) -> None:
-    removed, added = (changes.dropna(subset=side).select(*keys, f"{side}.*") for side in _SIDES)
+    removed, added = (changes.where(F.isnotnull(s)).select(*keys, f"{s}.*") for s in _SIDES)
 
     def changed(stored: DataFrame) -> DataFrame:
         return stack([stored.join(removed, list(keys), "anti"), added]).select(*layout.names)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachline.functions.clock import DAY, day_date, ticks
+from reachline.functions.clock import DAY, day_date, is_among, ticks
 from reachline.session import PARTITION_DAYS, scratch_folder
 from reachline.sources.files import Folder
 
@@ -99,7 +99,7 @@ class Table:
         rows = self.spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
         if days is None or state.days_of(partitions) == set(days):
             return rows
-        return rows.where(self._day().isin(sorted(days)))
+        return rows.where(is_among(self._day(), days))
 
     def latest_time(self) -> datetime | None:
         """The table's high-water mark, read from its last partition alone."""
@@ -126,6 +126,13 @@ class Table:
             for day in one.days_of(p for p in one.folders if one.folders[p] != other.folders.get(p))
         }
 
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the last versions uses, for a retention job to clear."""
+        numbers = range(1, self.version + 1)
+        used = [{f for fs in self._load(n).folders.values() for f in fs} for n in numbers]
+        superseded = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
+        return [f"{self.path}/{folder}" for folder in sorted(superseded)]
+
     def replace(
         self,
         rows: DataFrame,

@@ -6,6 +6,7 @@ does not depend on arrival order, and the tables that follow are redone for the
 it touched. Every step can be repeated, so a batch that is replayed after a stop does no harm.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from reachline.functions.clock import DAY, HOUR, MINUTE, moment, tick_start, tic
 from reachline.functions.money import euros
 from reachline.operators.as_of import as_of_join
 from reachline.operators.history import History
-from reachline.operators.relational import lookup, stack
+from reachline.operators.relational import stack
 from reachline.plans import facts
 from reachline.plans.hours import Calendar
 from reachline.plans.mart import corrected_mart, hourly_sales
 from reachline.plans.refresh import days_with_changed_spans, refresh_mart
+from reachline.plans.revision import Revision
 from reachline.plans.runs import episodes, event_history, run_history
 from reachline.plans.timeline import corrected_events, run_timeline
 from reachline.schemas import (
@@ -31,8 +33,8 @@ from reachline.schemas import (
     RADIUS,
     RECEIVED,
 )
-from reachline.session import checkpoint, run_together
-from reachline.sources.merge import replace_groups, upsert
+from reachline.session import run_together
+from reachline.sources.merge import replace_part, upsert
 from reachline.sources.store import UNDATED, Table
 
 
@@ -79,10 +81,9 @@ class LiveTables:
         self.sales.replace_days(totals, days, {"purchases": self.purchases.version})
 
     def update_timeline(self, log: DataFrame) -> None:
-        """Redo the runs of the areas in the batch."""
-        areas, events = self._merge_log(log)
-        runs = run_timeline(run_history(events))
-        replace_groups(self.timeline, runs, areas, [AREA, "event_started"])
+        """Redo the runs that the batch can have changed."""
+        revision, events = self._merge_log(log)
+        revision.store_runs(self.timeline, run_history(events))
 
     def update_alerts(self, log: DataFrame, alert_minutes: int) -> None:
         """Raise, close or withdraw the alerts for episodes longer than ``alert_minutes``.
@@ -90,51 +91,64 @@ class LiveTables:
         Open episodes are measured to the latest event of any area, so they can fall due in areas
         that the batch does not mention.
         """
-        areas, events = self._merge_log(log)
-        key = [AREA, "episode_start"]
-        spans = episodes(run_history(events)).select(*key, "episode_end", "min_radius")
-        replace_groups(self.episodes, spans, areas, key)
+        revision, events = self._merge_log(log)
+        runs, key = run_history(events), [AREA, "episode_start"]
+        revised = partial(revision.covered, time="episode_start")
+        spans = episodes(runs).select(*key, "episode_end", "min_radius")
+        *_, now = run_together(
+            self.spark,
+            partial(revision.store_runs, self.timeline, runs),
+            partial(replace_part, self.episodes, revised, spans, key),
+            self.radius_log.latest_time,
+        )
+
+        def revised_or_open(rows: DataFrame) -> DataFrame:
+            is_open = F.isnull("episode_end")
+            return stack([revised(rows.where(~is_open)), rows.where(is_open)])
 
-        now = self.radius_log.latest_time()
-        end = F.col("episode_end") if now is None else F.coalesce("episode_end", moment(now))
+        end = F.coalesce("episode_end", moment(now or datetime.min))
         due = self.episodes.read().where(end > F.col("episode_start") + alert_minutes * MINUTE)
-        watched = stack([areas, self.episodes.read([UNDATED]).select(AREA)]).distinct()
-        replace_groups(self.alerts, lookup(due, watched, [AREA], "semi"), watched, key)
+        replace_part(self.alerts, revised_or_open, revised_or_open(due), key)
 
     def update_findings(self, log: DataFrame, purchases: DataFrame) -> None:
         """Find again the purchases beyond the radius on the days where either side changed."""
         run_together(
-            self.spark, partial(self.update_timeline, log), partial(self.update_purchases, purchases)
+            self.spark,
+            partial(self.update_timeline, log),
+            partial(self.update_purchases, purchases),
         )
         seen = self.findings.notes
         days = self.purchases.days_written_since(seen.get("purchases", 0))
         if seen:
-            last_day = tick_start(F.lit(max(self.purchases.days | {0})), DAY)
-            span = F.col("event_started"), F.coalesce("event_ended", last_day)
-            days |= days_with_changed_spans(self.timeline, seen["timeline"], *span)
+            days |= days_with_changed_spans(
+                self.timeline, seen["timeline"], "event_started", "event_ended", self.purchases.days
+            )
         days = self.findings.whole_partitions(days)
 
-        first_day = min(days - {UNDATED}, default=0)
-        is_relevant = F.isnull("event_ended") | (ticks("event_ended", DAY) >= first_day)
+        first_day = tick_start(F.lit(min(days - {UNDATED}, default=0)), DAY)
+        is_relevant = F.isnull("event_ended") | (F.col("event_ended") > first_day)
         found = _beyond_radius(self.purchases.read(days), self.timeline.read().where(is_relevant))
         inputs = {"purchases": self.purchases.version, "timeline": self.timeline.version}
         self.findings.replace_days(found, days, inputs)
 
     def update_mart(self, log: DataFrame, purchases: DataFrame, calendar: Calendar) -> None:
         """Revise every hour of the corrected mart that the batch affects, however old."""
-
-        def update_events() -> None:
-            areas, events = self._merge_log(log)
-            replace_groups(self.events, corrected_events(events), areas, facts.EVENT_KEY)
-
-        run_together(self.spark, update_events, partial(self.update_purchases, purchases))
+        (revision, events), _ = run_together(
+            self.spark, partial(self._merge_log, log), partial(self.update_purchases, purchases)
+        )
+        revised = partial(revision.covered, time=EVENT_TIME)
+        run_together(
+            self.spark,
+            partial(revision.store_runs, self.timeline, run_history(events)),
+            partial(replace_part, self.events, revised, corrected_events(events), facts.EVENT_KEY),
+        )
         refresh_mart(self.mart, self.events, self.purchases, calendar, corrected_mart)
 
-    def _merge_log(self, log: DataFrame) -> tuple[DataFrame, History]:
-        """Store a batch of log rows; return its areas and all stored events of those areas."""
+    def _merge_log(self, log: DataFrame) -> tuple[Revision, History]:
+        """Store a batch of log rows; return what it calls into question and the events to redo."""
         self.update_radius_log(log)
-        areas = checkpoint(log.select(AREA).distinct())
-        return areas, event_history(lookup(self.radius_log.read(), areas, [AREA], "semi"))
+        revision = Revision.of(self.timeline, log)
+        return revision, event_history(revision.log_rows(self.radius_log.read()))
 
 
 def _beyond_radius(purchases: DataFrame, runs: DataFrame) -> DataFrame:

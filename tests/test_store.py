@@ -7,7 +7,7 @@ from reachline.quality.checks import DataTestFailed, require_area
 from reachline.schemas import AREA
 from reachline.session import PARTITION_DAYS
 from reachline.sources.files import Folder
-from reachline.sources.merge import LayoutChange, layout_change, replace_groups, upsert
+from reachline.sources.merge import LayoutChange, layout_change, replace_part, upsert
 from reachline.sources.store import Table
 from tests.compare import rows_of
 from tests.tables import at, frame
@@ -70,6 +70,14 @@ def test_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table):
     assert untouched and untouched < set(table.read().inputFiles())
 
 
+def test_only_replaced_partitions_are_superseded(spark, table):
+    upsert(table, frame(spark, LAYOUT, [("a", JANUARY, 9.0)]), ["id"])
+    [folder] = table.superseded_folders(keep_versions=1)
+    assert folder.endswith("2024-01-08")
+    assert not [name for name in table.read().inputFiles() if folder in name]
+    assert table.superseded_folders(keep_versions=2) == []
+
+
 def test_upsert_keeps_a_stored_row_of_higher_precedence(spark, table):
     batch = frame(spark, LAYOUT, [("a", MARCH, 0.5), ("b", MARCH, 2.5)])
     upsert(table, batch, ["id"], precedence=["amount"])
@@ -95,15 +103,17 @@ def test_upsert_follows_a_new_layout(spark, table):
     ]
 
 
-def test_replacing_groups_reports_changes_once(spark, table):
-    groups = frame(spark, "id string", [("a",), ("c",), ("d",)])
+def test_replacing_a_part_reports_changes_once(spark, table):
+    def all_but_b(stored):
+        return stored.where("id != 'b'")
+
     rows = frame(spark, LAYOUT, [("c", MARCH, 3.0), ("d", None, None)])
-    changes = replace_groups(table, rows, groups, ["id"])
+    changes = replace_part(table, all_but_b, rows, ["id"])
     assert rows_of(changes.selectExpr("id", "old IS NULL AS added", "new IS NULL AS removed")) == [
         ("a", False, True),
         ("c", False, False),
         ("d", True, False),
     ]
     assert rows_of(table.read()) == [STORED[1], ("c", MARCH, 3.0), ("d", None, None)]
-    assert replace_groups(table, rows, groups, ["id"]).isEmpty()
+    assert replace_part(table, all_but_b, rows, ["id"]).isEmpty()
     assert table.version == 2
