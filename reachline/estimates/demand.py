@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import (
+    DAYS_PER_WEEK,
     HOUR,
     HOURS_PER_DAY,
     HOURS_PER_WEEK,
@@ -41,7 +42,7 @@ _WEEKLY_DECAY = 0.7
 
 
 def weekly_rates(cells: DataFrame) -> DataFrame:
-    """Add the hourly ``rate`` to cells of area, ``slot`` (hour of week), ``hours``, ``observed``."""
+    """Add the hourly ``rate`` to rows of area, ``slot`` (hour of week), ``hours``, ``observed``."""
     cells = checkpoint(cells)
     rates = cells.withColumn("rate", constant(_network_rates(cells))[F.col("slot")])
     for grouping, prior in _CORRECTIONS:
@@ -148,7 +149,7 @@ def _corrected_rate(observed: str, hours: str, grouping: list[str], prior: float
 
 def _network_rates(cells: DataFrame) -> list[float]:
     """The rate of each hour of the week, drawn towards a weekday times hour-of-day pattern."""
-    observed, hours = np.zeros((2, HOURS_PER_WEEK // HOURS_PER_DAY, HOURS_PER_DAY))
+    observed, hours = np.zeros((2, DAYS_PER_WEEK, HOURS_PER_DAY))
     for slot, *totals in cells.groupBy("slot").sum("observed", "hours").collect():
         observed.flat[slot], hours.flat[slot] = totals
     rates = np.full(hours.shape, observed.sum() / max(hours.sum(), 1))

@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.estimates import baseline, causal, delivery, demand, effects, groups, policy, sketches
+from reachline.estimates import (
+    baseline,
+    causal,
+    delivery,
+    demand,
+    effects,
+    groups,
+    policy,
+    sketches,
+)
 from reachline.functions.clock import Moment
 from reachline.plans.facts import current_purchases
 from reachline.plans.hours import Calendar

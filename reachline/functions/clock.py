@@ -19,6 +19,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+DAYS_PER_WEEK = WEEK // DAY
 HOURS_PER_DAY = DAY // HOUR
 HOURS_PER_WEEK = WEEK // HOUR
 MICROS_PER_MINUTE = MINUTE // MICROSECOND
@@ -41,8 +42,10 @@ def as_datetime(value: Moment) -> datetime:
     return datetime.fromisoformat(str(value))
 
 
-def moment(value: Moment) -> Column:
+def moment(value: Moment | None) -> Column:
     """A timestamp literal. ``lit`` would give it the machine's time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
     return F.expr(f"TIMESTAMP_NTZ '{as_datetime(value)}'")
 
 

@@ -106,7 +106,7 @@ class History:
         """
         sizes = stack(table.select(*keys) for table in sized_by or [rows]).groupBy(*keys).count()
         largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-        tasks = min(total // _ROWS_PER_TASK + 1, shuffle_tasks(rows.sparkSession))
+        tasks = min(max(total // _ROWS_PER_TASK, 2), shuffle_tasks(rows.sparkSession))
         fair_share = total / shuffle_tasks(rows.sparkSession)
         is_busy = largest > max(BUSY_KEY_ROWS.get(rows.sparkSession), 2 * fair_share)
         if not keys:
@@ -154,8 +154,10 @@ class History:
     def _other_slices(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice with what the key's other slices contribute to each fold."""
         position, window = f"struct({', '.join(self.order)})", _window(self.keys, [_SLICE])
-        summaries = [_fill(f.summary, f.value, position=position).alias(n) for n, f in folds.items()]
-        others = [_fill(f.across, name, window=window).alias(name) for name, f in folds.items()]
+        summaries, others = [], []
+        for name, fold in folds.items():
+            summaries.append(_fill(fold.summary, fold.value, position=position).alias(name))
+            others.append(_fill(fold.across, name, window=window).alias(name))
         return checkpoint(
             self._rows.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)

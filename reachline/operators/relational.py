@@ -24,6 +24,42 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+class Lookup:
+    """A table with few rows per key, prepared for joins to rows in which one key may dominate.
+
+    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, and each
+    key is salted over as many tasks as it would fill.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self.keys = checkpoint(table), list(keys)
+        size = self.table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        self.is_small = size <= BROADCAST_BYTES.get(table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str, sized_by: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to the table.
+
+        ``sized_by`` may name a table with about the same keys as ``rows`` that is cheaper to count.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        busy = self._busy_keys(rows if sized_by is None else sized_by)
+        salts = F.coalesce("_salts", F.lit(1))
+        one_salt = F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        salted = attach(rows, busy, self.keys).select(*rows.columns, one_salt)
+        copies = attach(self.table, busy, self.keys).select(*self.table.columns, every_salt)
+        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _busy_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys above a quarter of a task's share, so at most four per task."""
+        counts = checkpoint(rows.groupBy(*self.keys).count())
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        share = total // (4 * shuffle_tasks(rows.sparkSession)) + 1
+        busy = counts.where(f"count > {share}")
+        return busy.selectExpr(*self.keys, f"ceil(count / {share}) AS _salts")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,27 +67,8 @@ def lookup(
     how: str = "left",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a table with few rows per key.
-
-    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, and each
-    key is salted over as many tasks as it would fill. ``how`` is inner, left, semi or anti.
-    ``sized_by`` may name a table with about the same keys as ``rows`` that is cheaper to count.
-    """
-    spark, table = rows.sparkSession, checkpoint(table)
-    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= BROADCAST_BYTES.get(spark):
-        return rows.join(F.broadcast(table), list(keys), how)
-
-    counts = checkpoint((rows if sized_by is None else sized_by).groupBy(*keys).count())
-    share = (counts.agg(F.sum("count")).first()[0] or 0) // (4 * shuffle_tasks(spark)) + 1
-    # At most four keys per task can exceed a quarter of a task's share, so this table is small.
-    busy = counts.where(f"count > {share}").selectExpr(*keys, f"ceil(count / {share}) AS _salts")
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = attach(rows, busy, keys).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = attach(table, busy, keys).withColumn("_salt", every_salt)
-    joined = salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    """`Lookup.join` for a table that is used once."""
+    return Lookup(table, keys).join(rows, how, sized_by)
 
 
 def attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:

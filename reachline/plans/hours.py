@@ -46,6 +46,11 @@ class Calendar:
             min(self.last, (max(days, default=-1) + 1) * HOURS_PER_DAY - 1),
         )
 
+    def hours_by_day(self) -> dict[str, int]:
+        """For each day tick, as text, its hours as a bit mask: a compact record of the calendar."""
+        days = self.hours.groupBy(whole_times("hour", HOURS_PER_DAY).cast("string"))
+        return dict(days.agg(F.expr(f"bit_or(shiftleft(1, hour % {HOURS_PER_DAY}))")).collect())
+
     def spread(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
         """Repeat each row for every calendar ``hour`` from ``first`` to ``last``."""
         clamped = spread(

@@ -198,6 +198,20 @@ def backfill_purchases(
     return incremental_purchases(spark, data_dir, out_dir, backfill_from, catch_up)
 
 
+def purchase_refresh_preview(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    backfill_from: Moment = "2024-02-10",
+    catch_up: Sequence[Moment] = CATCH_UP,
+) -> DataFrame:
+    """Show what the next purchase refresh would cover and miss, to decide on a backfill first."""
+    purchases, table = RawTables(spark, data_dir).purchases, _warehouse(spark, out_dir).purchases
+    for time in catch_up:
+        refresh.refresh_purchases(table, loaded_before(purchases, time))
+    return refresh.refresh_scope(table, purchases, backfill_from)
+
+
 def incremental_hourly_impact(
     spark: SparkSession,
     data_dir: str,

@@ -119,8 +119,8 @@ def original_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calen
     return _add_up(event_hours, _sold(purchases, F.explode(hours))).selectExpr(AREA, "hour", totals)
 
 
-def original_mart(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
-    """The mart by the original rules, from `original_events` and unique purchases.
+def original_rows(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+    """The mart's area rows by the original rules, from `original_events` and unique purchases.
 
     Where an hour had two defaults a week earlier, each gives a row of changes.
     """
@@ -129,25 +129,35 @@ def original_mart(events: DataFrame, purchases: DataFrame, calendar: Calendar) -
         .selectExpr(AREA, "hour", "totals", "explode_outer(prior.totals) AS prior")
         .selectExpr(AREA, "hour", "prior", "inline(totals)")
     )
-    return _as_mart(compared, _uncovered_hours(events, calendar), "reduction_duration")
+    return _as_mart_rows(compared, "reduction_duration")
 
 
-def corrected_mart(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
-    """The mart by the corrected rules, from `corrected_events` and unique purchases."""
+def corrected_rows(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+    """The mart's area rows by the corrected rules, from `corrected_events` and unique purchases."""
     area_hours = corrected_area_hours(events, purchases, calendar)
     compared = with_prior_week(area_hours, [*SALES, "reduced_micros", "reduction_count"])
-    mart = _as_mart(compared, _uncovered_hours(events, calendar), "reduced_micros")
+    mart = _as_mart_rows(compared, "reduced_micros")
     durations = ["reduction_duration", "reduction_duration_wow_variation"]
     return mart.withColumns({name: F.col(name) / MICROS_PER_HOUR for name in durations})
 
 
+def with_blank_hours(area_rows: DataFrame, events: DataFrame, calendar: Calendar) -> DataFrame:
+    """Complete a mart with a row without an area for each hour that no event covers."""
+    covered = _covered_hours(events, calendar).select("hour").distinct()
+    zeros = [f"0 AS {name}" for name in ("revenue", "purchase_count", "reduction_duration")]
+    uncovered = calendar.hours.join(covered, "hour", "anti")
+    blank_rows = _with_id(uncovered.selectExpr("hour", f"string(NULL) AS {AREA}", *zeros))
+    return stack([area_rows, blank_rows])
+
+
 def raw_mart(raw: RawTables, corrected: bool = False) -> DataFrame:
-    """The mart straight from the raw tables, by the original or the corrected rules."""
-    classify, build = (
-        (corrected_events, corrected_mart) if corrected else (original_events, original_mart)
-    )
+    """The whole mart straight from the raw tables, by the original or the corrected rules."""
+    classify = corrected_events if corrected else original_events
+    rules = corrected_rows if corrected else original_rows
     events = checkpoint(classify(log_history(raw.radius_log)))
-    return build(events, current_purchases(raw.purchases), Calendar.of(raw.hourly_periods))
+    calendar = Calendar.of(raw.hourly_periods)
+    area_rows = rules(events, current_purchases(raw.purchases), calendar)
+    return with_blank_hours(area_rows, events, calendar)
 
 
 def raw_area_hours(raw: RawTables, purchases: DataFrame | None = None) -> DataFrame:
@@ -178,11 +188,6 @@ def _covered_hours(events: DataFrame, calendar: Calendar) -> DataFrame:
     return calendar.spread(_spans(events), F.col("first_hour"), F.col("last_hour"))
 
 
-def _uncovered_hours(events: DataFrame, calendar: Calendar) -> DataFrame:
-    covered = _covered_hours(events, calendar).select("hour").distinct()
-    return calendar.hours.join(covered, "hour", "anti")
-
-
 def _sold(purchases: DataFrame, hour: Column) -> DataFrame:
     return purchases.select(
         AREA, hour.alias("hour"), cents(AMOUNT).alias("cents"), F.expr("1 AS purchase_count")
@@ -198,25 +203,23 @@ def _add_up(event_hours: DataFrame, sold: DataFrame) -> DataFrame:
     return totals.where("events > 0")
 
 
-def _as_mart(compared: DataFrame, uncovered: DataFrame, duration: str) -> DataFrame:
-    """Add the id, the weekly changes, and a row without an area for each hour that has none."""
-    blank_hours = uncovered.selectExpr("hour", *[f"0 AS {name}" for name in (*SALES, duration)])
-    return (
-        stack([compared, blank_hours])
-        .withColumn(PERIOD_START, tick_start("hour", HOUR))
-        .withColumn(AREA_HOUR_ID, surrogate_key(PERIOD_START, AREA))
-        .selectExpr(
-            AREA_HOUR_ID,
-            PERIOD_START,
-            AREA,
-            DEFAULT,
-            "cents / 100 AS revenue",
-            "purchase_count",
-            f"{duration} AS reduction_duration",
-            "reduction_count",
-            "(cents - prior.cents) / 100 AS revenue_wow_variation",
-            "purchase_count - prior.purchase_count AS purchase_count_wow_variation",
-            f"{duration} - prior.{duration} AS reduction_duration_wow_variation",
-            "reduction_count - prior.reduction_count AS reduction_count_wow_variation",
-        )
+def _with_id(hours: DataFrame) -> DataFrame:
+    started = hours.withColumn(PERIOD_START, tick_start("hour", HOUR)).drop("hour")
+    return started.withColumn(AREA_HOUR_ID, surrogate_key(PERIOD_START, AREA))
+
+
+def _as_mart_rows(compared: DataFrame, duration: str) -> DataFrame:
+    return _with_id(compared).selectExpr(
+        AREA_HOUR_ID,
+        PERIOD_START,
+        AREA,
+        DEFAULT,
+        "cents / 100 AS revenue",
+        "purchase_count",
+        f"{duration} AS reduction_duration",
+        "reduction_count",
+        "(cents - prior.cents) / 100 AS revenue_wow_variation",
+        "purchase_count - prior.purchase_count AS purchase_count_wow_variation",
+        f"{duration} - prior.{duration} AS reduction_duration_wow_variation",
+        "reduction_count - prior.reduction_count AS reduction_count_wow_variation",
     )

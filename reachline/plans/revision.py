@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from reachline.functions.clock import moment
 from reachline.operators.history import History
-from reachline.operators.relational import lookup, stack
+from reachline.operators.relational import Lookup, stack
 from reachline.plans.runs import INITIAL_DEFAULT
 from reachline.plans.timeline import run_timeline
 from reachline.schemas import AREA, DEFAULT, EVENT_TIME, RADIUS, RADIUS_EVENT
-from reachline.session import checkpoint
 from reachline.sources.merge import replace_part
 from reachline.sources.store import Notes, Table
 
@@ -29,27 +28,26 @@ class Revision:
     timeline there are no such ``restarts``, and everything is redone.
     """
 
-    restarts: DataFrame | None = None
+    restarts: Lookup | None = None
     earliest: datetime = datetime.min
 
     @classmethod
     def of(cls, timeline: Table, new_rows: DataFrame) -> Revision:
+        """The revision of a stored timeline that some new log rows call for."""
         if not timeline.version:
             return cls()
         complete = new_rows.dropna(subset=RADIUS_EVENT.names)
-        changed = checkpoint(complete.groupBy(AREA).agg(F.min(EVENT_TIME).alias("changed_at")))
+        changed = Lookup(complete.groupBy(AREA).agg(F.min(EVENT_TIME).alias("changed_at")), [AREA])
         is_settled = F.expr(f"event_ended < changed_at AND ({RADIUS} < {DEFAULT}) IS NOT TRUE")
         settled_start = F.when(is_settled, F.col("event_started"))
         very_start = F.min(F.least("event_started", "changed_at"))
-        restarts = checkpoint(
-            stack([lookup(timeline.read(), changed, [AREA], "inner"), changed])
-            .groupBy(AREA)
-            .agg(
-                F.coalesce(F.max(settled_start), very_start).alias("restart_at"),
-                F.max_by(DEFAULT, settled_start).alias(INITIAL_DEFAULT),
-            )
+        runs = stack([changed.join(timeline.read(), "inner"), changed.table])
+        points = runs.groupBy(AREA).agg(
+            F.coalesce(F.max(settled_start), very_start).alias("restart_at"),
+            F.max_by(DEFAULT, settled_start).alias(INITIAL_DEFAULT),
         )
-        return cls(restarts, restarts.agg(F.min("restart_at")).first()[0] or datetime.max)
+        restarts = Lookup(points, [AREA])
+        return cls(restarts, restarts.table.agg(F.min("restart_at")).first()[0] or datetime.max)
 
     def log_rows(self, log: DataFrame) -> DataFrame:
         """The log rows to work from, with the default that each area restarts with."""
@@ -68,5 +66,4 @@ class Revision:
         if self.restarts is None:
             return rows
         recent = rows.where(F.col(time) >= moment(self.earliest))
-        matched = lookup(recent, self.restarts, [AREA], "inner")
-        return matched.where(f"{time} >= restart_at").drop("restart_at")
+        return self.restarts.join(recent, "inner").where(f"{time} >= restart_at").drop("restart_at")

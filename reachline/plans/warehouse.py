@@ -11,8 +11,9 @@ from reachline.functions.clock import Moment, moment
 from reachline.operators.relational import stack
 from reachline.plans.facts import current_purchases, keyed_events
 from reachline.plans.hours import Calendar, clock_hours
-from reachline.plans.mart import original_mart
-from reachline.plans.refresh import refresh_mart, refresh_purchases, refresh_radius_log
+from reachline.plans.mart import original_rows
+from reachline.plans.mart_refresh import StoredMart
+from reachline.plans.refresh import refresh_purchases, refresh_radius_log
 from reachline.plans.runs import event_history
 from reachline.plans.timeline import original_events, original_timeline
 from reachline.quality.checks import not_null_report
@@ -78,7 +79,7 @@ class Warehouse:
         """The number of rows, areas and rows without an area in each stored table."""
         return stack(
             table.read().agg(
-                F.lit(table.path.rsplit("/", 1)[1]).alias("table_name"),
+                F.lit(table.name).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.count_distinct(AREA).alias("area_count"),
                 F.count_if(F.isnull(AREA)).alias("null_area_rows"),
@@ -104,11 +105,8 @@ class Warehouse:
         *_, calendar = run_together(
             self.spark, store_radii, store_purchases, partial(Calendar.of, periods)
         )
-        run_together(
-            self.spark,
-            partial(refresh_mart, self.mart, self.events, self.purchases, calendar, original_mart),
-            partial(self._test, staged_log),
-        )
+        mart = StoredMart(self.mart, self.events, self.purchases, calendar, original_rows)
+        run_together(self.spark, mart.refresh, partial(self._test, staged_log))
 
     def _rebuild_from_log(self) -> None:
         """Rebuild the timeline and the events from one and the same version of the log."""

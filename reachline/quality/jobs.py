@@ -98,9 +98,10 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = materialize(current_purchases(raw.purchases).select(AREA, RECEIVED, AMOUNT))
     history, calendar = log_history(raw.radius_log), Calendar.of(raw.hourly_periods)
     return reconcile.daily_kpis(
+        raw.hourly_periods,
         purchases,
-        mart.original_mart(original_events(history), purchases, calendar),
-        mart.corrected_mart(corrected_events(history), purchases, calendar),
+        mart.original_rows(original_events(history), purchases, calendar),
+        mart.corrected_rows(corrected_events(history), purchases, calendar),
     )
 
 

@@ -19,6 +19,11 @@ def radius_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return radii.run_intervals(log_runs(RawTables(spark, data_dir).radius_log))
 
 
+def radius_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every event through its run to the default, to explain why it is or is not flagged."""
+    return radii.event_trail(log_history(RawTables(spark, data_dir).radius_log))
+
+
 def current_area_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each area's latest radius, since when it has held and whether it is a reduction."""
     return radii.area_states(log_runs(RawTables(spark, data_dir).radius_log))
@@ -120,6 +125,12 @@ def episode_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.episode_sales(raw.radius_log, raw.purchases)
 
 
+def default_change_impact(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Compare an area's sales in the days before and after each lasting change of its default."""
+    raw = RawTables(spark, data_dir)
+    return orders.sales_around_default_changes(raw.radius_log, raw.purchases, timedelta(days=days))
+
+
 def reduction_event_study(
     spark: SparkSession, data_dir: str, reach_minutes: int = 180, step_minutes: int = 15
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports that place purchases on the exact radius timeline. All take the raw tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from reachline.operators.ranking import describe_exactly
 from reachline.operators.relational import stack
 from reachline.plans.facts import current_purchases
 from reachline.plans.runs import episodes, log_history, log_runs, reduction_flag
+from reachline.reports.radii import default_changes
 from reachline.schemas import (
     AMOUNT,
     AREA,
@@ -128,6 +131,25 @@ def episode_sales(log: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def sales_around_default_changes(
+    log: DataFrame, purchases: DataFrame, span: timedelta
+) -> DataFrame:
+    """The sales in the ``span`` before and after each change from one default to another."""
+    changes = default_changes(log_runs(log)).where("previous_default IS NOT NULL")
+    sales = current_purchases(purchases).select(
+        AREA, RECEIVED, F.lit(1).alias("sold"), cents(AMOUNT).alias("cents")
+    )
+    change = F.col("valid_from")
+    instants = {"earlier": change - span, "change": change, "later": change + span}
+    return totals_before_each(changes, instants, sales, AREA, RECEIVED, [log, purchases]).select(
+        *changes.columns,
+        F.expr("change.sold - earlier.sold AS purchase_count_before"),
+        F.expr("later.sold - change.sold AS purchase_count_after"),
+        euros("change.cents - earlier.cents").alias("revenue_before"),
+        euros("later.cents - change.cents").alias("revenue_after"),
+    )
+
+
 def event_study(
     log: DataFrame, purchases: DataFrame, reach_minutes: int, step_minutes: int
 ) -> DataFrame:

@@ -22,8 +22,10 @@ from reachline.plans.runs import (
     log_runs,
     promoted_radius,
     reduction_flag,
+    with_defaults,
+    with_run_ends,
 )
-from reachline.schemas import AREA, DEFAULT, EVENT_TIME, RADIUS
+from reachline.schemas import AREA, DEFAULT, EVENT_END, EVENT_TIME, RADIUS
 
 
 def run_intervals(runs: History) -> DataFrame:
@@ -40,6 +42,29 @@ def run_intervals(runs: History) -> DataFrame:
     )
 
 
+def event_trail(events: History) -> DataFrame:
+    """Every event with each step that leads from it to the default and the reduction flag."""
+    traced = with_defaults(with_run_ends(events)).scan(
+        runs_begun=running_total("int(starts_run)"),
+        interval_start=carried(f"if(starts_run, {EVENT_TIME}, NULL)"),
+    )
+    minutes = boundaries_crossed("interval_start", "run_end")
+    return traced.rows.select(
+        AREA,
+        EVENT_TIME,
+        EVENT_END,
+        RADIUS,
+        F.expr(f"({RADIUS} != previous_radius) IS TRUE AS is_change"),
+        F.expr("runs_begun - 1 AS interval_ordinal"),
+        "interval_start",
+        F.col("run_end").alias("interval_end"),
+        minutes.alias("interval_minutes"),
+        (F.zeroifnull(minutes) > THRESHOLD_MINUTES).alias("sets_default"),
+        DEFAULT,
+        reduction_flag(),
+    )
+
+
 def area_states(runs: History) -> DataFrame:
     """Each area's open run and how it compares with the default."""
     return runs.rows.where(F.isnull("run_end")).select(

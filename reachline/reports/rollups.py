@@ -69,9 +69,10 @@ def revenue_drops(area_hours: DataFrame) -> DataFrame:
         F.sum("cents").alias("cents"), F.sum("reduced_micros").alias("reduced_micros")
     )
     four_weeks = Window.partitionBy(AREA, F.col("day") % 7).orderBy("day").rangeBetween(-28, -7)
+    median_of_four = F.expr("if(size(earlier) = 4, (earlier[1] + earlier[2]) / 2, NULL)")
     return (
         days.withColumn("earlier", F.sort_array(F.collect_list("cents").over(four_weeks)))
-        .withColumn("baseline", F.expr("if(size(earlier) = 4, (earlier[1] + earlier[2]) / 2, NULL)"))
+        .withColumn("baseline", median_of_four)
         .where("baseline > 0 AND cents < baseline / 2")
         .select(
             AREA,

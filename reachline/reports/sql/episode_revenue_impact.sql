@@ -1,7 +1,8 @@
 -- uses: area_episodes, sales
 WITH totals AS (
     SELECT area, episode_start, episode_end,
-           count(*) FILTER (is_during) AS sold, coalesce(sum(cents) FILTER (is_during), 0) AS earned,
+           count(*) FILTER (is_during) AS sold,
+           coalesce(sum(cents) FILTER (is_during), 0) AS earned,
            count(*) FILTER (is_prior) AS prior_sold,
            coalesce(sum(cents) FILTER (is_prior), 0) AS prior_earned
     FROM (

@@ -8,7 +8,8 @@ WITH totals AS (
     HAVING hour_count > 0
 )
 SELECT now.grain, now.area AS delivery_area_id, now.week_start, now.hour_count,
-       now.cents / 100 AS revenue, now.sold AS purchase_count, now.micros / 3.6e9 AS reduction_hours,
+       now.cents / 100 AS revenue, now.sold AS purchase_count,
+       now.micros / 3.6e9 AS reduction_hours,
        (now.cents - was.cents) / 100 AS revenue_wow_variation,
        now.sold - was.sold AS purchase_count_wow_variation
 FROM totals AS now

@@ -32,6 +32,10 @@ _UNDATED_PARTITION = "undated"
 Notes = dict[str, Any]
 
 
+class LayoutMismatch(ValueError):
+    """Rows cannot join a table that has other columns."""
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -65,6 +69,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
         self.spark = spark
         self.path = path
+        self.name = path.rsplit("/", 1)[-1]
         self.time_column = time_column
         self._folder = Folder(spark, path)
         self._known = _Version()
@@ -110,7 +115,8 @@ class Table:
 
     def days_around(self, rows: DataFrame) -> set[int]:
         """All days of the partitions in which ``rows`` would be stored."""
-        return self.whole_partitions(day for (day,) in rows.select(self._day()).distinct().collect())
+        days = rows.select(self._day()).distinct().collect()
+        return self.whole_partitions(day for (day,) in days)
 
     def whole_partitions(self, days: Iterable[int]) -> set[int]:
         """``days`` together with all days that share a partition with one of them."""
@@ -155,7 +161,7 @@ class Table:
         if latest.schema is None:
             return self.replace(rows, notes)
         if not self.has_layout(rows.schema):
-            raise ValueError(f"{self.path} holds {self.schema}, not {rows.schema}")
+            raise LayoutMismatch(f"{self.path} holds {self.schema}, not {rows.schema}")
         dropped = latest.partitions_of(days)
         if latest.days_of(dropped) != set(days):
             raise ValueError(f"the days to replace in {self.path} are not whole partitions")

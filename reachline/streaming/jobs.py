@@ -73,7 +73,7 @@ def stream_reduction_alerts(
     every: str | None = None,
     alert_minutes: int = 120,
 ) -> DataFrame:
-    """Alert on areas that stay below their default for long, and withdraw alerts that are undone."""
+    """Alert on areas that stay below their default for long, withdrawing alerts that are undone."""
     live = LiveTables(spark, _folder(spark, out_dir, "reduction_alerts"))
     update = partial(live.update_alerts, alert_minutes=alert_minutes)
     _follow(live, data_dir, ["radius_log"], update, every)

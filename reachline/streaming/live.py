@@ -6,24 +6,23 @@ does not depend on arrival order, and the tables that follow are redone for the
 it touched. Every step can be repeated, so a batch that is replayed after a stop does no harm.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import DAY, HOUR, MINUTE, moment, tick_start, ticks
+from reachline.functions.clock import DAY, HOUR, MINUTE, moment, tick_start
 from reachline.functions.money import euros
 from reachline.operators.as_of import as_of_join
 from reachline.operators.history import History
 from reachline.operators.relational import stack
 from reachline.plans import facts
 from reachline.plans.hours import Calendar
-from reachline.plans.mart import corrected_mart, hourly_sales
-from reachline.plans.refresh import days_with_changed_spans, refresh_mart
+from reachline.plans.mart import corrected_rows, hourly_sales
+from reachline.plans.mart_refresh import StoredMart, changed_area_days, days_of
 from reachline.plans.revision import Revision
 from reachline.plans.runs import episodes, event_history, run_history
-from reachline.plans.timeline import corrected_events, run_timeline
+from reachline.plans.timeline import corrected_events
 from reachline.schemas import (
     AREA,
     DISTANCE,
@@ -106,7 +105,7 @@ class LiveTables:
             is_open = F.isnull("episode_end")
             return stack([revised(rows.where(~is_open)), rows.where(is_open)])
 
-        end = F.coalesce("episode_end", moment(now or datetime.min))
+        end = F.coalesce("episode_end", moment(now))
         due = self.episodes.read().where(end > F.col("episode_start") + alert_minutes * MINUTE)
         replace_part(self.alerts, revised_or_open, revised_or_open(due), key)
 
@@ -120,9 +119,10 @@ class LiveTables:
         seen = self.findings.notes
         days = self.purchases.days_written_since(seen.get("purchases", 0))
         if seen:
-            days |= days_with_changed_spans(
+            changed = changed_area_days(
                 self.timeline, seen["timeline"], "event_started", "event_ended", self.purchases.days
             )
+            days |= days_of(changed)
         days = self.findings.whole_partitions(days)
 
         first_day = tick_start(F.lit(min(days - {UNDATED}, default=0)), DAY)
@@ -142,7 +142,7 @@ class LiveTables:
             partial(revision.store_runs, self.timeline, run_history(events)),
             partial(replace_part, self.events, revised, corrected_events(events), facts.EVENT_KEY),
         )
-        refresh_mart(self.mart, self.events, self.purchases, calendar, corrected_mart)
+        StoredMart(self.mart, self.events, self.purchases, calendar, corrected_rows).refresh()
 
     def _merge_log(self, log: DataFrame) -> tuple[Revision, History]:
         """Store a batch of log rows; return what it calls into question and the events to redo."""

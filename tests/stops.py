@@ -14,7 +14,7 @@ def stopping_before(table_name: str):
     publish = Table._publish
 
     def publish_or_stop(table, *args):
-        if table.path.endswith(f"/{table_name}"):
+        if table.name == table_name:
             raise InterruptedError("stopped by the test")
         return publish(table, *args)
 

@@ -64,6 +64,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     sales += [_purchase(rng, f"p{rng.randrange(900)}", events) for _ in range(150)]
     events += [(area, rng.choice(_RADII), time) for area, _, time in rng.sample(events, 30)]
     hours = [_START + n * HOUR for n in range(-30, _DAYS * 24) if rng.random() > 0.02]
+    partly_off_the_hour = periods(hour + HOUR / 2 * hour.day for hour in hours)
     app_events = [(f" {a.upper()}", t, Decimal(r) / 1000, None) for a, r, t in events[::5]]
     app_sales = [
         (rng.choice([key, f"app-{key}"]), area, received, delivered, Decimal("12.50"), note)
@@ -77,7 +78,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "app_purchases": _as_loaded(rng, app_sales, time_at=2),
         "radius_log_csv": _as_csv("radius_log", _events(rng)[:60]),
         "purchases_csv": _as_csv("purchases", [_purchase(rng, f"p{n}", events) for n in range(60)]),
-        "hourly_periods_csv": _as_csv("hourly_periods", periods(h + HOUR / 2 * h.day for h in hours)),
+        "hourly_periods_csv": _as_csv("hourly_periods", partly_off_the_hour),
     }
 
 

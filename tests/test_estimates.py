@@ -10,7 +10,7 @@ from reachline.estimates.baseline import unreduced_baseline
 from reachline.estimates.effects import two_way_effect
 from reachline.functions.clock import DAY, HOUR, MICROS_PER_HOUR, MINUTE, WEEK
 from reachline.schemas import AREA
-from tests.compare import run_sql
+from tests.compare import rows_of, run_sql
 from tests.tables import at, frame, periods, write_tables
 
 AREA_HOURS = f"{AREA} string, hour long, reduced_micros long, cents long, purchase_count long"
@@ -143,9 +143,10 @@ def test_the_forecast_beats_last_week_and_the_mean(spark, medium_dir):
 
 def test_cut_risk_ranks_cuts_first_and_is_calibrated(spark, medium_dir):
     risk = jobs.radius_cut_risk(spark, medium_dir).toPandas()
-    cuts = run_sql(medium_dir, sql_query("area_events")).to_pandas().query("radius < previous_radius")
+    events = run_sql(medium_dir, sql_query("area_events")).to_pandas()
+    cuts = events.query("radius < previous_radius")
     cut_hours = set(zip(cuts.area, cuts.started.dt.floor("h")))
-    assert list(risk.was_cut) == [place in cut_hours for place in zip(risk[AREA], risk.period_start)]
+    assert list(risk.was_cut) == [hour in cut_hours for hour in zip(risk[AREA], risk.period_start)]
 
     mean_rank, hits = risk.cut_probability.rank()[risk.was_cut].mean(), risk.was_cut.sum()
     assert (mean_rank - (hits + 1) / 2) / (len(risk) - hits) >= 0.68
@@ -179,6 +180,24 @@ def test_forecasts_do_not_see_the_future(spark, awkward_dir, tmp_path, job, tabl
     assert knowing == pytest.approx(blind) and min(knowing.values()) >= 0
 
 
+@pytest.mark.parametrize(
+    ("job", "key_length"),
+    [
+        (jobs.lost_purchase_estimate, 2),
+        (jobs.delivery_time_model, 1),
+        (jobs.area_demand_segments, 1),
+        (jobs.adjusted_reduction_effect, 1),
+        (jobs.episode_causal_loss, 2),
+        (jobs.radius_recommendation, 2),
+    ],
+)
+def test_models_stay_finite_and_keyed_on_awkward_rows(spark, awkward_dir, job, key_length):
+    result = job(spark, awkward_dir).toPandas()
+    assert len(result) and result.notna().all(axis=None)
+    assert np.isfinite(result.select_dtypes("number")).all(axis=None)
+    assert not result.duplicated(list(result.columns[:key_length])).any()
+
+
 def test_segments_are_a_converged_clustering(spark, medium_dir):
     sales = sales_of(medium_dir)
     counts = pd.crosstab(sales.area, sales.received.dt.hour)
@@ -199,7 +218,7 @@ def test_few_profiles_get_a_segment_each(spark, tmp_path):
         for n in range(50)
     ]
     result = jobs.area_demand_segments(spark, write_tables(tmp_path, purchases=rows))
-    assert sorted(map(tuple, result.collect())) == [("a", 50, 0, 0), ("b", 50, 0, 0), ("c", 50, 1, 0)]
+    assert rows_of(result) == [("a", 50, 0, 0), ("b", 50, 0, 0), ("c", 50, 1, 0)]
 
 
 @pytest.fixture(scope="module")

@@ -5,12 +5,14 @@ import random
 import pytest
 
 from reachline.catalog import jobs, sql_query
+from reachline.plans.revision import Revision
 from reachline.schemas import PURCHASE
 from reachline.session import FILES_PER_BATCH
 from reachline.streaming.ingest import CsvIngest, LateRouter
+from reachline.streaming.live import LiveTables
 from tests.compare import assert_same, rows_of, run_sql
 from tests.stops import stopping_before
-from tests.tables import add_file, at, awkward_tables, write_tables
+from tests.tables import add_file, at, awkward_tables, frame, write_tables
 
 # Each job, and the last table that its micro-batches write.
 LAST_TABLES = {
@@ -41,6 +43,20 @@ def test_any_arrival_order_with_a_stop(spark, tmp_path, name):
     assert_same(jobs()[name](spark, data_dir, out_dir), run_sql(data_dir, sql_query(name)))
 
 
+def test_history_is_redone_from_the_last_settled_run(spark, tmp_path):
+    def log(*events):
+        return frame(spark, "radius_log", [(a, r, at(t), at(t)) for a, r, t in events])
+
+    live = LiveTables(spark, str(tmp_path))
+    widened, reduced = ("A", 6000, "2024-01-05 09:00"), ("A", 2000, "2024-01-05 10:00")
+    live.update_timeline(log(("A", 5000, "2024-01-01"), widened, reduced, ("B", 1, "2024-01-01")))
+    revision = Revision.of(live.timeline, log(("A", 1000, "2024-01-06"), ("new", 1, "2024-01-07")))
+    assert rows_of(revision.restarts.table) == [
+        ("A", at("2024-01-05 09:00"), 5000),
+        ("new", at("2024-01-07"), None),
+    ]
+
+
 def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path):
     def alerts_after(*events):
         add_file(tmp_path, "radius_log", [(a, r, at(t), at("2024-02-01")) for a, r, t in events])
@@ -101,5 +117,6 @@ def test_csv_files_are_ingested_once(spark, configure, tmp_path):
         ("p1", None, None, 1.5, None, "A"),
         ("p3", None, None, None, 7, None),
     ]
-    [bad] = CsvIngest(spark, f"{out_dir}/streams/purchase_csv", PURCHASE).quarantine.read().collect()
+    ingest = CsvIngest(spark, f"{out_dir}/streams/purchase_csv", PURCHASE)
+    [bad] = ingest.quarantine.read().collect()
     assert (bad.file_name[-7:], bad.raw_line, bad.reason) == ("one.csv", '"p2,,,,,', "quote")
