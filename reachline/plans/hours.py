@@ -33,7 +33,7 @@ class Calendar:
 
     @classmethod
     def of(cls, periods: DataFrame) -> Calendar:
-        """The calendar of a table of distinct clock hours; see `clock_hours`."""
+        """The calendar of a table of distinct clock hours; see `is_clock_hour`."""
         hours = periods.select(ticks(PERIOD_START, HOUR).alias("hour"))
         first, last = hours.agg(F.min("hour"), F.max("hour")).first()
         return cls(hours, 0, -1) if first is None else cls(hours, first, last)
@@ -62,11 +62,11 @@ class Calendar:
         return clamped.join(self.hours, "hour", "semi")
 
 
-def clock_hours(periods: DataFrame) -> DataFrame:
-    """The periods that start on the hour and last one hour, each once."""
+def is_clock_hour() -> Column:
+    """Whether a period starts on the hour and lasts one hour; false if a bound is missing."""
     start = F.col(PERIOD_START)
     is_aligned = start == tick_start(ticks(start, HOUR), HOUR)
-    return periods.where(is_aligned & (F.col(PERIOD_END) == start + HOUR)).distinct()
+    return F.coalesce(is_aligned & (F.col(PERIOD_END) == start + HOUR), F.lit(False))
 
 
 def completed_calendar(periods: DataFrame, log: DataFrame, purchases: DataFrame) -> DataFrame:

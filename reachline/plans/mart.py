@@ -195,7 +195,10 @@ def _sold(purchases: DataFrame, hour: Column) -> DataFrame:
 
 
 def _add_up(event_hours: DataFrame, sold: DataFrame) -> DataFrame:
-    """Sum all columns of both sides for every area and hour that an event covers."""
+    """Sum all columns of both sides for every area and hour that an event covers.
+
+    A default is filled in one of an hour's rows at most, so its sum is its value.
+    """
     measures = [name for name in event_hours.columns if name not in (AREA, "hour")]
     sums = [f"sum({name}) AS {name}" for name in measures]
     sums += [f"coalesce(sum({name}), 0) AS {name}" for name in SALES]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reachline.functions.clock import Moment, moment
 from reachline.operators.relational import stack
 from reachline.plans.facts import current_purchases, keyed_events
-from reachline.plans.hours import Calendar, clock_hours
+from reachline.plans.hours import Calendar, is_clock_hour
 from reachline.plans.mart import original_rows
 from reachline.plans.mart_refresh import StoredMart
 from reachline.plans.refresh import refresh_purchases, refresh_radius_log
@@ -57,22 +57,16 @@ class Warehouse:
 
     def build(self, raw: RawTables, csv_loaded_at: Moment) -> None:
         """Load the CSV exports, publish staging, and build the tables that are not there yet."""
-        exports = run_together(self.spark, *[partial(self._load_csv, raw, t) for t in RECORDS])
-        sources = {}
-        for table, exported in zip(RECORDS, exports):
-            if table == "hourly_periods":
-                rows = clock_hours(stack([raw.read(table), exported]))
-            else:
-                stamped = exported.withColumn(LOADED_AT, moment(csv_loaded_at))
-                rows = stack([raw.read(table), stamped])
+        gathered = [partial(self._with_exports, raw, table, csv_loaded_at) for table in RECORDS]
+        sources = dict(zip(RECORDS, run_together(self.spark, *gathered)))
+        for table, rows in sources.items():
             rows.createOrReplaceTempView(f"raw_{table}")
             publish_view(self.spark, table, f"raw_{table}")
-            sources[table] = rows
         self._update(
             partial(_build_once, self.radius_log, keyed_events(sources["radius_log"])),
             partial(_build_once, self.purchases, current_purchases(sources["purchases"])),
-            sources["radius_log"],
-            sources["hourly_periods"],
+            self.spark.table("stg_radius_log"),
+            self.spark.table("stg_hourly_periods"),
         )
 
     def summary(self) -> DataFrame:
@@ -87,9 +81,16 @@ class Warehouse:
             for table in (self.radius_log, self.purchases, self.timeline, self.events, self.mart)
         )
 
-    def _load_csv(self, raw: RawTables, table: str) -> DataFrame:
+    def _with_exports(self, raw: RawTables, table: str, loaded_at: Moment) -> DataFrame:
+        """A raw table together with its CSV exports; of the calendar, only valid hours."""
         loader = CsvLoader(self.spark, f"{self.folder}/raw_{table}", RECORDS[table])
-        return loader.load(raw.read(f"{table}_csv"))
+        exported = loader.load(raw.read(f"{table}_csv"))
+        if table != "hourly_periods":
+            return stack([raw.read(table), exported.withColumn(LOADED_AT, moment(loaded_at))])
+        periods = stack([raw.hourly_periods, exported])
+        if invalid := periods.where(~is_clock_hour()).count():
+            logger.warning("left out %d calendar rows that are not whole clock hours", invalid)
+        return periods.where(is_clock_hour()).distinct()
 
     def _update(
         self,

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -31,11 +32,15 @@ PARTITION_DAYS = Setting("spark.reachline.partitionDays", 7)
 FILES_PER_BATCH = Setting("spark.reachline.filesPerBatch", 0)
 
 _FOLDER_LOCK = threading.Lock()
+# A local property rather than a variable, so that the threads of `run_together` inherit it.
+_TEMPORARY_FOLDER = "reachline.temporaryFolder"
 
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session sized for one machine. On a cluster, use the one from ``spark-submit``."""
     defaults = {
+        "spark.driver.memory": "4g",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -70,6 +75,23 @@ def scratch_folder(spark: SparkSession, label: str = "output") -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Keep what `materialize` writes within the block in a new folder, and remove that after it.
+
+    For steps that end in a stored table and return nothing, so that repeating them leaves no pile.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "temporary")
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    context.setLocalProperty(_TEMPORARY_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        own_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, safe from executor loss."""
     _shared_folder(rows.sparkSession)
@@ -78,9 +100,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for large results that later passes read only in part."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    parent = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or _shared_folder(spark)
+    folder = f"{parent}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachline.operators.relational import stack
-from reachline.session import materialize
+from reachline.session import materialize, temporary_results
 from reachline.sources.store import Notes, Table
 
 logger = logging.getLogger(__name__)
@@ -59,14 +59,15 @@ def upsert(
     if not table.version:
         table.replace(batch, notes)
         return
-    batch = materialize(batch)
-    stored = conform(table.read(), batch.schema)
-    matched = stored.where(_within_range(batch, keys)).join(batch, list(keys), "semi")
-    changes = _changes(matched, batch, keys)
-    if precedence:
-        old, new = (F.struct(*[f"{side}.{name}" for name in precedence]) for side in _SIDES)
-        changes = changes.where(F.isnull("old") | (new >= old))
-    _apply(table, materialize(changes), keys, batch.schema, notes)
+    with temporary_results(table.spark):
+        batch = materialize(batch)
+        stored = conform(table.read(), batch.schema)
+        matched = stored.where(_within_range(batch, keys)).join(batch, list(keys), "semi")
+        changes = _changes(matched, batch, keys)
+        if precedence:
+            old, new = (F.struct(*[f"{side}.{name}" for name in precedence]) for side in _SIDES)
+            changes = changes.where(F.isnull("old") | (new >= old))
+        _apply(table, materialize(changes), keys, batch.schema, notes)
 
 
 def replace_part(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.operators.relational import stack
+from reachline.session import temporary_results
 from reachline.sources.files import Folder
 
 
@@ -17,12 +18,17 @@ def run_stream(
     Returns once the rows now available are done. With an interval such as '1 minute' in
     ``every``, it keeps running until the query is stopped.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_results(rows.sparkSession):
+            sink(batch, batch_id)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress")
+    writer.foreachBatch(process).trigger(**trigger).start().awaitTermination()
     if not Folder(rows.sparkSession, folder).names("progress/commits/*"):
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
-        sink(rows.sparkSession.createDataFrame([], rows.schema), -1)
+        process(rows.sparkSession.createDataFrame([], rows.schema), -1)
 
 
 def run_streams(

@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             # This zone skips an hour on 2024-03-31, which must not show in any result.
             "spark.sql.session.timeZone": "Europe/Helsinki",

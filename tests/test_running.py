@@ -1,11 +1,13 @@
 """The command line and the shared folder."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from reachline.__main__ import main
-from reachline.session import scratch_folder
+from reachline.session import materialize, run_together, scratch_folder, temporary_results
 
 
 def test_job_parameters_become_options(spark, awkward_dir, tmp_path):
@@ -24,6 +26,17 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark)
 
 
+def test_only_temporary_results_are_removed(spark):
+    before = materialize(spark.range(3))
+    with temporary_results(spark):
+        [inside] = run_together(spark, lambda: materialize(spark.range(4)))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    after = materialize(spark.range(5))
+    assert not any(file.exists() for file in files)
+    assert (before.count(), after.count()) == (3, 5)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
