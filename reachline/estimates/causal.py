@@ -45,7 +45,7 @@ def episode_losses(
     loss = F.col("counterfactual_revenue") - F.col("actual_revenue")
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
     return (
-        pieces.join(_counterfactuals(area_hours, segments), [AREA, "hour"])
+        pieces.join(_counterfactuals(area_hours, segments).hint("merge"), [AREA, "hour"])
         .withColumn("share", share)
         .groupBy(AREA, "episode_start", "episode_end")
         .agg(

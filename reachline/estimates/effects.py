@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +65,7 @@ def two_way_effect(area_hours: DataFrame) -> DataFrame:
         F.array(*[F.sum(F.col("reduced") * F.col(name)) for name in names]).alias("products"),
     )
     layout = ", ".join(["rows long", *[f"{name} double" for name in ("within", *names)]])
-    panels = moments.groupBy("slot").applyInPandas(_panel_solver(), layout)
+    panels = moments.groupBy("slot").applyInArrow(_panel_solver(names), layout)
 
     is_identified = F.sum("reduced") > _NEGLIGIBLE_SHARE * F.sum("within")
     effects = [
@@ -79,14 +79,15 @@ def two_way_effect(area_hours: DataFrame) -> DataFrame:
     return panels.agg(F.array(*effects).alias("effects")).select(F.inline("effects"))
 
 
-def _panel_solver() -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _panel_solver(names: list[str]) -> Callable[[pa.Table], pa.Table]:
     """A closure, so that it is shipped whole and executors need not import this package."""
 
-    def net_of_weeks(moments: pd.DataFrame) -> pd.DataFrame:
+    def net_of_weeks(moments: pa.Table) -> pa.Table:
         """A panel's cross products with reduced time, less the part that the weeks explain."""
         hours, week = np.unique(moments["hour"], return_inverse=True)
-        rows, opens = moments["rows"].to_numpy(), moments["series_end"].notna().to_numpy()
-        first, last = week[opens], np.searchsorted(hours, moments["series_end"][opens])
+        rows, series_end = moments["rows"].to_numpy(), moments["series_end"].to_numpy()
+        opens = ~np.isnan(series_end)
+        first, last = week[opens], np.searchsorted(hours, series_end[opens])
 
         # shared[i, j] sums 1 / length over the series that cover both week i and week j.
         spans = np.zeros((len(hours), len(hours)))
@@ -94,10 +95,11 @@ def _panel_solver() -> Callable[[pd.DataFrame], pd.DataFrame]:
         shared = np.triu(spans.cumsum(axis=0)[:, ::-1].cumsum(axis=1)[:, ::-1])
         system = np.diag(np.bincount(week, rows)) - shared - np.triu(shared, 1).T
 
-        sums = np.zeros((len(hours), 3))
-        np.add.at(sums, week, np.stack(moments["sums"]))
-        products = np.stack(moments["products"]).sum(axis=0)
+        sums = np.zeros((len(hours), len(names)))
+        np.add.at(sums, week, np.stack(moments["sums"].to_numpy()))
+        products = np.stack(moments["products"].to_numpy()).sum(axis=0)
         explained = sums[:, 0] @ np.linalg.pinv(system, rcond=1e-12, hermitian=True) @ sums
-        return pd.DataFrame([(rows.sum(), products[0], *(products - explained))])
+        net = dict(zip(names, products - explained))
+        return pa.Table.from_pylist([{"rows": rows.sum(), "within": products[0], **net}])
 
     return net_of_weeks

@@ -15,6 +15,7 @@ from reachline.functions.clock import HOUR, ticks
 from reachline.functions.money import euros
 from reachline.plans.mart import sales_totals
 from reachline.schemas import AREA, DISTANCE, RECEIVED
+from reachline.session import shuffle_tasks
 
 # The orders at which a ring's own average order weighs as much as that of its whole area.
 _RING_PRIOR = 500
@@ -27,7 +28,9 @@ def recommended_radii(
     deliveries = plausible_deliveries(purchases)
     is_normal = F.col("reduced_micros") == 0
     rings = _rings(deliveries, area_hours.where(is_normal), step_meters)
-    demand = rings.join(normal_rates(area_hours, is_normal), AREA)
+    # The join multiplies the rings by 168, so their tasks must not be merged for being small.
+    rings = rings.repartition(shuffle_tasks(purchases.sparkSession), AREA)
+    demand = rings.join(normal_rates(area_hours, is_normal).hint("merge"), AREA)
     timed = DeliveryTimeModel.fit(deliveries).predict(demand)
 
     def within_radius(per_order: Column | float) -> Column:

@@ -62,7 +62,7 @@ def lateness(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return counts.withColumn("caught_share", caught_share)
 
 
-def judged_log(log: DataFrame) -> DataFrame:
+def screened_log(log: DataFrame) -> DataFrame:
     """Every raw log row with the ``reason`` it is rejected for; null for the accepted ones."""
     # Stored row ids tell exact copies apart, so that just one of them is accepted.
     rows = materialize(log.withColumn("row_id", F.monotonically_increasing_id()))

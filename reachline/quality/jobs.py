@@ -72,8 +72,8 @@ def quarantine_radius_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Split the raw log into a clean table and a quarantine, and return the rejected rows."""
-    judged = feeds.judged_log(RawTables(spark, data_dir).radius_log)
-    accepted, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+    screened = feeds.screened_log(RawTables(spark, data_dir).radius_log)
+    accepted, rejected = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
     output_table(spark, out_dir, "clean_radius_log").replace(accepted.drop("reason"))
     return output_table(spark, out_dir, "quarantined_radius_log").replace(rejected).read()
 

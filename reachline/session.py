@@ -59,15 +59,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
+    """This application's folder under ``spark.checkpoint.dir``. Only local mode can do without."""
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_LOCK:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and context.master.split("[")[0] != "local":
+            if configured is None and context.master.split("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reachline-"))
-        return context.getCheckpointDir()
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reachline-"))
+    return f"{configured or context.getCheckpointDir()}/{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str = "output") -> str:

@@ -18,7 +18,7 @@ WITH layouts (source_table, header, kinds) AS (
             FOR f IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM lines JOIN layouts USING (source_table)
     WHERE raw_line NOT IN ('', header)
-), judged AS (
+), screened AS (
     SELECT *, list_position(list_transform(fields, lambda f, i: f IS NULL OR CASE kinds[i]
         WHEN 'id' THEN length(f) <= 24
         WHEN 'int' THEN regexp_full_match(f, '-?[0-9]+') AND try_cast(f AS INT) IS NOT NULL
@@ -35,4 +35,4 @@ SELECT source_table, line_id, file_name, fields,
             WHEN len(fields) <> len(kinds) THEN 'field_count'
             WHEN first_invalid IS NOT NULL THEN 'value' END AS reason,
        CASE WHEN reason = 'value' THEN first_invalid::INT END AS field_position
-FROM judged
+FROM screened
