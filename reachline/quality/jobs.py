@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.functions.clock import Moment
 from reachline.operators.relational import stack
 from reachline.plans import mart
-from reachline.plans.facts import EVENT_KEY, PURCHASE_KEY, current_purchases
+from reachline.plans.facts import EVENT_KEY, PURCHASE_KEY, current_events, current_purchases
 from reachline.plans.hours import Calendar
-from reachline.plans.jobs import CATCH_UP, incremental_purchases
+from reachline.plans.jobs import CATCH_UP, incremental_purchases, incremental_radius_log
 from reachline.plans.runs import episodes, log_history, log_runs
 from reachline.plans.timeline import corrected_events, original_events, original_timeline
 from reachline.quality import checks, feeds, reconcile
@@ -119,3 +119,14 @@ def incremental_drift_report(
     """Refresh the purchases, then list those still missed or outdated, with a backfill date."""
     stored = incremental_purchases(spark, data_dir, out_dir, catch_up=catch_up)
     return reconcile.purchase_drift(current_purchases(RawTables(spark, data_dir).purchases), stored)
+
+
+def radius_log_drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catch_up: Sequence[Moment] = CATCH_UP,
+) -> DataFrame:
+    """Refresh the radius log, then list the missed or outdated events, which can skew defaults."""
+    stored = incremental_radius_log(spark, data_dir, out_dir, catch_up=catch_up)
+    return reconcile.event_drift(current_events(RawTables(spark, data_dir).radius_log), stored)
