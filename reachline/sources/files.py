@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark is set up to reach."""
+"""Small files on whichever file system Spark is set up to reach."""
 
 import uuid
 from contextlib import closing
@@ -26,11 +26,11 @@ class Folder:
         with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Create a new file that becomes visible only once it is complete."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.has(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"another writer created {self._path(name)}")
 

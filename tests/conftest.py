@@ -25,25 +25,40 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Set Spark settings for one test."""
-    changed = []
+    before = {}
 
     def set_for_test(setting, value):
-        changed.append(getattr(setting, "key", setting))
-        spark.conf.set(changed[-1], str(value))
+        key = getattr(setting, "key", setting)
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
 
     yield set_for_test
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
