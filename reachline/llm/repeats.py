@@ -3,7 +3,8 @@
 One suffix array over a corpus fits no machine. So the suffixes are dealt into small groups by their
 anchors (see `reachline.llm.anchors`), such that all that begin alike meet in one group:
 
-1. Distinct texts are shuffled once, into parcels of a few megabytes that later steps read again.
+1. The texts are shuffled once, into parcels of a few megabytes that later steps read again. Exact
+   copies meet there and count as one text; a crowd that would overfill its parcel sends only one.
 2. Each parcel reports its anchors and learns the group of those that occur in two texts.
 3. The passages under these anchors go to their groups, and each group gets a suffix array. Neighbours
    in it that agree over the whole length are repeats of the one with the smallest ``doc_id``.
@@ -19,19 +20,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from reachline.llm.anchors import ROUTE, SIGHTING, Runs, route
 from reachline.llm.batches import map_groups, ship_library
 from reachline.llm.columns import digest, utf8
 from reachline.llm.hashing import distinct, ranges, run_starts
 from reachline.llm.suffix_array import suffix_array
-from reachline.operators.relational import Lookup, stack
+from reachline.operators.relational import lookup, stack
 from reachline.session import materialize, shuffle_tasks
 
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_RESULT = pa.struct(
+    {"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": _SPANS, "kept": pa.binary()}
+)
 # Groups smaller than this share a suffix array.
 _LEAST_SORT_BYTES = 2048
 _LEAST_TASK_BYTES = 256 << 10
+# What a row takes in a parcel besides its text.
+_ROW_BYTES = 64
 
 
 def remove_repeats(
@@ -49,11 +56,14 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     texts = texts.withColumn("digest", digest(F.col("data")))
     census = materialize(_census(texts))
-    total = census.selectExpr("nvl(sum(n_bytes), 0)").first()[0]
-    copied = Lookup(census.where("rows > 1").select("digest", "first.*"), ["digest"])
-    texts = copied.join(texts, "left")
-    once = texts.where("first_id IS NULL AND doc_id IS NOT NULL").fillna({"repeats": 1})
-    originals = stack([once, texts.where("doc_id = first_id").dropDuplicates(["digest"])])
+    is_crowd = f"(rows - 1) * (n_bytes + {_ROW_BYTES}) > {parcel_bytes // 4}"
+    sent_bytes = f"if({is_crowd}, 1, rows) * (n_bytes + {_ROW_BYTES})"
+    total = census.selectExpr(f"nvl(sum({sent_bytes}), 0)").first()[0]
+    crowds = census.where(is_crowd).select("digest", "first.*")
+    texts = lookup(texts, crowds, ["digest"])
+    ordinary = texts.where("first_id IS NULL AND doc_id IS NOT NULL").fillna({"repeats": 1})
+    # These are stored first because Spark would not reuse a shuffle that has this step beneath it.
+    delegates = materialize(texts.where("doc_id = first_id").dropDuplicates(["digest"]))
 
     tasks = min(total // _LEAST_TASK_BYTES + 1, shuffle_tasks(docs.sparkSession))
     search = _Search(length, max(math.ceil(total / parcel_bytes), tasks), group_bytes, tasks)
@@ -64,7 +74,7 @@ def remove_repeats(
         f"if({is_gone}, array((0L AS start, bigint(length(data)) AS end)), array()) AS removed",
         f"if({is_gone}, X'', data) AS kept",
     )
-    return stack([search.run(originals), later_copies])
+    return stack([search.run(stack([ordinary, delegates])), later_copies])
 
 
 def _census(texts: DataFrame) -> DataFrame:
@@ -88,10 +98,10 @@ class _Search:
     group_bytes: int
     tasks: int
 
-    def run(self, originals: DataFrame) -> DataFrame:
-        ship_library(originals.sparkSession)
+    def run(self, rows: DataFrame) -> DataFrame:
+        ship_library(rows.sparkSession)
         parcel = F.pmod(F.xxhash64("digest"), F.lit(self.parcels)).alias("parcel")
-        parcels = self._by(originals.select(parcel, "digest", "doc_id", "repeats", "data"), "parcel")
+        parcels = self._by(rows.select(parcel, "digest", "doc_id", "repeats", "data"), "parcel")
         mail = "bucket long, parcel long, records binary"
         sightings = parcels.applyInArrow(lambda texts: self._sight(texts), mail)
         routes = self._by(sightings, "bucket").applyInArrow(lambda seen: self._route(seen), mail)
@@ -101,7 +111,9 @@ class _Search:
         )
         schema = f"{place}, end long, undecided binary"
         spans = self._settle(map_groups(passages, "group", self._match, schema, self.tasks))
-        return parcels.cogroup(self._by(spans, "parcel")).applyInArrow(_cut_out, _RESULT)
+        return parcels.cogroup(self._by(spans, "parcel")).applyInArrow(
+            lambda texts, spans: _cut_out(texts, spans, self.length), from_arrow_type(_RESULT)
+        )
 
     def _by(self, rows: DataFrame, key: str) -> GroupedData:
         return rows.repartition(self.tasks, key).groupBy(key)
@@ -110,7 +122,7 @@ class _Search:
         return Runs.of(texts["data"].to_pylist(), self.length, buckets=self.parcels)
 
     def _sight(self, texts: pa.Table) -> pa.Table:
-        buckets, records = _wrap(*self._runs(texts.sort_by("digest")).sightings())
+        buckets, records = _wrap(*self._runs(_originals(texts)).sightings())
         sender = pa.repeat(texts["parcel"][0], len(buckets))
         return pa.table({"bucket": buckets, "parcel": sender, "records": records})
 
@@ -122,7 +134,7 @@ class _Search:
         return pa.table({"bucket": sender, "parcel": parcels, "records": records})
 
     def _passages(self, texts: pa.Table, mail: pa.Table) -> pa.Table:
-        texts = texts.sort_by("digest") if len(mail) else texts[:0]
+        texts = _originals(texts) if len(mail) else texts[:0]
         buckets, routes = _unwrap(mail, "bucket", ROUTE)
         runs = self._runs(texts)
         group, text, start, end = runs.passages(buckets << 32 | routes["mark"], routes["group"])
@@ -172,6 +184,12 @@ class _Search:
         )
 
 
+def _originals(texts: pa.Table) -> pa.Table:
+    """Of each distinct text in a parcel, a row with its smallest id, in the order of digests."""
+    texts = texts.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
+    return texts.take(run_starts(texts["digest"].to_numpy()))
+
+
 def _wrap(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The records of each address as one value; a row for each would be several times larger."""
     firsts = run_starts(addresses)
@@ -213,24 +231,22 @@ def _repeated_windows(passages: pa.Table, bounds: np.ndarray, length: int) -> tu
     return row, at - starts[code[row]], earliest[at] < doc_ids[row]
 
 
-def _cut_out(texts: pa.Table, spans: pa.Table) -> pa.Table:
-    texts = texts.sort_by("digest")
-    removed = [[] for _ in range(len(texts))]
+def _cut_out(texts: pa.Table, spans: pa.Table, length: int) -> pa.Table:
+    originals = _originals(texts.select(["digest", "doc_id"])).to_pydict()
+    merged = [[] for _ in originals["digest"]]
     spans = spans.sort_by("start").select(["text", "start", "end"])
     for text, start, end in zip(*(column.to_numpy().tolist() for column in spans.columns)):
-        if removed[text] and start <= removed[text][-1][1]:
-            start, end = removed[text][-1][0], max(end, removed[text].pop()[1])
-        removed[text].append((start, end))
-    whole = texts["data"].to_pylist()
-    kept = [
-        b"".join(data[i:j] for (_, i), (j, _) in zip([(0, 0), *gaps], [*gaps, (None, None)]))
-        for data, gaps in zip(whole, removed)
-    ]
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    columns = {
-        "doc_id": texts["doc_id"],
-        "n_bytes": pa.array(map(len, whole), pa.int64()),
-        "removed": pa.array(removed, pa.list_(span)),
-        "kept": pa.array(kept, pa.binary()),
-    }
-    return pa.table(columns).take(np.repeat(np.arange(len(texts)), texts["repeats"].to_numpy()))
+        if merged[text] and start <= merged[text][-1][1]:
+            start, end = merged[text][-1][0], max(end, merged[text].pop()[1])
+        merged[text].append((start, end))
+    verdicts = dict(zip(originals["digest"], zip(originals["doc_id"], merged)))
+
+    results = []
+    for row in texts.to_pylist():
+        data, (first_id, gaps) = row["data"], verdicts[row["digest"]]
+        if row["doc_id"] > first_id and len(data) >= length:
+            gaps = [(0, len(data))]
+        between = zip([0, *(end for _, end in gaps)], [*(start for start, _ in gaps), len(data)])
+        kept = b"".join(data[start:end] for start, end in between)
+        results += [(row["doc_id"], len(data), gaps, kept)] * row["repeats"]
+    return pa.Table.from_struct_array(pa.array(results, _RESULT))

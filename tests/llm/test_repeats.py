@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -67,7 +68,7 @@ def planted():
 
 @pytest.mark.parametrize("sizes", [{}, {"parcel_bytes": 5_000, "group_bytes": 1_600}])
 def test_equals_brute_force_however_the_work_is_split(spark, sizes):
-    assert_exact(documents(spark, planted() + odd_rows(), clashing=True), **sizes)
+    assert_exact(documents(spark, planted() + odd_rows() + odd_rows()[-4:], clashing=True), **sizes)
 
 
 def test_short_strings_over_two_letters(spark):
@@ -83,3 +84,10 @@ def test_tables_without_any_window(spark, rows):
 
 def test_equals_brute_force_on_the_sample_corpus(spark, small_dir):
     assert_exact(spark.read.parquet(f"{small_dir}/documents.parquet"))
+
+
+def test_the_texts_are_shuffled_only_once(spark, small_dir):
+    result = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ReusedExchange .* hashpartitioning\(parcel", plan)) == 2
