@@ -52,14 +52,13 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected severity, on the scale of the grades in ``labels.toxic``.
+    """Every document's expected severity, from 0 (clean) over 1 (toxic) to 2 (severely toxic).
 
     A document is ``toxic`` if a grade above 0 is at least as likely as not.
     """
     docs = read_texts(spark, data_dir).select("doc_id", "text")
-    return SeverityModel.fit(docs, training_labels(spark, data_dir)).score(docs).select(
-        "doc_id", "expected_severity", "grade", (F.col("grade") > 0).alias("toxic")
-    )
+    model = SeverityModel.fit(docs, training_labels(spark, data_dir), split_binary=True)
+    return model.score(docs).selectExpr("doc_id", "expected_severity", "grade", "grade > 0 AS toxic")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = recipe.SHARDS) -> DataFrame:

@@ -27,6 +27,8 @@ _STEM_BYTES = range(4, 9)
 _LEAST_EVIDENCE = 18.0
 # Added to a text's words when a term's rate is taken, so that a tiny text has no extreme rate.
 _PRIOR_WORDS = 100
+# A term counts as abusive if this share of the texts that have it is toxic.
+_ABUSIVE_SHARE = 0.9
 _SIEVE_BITS = 20
 
 
@@ -74,12 +76,16 @@ class SeverityModel:
         label: str = "toxic",
         max_rows: int = 20_000,
         max_terms: int = 1_000,
-        ridge: float = 0.05,
+        ridge: float = 0.01,
+        split_binary: bool = False,
     ) -> "SeverityModel":
         """Learn from at most ``max_rows`` labelled documents, with at most ``max_terms`` features.
 
         The label is a whole number on any ordered scale on which 0 means clean. If the sample
         shows only one grade, every text gets that grade; without labels, grade 0.
+
+        Labels that only say toxic or not carry no degrees. With ``split_binary``, the half of the
+        toxic texts that is densest in abusive terms is then given the next higher grade.
         """
         ship_library(docs.sparkSession)
         sample = labelled_sample(docs, labels, label, max_rows)
@@ -90,6 +96,9 @@ class SeverityModel:
             return cls(Vocabulary(np.empty(0, np.uint64)), np.empty(0), grades, [])
         vocabulary = Vocabulary(_telling_terms(sample, sizes, max_terms))
         features, given = _collect_features(sample, vocabulary)
+        if split_binary and len(grades) == 2:
+            given = given + _is_severe(features, given == grades[1])
+            grades = np.unique(given).tolist()
         weights, thresholds = fit_cumulative_logit(features, np.searchsorted(grades, given), ridge)
         return cls(vocabulary, weights, grades, thresholds.tolist())
 
@@ -124,6 +133,14 @@ class SeverityModel:
         return latent_severity(_lower_bytes(text))
 
 
+def _is_severe(features: SparseMatrix, is_toxic: np.ndarray) -> np.ndarray:
+    rows, columns, values, width = features
+    toxic_texts, texts = np.bincount(columns, is_toxic[rows], width), np.bincount(columns, None, width)
+    is_abusive = toxic_texts >= _ABUSIVE_SHARE * texts
+    abuse = np.bincount(rows, values * is_abusive[columns], len(is_toxic))
+    return is_toxic & (abuse > np.median(abuse[is_toxic]))
+
+
 def _lower_bytes(text: str) -> Column:
     return utf8(F.lower(text))
 
@@ -163,12 +180,15 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> np.n
 
     hits, trials = F.col("raised"), F.col("texts")
     apart = log_likelihood(hits, trials) + log_likelihood(raised - hits, total - trials)
+    pooled = log_likelihood(F.lit(raised), F.lit(total))
+    # No term of a tiny sample can reach the usual evidence; half of what is possible will do.
+    is_clear = F.col("evidence") >= F.least(F.lit(_LEAST_EVIDENCE), -pooled)
     chosen = (
         sample.mapInArrow(count_documents, "term long, texts long, raised long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("raised").alias("raised"))
-        .withColumn("evidence", 2 * (apart - log_likelihood(F.lit(raised), F.lit(total))))
-        .where((hits * total > trials * raised) & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .withColumn("evidence", 2 * (apart - pooled))
+        .where((hits * total > trials * raised) & is_clear)
         .orderBy(F.desc("evidence"), "term")
         .limit(limit)
     )

@@ -53,6 +53,15 @@ def test_severity_grades_of_unseen_texts(spark):
         assert row.expected_severity == pytest.approx(row.grade, abs=0.2)
 
 
+def test_yes_or_no_labels_are_split_by_the_density_of_abuse(spark):
+    # "grumb" is a made-up insult.
+    rng, insults = random.Random(17), [0] * 6 + [1] * 3 + [9] * 3
+    docs = documents(spark, [(i, prose(rng, 3) + " grumb" * n) for i, n in enumerate(insults)])
+    labels = spark.createDataFrame([(i, None, min(n, 1)) for i, n in enumerate(insults)], LABELS)
+    scored = SeverityModel.fit(docs, labels, split_binary=True).score(docs).orderBy("doc_id")
+    assert [row.grade for row in scored.collect()] == [0] * 6 + [1] * 3 + [2] * 3
+
+
 def test_toxicity_on_held_out_documents(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet").where("crc32(string(doc_id)) % 4 = 2")
     scored = jobs.toxicity_scores(spark, large_dir).withColumnRenamed("toxic", "flagged")
