@@ -47,7 +47,8 @@ def two_way_effect(area_hours: DataFrame) -> DataFrame:
     series = Window.partitionBy(AREA, "slot")
 
     def centred(measure: str) -> Column:
-        return F.col(measure) - F.avg(measure).over(series)
+        value = F.col(measure).cast("double")
+        return value - F.avg(value).over(series)
 
     opens_series = F.col("hour") == F.min("hour").over(series)
     rows = area_hours.withColumn("slot", hour_of_week("hour")).select(

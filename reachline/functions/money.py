@@ -7,10 +7,13 @@ from reachline.functions.clock import ColumnOrSql, as_column
 
 
 def cents(amount: ColumnOrSql) -> Column:
-    """An amount in euros as whole cents; a missing amount is 0."""
-    return F.zeroifnull(F.rint(as_column(amount) * 100).cast("long"))
+    """An amount in euros, below 1e34, as whole cents in a wide decimal; a missing amount is 0."""
+    whole = F.rint(as_column(amount) * 100)
+    # A double becomes a decimal by way of text, which is slow. Ordinary amounts take a shortcut.
+    exact = [whole.try_cast("long"), whole, F.lit(0)]
+    return F.coalesce(*[value.cast("decimal(36,0)") for value in exact])
 
 
 def euros(amount: ColumnOrSql) -> Column:
     """An amount in cents as euros."""
-    return as_column(amount) / 100
+    return as_column(amount).cast("double") / 100

@@ -217,11 +217,11 @@ def _as_mart_rows(compared: DataFrame, duration: str) -> DataFrame:
         PERIOD_START,
         AREA,
         DEFAULT,
-        "cents / 100 AS revenue",
+        "double(cents) / 100 AS revenue",
         "purchase_count",
         f"{duration} AS reduction_duration",
         "reduction_count",
-        "(cents - prior.cents) / 100 AS revenue_wow_variation",
+        "double(cents - prior.cents) / 100 AS revenue_wow_variation",
         "purchase_count - prior.purchase_count AS purchase_count_wow_variation",
         f"{duration} - prior.{duration} AS reduction_duration_wow_variation",
         "reduction_count - prior.reduction_count AS reduction_count_wow_variation",

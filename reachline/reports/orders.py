@@ -1,17 +1,19 @@
 """Reports that place purchases on the exact radius timeline. All take the raw tables."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import (
     HOUR,
+    MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MICROSECOND,
     MINUTE,
     WEEK,
     elapsed_micros,
+    moment,
 )
 from reachline.functions.money import cents, euros
 from reachline.operators.as_of import as_of_join, totals_before, totals_before_each
@@ -134,19 +136,32 @@ def episode_sales(log: DataFrame, purchases: DataFrame) -> DataFrame:
 def sales_around_default_changes(
     log: DataFrame, purchases: DataFrame, span: timedelta
 ) -> DataFrame:
-    """The sales in the ``span`` before and after each change from one default to another."""
+    """The sales in the ``span`` before and after each change from one default to another.
+
+    The hours of each side that lie between the first and the last purchase of all show where the
+    data cuts a side short, and ``is_changed_again`` where the new default ends within the span.
+    """
     changes = default_changes(log_runs(log)).where("previous_default IS NOT NULL")
     sales = current_purchases(purchases).select(
         AREA, RECEIVED, F.lit(1).alias("sold"), cents(AMOUNT).alias("cents")
     )
     change = F.col("valid_from")
     instants = {"earlier": change - span, "change": change, "later": change + span}
+    first, last = purchases.agg(F.min(RECEIVED), F.max(RECEIVED)).first()
+
+    def observed_hours(start: Column, end: Column) -> Column:
+        within = F.greatest(start, moment(first)), F.least(end, moment(last or datetime.min))
+        return F.greatest(elapsed_micros(*within), F.lit(0)) / MICROS_PER_HOUR
+
     return totals_before_each(changes, instants, sales, AREA, RECEIVED, [log, purchases]).select(
         *changes.columns,
         F.expr("change.sold - earlier.sold AS purchase_count_before"),
         F.expr("later.sold - change.sold AS purchase_count_after"),
         euros("change.cents - earlier.cents").alias("revenue_before"),
         euros("later.cents - change.cents").alias("revenue_after"),
+        observed_hours(change - span, change).alias("observed_hours_before"),
+        observed_hours(change, change + span).alias("observed_hours_after"),
+        F.coalesce(F.col("valid_to") < change + span, F.lit(False)).alias("is_changed_again"),
     )
 
 

@@ -73,12 +73,12 @@ def recognition_bridge(purchases: DataFrame) -> DataFrame:
         )
         .selectExpr(
             AREA,
-            """stack(2, taken_in, cents, 0L, recognized_in, 0L, cents)
+            """stack(2, taken_in, cents, NULL, recognized_in, NULL, cents)
                AS (month_start, intake, recognized)""",
         )
         .dropna(subset="month_start")
         .groupBy(AREA, "month_start")
-        .agg(F.sum("intake").alias("intake"), F.sum("recognized").alias("recognized"))
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("intake", "recognized")])
     )
     net = F.col("intake") - F.col("recognized")
     closing = F.sum(net).over(Window.partitionBy(AREA).orderBy("month_start"))

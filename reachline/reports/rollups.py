@@ -20,7 +20,7 @@ from reachline.schemas import AREA
 
 def week_profile(area_hours: DataFrame) -> DataFrame:
     """Per area and hour of the week, how often it is reduced and what it earns either way."""
-    is_reduced = F.col("reduced_micros") > 0
+    is_reduced, amount = F.col("reduced_micros") > 0, F.col("cents").cast("double")
     weekday = whole_times(hour_of_week("hour"), HOURS_PER_DAY) + 1
     return area_hours.groupBy(
         AREA,
@@ -30,8 +30,8 @@ def week_profile(area_hours: DataFrame) -> DataFrame:
         F.count("*").alias("hour_count"),
         F.count_if(is_reduced).alias("reduced_hour_count"),
         (F.avg("reduced_micros") / MICROS_PER_HOUR).alias("reduced_share"),
-        euros(F.avg(F.when(is_reduced, F.col("cents")))).alias("mean_revenue_reduced"),
-        euros(F.avg(F.when(~is_reduced, F.col("cents")))).alias("mean_revenue_normal"),
+        euros(F.avg(F.when(is_reduced, amount))).alias("mean_revenue_reduced"),
+        euros(F.avg(F.when(~is_reduced, amount))).alias("mean_revenue_normal"),
     )
 
 

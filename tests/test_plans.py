@@ -6,6 +6,8 @@ import pytest
 
 from reachline.catalog import jobs
 from reachline.plans.mart import raw_mart
+from reachline.plans.runs import log_history
+from reachline.plans.timeline import corrected_events, original_events
 from reachline.sources.raw import RawTables
 
 UNWANTED = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "Exchange SinglePartition"]
@@ -24,8 +26,10 @@ def plan(capsys, configure):
 
 @pytest.mark.parametrize("corrected", [False, True])
 def test_the_mart_has_no_range_join(spark, plan, small_dir, corrected):
-    text = plan(raw_mart(RawTables(spark, small_dir), corrected))
-    assert not [node for node in UNWANTED if node in text]
+    raw, classify = RawTables(spark, small_dir), corrected_events if corrected else original_events
+    events, mart = plan(classify(log_history(raw.radius_log))), plan(raw_mart(raw, corrected))
+    assert not [node for node in UNWANTED if node in events + mart]
+    assert "Join" not in events
 
 
 @pytest.mark.parametrize(
