@@ -3,12 +3,13 @@
 ``Window.partitionBy(key)`` sends all rows of a key to one task. A `History` first counts rows per
 key. If none is far above a task's fair share, it uses that plain window. Otherwise it cuts large
 keys into consecutive slices, runs the window inside each slice, and completes the results from a
-one-row summary of the other slices. Results are the same either way.
+one-row summary of the other slices. The rows of those keys are stored between scans, so that no scan
+repeats an earlier one; all other keys still take the plain window. Results are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from reachline.functions.clock import ColumnOrSql, as_column
 from reachline.operators.relational import attach, stack
 from reachline.session import BUSY_KEY_ROWS, checkpoint, materialize, shuffle_tasks
 
-_WHOLE, _IS_CUT, _SLICE, _TIE = "_whole", "_is_cut", "_slice", "_tie"
+_WHOLE, _SLICE, _TIE = "_whole", "_slice", "_tie"
 
 # Fewer rows than this are not worth a task of their own.
 _ROWS_PER_TASK = 15_000
@@ -87,8 +88,8 @@ class History:
     _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
     _tasks: int
+    _slices: DataFrame | None = None
     _is_shuffled: bool = False
 
     @classmethod
@@ -111,56 +112,74 @@ class History:
         is_busy = largest > max(BUSY_KEY_ROWS.get(rows.sparkSession), 2 * fair_share)
         if not keys:
             rows, keys = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE]
-        if is_busy:
-            # The tie-breaker lets a cut fall between rows that share their place in the order.
-            rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
-            order = [*order, _TIE]
-            rows = _slice(rows, keys, order)
-        return cls(rows, tuple(keys), tuple(order), is_busy, tasks)
+        if not is_busy:
+            return cls(rows, tuple(keys), tuple(order), tasks)
+        # The tie-breaker lets a cut fall between rows that share their place in the order.
+        rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+        uncut, slices = _slice(rows, keys, [*order, _TIE])
+        return cls(uncut, tuple(keys), (*order, _TIE), tasks, slices)
+
+    @property
+    def is_sliced(self) -> bool:
+        return self._slices is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self._rows.drop(_WHOLE, _IS_CUT, _SLICE, _TIE)
+        rows = stack([self._rows, self._slices]) if self.is_sliced else self._rows
+        return rows.drop(_WHOLE, _SLICE, _TIE)
 
     def where(self, condition: Column | str) -> History:
         """Keep some rows; later scans no longer see the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._mapped(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: ColumnOrSql) -> History:
         """Add columns computed from each row alone."""
         added = {name: as_column(column) for name, column in columns.items()}
-        return replace(self, _rows=self._rows.withColumns(added))
+        return self._mapped(lambda rows: rows.withColumns(added))
 
     def scan(self, **folds: Fold) -> History:
-        """Add one column per fold. Consecutive scans share a single shuffle and sort."""
-        group = [*self.keys, _IS_CUT, _SLICE] if self.is_sliced else self.keys
-        window = _window(group, self.order)
+        """Add one column per fold. Consecutive scans of uncut keys share one shuffle and sort."""
         # The number of tasks is fixed, as adaptive execution cannot foresee that most callers go
         # on to multiply the rows.
-        rows = self._rows if self._is_shuffled else self._rows.repartition(self._tasks, *group)
-        rows = rows.withColumns(
+        rows = self._rows if self._is_shuffled else self._rows.repartition(self._tasks, *self.keys)
+        return replace(
+            self,
+            _rows=self._within(rows, self.keys, folds),
+            _slices=self._scan_slices(folds) if self.is_sliced else None,
+            _is_shuffled=True,
+        )
+
+    def _mapped(self, step: Callable[[DataFrame], DataFrame]) -> History:
+        slices = step(self._slices) if self.is_sliced else None
+        return replace(self, _rows=step(self._rows), _slices=slices)
+
+    def _within(self, rows: DataFrame, group: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+        window = _window(group, self.order)
+        return rows.withColumns(
             {name: _fill(fold.within, fold.value, window=window) for name, fold in folds.items()}
         )
-        if self.is_sliced:
-            merged = {
-                name: F.expr(fold.merge.format(own=name, others=f"_others.{name}"))
-                for name, fold in folds.items()
-            }
-            rows = attach(rows, self._other_slices(folds), [*self.keys, _SLICE])
-            rows = rows.withColumns(merged).drop("_others")
-        return replace(self, _rows=rows, _is_shuffled=True)
-
-    def _other_slices(self, folds: dict[str, Fold]) -> DataFrame:
+
+    def _scan_slices(self, folds: dict[str, Fold]) -> DataFrame:
+        stored = materialize(self._slices) if self._is_shuffled else self._slices
+        group = [*self.keys, _SLICE]
+        merged = {
+            name: F.expr(fold.merge.format(own=name, others=f"_others.{name}"))
+            for name, fold in folds.items()
+        }
+        rows = self._within(stored.repartition(self._tasks, *group), group, folds)
+        completed = attach(rows, self._other_slices(stored, folds), group)
+        return completed.withColumns(merged).drop("_others")
+
+    def _other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice with what the key's other slices contribute to each fold."""
         position, window = f"struct({', '.join(self.order)})", _window(self.keys, [_SLICE])
         summaries, others = [], []
         for name, fold in folds.items():
             summaries.append(_fill(fold.summary, fold.value, position=position).alias(name))
             others.append(_fill(fold.across, name, window=window).alias(name))
-        return checkpoint(
-            self._rows.where(_IS_CUT)
-            .groupBy(*self.keys, _SLICE)
+        return (
+            rows.groupBy(*self.keys, _SLICE)
             .agg(*summaries)
             .select(*self.keys, _SLICE, F.struct(*others).alias("_others"))
         )
@@ -174,10 +193,10 @@ def _fill(template: str, value: str, **parts: str) -> Column:
     return F.expr(template.format(value=f"({value})", **parts))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices of each key from 0, cutting at evenly spaced rows of a sample.
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, ...]:
+    """The rows of small keys, and those of the others with their slice, numbered from 0.
 
-    The sample only balances the slices; every row is kept. Small keys end up without a cut.
+    The cuts lie at evenly spaced rows of a sample, which only balances the slices: no row is lost.
     """
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SLICES)
     slice_rows = rows.count() // slices + 1
@@ -191,14 +210,11 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-
-    # A binary search for the number of cuts at or before the row, one projection per bit. Filter
-    # on _IS_CUT only: Spark would expand a filter on the slice into all paths of the search.
-    start = {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_position": position}
-    rows = attach(rows, cuts, keys).withColumns(start)
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        is_passed = F.try_element_at("_cuts", further) <= F.col("_position")
-        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts", "_position")
+    rows = attach(rows, cuts, keys)
+
+    # A binary search for the number of cuts at or before the row, one projection per bit.
+    cut = rows.where("_cuts IS NOT NULL").withColumns({_SLICE: F.lit(0), "_position": position})
+    for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
+        is_passed = f"try_element_at(_cuts, {_SLICE} + {step}) <= _position"
+        cut = cut.withColumn(_SLICE, F.expr(f"{_SLICE} + if({is_passed}, {step}, 0)"))
+    return rows.where("_cuts IS NULL").drop("_cuts"), cut.drop("_cuts", "_position")
