@@ -10,17 +10,27 @@ Its errors there give the standard error, which treats hours as independent. Dem
 are local to an area and cause its reduction are not seen, so they make the loss look smaller.
 """
 
+from datetime import datetime
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachline.estimates.demand import normal_rates
-from reachline.functions.clock import HOUR, hour_of_week
-from reachline.functions.money import euros
+from reachline.functions.clock import (
+    HOUR,
+    MICROS_PER_HOUR,
+    elapsed_micros,
+    hour_of_week,
+    moment,
+    tick_start,
+)
+from reachline.functions.money import cents, euros
+from reachline.operators.as_of import totals_before_each
+from reachline.operators.relational import stack
 from reachline.operators.spans import overlap_micros, ticks_touched
 from reachline.plans.hours import Calendar
-from reachline.schemas import AREA
+from reachline.schemas import AMOUNT, AREA, RECEIVED
 from reachline.session import checkpoint
 
 # The expected purchases at which a group of peers weighs as much as the next wider fallback.
@@ -29,32 +39,56 @@ _PEER_PRIOR = 50
 
 def episode_losses(
     episodes: DataFrame,
+    purchases: DataFrame,
     area_hours: DataFrame,
     segments: DataFrame,
     calendar: Calendar,
     confidence: float,
 ) -> DataFrame:
-    """One row per ended episode that touches the area hours, with its loss and an interval.
+    """One row per episode, with the revenue over exactly its span, its loss and an interval.
 
-    Figures cover the whole hours that an episode touches. Episodes in the same hour share it in
-    proportion to their reduced time.
+    A part of an hour gets that share of the hour's counterfactual and variance. The loss covers the
+    ``covered_share`` of the episode that lies in the area hours, and is null if there is none. An
+    episode that ``is_open`` takes all later revenue, and its share runs to the calendar's end.
     """
-    touched = ticks_touched("episode_start", "episode_end", HOUR)
-    pieces = calendar.spread(episodes.select(AREA, "episode_start", "episode_end"), *touched)
-    share = overlap_micros("episode_start", "episode_end", "hour", HOUR) / F.col("reduced_micros")
-    loss = F.col("counterfactual_revenue") - F.col("actual_revenue")
+    key, span = [AREA, "episode_start", "episode_end"], ("episode_start", "until")
+    calendar_end = tick_start(F.lit(calendar.last + 1), HOUR)
+    spans = checkpoint(episodes.select(*key, F.coalesce("episode_end", calendar_end).alias("until")))
+    pieces = calendar.spread(spans, *ticks_touched(*span, HOUR))
+    pieces = pieces.withColumn("share", overlap_micros(*span, "hour", HOUR) / MICROS_PER_HOUR)
+
+    # A whole span has no hour, which `greatest` and `least` pass over.
+    opens = tick_start("hour", HOUR)
+    bounds = {
+        "start": F.greatest("episode_start", opens),
+        "end": F.least("episode_end", opens + HOUR, moment(datetime.max)),
+    }
+    sales = purchases.select(AREA, RECEIVED, cents(AMOUNT).alias("cents"))
+    earned = totals_before_each(stack([spans, pieces]), bounds, sales, AREA, RECEIVED, [purchases])
+    expected = _counterfactuals(area_hours, segments).select(
+        AREA, "hour", "peer_areas", "counterfactual", "variance"
+    )
+
+    is_covered, gain = F.isnotnull("counterfactual"), F.expr("end.cents - start.cents")
+    covered_micros = F.sum(F.when(is_covered, F.col("share"))) * MICROS_PER_HOUR
+    missed = F.expr("sum(share * counterfactual)") - euros(F.sum(F.when(is_covered, gain)))
+    loss = F.col("revenue_loss")
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
     return (
-        pieces.join(_counterfactuals(area_hours, segments).hint("merge"), [AREA, "hour"])
-        .withColumn("share", share)
-        .groupBy(AREA, "episode_start", "episode_end")
+        earned.join(expected.hint("merge"), [AREA, "hour"], "left")
+        .groupBy(*key)
         .agg(
+            F.isnull("episode_end").alias("is_open"),
+            F.zeroifnull(F.try_divide(covered_micros, F.max(elapsed_micros(*span)))).alias(
+                "covered_share"
+            ),
             F.min("peer_areas").alias("peer_areas"),
-            F.expr("sum(share * revenue)").alias("actual_revenue"),
-            F.expr("sum(share * counterfactual)").alias("counterfactual_revenue"),
-            F.expr("sqrt(sum(share * share * variance))").alias("standard_error"),
+            euros(F.sum(F.when(F.isnull("hour"), gain))).alias("actual_revenue"),
+            missed.alias("revenue_loss"),
+            F.expr("sqrt(sum(share * variance))").alias("standard_error"),
         )
-        .withColumns({"revenue_loss": loss, "loss_low": loss - margin, "loss_high": loss + margin})
+        .withColumn("counterfactual_revenue", F.col("actual_revenue") + loss)
+        .withColumns({"loss_low": loss - margin, "loss_high": loss + margin})
     )
 
 

@@ -36,16 +36,20 @@ _AREA_HOUR_PRIOR = 30
 _PACE_PRIOR = 200
 
 
-def plausible_deliveries(purchases: DataFrame) -> DataFrame:
-    """The deliveries fit to learn from, with ``km``, ``minutes`` and the hour of week ``slot``."""
-    measured = purchases.withColumns(
+def measured_deliveries(purchases: DataFrame) -> DataFrame:
+    """The purchases with their ``km``, ``minutes`` and the hour of week ``slot``."""
+    return purchases.withColumns(
         {
             "km": F.col(DISTANCE) / 1000,
             "minutes": elapsed_micros(RECEIVED, DELIVERED) / MICROS_PER_MINUTE,
             "slot": hour_of_week(ticks(RECEIVED, HOUR)),
         }
     )
-    return measured.where(
+
+
+def plausible_deliveries(purchases: DataFrame) -> DataFrame:
+    """The `measured_deliveries` that are fit to learn the usual time from."""
+    return measured_deliveries(purchases).where(
         F.isnotnull(AREA)
         & F.col(DISTANCE).between(0, LONGEST_METERS)
         & F.col("minutes").between(0, LONGEST_MINUTES)

@@ -123,6 +123,7 @@ def episode_causal_loss(
     purchases = materialize(current_purchases(raw.purchases).select(AREA, RECEIVED, AMOUNT))
     return causal.episode_losses(
         episodes(log_runs(raw.radius_log)),
+        purchases,
         raw_area_hours(raw, purchases),
         groups.demand_segments(purchases, segments, fewest_purchases),
         Calendar.of(raw.hourly_periods),
@@ -137,4 +138,5 @@ def radius_recommendation(
     raw = RawTables(spark, data_dir)
     purchases = materialize(current_purchases(raw.purchases).drop(PURCHASE_ID, LOADED_AT))
     area_hours = checkpoint(raw_area_hours(raw, purchases))
-    return policy.recommended_radii(purchases, area_hours, euros_per_minute, step_meters)
+    runs = log_runs(raw.radius_log).rows
+    return policy.recommended_radii(runs, purchases, area_hours, euros_per_minute, step_meters)

@@ -2,85 +2,150 @@
 
 An area's customers are divided into rings by distance. Serving a ring earns its revenue and costs
 a price for every minute that its deliveries take. The recommended radius is the smallest one with
-the greatest net value. Only distances that have been served are known, so the advice can narrow
-an area's reach but never extends it.
+the greatest net value.
+
+Every purchase with a distance counts, however far, slow or undelivered it is. Advice may exceed the
+current default, but never the widest default that the area has had (without one, its widest radius).
+Orders from beyond that belong to the outermost ring.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachline.estimates.delivery import DeliveryTimeModel, plausible_deliveries
+from reachline.estimates.delivery import (
+    LONGEST_METERS,
+    DeliveryTimeModel,
+    measured_deliveries,
+    plausible_deliveries,
+)
 from reachline.estimates.demand import normal_rates
-from reachline.functions.clock import HOUR, ticks
+from reachline.functions.clock import HOUR, HOURS_PER_WEEK, ticks
 from reachline.functions.money import euros
+from reachline.operators.relational import Lookup
 from reachline.plans.mart import sales_totals
-from reachline.schemas import AREA, DISTANCE, RECEIVED
+from reachline.schemas import AREA, DEFAULT, DISTANCE, RADIUS, RECEIVED
 from reachline.session import shuffle_tasks
 
-# The orders at which a ring's own average order weighs as much as that of its whole area.
+# The orders at which a ring's own average order weighs as much as that of its whole area, and the
+# deliveries at which its own delay counts half.
 _RING_PRIOR = 500
+_DELAY_PRIOR = 20
 
 
 def recommended_radii(
-    purchases: DataFrame, area_hours: DataFrame, euros_per_minute: float, step_meters: int
+    runs: DataFrame,
+    purchases: DataFrame,
+    area_hours: DataFrame,
+    euros_per_minute: float,
+    step_meters: int,
 ) -> DataFrame:
-    """The best radius with the sales and delivery time to expect, per area and hour of week."""
-    deliveries = plausible_deliveries(purchases)
+    """For each area of ``runs`` and each hour of the week, the best radius and what to expect of it.
+
+    Where an area ``has_orders`` to go by, that is. The others are advised to keep their default, or
+    without one their radius.
+    """
+    areas = Lookup(_offered_radii(runs), [AREA])
+    # The model gives the usual time by distance and hour; each ring adds its own mean delay.
+    usual = DeliveryTimeModel.fit(plausible_deliveries(purchases))
     is_normal = F.col("reduced_micros") == 0
-    rings = _rings(deliveries, area_hours.where(is_normal), step_meters)
-    # The join multiplies the rings by 168, so their tasks must not be merged for being small.
+    orders = areas.join(purchases.where(F.col(DISTANCE) >= 0), "inner")
+    rings = _rings(orders, usual, area_hours.where(~is_normal), step_meters)
+    # The rings are about to be multiplied by 168, so their tasks must not be merged for being small.
     rings = rings.repartition(shuffle_tasks(purchases.sparkSession), AREA)
-    demand = rings.join(normal_rates(area_hours, is_normal).hint("merge"), AREA)
-    timed = DeliveryTimeModel.fit(deliveries).predict(demand)
+    choices = _choices(usual.predict(_every_slot(rings)), euros_per_minute)
+    rate = "nvl(rate, 0)"
+    return (
+        _every_slot(areas.table)
+        .join(choices.hint("merge"), [AREA, "slot"], "left")
+        .join(normal_rates(area_hours, is_normal).hint("merge"), [AREA, "slot"], "left")
+        .selectExpr(
+            AREA,
+            "slot AS hour_of_week",
+            "coalesce(best.radius, current_default, current_radius) AS recommended_radius",
+            "current_default",
+            "best IS NOT NULL AS has_orders",
+            f"{rate} * best.orders AS expected_purchases",
+            f"{rate} * best.revenue AS expected_revenue",
+            f"{rate} * (widest.revenue - best.revenue) AS revenue_given_up",
+            "best.minutes / best.orders AS expected_delivery_minutes",
+            "widest.minutes / widest.orders - best.minutes / best.orders AS minutes_saved",
+        )
+    )
+
+
+def _offered_radii(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(AREA).agg(
+        F.max_by(DEFAULT, "run_start").alias("current_default"),
+        F.max_by(RADIUS, "run_start").alias("current_radius"),
+        F.coalesce(F.max(DEFAULT), F.max(RADIUS)).alias("widest_offered"),
+    )
+
+
+def _every_slot(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
+
+
+def _choices(timed_rings: DataFrame, euros_per_minute: float) -> DataFrame:
+    """The ``best`` and the ``widest`` radius of each area and slot, with figures per order placed."""
 
     def within_radius(per_order: Column | float) -> Column:
         inner_rings = Window.partitionBy(AREA, "slot").orderBy("radius")
-        return F.sum(F.col("rate") * F.col("order_share") * per_order).over(inner_rings)
+        return F.sum(F.col("order_share") * per_order).over(inner_rings)
 
     option = F.struct(
         "radius",
         within_radius(1.0).alias("orders"),
         within_radius(F.col("average_order")).alias("revenue"),
-        within_radius(F.col("predicted_minutes")).alias("minutes"),
+        within_radius(F.expr("greatest(predicted_minutes + delay, 0)")).alias("minutes"),
     )
     net_value = F.col("option.revenue") - euros_per_minute * F.col("option.minutes")
     return (
-        timed.withColumn("option", option)
-        .groupBy(AREA, F.col("slot").alias("hour_of_week"))
+        timed_rings.withColumn("option", option)
+        .groupBy(AREA, "slot")
         .agg(
             F.max_by("option", F.struct(net_value, -F.col("radius"))).alias("best"),
             F.max_by("option", "radius").alias("widest"),
         )
-        .selectExpr(
-            AREA,
-            "hour_of_week",
-            "best.radius AS recommended_radius",
-            "best.orders AS expected_purchases",
-            "best.revenue AS expected_revenue",
-            "widest.revenue - best.revenue AS revenue_given_up",
-            "best.minutes / best.orders AS expected_delivery_minutes",
-            "widest.minutes / widest.orders - best.minutes / best.orders AS minutes_saved",
-        )
     )
 
 
-def _rings(deliveries: DataFrame, normal_hours: DataFrame, step_meters: int) -> DataFrame:
-    """How each area's orders spread over distance when no reduction hides the far ones."""
-    radius = F.greatest(F.ceil(F.col(DISTANCE) / step_meters), F.lit(1)) * step_meters
+def _rings(
+    orders: DataFrame, usual: DeliveryTimeModel, reduced_hours: DataFrame, step_meters: int
+) -> DataFrame:
+    """Each ring's share of its area's orders, their mean value, and their ``delay`` over the usual.
+
+    A reduction hides far orders, so shares come from the other hours if the area has any.
+    """
+    edge = F.greatest(F.ceil(F.col(DISTANCE) / step_meters), F.lit(1)) * step_meters
+    radius = F.least(edge, "widest_offered").alias("radius")
+    # The model is not stretched beyond the distances that it knows; the rest shows as delay.
+    known_km = F.least("km", F.lit(LONGEST_METERS / 1000))
+    delay = F.expr("if(minutes >= 0, minutes - predicted_minutes, NULL)")
     totals = (
-        deliveries.groupBy(AREA, ticks(RECEIVED, HOUR).alias("hour"), radius.alias("radius"))
-        .agg(*sales_totals(), F.sum("km").alias("km"))
-        .join(normal_hours, [AREA, "hour"], "semi")
-        .groupBy(AREA, "radius")
-        .agg(*[F.sum(name).alias(name) for name in ("purchase_count", "cents", "km")])
+        usual.predict(measured_deliveries(orders).withColumn("km", known_km))
+        .groupBy(AREA, ticks(RECEIVED, HOUR).alias("hour"), radius)
+        .agg(
+            *sales_totals(),
+            F.sum("km").alias("km"),
+            F.sum(delay).alias("delay"),
+            F.count(delay).alias("deliveries"),
+        )
+        .join(reduced_hours.select(AREA, "hour", "reduced_micros"), [AREA, "hour"], "left")
+        .withColumn("unreduced", F.expr("if(reduced_micros IS NULL, purchase_count, 0)"))
     )
-    orders, area = F.col("purchase_count"), Window.partitionBy(AREA)
-    area_average = F.sum("cents").over(area) / F.sum(orders).over(area)
-    average_cents = (F.col("cents") + _RING_PRIOR * area_average) / (orders + _RING_PRIOR)
+    measures = "purchase_count", "unreduced", "cents", "km", "delay", "deliveries"
+    totals = totals.groupBy(AREA, "radius").agg(*[F.sum(name).alias(name) for name in measures])
+
+    def share(count: str) -> Column:
+        return F.try_divide(count, F.sum(count).over(area))
+
+    count, revenue, area = F.col("purchase_count"), euros("cents"), Window.partitionBy(AREA)
+    area_average = F.sum(revenue).over(area) / F.sum(count).over(area)
     return totals.select(
         AREA,
         "radius",
-        (F.col("km") / orders).alias("km"),
-        (orders / F.sum(orders).over(area)).alias("order_share"),
-        euros(average_cents).alias("average_order"),
-    )
+        (F.col("km") / count).alias("km"),
+        F.coalesce(share("unreduced"), share("purchase_count")).alias("order_share"),
+        ((revenue + _RING_PRIOR * area_average) / (count + _RING_PRIOR)).alias("average_order"),
+        F.expr(f"nvl(delay, 0) / (deliveries + {_DELAY_PRIOR})").alias("delay"),
+    ).where("order_share > 0")

@@ -226,35 +226,52 @@ def planted_dir(tmp_path_factory):
     """Made-up areas with a known truth.
 
     Orders are worth 20 euros, lie within 6 km and take 10 minutes plus 5 per km, and 15 more in
-    the evening. Demand swings together in all areas. Each area is reduced for two hours a day,
-    which halves its orders in the areas 'hit...' and does nothing in the areas 'placebo...'.
+    the evening. Demand swings together in all areas. Each area is reduced twice a day, off the hour,
+    for 120 and for 10 minutes. That halves the orders in the areas 'hit...' and does nothing in the
+    areas 'placebo...'.
     """
     rng = np.random.default_rng(0)
     hours = [MONDAY + n * HOUR for n in range(28 * 24)]
+    minutes = [MONDAY + n * MINUTE for n in range(60 * len(hours))]
     demand = rng.uniform(2, 14, len(hours))
     log, purchases = [], []
     for area in [f"{kind}{n}" for kind in ("hit", "placebo") for n in range(6)]:
-        rate = demand.copy()
+        rate = np.repeat(demand / 60, 60)
         log.append((area, 6000, MONDAY - 2 * DAY, MONDAY))
-        for start in np.arange(28) * 24 + rng.integers(0, 21, 28):
-            log += [(area, 3000, hours[start], MONDAY), (area, 6000, hours[start + 2], MONDAY)]
-            rate[start : start + 2] /= 2 if area.startswith("hit") else 1
-        for hour in np.repeat(hours, rng.poisson(rate)):
+        for first in np.arange(28) * 1440 + rng.integers(0, 1100, 28):
+            for start, end in ((first, first + 120), (first + 200, first + 210)):
+                log += [(area, 3000, minutes[start], MONDAY), (area, 6000, minutes[end], MONDAY)]
+                rate[start:end] /= 2 if area.startswith("hit") else 1
+        for time in np.repeat(minutes, rng.poisson(rate)):
             meters = int(rng.integers(1, 6000))
-            delivered = hour + (10 + meters / 200 + 15 * (hour.hour >= 18)) * MINUTE
-            purchases.append((str(len(purchases)), hour, delivered, 20.0, meters, area, MONDAY))
+            delivered = time + (10 + meters / 200 + 15 * (time.hour >= 18)) * MINUTE
+            purchases.append((str(len(purchases)), time, delivered, 20.0, meters, area, MONDAY))
     folder = tmp_path_factory.mktemp("planted")
     return write_tables(folder, radius_log=log, purchases=purchases, hourly_periods=periods(hours))
 
 
 def test_causal_losses_recover_a_planted_effect(spark, planted_dir):
     losses = jobs.episode_causal_loss(spark, planted_dir).toPandas()
-    is_hit = losses[AREA].str.startswith("hit")
-    hit, placebo = losses[is_hit], losses[~is_hit]
-    assert len(losses) == 12 * 28
-    assert hit.revenue_loss.mean() == pytest.approx(2 * 8 / 2 * 20, rel=0.1)
-    assert abs(placebo.revenue_loss.mean()) < 0.1 * hit.revenue_loss.mean()
-    assert 0.9 <= ((placebo.loss_low <= 0) & (placebo.loss_high >= 0)).mean() <= 0.99
+    assert len(losses) == 2 * 12 * 28
+    # Ten minutes hold about one order, so chance moves their mean by 13 %; three times that is allowed.
+    for minutes, error in ((120, 0.1), (10, 0.4)):
+        alike = losses[losses.episode_end - losses.episode_start == minutes * MINUTE]
+        is_hit = alike[AREA].str.startswith("hit")
+        hit, placebo = alike[is_hit], alike[~is_hit]
+        assert hit.revenue_loss.mean() == pytest.approx(minutes / 60 * 8 / 2 * 20, rel=error)
+        assert abs(placebo.revenue_loss.mean()) < error * hit.revenue_loss.mean()
+        assert 0.9 <= ((placebo.loss_low <= 0) & (placebo.loss_high >= 0)).mean() <= 0.99
+
+
+def test_every_episode_has_a_row_with_the_revenue_of_its_exact_span(spark, data_dir):
+    key, losses = [AREA, "episode_start"], jobs.episode_causal_loss(spark, data_dir).toPandas()
+    episodes = run_sql(data_dir, sql_query("reduction_episodes")).to_pandas()
+    ended = losses.merge(run_sql(data_dir, sql_query("episode_revenue_impact")).to_pandas(), on=key)
+    assert len(losses) == len(losses.merge(episodes, on=key)) == len(episodes)
+    assert len(ended) == (~losses.is_open).sum() < len(losses)
+    assert list(ended.actual_revenue) == list(ended.revenue)
+    assert losses.covered_share.between(0, 1 + 1e-9).all()
+    assert (losses.revenue_loss.isna() == (losses.covered_share == 0)).all()
 
 
 def test_the_recommended_radius_is_where_an_order_stops_paying(spark, planted_dir):
@@ -264,3 +281,32 @@ def test_the_recommended_radius_is_where_an_order_stops_paying(spark, planted_di
     assert set(advice[~is_evening].recommended_radius) == {5000}
     assert set(advice[is_evening].recommended_radius) == {2000}
     assert (advice.revenue_given_up > 0).all() and (advice.minutes_saved > 0).all()
+
+
+def test_slow_far_and_undelivered_orders_all_weigh_in(spark, tmp_path):
+    # Made-up areas, each with near orders and one other kind: (metres, minutes).
+    others = {"fast": (4000, 20), "slow": (4000, 300), "far": (25_000, 20), "open": (4000, None)}
+    hours = [MONDAY + n * HOUR for n in range(168)]
+    purchases = [
+        (f"{area}{meters}{hour}", hour, minutes and hour + minutes * MINUTE, 20.0, meters, area, hour)
+        for area, other in others.items()
+        for meters, minutes in ((1000, 20), other)
+        for hour in hours
+    ]
+    log = [(area, 24_000, MONDAY, MONDAY) for area in [*others, "idle"]]
+    folder = write_tables(tmp_path, radius_log=log, purchases=purchases, hourly_periods=periods(hours))
+    advice = jobs.radius_recommendation(spark, folder)
+    assert rows_of(advice.groupBy(AREA, "recommended_radius", "has_orders").count()) == [
+        ("far", 24_000, True, 168),
+        ("fast", 4000, True, 168),
+        ("idle", 24_000, False, 168),
+        ("open", 4000, True, 168),
+        ("slow", 1000, True, 168),
+    ]
+
+
+def test_every_logged_area_is_advised_within_what_it_has_offered(spark, data_dir):
+    advice = jobs.radius_recommendation(spark, data_dir).toPandas().groupby(AREA).recommended_radius
+    log = run_sql(data_dir, "FROM radius_log").to_pandas().dropna().groupby(AREA)
+    assert advice.count().to_dict() == dict.fromkeys(log.groups, 168)
+    assert (advice.max() <= log.delivery_radius_meters.max()).all()
