@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.session import BROADCAST_BYTES, checkpoint, shuffle_tasks
 
+_MOST_LISTED_IDS = 5_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
@@ -43,21 +45,28 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        busy = self._busy_keys(rows if sized_by is None else sized_by)
-        salts = F.coalesce("_salts", F.lit(1))
-        one_salt = F.pmod(F.hash(*rows.columns), salts).alias("_salt")
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        salted = attach(rows, busy, self.keys).select(*rows.columns, one_salt)
-        copies = attach(self.table, busy, self.keys).select(*self.table.columns, every_salt)
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _busy_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys above a quarter of a task's share, so at most four per task."""
-        counts = checkpoint(rows.groupBy(*self.keys).count())
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        share = total // (4 * shuffle_tasks(rows.sparkSession)) + 1
-        busy = counts.where(f"count > {share}")
-        return busy.selectExpr(*self.keys, f"ceil(count / {share}) AS _salts")
+        return salted_join(rows, self.table, self.keys, how, sized_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """`Lookup.join` by a shuffle, for a stored table that is known to grow with the data."""
+    busy = _busy_keys(rows if sized_by is None else sized_by, keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    salted = attach(rows, busy, keys).select(*rows.columns, one_salt)
+    copies = attach(table, busy, keys).select(*table.columns, every_salt)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _busy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys above a quarter of a task's share, so at most four per task."""
+    counts = checkpoint(rows.groupBy(*keys).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    share = total // (4 * shuffle_tasks(rows.sparkSession)) + 1
+    return counts.where(f"count > {share}").selectExpr(*keys, f"ceil(count / {share}) AS _salts")
 
 
 def lookup(
@@ -79,6 +88,18 @@ def attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFram
     return joined.drop(*renamed.values())
 
 
+def is_one_of(ids: DataFrame) -> Column | None:
+    """A filter for the values of a one-column table of text, by which Parquet can skip files.
+
+    None if there are too many to list.
+    """
+    listed = [value for (value,) in ids.dropna().take(_MOST_LISTED_IDS + 1)]
+    if len(listed) > _MOST_LISTED_IDS:
+        return None
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in listed)
+    return F.expr(f"`{ids.columns[0]}` IN ({literals})" if listed else "false")
+
+
 def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that do not occur equally often in both tables."""
     signed = stack([old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1))])
