@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reachline.sources.raw import file_stream
+from reachline.operators.relational import lookup
+from reachline.session import materialize
+from reachline.sources.files import file_stream
 
 MAX_ID_LENGTH = 24
 
@@ -30,13 +32,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(spark.read.option("recursiveFileLookup", True).text(folder))
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_lines` with each line's number in its file as ``line_id``, also in a split file."""
+    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    places = "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"
+    lines = materialize(_named_lines(text, *places))
+    so_far = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY block)"
+    blocks = lines.groupBy("file_name", "block").agg(F.expr(f"{so_far} - max(place) AS shift"))
+    shifted = lookup(lines, blocks, ["file_name", "block"])
+    return shifted.selectExpr("place + shift AS line_id", "file_name", "raw_line")
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` for files as they land."""
     return _named_lines(file_stream(spark).option("recursiveFileLookup", True).text(folder))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
+def _named_lines(text: DataFrame, *more: str) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS raw_line", *more)
 
 
 def check_lines(lines: DataFrame, record: StructType) -> DataFrame:

@@ -1,9 +1,18 @@
-"""Small files on whichever file system Spark is set up to reach."""
+"""Files on whichever file system Spark is set up to reach."""
 
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from reachline.session import FILES_PER_BATCH
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that keeps to the configured number of files per micro-batch."""
+    files = FILES_PER_BATCH.get(spark)
+    return spark.readStream.option("maxFilesPerTrigger", files) if files else spark.readStream
 
 
 class Folder:
@@ -34,5 +43,8 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"another writer created {self._path(name)}")
 
+    def remove(self, name: str) -> None:
+        self._system.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._new_path(self._root, name)

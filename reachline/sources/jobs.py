@@ -53,14 +53,17 @@ def load_hours_csv(
     return _load_csv(spark, data_dir, out_dir, csv_dir, "hourly_periods")
 
 
-def csv_load_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_load_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """List every CSV line that makes a load fail and why, so that the exports can be repaired.
 
-    The stored error table also keeps each line's text.
+    The stored error table also keeps each line's text. With ``csv_dir``, the lines come from the
+    files in its folder for each table, and ``line_id`` is the line number.
     """
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, csv_dir)
     errors = stack(
-        check_lines(raw.read(f"{table}_csv"), record)
+        check_lines(raw.exports(table, numbered=True), record)
         .where("reason IS NOT NULL")
         .withColumn("source_table", F.lit(f"{table}_csv"))
         .select("source_table", "line_id", "file_name", "reason", "field_position", "raw_line")

@@ -5,19 +5,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from reachline.functions.clock import Moment, moment
-from reachline.schemas import LOADED_AT, RAW_TABLES
-from reachline.session import FILES_PER_BATCH
+from reachline.schemas import LOADED_AT, RAW_TABLES, RECORDS
+from reachline.sources.csv_lines import numbered_lines, read_lines
+from reachline.sources.files import Folder, file_stream
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder that holds each raw table as a file or a folder named ``<table>.parquet``."""
+    """A folder that holds each raw table as a file or a folder named ``<table>.parquet``.
+
+    CSV exports are either tables of lines in it, or files in ``<csv_folder>/<table>``.
+    """
 
     spark: SparkSession
     folder: str
+    csv_folder: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -25,6 +29,17 @@ class RawTables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(RAW_TABLES[table]).parquet(self.path(table))
 
+    def exports(self, table: str, numbered: bool = False) -> DataFrame:
+        """The lines of a table's CSV exports. Those of files get a ``line_id`` if ``numbered``."""
+        if self.csv_folder is None:
+            return self.read(f"{table}_csv")
+        present = Folder(self.spark, self.csv_folder).names("*")
+        if not set(present) & set(RECORDS):
+            raise FileNotFoundError(f"{self.csv_folder} has none of the folders {list(RECORDS)}")
+        if table not in present:
+            return self.spark.createDataFrame([], RAW_TABLES[f"{table}_csv"])
+        return (numbered_lines if numbered else read_lines)(self.spark, f"{self.csv_folder}/{table}")
+
     def stream(self, table: str) -> DataFrame:
         """The table's rows as its files appear."""
         reader = file_stream(self.spark).schema(RAW_TABLES[table])
@@ -44,12 +59,6 @@ class RawTables:
         return self.read("hourly_periods")
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that keeps to the configured number of files per micro-batch."""
-    files = FILES_PER_BATCH.get(spark)
-    return spark.readStream.option("maxFilesPerTrigger", files) if files else spark.readStream
-
-
 def loaded_before(rows: DataFrame, time: Moment | None) -> DataFrame:
     """A raw table as it stood just before ``time``; all of it for None."""
     return rows if time is None else rows.where(F.col(LOADED_AT) < moment(time))
