@@ -71,6 +71,11 @@ def is_among(tick: ColumnOrSql, wanted: Collection[int]) -> Column:
     return reduce(or_, map(as_column(tick).between, firsts, lasts), F.lit(False))
 
 
+def day_of(time: date) -> int:
+    """The day tick of a date or datetime."""
+    return time.toordinal() - 1
+
+
 def day_date(day: ColumnOrSql) -> Column:
     """The calendar date of a day tick."""
     return tick_start(day, DAY).cast("date")

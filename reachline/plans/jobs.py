@@ -2,7 +2,7 @@
 
 The incremental jobs take ``catch_up``: past refresh times to replay from the raw tables' load
 history before the current refresh, so that a new table ends up as a scheduled one would have.
-A table ignores the replays that are older than the loads it has already seen.
+A table skips the replays that it has done, or that lie before a load that it has seen.
 """
 
 import logging
@@ -18,7 +18,7 @@ from reachline.plans.runs import log_history
 from reachline.plans.warehouse import Warehouse
 from reachline.quality.checks import repeated_ids, require_area, require_unique_ids
 from reachline.quality.reconcile import restated_days
-from reachline.schemas import AREA, DEFAULT, EVENT_END, EVENT_TIME, LOADED_AT
+from reachline.schemas import AREA, DEFAULT, EVENT_END, EVENT_TIME, LOADED_AT, PERIOD_START
 from reachline.session import scratch_folder
 from reachline.sources.merge import upsert
 from reachline.sources.raw import RawTables, loaded_before
@@ -89,7 +89,8 @@ def hourly_financial_impact(
     table of their own.
     """
     rows = mart.raw_mart(RawTables(spark, data_dir))
-    stored = output_table(spark, out_dir, "hourly_financial_impact").replace(rows).read()
+    table = output_table(spark, out_dir, "hourly_financial_impact", PERIOD_START)
+    stored = table.replace(rows).read()
     repeats = output_table(spark, out_dir, "repeated_mart_ids").replace(repeated_ids(stored))
     if not repeats.read().isEmpty():
         logger.warning("some mart ids occur more than once; they are listed in %s", repeats.path)
@@ -101,7 +102,7 @@ def hourly_financial_impact_corrected(
 ) -> DataFrame:
     """Build the hourly mart with each purchase counted once and true reduced time."""
     rows = mart.raw_mart(RawTables(spark, data_dir), corrected=True)
-    table = output_table(spark, out_dir, "hourly_financial_impact_corrected")
+    table = output_table(spark, out_dir, "hourly_financial_impact_corrected", PERIOD_START)
     return table.replace(rows, audit=require_unique_ids).read()
 
 
@@ -167,7 +168,7 @@ def incremental_radius_log(
     """Keep the keyed radius log up to date by upserting events from a one-day lookback."""
     log, table = RawTables(spark, data_dir).radius_log, _warehouse(spark, out_dir).radius_log
     for time in catch_up:
-        refresh.refresh_radius_log(table, loaded_before(log, time))
+        refresh.refresh_radius_log(table, log, replay_at=time)
     refresh.refresh_radius_log(table, log, backfill_from)
     return table.read()
 
@@ -182,7 +183,7 @@ def incremental_purchases(
     """Keep the warehouse purchases up to date by upserting from a one-day lookback."""
     purchases, table = RawTables(spark, data_dir).purchases, _warehouse(spark, out_dir).purchases
     for time in catch_up:
-        refresh.refresh_purchases(table, loaded_before(purchases, time))
+        refresh.refresh_purchases(table, purchases, replay_at=time)
     refresh.refresh_purchases(table, purchases, backfill_from)
     return table.read()
 
@@ -208,7 +209,7 @@ def purchase_refresh_preview(
     """Show what the next purchase refresh would cover and miss, to decide on a backfill first."""
     purchases, table = RawTables(spark, data_dir).purchases, _warehouse(spark, out_dir).purchases
     for time in catch_up:
-        refresh.refresh_purchases(table, loaded_before(purchases, time))
+        refresh.refresh_purchases(table, purchases, replay_at=time)
     return refresh.refresh_scope(table, purchases, backfill_from)
 
 
@@ -222,8 +223,7 @@ def incremental_hourly_impact(
     """Refresh the whole warehouse and return the hourly mart, which equals a full rebuild."""
     raw, warehouse = RawTables(spark, data_dir), _warehouse(spark, out_dir)
     for time in catch_up:
-        log, purchases = loaded_before(raw.radius_log, time), loaded_before(raw.purchases, time)
-        warehouse.refresh(log, purchases, raw.hourly_periods)
+        warehouse.replay(raw, time)
     warehouse.refresh(raw.radius_log, raw.purchases, raw.hourly_periods, backfill_from)
     return warehouse.mart.read()
 
@@ -253,7 +253,7 @@ def timeline_delta_refresh(
     A timeline that does not exist yet is first built from the loads before ``first_built_at``.
     """
     log = RawTables(spark, data_dir).radius_log
-    table = output_table(spark, out_dir, "run_timeline", "event_started")
+    table = output_table(spark, out_dir, "run_timeline", "event_ended")
     if not table.version:
         refresh.refresh_timeline(table, loaded_before(log, first_built_at))
     changes = refresh.refresh_timeline(table, log).selectExpr(
@@ -274,8 +274,12 @@ def full_warehouse_build(
     data_dir: str,
     out_dir: str | None = None,
     csv_loaded_at: Moment = "2024-04-09",
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Load the CSV exports, publish staging, build and test the five tables, and size them up."""
+    """Load the CSV exports, publish staging, build and test the five tables, and size them up.
+
+    The exports are the ``*_csv`` tables or, with ``csv_dir``, the files in its folder for each table.
+    """
     warehouse = _warehouse(spark, out_dir)
-    warehouse.build(RawTables(spark, data_dir), csv_loaded_at)
+    warehouse.build(RawTables(spark, data_dir, csv_dir), csv_loaded_at)
     return warehouse.summary()

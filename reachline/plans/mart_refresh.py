@@ -1,107 +1,123 @@
 """Keeping the stored hourly mart equal to a full rebuild.
 
-The mart notes which versions of its inputs it was made from. A refresh compares those with the
-current versions, so it does not matter where an earlier attempt stopped. A lookback would not do:
+The mart notes which versions of its inputs it was made from. A refresh works from the rows that
+have changed since, so it does not matter where an earlier attempt stopped. A lookback would not do:
 one new event can turn a run into the default and so change hours that are months old.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import DAY, DAYS_PER_WEEK, is_among, ticks
+from reachline.functions.clock import DAY, DAYS_PER_WEEK, MICROSECOND, is_among, ticks
 from reachline.operators.relational import Lookup, differing_rows, stack
 from reachline.operators.spans import spread
 from reachline.plans.hours import Calendar
 from reachline.plans.mart import with_blank_hours
-from reachline.schemas import AREA, EVENT_END, EVENT_TIME, PERIOD_START
-from reachline.session import checkpoint
-from reachline.sources.store import UNDATED, LayoutMismatch, Notes, Table
+from reachline.schemas import AREA, AREA_HOUR_ID, EVENT_END, EVENT_TIME, PERIOD_START, RECEIVED
+from reachline.session import materialize, temporary_results
+from reachline.sources.merge import replace_part
+from reachline.sources.store import Notes, Table
 
 
 @dataclass(frozen=True)
 class StoredMart:
-    """The mart's table, the stored tables it is made from, and the rules for its area rows."""
+    """The mart's table, the stored tables it is made from, and the rules for its area rows.
+
+    If the ``events`` are partitioned, it must be by their end.
+    """
 
     table: Table
+    log: Table
     events: Table
     purchases: Table
     calendar: Calendar
     rules: Callable[[DataFrame, DataFrame, Calendar], DataFrame]
 
     def refresh(self) -> None:
-        """Recompute all areas on days with other sales, and single areas where events changed.
+        """Recompute the areas and days that changed rows reach, and store the hours that differ.
 
-        If the rules now give other columns than the stored ones, the whole mart is rebuilt.
+        The whole mart is rebuilt if its facts were, or if the rules now give other columns.
         """
         inputs = {
+            "log": self.log.version,
             "events": self.events.version,
             "purchases": self.purchases.version,
             "calendar": self.calendar.hours_by_day(),
         }
-        if not self.table.version:
-            self._rebuild(inputs)
-        elif self.table.notes != inputs:
-            try:
-                self._update(self.table.notes, inputs)
-            except LayoutMismatch:
-                self._rebuild(inputs)
-
-    def _rebuild(self, inputs: Notes) -> None:
-        events = self.events.read()
-        rows = self.rules(events, self.purchases.read(), self.calendar)
-        self.table.replace(with_blank_hours(rows, events, self.calendar), inputs)
-
-    def _update(self, seen: Notes, inputs: Notes) -> None:
-        sold = self.purchases.days_written_since(seen["purchases"]) - {UNDATED}
+        if self.table.notes == inputs:
+            return
+        with temporary_results(self.table.spark):
+            if self.table.notes.keys() != inputs.keys() or not self._update(self.table.notes, inputs):
+                events = self.events.read()
+                rows = self.rules(events, self.purchases.read(), self.calendar)
+                self.table.replace(with_blank_hours(rows, events, self.calendar), inputs)
+
+    def _update(self, seen: Notes, inputs: Notes) -> bool:
+        """Bring the mart up to date in place, and say whether that was possible."""
+        sold, revised = self.purchases.changes_since(seen["purchases"]), self._revised_events(seen)
+        if sold is None or revised is None:
+            return False
         relisted = {int(day) for day, _ in seen["calendar"].items() ^ inputs["calendar"].items()}
+        listed = relisted.union(map(int, inputs["calendar"]))
         # Under the original rules a purchase at midnight also counts on the day before.
-        days = self._days_reached(_widened(sold, -1) | relisted)
-        parts = [self._rows_on(days)]
-
-        # In the mart, an event without an end covers nothing.
-        span = EVENT_TIME, f"coalesce({EVENT_END}, {EVENT_TIME})"
-        listed = set(map(int, inputs["calendar"]))
-        changed = checkpoint(changed_area_days(self.events, seen["events"], *span, listed))
-        if other_days := self._days_reached(days_of(changed)) - days:
-            reaching = changed.where(is_among("day", _widened(other_days, -DAYS_PER_WEEK)))
-            areas = Lookup(reaching.select(AREA).distinct(), [AREA])
-            parts.append(self._rows_on(other_days, areas))
-            parts.append(areas.join(self.table.read(other_days).dropna(subset=AREA), "anti"))
-        days |= other_days
-        rows = with_blank_hours(stack(parts), self.events.read(), self.calendar.on_days(days))
-        self.table.replace_days(rows, days, inputs)
-
-    def _days_reached(self, changed: set[int]) -> set[int]:
-        return self.table.whole_partitions(_widened(changed, DAYS_PER_WEEK))
-
-    def _rows_on(self, days: set[int], areas: Lookup | None = None) -> DataFrame:
-        needed = _widened(days, -DAYS_PER_WEEK)
-        facts = [self.events.read(), self.purchases.read(_widened(needed, 1))]
-        if areas is not None:
-            facts = [areas.join(rows, "semi") for rows in facts]
-        rows = self.rules(*facts, self.calendar.on_days(needed))
-        return rows.where(is_among(ticks(PERIOD_START, DAY), days))
-
-
-def changed_area_days(table: Table, since: int, start: str, end: str, days: set[int]) -> DataFrame:
-    """Each area and ``day``, out of some days, on which a span changed after a table version.
+        sale_days = F.array(ticks(F.col(RECEIVED) - MICROSECOND, DAY), ticks(RECEIVED, DAY))
+        touched = [sold.select(AREA, F.explode(sale_days).alias("day")), _covered(revised, listed)]
+        if relisted:
+            touched.append(_covered(self.events.read(), relisted))
+        a_week_on = F.explode(F.array("day", F.col("day") + DAYS_PER_WEEK))
+        reached = stack(touched).dropna().withColumn("day", a_week_on)
+        reached = materialize(reached.where(is_among("day", listed)).distinct())
+        days = days_of(reached) | relisted
+
+        def within_reach(rows: DataFrame) -> DataFrame:
+            dated = rows.withColumn("day", ticks(PERIOD_START, DAY))
+            return dated.join(reached, [AREA, "day"], "semi").select(*rows.columns)
+
+        def replaced(table: Table) -> DataFrame:
+            stored = table.read(days)
+            return stack([within_reach(stored), stored.where(F.isnull(AREA))])
 
-    A span without an end lasts forever.
-    """
-    written = table.days_written_since(since)
-    changed = differing_rows(table.read(written, since), table.read(written)).dropna(subset=start)
+        needed = _widened(days, -DAYS_PER_WEEK)
+        events = self.events.read_from(min(needed, default=math.inf))
+        areas = Lookup(reached.select(AREA).distinct(), [AREA])
+        facts = (areas.join(f, "semi") for f in (events, self.purchases.read(_widened(needed, 1))))
+        rows = within_reach(self.rules(*facts, self.calendar.on_days(needed)))
+        rows = with_blank_hours(rows, events, self.calendar.on_days(days))
+        if not self.table.has_layout(rows.schema):
+            return False
+        replace_part(self.table, replaced, rows, [AREA_HOUR_ID], inputs)
+        return True
+
+    def _revised_events(self, seen: Notes) -> DataFrame | None:
+        """The events that came or went. Of a rebuilt table, only areas with new log rows differ."""
+        if (recorded := self.events.changes_since(seen["events"])) is not None:
+            return recorded
+        if (logged := self.log.changes_since(seen["log"])) is None:
+            return None
+        areas = Lookup(logged.select(AREA).distinct(), [AREA])
+        old, new = self.events.read(version=seen["events"]), self.events.read()
+        return differing_rows(areas.join(old, "semi"), areas.join(new, "semi"))
+
+
+def area_days(spans: DataFrame, start: str, end: str, days: set[int]) -> DataFrame:
+    """Each span's area with each ``day``, out of some days, that it touches. Open spans go on."""
     first = F.greatest(ticks(start, DAY), F.lit(min(days, default=0)))
     last = F.least(ticks(end, DAY), F.lit(max(days, default=-1)))
-    touched = spread(changed, first, last, "day").where(is_among("day", days))
-    return touched.select(AREA, "day").distinct()
+    return spread(spans, first, last, "day").where(is_among("day", days)).select(AREA, "day")
+
+
+def days_of(rows: DataFrame) -> set[int]:
+    """The days that occur in `area_days`."""
+    return {day for (day,) in rows.select("day").distinct().collect()}
 
 
-def days_of(area_days: DataFrame) -> set[int]:
-    """The days that occur in `changed_area_days`."""
-    return {day for (day,) in area_days.select("day").distinct().collect()}
+def _covered(events: DataFrame, days: set[int]) -> DataFrame:
+    # In the mart, an event without an end covers nothing.
+    return area_days(events.dropna(subset=[EVENT_TIME, EVENT_END]), EVENT_TIME, EVENT_END, days)
 
 
 def _widened(days: set[int], by: int) -> set[int]:

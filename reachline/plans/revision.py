@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import moment
+from reachline.functions.clock import DAY, DAYS_PER_WEEK, day_of, ticks
 from reachline.operators.history import History
-from reachline.operators.relational import Lookup, stack
+from reachline.operators.relational import Lookup, is_one_of, stack
 from reachline.plans.runs import INITIAL_DEFAULT
 from reachline.plans.timeline import run_timeline
 from reachline.schemas import AREA, DEFAULT, EVENT_TIME, RADIUS, RADIUS_EVENT
 from reachline.sources.merge import replace_part
-from reachline.sources.store import Notes, Table
+from reachline.sources.store import UNDATED, Notes, Table
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,15 @@ class Revision:
     That is the start of its last unreduced run that ended before the earliest new row. No new row
     can change such a run or its default, and no episode reaches across it. Without a stored
     timeline there are no such ``restarts``, and everything is redone.
+
+    Nearly all areas restart after the ``horizon``, a week before the earliest new row. Older files
+    are read only if they hold one of the few quiet areas that do not.
     """
 
     restarts: Lookup | None = None
-    earliest: datetime = datetime.min
+    first_day: int = 0
+    horizon: int = 0
+    is_quiet: Column | None = None
 
     @classmethod
     def of(cls, timeline: Table, new_rows: DataFrame) -> Revision:
@@ -38,24 +43,31 @@ class Revision:
             return cls()
         complete = new_rows.dropna(subset=RADIUS_EVENT.names)
         changed = Lookup(complete.groupBy(AREA).agg(F.min(EVENT_TIME).alias("changed_at")), [AREA])
-        is_settled = F.expr(f"event_ended < changed_at AND ({RADIUS} < {DEFAULT}) IS NOT TRUE")
-        settled_start = F.when(is_settled, F.col("event_started"))
-        very_start = F.min(F.least("event_started", "changed_at"))
-        runs = stack([changed.join(timeline.read(), "inner"), changed.table])
-        points = runs.groupBy(AREA).agg(
-            F.coalesce(F.max(settled_start), very_start).alias("restart_at"),
-            F.max_by(DEFAULT, settled_start).alias(INITIAL_DEFAULT),
-        )
-        restarts = Lookup(points, [AREA])
-        return cls(restarts, restarts.table.agg(F.min("restart_at")).first()[0] or datetime.max)
+        first_change = changed.table.agg(F.min("changed_at")).first()[0] or datetime.max
+        horizon = day_of(first_change) - DAYS_PER_WEEK
+        points = Lookup(_restart_points(changed, timeline.read_from(horizon)), [AREA])
+        quiet = points.table.where(~F.col("is_settled") | (ticks("restart_at", DAY) < horizon))
+        if quiet.isEmpty():
+            return cls(points, horizon, horizon)
+        is_quiet = is_one_of(quiet.select(AREA))
+        deeper = cls(None, 0, horizon, F.lit(True) if is_quiet is None else is_quiet)
+        points = Lookup(_restart_points(changed, deeper.nearby(timeline)), [AREA])
+        earliest = points.table.agg(F.min("restart_at")).first()[0]
+        return replace(deeper, restarts=points, first_day=day_of(earliest))
+
+    def nearby(self, table: Table) -> DataFrame:
+        """As little of a table as holds all rows that start at or after their area's restart."""
+        older = {day for day in table.days - {UNDATED} if self.first_day <= day < self.horizon}
+        recent = table.read_from(self.horizon)
+        return stack([recent, table.read(older).where(self.is_quiet)]) if older else recent
 
     def log_rows(self, log: DataFrame) -> DataFrame:
         """The log rows to work from, with the default that each area restarts with."""
         return self._since_restart(log, EVENT_TIME)
 
-    def covered(self, rows: DataFrame, time: str) -> DataFrame:
+    def covered(self, table: Table, time: str) -> DataFrame:
         """The rows of a derived table that the revision replaces, going by their start ``time``."""
-        return self._since_restart(rows, time).select(*rows.columns)
+        return self._since_restart(self.nearby(table), time).select(*table.schema.names)
 
     def store_runs(self, timeline: Table, runs: History, notes: Notes | None = None) -> DataFrame:
         """Put the redone runs into the stored timeline and return those that changed."""
@@ -65,5 +77,17 @@ class Revision:
     def _since_restart(self, rows: DataFrame, time: str) -> DataFrame:
         if self.restarts is None:
             return rows
-        recent = rows.where(F.col(time) >= moment(self.earliest))
-        return self.restarts.join(recent, "inner").where(f"{time} >= restart_at").drop("restart_at")
+        matched = self.restarts.join(rows, "inner").where(f"{time} >= restart_at")
+        return matched.drop("restart_at", "is_settled")
+
+
+def _restart_points(changed: Lookup, runs: DataFrame) -> DataFrame:
+    is_settled = F.expr(f"event_ended < changed_at AND ({RADIUS} < {DEFAULT}) IS NOT TRUE")
+    settled_start = F.when(is_settled, F.col("event_started"))
+    very_start = F.min(F.least("event_started", "changed_at"))
+    by_area = stack([changed.join(runs, "inner"), changed.table]).groupBy(AREA)
+    return by_area.agg(
+        F.coalesce(F.max(settled_start), very_start).alias("restart_at"),
+        F.max_by(DEFAULT, settled_start).alias(INITIAL_DEFAULT),
+        (F.count(settled_start) > 0).alias("is_settled"),
+    )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,23 @@ from reachline.plans.facts import current_purchases, keyed_events
 from reachline.plans.hours import Calendar, is_clock_hour
 from reachline.plans.mart import original_rows
 from reachline.plans.mart_refresh import StoredMart
-from reachline.plans.refresh import refresh_purchases, refresh_radius_log
+from reachline.plans.refresh import is_replayed, refresh_purchases, refresh_radius_log
 from reachline.plans.runs import event_history
 from reachline.plans.timeline import original_events, original_timeline
 from reachline.quality.checks import not_null_report
-from reachline.schemas import AREA, EVENT_TIME, LOADED_AT, PERIOD_START, RECEIVED, RECORDS
+from reachline.schemas import (
+    AREA,
+    EVENT_TIME,
+    LOADED_AT,
+    PERIOD_START,
+    PURCHASE_ID,
+    RECEIVED,
+    RECORDS,
+)
 from reachline.session import run_together
 from reachline.sources.csv_load import CsvLoader
-from reachline.sources.raw import RawTables
+from reachline.sources.files import Folder
+from reachline.sources.raw import RawTables, loaded_before
 from reachline.sources.staging import publish_view
 from reachline.sources.store import Table
 
@@ -34,11 +44,20 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.radius_log = Table(spark, f"{folder}/keyed_radius_log", EVENT_TIME)
-        self.purchases = Table(spark, f"{folder}/keyed_purchases", RECEIVED)
+        self.purchases = Table(spark, f"{folder}/keyed_purchases", RECEIVED, PURCHASE_ID)
         self.timeline = Table(spark, f"{folder}/default_radius_timeline")
         self.events = Table(spark, f"{folder}/reduction_events")
         self.mart = Table(spark, f"{folder}/hourly_financial_impact", PERIOD_START)
         self.checks = Table(spark, f"{folder}/not_null_checks")
+        self.tables = [self.radius_log, self.purchases, self.timeline, self.events, self.mart]
+
+    def publish(self) -> None:
+        """Offer the five tables, as they are now, to this session's SQL under their names.
+
+        Every build and refresh ends with this. Another session calls it to see their results.
+        """
+        for table in self.tables:
+            table.read().createOrReplaceTempView(table.name)
 
     def refresh(
         self,
@@ -55,19 +74,35 @@ class Warehouse:
             periods,
         )
 
+    def replay(self, raw: RawTables, time: Moment) -> None:
+        """Do the `refresh` of a past time, unless the facts are already that far."""
+        if not all(is_replayed(table, time) for table in (self.radius_log, self.purchases)):
+            self._update(
+                partial(refresh_radius_log, self.radius_log, raw.radius_log, replay_at=time),
+                partial(refresh_purchases, self.purchases, raw.purchases, replay_at=time),
+                loaded_before(raw.radius_log, time),
+                raw.hourly_periods,
+            )
+
     def build(self, raw: RawTables, csv_loaded_at: Moment) -> None:
-        """Load the CSV exports, publish staging, and build the tables that are not there yet."""
+        """Load the CSV exports, publish staging, and replace all five tables.
+
+        After a build that was stopped, the tables that it finished are kept if their input is.
+        """
+        finished = Folder(self.spark, f"{self.folder}/finished_builds")
+        build = len(finished.names("*.done")) + 1
         gathered = [partial(self._with_exports, raw, table, csv_loaded_at) for table in RECORDS]
         sources = dict(zip(RECORDS, run_together(self.spark, *gathered)))
         for table, rows in sources.items():
             rows.createOrReplaceTempView(f"raw_{table}")
             publish_view(self.spark, table, f"raw_{table}")
         self._update(
-            partial(_build_once, self.radius_log, keyed_events(sources["radius_log"])),
-            partial(_build_once, self.purchases, current_purchases(sources["purchases"])),
+            partial(_build_facts, self.radius_log, sources["radius_log"], keyed_events, build),
+            partial(_build_facts, self.purchases, sources["purchases"], current_purchases, build),
             self.spark.table("stg_radius_log"),
             self.spark.table("stg_hourly_periods"),
         )
+        finished.create(f"{build}.done", "")
 
     def summary(self) -> DataFrame:
         """The number of rows, areas and rows without an area in each stored table."""
@@ -78,13 +113,13 @@ class Warehouse:
                 F.count_distinct(AREA).alias("area_count"),
                 F.count_if(F.isnull(AREA)).alias("null_area_rows"),
             )
-            for table in (self.radius_log, self.purchases, self.timeline, self.events, self.mart)
+            for table in self.tables
         )
 
     def _with_exports(self, raw: RawTables, table: str, loaded_at: Moment) -> DataFrame:
         """A raw table together with its CSV exports; of the calendar, only valid hours."""
         loader = CsvLoader(self.spark, f"{self.folder}/raw_{table}", RECORDS[table])
-        exported = loader.load(raw.read(f"{table}_csv"))
+        exported = loader.load(raw.exports(table))
         if table != "hourly_periods":
             return stack([raw.read(table), exported.withColumn(LOADED_AT, moment(loaded_at))])
         periods = stack([raw.hourly_periods, exported])
@@ -106,8 +141,10 @@ class Warehouse:
         *_, calendar = run_together(
             self.spark, store_radii, store_purchases, partial(Calendar.of, periods)
         )
-        mart = StoredMart(self.mart, self.events, self.purchases, calendar, original_rows)
+        inputs = self.radius_log, self.events, self.purchases, calendar
+        mart = StoredMart(self.mart, *inputs, original_rows)
         run_together(self.spark, mart.refresh, partial(self._test, staged_log))
+        self.publish()
 
     def _rebuild_from_log(self) -> None:
         """Rebuild the timeline and the events from one and the same version of the log."""
@@ -124,6 +161,11 @@ class Warehouse:
             logger.warning("%s has %d rows without an area", check.model_name, check.failures)
 
 
-def _build_once(table: Table, rows: DataFrame) -> None:
-    if not table.version:
-        table.replace(rows.drop(LOADED_AT))
+def _build_facts(
+    table: Table, source: DataFrame, pick: Callable[[DataFrame], DataFrame], build: int
+) -> None:
+    checksum = F.sum(F.hash(*source.columns))
+    *state, last_load = source.agg(F.count("*"), checksum, F.max(LOADED_AT)).first()
+    notes = {"build": build, "source": state, "loaded_until": str(last_load or datetime.min)}
+    if table.notes != notes:
+        table.replace(pick(source).drop(LOADED_AT), notes)

@@ -27,7 +27,11 @@ BUSY_KEY_ROWS = Setting("spark.reachline.busyKeyRows", 1_000_000)
 # Lookup tables measured above this size are joined by a salted shuffle instead of a broadcast.
 BROADCAST_BYTES = Setting("spark.reachline.broadcastBytes", 32 << 20)
 # Days per partition of a stored table; takes effect when the table is written in full.
-PARTITION_DAYS = Setting("spark.reachline.partitionDays", 7)
+PARTITION_DAYS = Setting("spark.reachline.partitionDays", 1)
+# So many change sets are gathered before the partitions that they touch are rewritten.
+PENDING_CHANGE_SETS = Setting("spark.reachline.pendingChangeSets", 12)
+# A running job removes the files that it wrote itself once they are this many versions out of date.
+KEPT_VERSIONS = Setting("spark.reachline.keptVersions", 24)
 # The most files that a stream takes into one micro-batch; 0 takes all that have arrived.
 FILES_PER_BATCH = Setting("spark.reachline.filesPerBatch", 0)
 
@@ -44,6 +48,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

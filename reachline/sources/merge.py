@@ -1,14 +1,14 @@
-"""Changing a stored table by key while rewriting only the partitions that are affected."""
+"""Changing a stored table by key at a cost that follows the change and not the table."""
 
 import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachline.operators.relational import stack
+from reachline.operators.relational import is_one_of, stack
 from reachline.session import materialize, temporary_results
 from reachline.sources.store import Notes, Table
 
@@ -59,66 +59,61 @@ def upsert(
     if not table.version:
         table.replace(batch, notes)
         return
+    _follow_layout(table, batch.schema)
     with temporary_results(table.spark):
         batch = materialize(batch)
-        stored = conform(table.read(), batch.schema)
-        matched = stored.where(_within_range(batch, keys)).join(batch, list(keys), "semi")
-        changes = _changes(matched, batch, keys)
+        changes = _changes(_stored_versions(table, batch, keys), batch, keys)
         if precedence:
-            old, new = (F.struct(*[f"{side}.{name}" for name in precedence]) for side in _SIDES)
-            changes = changes.where(F.isnull("old") | (new >= old))
-        _apply(table, materialize(changes), keys, batch.schema, notes)
+            old, new = (F.struct(*[F.get(side, 0)[name] for name in precedence]) for side in _SIDES)
+            changes = changes.where((F.size("old") == 0) | (new >= old))
+        table.amend(changes, keys, notes)
 
 
 def replace_part(
     table: Table,
-    part: Callable[[DataFrame], DataFrame],
+    part: Callable[[Table], DataFrame],
     rows: DataFrame,
     keys: Sequence[str],
     notes: Notes | None = None,
 ) -> DataFrame:
-    """Put ``rows`` in place of the stored rows that ``part`` selects, and return what changed.
+    """Put ``rows`` in place of the stored rows that ``part`` reads, and return what changed.
 
-    The result has the ``keys`` and the other columns as structs ``old`` and ``new``, each null
-    where the row is absent.
+    ``part`` must read either all rows of a key or none, and is not called if the table is new.
+    The result has the ``keys`` and the other columns of their first rows as structs ``old`` and
+    ``new``, each null where the key is absent.
     """
-    if not table.version:
+    if table.version:
+        _follow_layout(table, rows.schema)
+        changes = table.amend(_changes(part(table), rows, keys), keys, notes)
+    else:
         stored = table.replace(rows, notes).read()
-        return _changes(stored.where("false"), stored, keys)
-    changes = materialize(_changes(conform(part(table.read()), rows.schema), rows, keys))
-    _apply(table, changes, keys, rows.schema, notes)
-    return changes
+        changes = _changes(stored.where("false"), stored, keys)
+    return changes.select(*keys, *[F.get(side, 0).alias(side) for side in _SIDES])
 
 
-def _within_range(batch: DataFrame, keys: Sequence[str]) -> Column:
-    """A filter that lets Parquet skip old files whenever a key grows with time."""
-    ends = [f"string({extreme}({key}))" for key in keys for extreme in ("min", "max")]
-    bounds = batch.selectExpr(*ends).first()
-    is_within = F.lit(True)
-    for key, *limits in zip(keys, bounds[0::2], bounds[1::2]):
-        kind = batch.schema[key].dataType
-        is_within &= F.col(key).between(*[F.lit(limit).cast(kind) for limit in limits])
-    return is_within
+def _follow_layout(table: Table, layout: StructType) -> None:
+    if not table.has_layout(layout):
+        logger.info("%s changes layout: %s", table.path, layout_change(table.schema, layout))
+        table.replace(conform(table.read(), layout), table.notes)
 
 
-def _changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = F.struct(*[name for name in new.columns if name not in keys])
-    old, new = (rows.select(*keys, values.alias(side)) for side, rows in zip(_SIDES, (old, new)))
-    return old.join(new, list(keys), "full").where("old IS DISTINCT FROM new")
-
+def _stored_versions(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have a key of the batch, found with as little reading as possible."""
+    if table.time_column in keys:
+        candidates = table.read(table.days_around(batch))
+    elif table.id_column and (is_named := is_one_of(batch.select(table.id_column))) is not None:
+        candidates = table.read().where(is_named)
+    elif table.time_column:
+        # This pass reads only the keys and the time.
+        candidates = table.read(table.days_around(table.read().join(batch, list(keys), "semi")))
+    else:
+        candidates = table.read()
+    return candidates.join(batch, list(keys), "semi")
 
-def _apply(
-    table: Table, changes: DataFrame, keys: Sequence[str], layout: StructType, notes: Notes | None
-) -> None:
-    removed, added = (changes.where(F.isnotnull(s)).select(*keys, f"{s}.*") for s in _SIDES)
 
-    def changed(stored: DataFrame) -> DataFrame:
-        return stack([stored.join(removed, list(keys), "anti"), added]).select(*layout.names)
-
-    if not table.has_layout(layout):
-        logger.info("%s changes layout: %s", table.path, layout_change(table.schema, layout))
-        table.replace(changed(conform(table.read(), layout)), notes)
-        return
-    days = table.days_around(stack([removed, added]))
-    if days or (notes or {}) != table.notes:
-        table.replace_days(changed(table.read(days)), days, notes)
+def _changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ, with those rows as the arrays ``old`` and ``new``."""
+    values = F.struct(*[name for name in new.columns if name not in keys])
+    both = stack(rows.select(*keys, values.alias(side)) for side, rows in zip(_SIDES, (old, new)))
+    sides = [F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES]
+    return both.groupBy(*keys).agg(*sides).where("old != new")

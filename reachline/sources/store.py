@@ -2,7 +2,11 @@
 
 Plain Parquet cannot be overwritten while it is read, and an interrupted overwrite loses data. So
 every write goes to a new folder and is then published by a small numbered file, which lists the
-folder of each partition. Nothing is overwritten or removed. A table has one writer at a time.
+folder of each partition. Nothing is overwritten. A table has one writer at a time.
+
+A few changed rows are not worth rewriting their days for. They are stored as a *change set*, which
+readers lay over the partitions until enough have gathered to be folded in. The tables that derive
+from this one are updated from the same change sets.
 
 Days are day ticks (see `reachline.functions.clock`); rows without a time are on day `UNDATED`.
 """
@@ -11,23 +15,36 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from reachline.functions.clock import DAY, day_date, is_among, ticks
-from reachline.session import PARTITION_DAYS, scratch_folder
+from reachline.operators.relational import greatest_per_key, stack
+from reachline.session import KEPT_VERSIONS, PARTITION_DAYS, PENDING_CHANGE_SETS, scratch_folder
 from reachline.sources.files import Folder
 
 UNDATED = -1
+SIGN = "sign"
 
 _PARTITION = "first_day"
 _UNDATED_PARTITION = "undated"
+# So many appended folders of one tier are merged into one folder of the next tier.
+_FOLDERS_PER_TIER = 8
+# Parquet Bloom filters that stay selective when thousands of ids are looked up at once.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.fpp#{}": 1e-6,
+    "parquet.bloom.filter.candidates.number#{}": 11,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2 << 20,
+    "parquet.block.row.count.limit": 300_000,
+}
 
 Notes = dict[str, Any]
 
@@ -43,6 +60,19 @@ class _Version:
     partition_days: int = 1
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    # The change sets that are not folded in yet, each with the partitions that it touches.
+    pending: dict[str, list[str]] = field(default_factory=dict)
+    # The change sets that lead here from the version before; None if this one was written directly.
+    changes: list[str] | None = None
+
+    @property
+    def partitions(self) -> set[str]:
+        return set(self.folders).union(*self.pending.values())
+
+    @property
+    def used_folders(self) -> set[str]:
+        return {*self.pending, *(self.changes or ())}.union(*self.folders.values())
 
     def partitions_of(self, days: Iterable[int]) -> set[str]:
         return {
@@ -64,15 +94,27 @@ class _Version:
 
 
 class Table:
-    """A stored table, partitioned by the day of ``time_column`` if one is named."""
+    """A stored table, partitioned by the day of ``time_column`` if one is named.
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
+    Its files index the ``id_column``, so that a search for some ids skips those that hold none.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        time_column: str | None = None,
+        id_column: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.name = path.rsplit("/", 1)[-1]
         self.time_column = time_column
+        self.id_column = id_column
         self._folder = Folder(spark, path)
         self._known = _Version()
+        # The folders that this object wrote, each with the last version that needed it.
+        self._written: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -90,28 +132,52 @@ class Table:
 
     @property
     def days(self) -> set[int]:
-        """All days of the partitions that hold rows."""
+        """All days of the partitions that may hold rows."""
         latest = self._latest()
-        return latest.days_of(latest.folders)
+        return latest.days_of(latest.partitions)
 
     def read(self, days: Collection[int] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the latest or a given version; with ``days``, only those on these days."""
         state = self._latest() if version is None else self._load(version)
         if state.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        partitions = state.folders if days is None else state.partitions_of(days)
-        paths = [f"{self.path}/{f}" for p in sorted(partitions) for f in state.folders.get(p, [])]
-        rows = self.spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
+        partitions = state.partitions if days is None else state.partitions_of(days)
+        rows = self._rows(state, partitions)
         if days is None or state.days_of(partitions) == set(days):
             return rows
         return rows.where(is_among(self._day(), days))
 
-    def latest_time(self) -> datetime | None:
-        """The table's high-water mark, read from its last partition alone."""
-        last_day = max(self.days, default=UNDATED)
-        if last_day == UNDATED:
+    def read_from(self, day: float) -> DataFrame:
+        """The rows of a day and all later ones, and those without a time.
+
+        Unlike a filter this skips the older files: Spark hands Parquet no filter on zoneless times.
+        """
+        return self.read({stored for stored in self.days if stored >= day or stored == UNDATED})
+
+    def changes_since(self, version: int) -> DataFrame | None:
+        """The rows that came (``sign`` 1) or went (-1) after a version; None if that is not known."""
+        latest = self._latest()
+        if latest.number - version > KEPT_VERSIONS.get(self.spark):
+            return None
+        steps = [self._load(number).changes for number in range(version + 1, latest.number + 1)]
+        if None in steps:
             return None
-        return self.read(self.whole_partitions([last_day])).agg(F.max(self.time_column)).first()[0]
+        changes = self._change_sets(latest, [folder for step in steps for folder in step])
+        signed = stack(
+            changes.select(*latest.keys, F.inline(side), F.lit(sign).alias(SIGN))
+            for side, sign in (("old", -1), ("new", 1))
+        )
+        if len(steps) > 1:
+            signed = signed.groupBy(*self.schema.names).agg(F.sum(SIGN).alias(SIGN))
+        return signed.where(F.col(SIGN) != 0).select(*self.schema.names, SIGN)
+
+    def latest_time(self) -> datetime | None:
+        """The table's high-water mark, read from its last filled partition alone."""
+        latest = self._latest()
+        for partition in sorted(latest.partitions - {_UNDATED_PARTITION}, reverse=True):
+            if time := self._rows(latest, {partition}).agg(F.max(self.time_column)).first()[0]:
+                return time
+        return None
 
     def days_around(self, rows: DataFrame) -> set[int]:
         """All days of the partitions in which ``rows`` would be stored."""
@@ -123,19 +189,10 @@ class Table:
         latest = self._latest()
         return latest.days_of(latest.partitions_of(days))
 
-    def days_written_since(self, version: int) -> set[int]:
-        """The days whose partitions were written after ``version``. No rows are read."""
-        old, new = self._load(version), self._latest()
-        return {
-            day
-            for one, other in ((old, new), (new, old))
-            for day in one.days_of(p for p in one.folders if one.folders[p] != other.folders.get(p))
-        }
-
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """The folders that none of the last versions uses, for a retention job to clear."""
         numbers = range(1, self.version + 1)
-        used = [{f for fs in self._load(n).folders.values() for f in fs} for n in numbers]
+        used = [self._load(number).used_folders for number in numbers]
         superseded = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
         return [f"{self.path}/{folder}" for folder in sorted(superseded)]
 
@@ -149,9 +206,8 @@ class Table:
         partition_days = PARTITION_DAYS.get(self.spark)
         folders = self._write(rows, partition_days)
         if audit is not None:
-            paths = [f"{self.path}/{folder}" for (folder,) in folders.values()]
-            audit(self.spark.read.schema(rows.schema).parquet(*paths))
-        return self._publish(rows.schema, partition_days, folders, notes)
+            audit(self._scan(rows.schema, [folder for (folder,) in folders.values()]))
+        return self._publish(_Version(0, rows.schema.jsonValue(), partition_days, folders), notes)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[int], notes: Notes | None = None
@@ -165,10 +221,35 @@ class Table:
         dropped = latest.partitions_of(days)
         if latest.days_of(dropped) != set(days):
             raise ValueError(f"the days to replace in {self.path} are not whole partitions")
+        latest = self._folded(latest)
         folders = {p: kept for p, kept in latest.folders.items() if p not in dropped}
         for partition, added in self._write(rows, latest.partition_days).items():
-            folders[partition] = folders.get(partition, []) + added
-        return self._publish(rows.schema, latest.partition_days, folders, notes)
+            folders[partition] = self._merged(latest, folders.get(partition, []) + added)
+        return self._publish(replace(latest, folders=folders, changes=None), notes)
+
+    def amend(self, changes: DataFrame, keys: Sequence[str], notes: Notes | None) -> DataFrame:
+        """Store and return a change set: for some ``keys``, all their ``old`` and ``new`` rows.
+
+        Both are arrays of the table's other columns. An empty change set leaves no files.
+        """
+        latest, folder = self._latest(), f"changes/{uuid.uuid4().hex}"
+        if latest.keys != list(keys):
+            latest = replace(self._folded(latest), keys=list(keys))
+        numbered = changes.withColumn("version", F.lit(latest.number + 1))
+        numbered.write.parquet(f"{self.path}/{folder}")
+        stored = self._change_sets(latest, [folder])
+        old_and_new = stored.select(*keys, F.inline(F.concat("old", "new")))
+        touched = latest.partitions_of(self.days_around(old_and_new))
+        if not touched:
+            self._folder.remove(folder)
+            if (notes or {}) != latest.notes:
+                self._publish(replace(latest, changes=[]), notes)
+            return self._change_sets(latest, [])
+        self._written[folder] = latest.number
+        state = replace(latest, pending=latest.pending | {folder: sorted(touched)}, changes=[folder])
+        is_due = len(state.pending) >= PENDING_CHANGE_SETS.get(self.spark)
+        self._publish(self._folded(state) if is_due else state, notes)
+        return stored
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Add rows to the table, creating it if necessary."""
@@ -183,25 +264,80 @@ class Table:
             return F.lit(UNDATED)
         return F.coalesce(ticks(self.time_column, DAY), F.lit(UNDATED))
 
-    def _write(self, rows: DataFrame, partition_days: int) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+
+    def _change_sets(self, state: _Version, folders: Iterable[str]) -> DataFrame:
+        columns = StructType.fromJson(state.schema)
+        rows = ArrayType(StructType([column for column in columns if column.name not in state.keys]))
+        schema = StructType([columns[key] for key in state.keys])
+        return self._scan(schema.add("old", rows).add("new", rows).add("version", "integer"), folders)
+
+    def _rows(self, state: _Version, partitions: set[str]) -> DataFrame:
+        """The rows of some partitions, with the pending change sets laid over those they touch."""
+        schema = StructType.fromJson(state.schema)
+
+        def stored(chosen: set[str]) -> DataFrame:
+            return self._scan(schema, [f for p in sorted(chosen) for f in state.folders.get(p, [])])
+
+        pending = [folder for folder, touched in state.pending.items() if partitions & {*touched}]
+        if not pending:
+            return stored(partitions)
+        amended = partitions & set().union(*state.pending.values())
+        changes = self._change_sets(state, pending)
+        last = greatest_per_key(changes, state.keys, ["version"]) if len(pending) > 1 else changes
+        added = last.select(*state.keys, F.inline("new"))
+        kept = stored(amended).join(changes, state.keys, "anti")
+        is_wanted = is_among(self._day(), state.days_of(amended))
+        return stack([stored(partitions - amended), kept, added.where(is_wanted)])
+
+    def _folded(self, state: _Version) -> _Version:
+        """The same rows without pending change sets."""
+        amended = set().union(*state.pending.values())
+        if not amended:
+            return state
+        rewritten = self._write(self._rows(state, amended), state.partition_days)
+        kept = {p: folders for p, folders in state.folders.items() if p not in amended}
+        return replace(state, folders=kept | rewritten, pending={})
+
+    def _merged(self, state: _Version, folders: list[str]) -> list[str]:
+        """One partition's rows in a number of folders that is logarithmic in its appends."""
+        tier = 0
+        while sum(folder.startswith(f"data/{tier}-") for folder in folders) >= _FOLDERS_PER_TIER:
+            tier += 1
+            rows = self._scan(StructType.fromJson(state.schema), folders[-_FOLDERS_PER_TIER:])
+            merged = self._write(rows, state.partition_days, tier).values()
+            folders = folders[:-_FOLDERS_PER_TIER] + [folder for (folder,) in merged]
+        return folders
+
+    def _write(self, rows: DataFrame, partition_days: int, tier: int = 0) -> dict[str, list[str]]:
+        folder = f"data/{tier}-{uuid.uuid4().hex}"
+        index = {k.format(self.id_column): v for k, v in _BLOOM_FILTER.items() if self.id_column}
         if self.time_column is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {_UNDATED_PARTITION: [folder]}
-        first_day = day_date(ticks(self.time_column, DAY * partition_days) * partition_days)
-        partition = F.coalesce(first_day.cast("string"), F.lit(_UNDATED_PARTITION))
-        # Rebalancing merges small partitions into one task and splits large ones over several.
-        arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        names = self._folder.names(f"{folder}/{_PARTITION}=*")
-        return {name.split("=")[1]: [f"{folder}/{name}"] for name in names}
-
-    def _publish(
-        self, schema: StructType, partition_days: int, folders: dict, notes: Notes | None
-    ) -> Table:
-        state = _Version(self.version + 1, schema.jsonValue(), partition_days, folders, notes or {})
+            rows.write.options(**index).parquet(f"{self.path}/{folder}")
+            written = {_UNDATED_PARTITION: [folder]}
+        else:
+            first_day = day_date(ticks(self.time_column, DAY * partition_days) * partition_days)
+            partition = F.coalesce(first_day.cast("string"), F.lit(_UNDATED_PARTITION))
+            # Rebalancing merges small partitions into one task and splits large ones over several.
+            arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            arranged.write.options(**index).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+            names = self._folder.names(f"{folder}/{_PARTITION}=*")
+            written = {name.split("=")[1]: [f"{folder}/{name}"] for name in names}
+        self._written |= {made: self._known.number for (made,) in written.values()}
+        return written
+
+    def _publish(self, state: _Version, notes: Notes | None) -> Table:
+        state = replace(state, number=self.version + 1, notes=notes or {})
         self._folder.create(_version_file(state.number), json.dumps(asdict(state)))
         self._known = state
+        used, oldest_kept = state.used_folders, state.number - KEPT_VERSIONS.get(self.spark)
+        for folder, last_needed in list(self._written.items()):
+            if folder in used:
+                self._written[folder] = state.number
+            elif last_needed < oldest_kept:
+                self._folder.remove(folder)
+                del self._written[folder]
         return self
 
     def _latest(self) -> _Version:

@@ -1,20 +1,26 @@
-"""Streams that only append: each row goes to a main table or to a side table, exactly once."""
+"""Streams that sort rows: each one ends up in a main table or in a side table, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachline.functions.clock import previous_midnight
+from reachline.functions.clock import moment, previous_midnight
 from reachline.operators.history import History, previous_max
-from reachline.operators.relational import lookup, stack
+from reachline.operators.relational import Lookup, stack
 from reachline.schemas import LOADED_AT, RECEIVED
+from reachline.session import checkpoint
 from reachline.sources.csv_lines import check_lines
 from reachline.sources.store import Table
 
 
+def lacks_batch(table: Table, batch_id: int) -> bool:
+    """Whether a micro-batch is new to the table, and not one that it holds from before a stop."""
+    return not table.version or batch_id > table.notes["batch_id"]
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch unless the table already holds it from before a stop."""
-    if not table.version or batch_id > table.notes["batch_id"]:
+    """Append a micro-batch unless the table already holds it."""
+    if lacks_batch(table, batch_id):
         table.append(rows, {"batch_id": batch_id})
 
 
@@ -38,22 +44,44 @@ class LateRouter:
     """Sends the purchase rows that a one-day lookback would miss to ``late``, others to ``main``.
 
     A load's cutoff follows from the latest time in the loads before it. That time is kept per
-    load, so batches may split or combine loads freely as long as the loads arrive in order.
+    load, so batches may split or combine loads freely. A load that arrives out of order can raise
+    the cutoffs of loads that are stored already, and those are then routed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.main = Table(spark, f"{folder}/main")
-        self.late = Table(spark, f"{folder}/late")
+        self.main = Table(spark, f"{folder}/main", LOADED_AT)
+        self.late = Table(spark, f"{folder}/late", LOADED_AT)
         self._loads = Table(spark, f"{folder}/loads")
 
     def __call__(self, purchases: DataFrame, batch_id: int) -> None:
-        known = [self._loads.read()] if self._loads.version else []
-        times = stack([purchases.select(LOADED_AT, RECEIVED), *known])
-        self._loads.replace(times.groupBy(LOADED_AT).agg(F.max(RECEIVED).alias(RECEIVED)))
+        notes = {"batch_id": batch_id}
+        if lacks_batch(self._loads, batch_id):
+            self._loads.replace(self._loads_after(purchases), notes)
+        loads = self._loads.read()
+        days = self.main.days_around(loads.where("is_raised"))
+        cutoffs = Lookup(loads.select(LOADED_AT, "cutoff"), [LOADED_AT])
 
-        loads = History.of(self._loads.read(), [], [LOADED_AT]).scan(latest=previous_max(RECEIVED))
-        cutoffs = loads.rows.select(LOADED_AT, previous_midnight("latest").alias("cutoff"))
-        routed = lookup(purchases, cutoffs, [LOADED_AT]).select(*purchases.columns, "cutoff")
+        def routed(*tables: Table) -> DataFrame:
+            stored = [table.read(days).select(*purchases.columns) for table in tables if days]
+            rows = cutoffs.join(stack([purchases, *stored]), "left")
+            return rows.select(*purchases.columns, "cutoff")
+
+        # Rows only ever move from `main` to `late`, so they are added there before they go here.
         is_late = F.expr(f"({RECEIVED} < cutoff) IS TRUE")
-        append_once(self.main, routed.where(~is_late).drop("cutoff"), batch_id)
-        append_once(self.late, routed.where(is_late), batch_id)
+        if lacks_batch(self.late, batch_id):
+            self.late.replace_days(routed(self.main, self.late).where(is_late), days, notes)
+        if lacks_batch(self.main, batch_id):
+            self.main.replace_days(routed(self.main).where(~is_late).drop("cutoff"), days, notes)
+
+    def _loads_after(self, purchases: DataFrame) -> DataFrame:
+        """Each load's latest time and ``cutoff``, and whether the batch raises a stored cutoff."""
+        arrived = purchases.select(LOADED_AT, RECEIVED, moment(None).alias("cutoff"))
+        known = [self._loads.read().withColumn("is_stored", F.lit(True))] if self._loads.version else []
+        times = stack([arrived.withColumn("is_stored", F.lit(False)), *known])
+        greatest = [F.max(name).alias(name) for name in (RECEIVED, "cutoff", "is_stored")]
+        loads = History.of(checkpoint(times.groupBy(LOADED_AT).agg(*greatest)), [], [LOADED_AT])
+        cutoff = previous_midnight("latest")
+        is_raised = F.col("is_stored") & ~cutoff.eqNullSafe(F.col("cutoff"))
+        return loads.scan(latest=previous_max(RECEIVED)).rows.select(
+            LOADED_AT, RECEIVED, cutoff.alias("cutoff"), is_raised.alias("is_raised")
+        )

@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachline.functions.money import euros
 from reachline.plans.hours import Calendar
-from reachline.schemas import AREA, LOADED_AT, PURCHASE, PURCHASE_ID, RECEIVED
+from reachline.schemas import AREA, LOADED_AT, PERIOD_START, PURCHASE, PURCHASE_ID, RECEIVED
 from reachline.session import scratch_folder
 from reachline.sources.csv_lines import stream_lines
 from reachline.sources.raw import RawTables
@@ -54,7 +55,8 @@ def stream_hourly_sales(
     """Keep live sales per area and hour, taking back what corrections replace."""
     live = LiveTables(spark, _folder(spark, out_dir, "hourly_sales"))
     _follow(live, data_dir, ["purchases"], live.update_sales, every)
-    return live.sales.read()
+    revenue = euros("cents").alias("revenue")
+    return live.sales.read().select(AREA, PERIOD_START, revenue, "purchase_count")
 
 
 def stream_default_radius(

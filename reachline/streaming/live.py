@@ -2,39 +2,42 @@
 
 Rows may arrive weeks late and must still count, which rules out watermarks. The state therefore
 lives in stored tables. Each micro-batch is merged into the keyed facts, where the winning version
-does not depend on arrival order, and the tables that follow are redone for the areas or days that
-it touched. Every step can be repeated, so a batch that is replayed after a stop does no harm.
+does not depend on arrival order, and the tables that follow are updated from the rows that
+it changed. Every step can be repeated, so a batch that is replayed after a stop does no harm.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import DAY, HOUR, MINUTE, moment, tick_start
-from reachline.functions.money import euros
+from reachline.functions.clock import DAY, HOUR, MINUTE, moment, tick_start, ticks
+from reachline.functions.money import cents
 from reachline.operators.as_of import as_of_join
 from reachline.operators.history import History
 from reachline.operators.relational import stack
 from reachline.plans import facts
 from reachline.plans.hours import Calendar
-from reachline.plans.mart import corrected_rows, hourly_sales
-from reachline.plans.mart_refresh import StoredMart, changed_area_days, days_of
+from reachline.plans.mart import SALES, corrected_rows
+from reachline.plans.mart_refresh import StoredMart, area_days, days_of
 from reachline.plans.revision import Revision
 from reachline.plans.runs import episodes, event_history, run_history
 from reachline.plans.timeline import corrected_events
 from reachline.schemas import (
+    AMOUNT,
     AREA,
     DISTANCE,
+    EVENT_END,
     EVENT_TIME,
     PERIOD_START,
     PURCHASE_ID,
     RADIUS,
     RECEIVED,
 )
-from reachline.session import run_together
+from reachline.session import materialize, run_together
 from reachline.sources.merge import replace_part, upsert
-from reachline.sources.store import UNDATED, Table
+from reachline.sources.store import SIGN, UNDATED, Table
 
 
 class LiveTables:
@@ -47,13 +50,13 @@ class LiveTables:
         self.spark = spark
         self.folder = folder
         self.radius_log = Table(spark, f"{folder}/radius_log", EVENT_TIME)
-        self.purchases = Table(spark, f"{folder}/purchases", RECEIVED)
+        self.purchases = Table(spark, f"{folder}/purchases", RECEIVED, PURCHASE_ID)
         self.sales = Table(spark, f"{folder}/hourly_sales", PERIOD_START)
-        self.timeline = Table(spark, f"{folder}/run_timeline", "event_started")
+        self.timeline = Table(spark, f"{folder}/run_timeline", "event_ended")
         self.episodes = Table(spark, f"{folder}/episodes", "episode_end")
         self.alerts = Table(spark, f"{folder}/alerts", "episode_end")
         self.findings = Table(spark, f"{folder}/out_of_radius", RECEIVED)
-        self.events = Table(spark, f"{folder}/reduction_events", EVENT_TIME)
+        self.events = Table(spark, f"{folder}/reduction_events", EVENT_END)
         self.mart = Table(spark, f"{folder}/hourly_impact", PERIOD_START)
 
     def update_radius_log(self, log: DataFrame) -> None:
@@ -67,17 +70,23 @@ class LiveTables:
         upsert(self.purchases, facts.current_purchases(purchases), facts.PURCHASE_KEY, precedence)
 
     def update_sales(self, purchases: DataFrame) -> None:
-        """Total again the days that gained or lost a purchase."""
+        """Add each new version to its hour's ``cents`` and count, and take back the old one."""
         self.update_purchases(purchases)
-        changed = self.purchases.days_written_since(self.sales.notes.get("purchases", 0))
-        days = self.sales.whole_partitions(changed)
-        totals = hourly_sales(self.purchases.read(days)).select(
-            AREA,
-            tick_start("hour", HOUR).alias(PERIOD_START),
-            euros("cents").alias("revenue"),
-            "purchase_count",
-        )
-        self.sales.replace_days(totals, days, {"purchases": self.purchases.version})
+        key, inputs = [PERIOD_START, AREA], {"purchases": self.purchases.version}
+        changed = self.purchases.changes_since(self.sales.notes.get("purchases", 0))
+        if changed is None:
+            everything = self.purchases.read().withColumn(SIGN, F.lit(1))
+            self.sales.replace(_signed_sales(everything), inputs)
+            return
+        gains = materialize(_signed_sales(changed))
+        days = self.sales.days_around(gains)
+
+        def gaining(table: Table) -> DataFrame:
+            return table.read(days).join(gains, key, "semi")
+
+        hours = stack([gains, gaining(self.sales)]).groupBy(AREA, PERIOD_START)
+        totals = hours.agg(*[F.sum(name).alias(name) for name in SALES])
+        replace_part(self.sales, gaining, totals.where("purchase_count > 0"), key, inputs)
 
     def update_timeline(self, log: DataFrame) -> None:
         """Redo the runs that the batch can have changed."""
@@ -101,35 +110,39 @@ class LiveTables:
             self.radius_log.latest_time,
         )
 
-        def revised_or_open(rows: DataFrame) -> DataFrame:
-            is_open = F.isnull("episode_end")
-            return stack([revised(rows.where(~is_open)), rows.where(is_open)])
+        def revised_or_open(table: Table) -> DataFrame:
+            return stack([revised(table).dropna(subset="episode_end"), table.read({UNDATED})])
 
         end = F.coalesce("episode_end", moment(now))
-        due = self.episodes.read().where(end > F.col("episode_start") + alert_minutes * MINUTE)
-        replace_part(self.alerts, revised_or_open, revised_or_open(due), key)
+        is_due = end > F.col("episode_start") + alert_minutes * MINUTE
+        replace_part(self.alerts, revised_or_open, revised_or_open(self.episodes).where(is_due), key)
 
     def update_findings(self, log: DataFrame, purchases: DataFrame) -> None:
-        """Find again the purchases beyond the radius on the days where either side changed."""
+        """Judge the changed purchases, and those on the days where their area's radius changed."""
         run_together(
             self.spark,
             partial(self.update_timeline, log),
             partial(self.update_purchases, purchases),
         )
         seen = self.findings.notes
-        days = self.purchases.days_written_since(seen.get("purchases", 0))
-        if seen:
-            changed = changed_area_days(
-                self.timeline, seen["timeline"], "event_started", "event_ended", self.purchases.days
-            )
-            days |= days_of(changed)
-        days = self.findings.whole_partitions(days)
-
-        first_day = tick_start(F.lit(min(days - {UNDATED}, default=0)), DAY)
-        is_relevant = F.isnull("event_ended") | (F.col("event_ended") > first_day)
-        found = _beyond_radius(self.purchases.read(days), self.timeline.read().where(is_relevant))
         inputs = {"purchases": self.purchases.version, "timeline": self.timeline.version}
-        self.findings.replace_days(found, days, inputs)
+        sold = self.purchases.changes_since(seen.get("purchases", 0))
+        runs = self.timeline.changes_since(seen.get("timeline", 0))
+        if sold is None or runs is None:
+            self.findings.replace(_beyond_radius(self.purchases.read(), self.timeline.read()), inputs)
+            return
+        revised = materialize(_days_with_another_radius(runs, self.purchases.days - {UNDATED}))
+        nearby = self.purchases.read(days_of(revised)).withColumn("day", ticks(RECEIVED, DAY))
+        affected = nearby.join(revised, [AREA, "day"], "semi").drop("day").withColumn(SIGN, F.lit(1))
+        suspects = materialize(stack([sold, affected]).distinct())
+        days = self.findings.days_around(suspects) - {UNDATED}
+
+        def judged(table: Table) -> DataFrame:
+            return table.read(days).join(suspects, PURCHASE_ID, "semi")
+
+        in_force = self.timeline.read_from(min(days, default=math.inf))
+        found = _beyond_radius(suspects.where(F.col(SIGN) > 0), in_force)
+        replace_part(self.findings, judged, found, [PURCHASE_ID], inputs)
 
     def update_mart(self, log: DataFrame, purchases: DataFrame, calendar: Calendar) -> None:
         """Revise every hour of the corrected mart that the batch affects, however old."""
@@ -142,13 +155,33 @@ class LiveTables:
             partial(revision.store_runs, self.timeline, run_history(events)),
             partial(replace_part, self.events, revised, corrected_events(events), facts.EVENT_KEY),
         )
-        StoredMart(self.mart, self.events, self.purchases, calendar, corrected_rows).refresh()
+        inputs = self.radius_log, self.events, self.purchases, calendar
+        StoredMart(self.mart, *inputs, corrected_rows).refresh()
 
     def _merge_log(self, log: DataFrame) -> tuple[Revision, History]:
         """Store a batch of log rows; return what it calls into question and the events to redo."""
         self.update_radius_log(log)
         revision = Revision.of(self.timeline, log)
-        return revision, event_history(revision.log_rows(self.radius_log.read()))
+        return revision, event_history(revision.log_rows(revision.nearby(self.radius_log)))
+
+
+def _signed_sales(purchases: DataFrame) -> DataFrame:
+    """What purchases with a ``sign`` add to each area and hour."""
+    start = tick_start(ticks(RECEIVED, HOUR), HOUR).alias(PERIOD_START)
+    return (
+        purchases.dropna(subset=[AREA, RECEIVED])
+        .groupBy(AREA, start)
+        .agg(F.sum(cents(AMOUNT) * F.col(SIGN)).alias("cents"), F.sum(SIGN).alias("purchase_count"))
+    )
+
+
+def _days_with_another_radius(runs: DataFrame, days: set[int]) -> DataFrame:
+    """`area_days` of changed runs. A run that only ends elsewhere matters between its two ends."""
+    spans = runs.groupBy(AREA, "event_started", RADIUS).agg(
+        F.expr(f"if(sum({SIGN}) = 0, min(event_ended), event_started) AS start"),
+        F.expr("if(count(event_ended) = count(*), max(event_ended), NULL) AS end"),
+    )
+    return area_days(spans.dropna(subset="start"), "start", "end", days).distinct()
 
 
 def _beyond_radius(purchases: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
+import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reachline.quality.checks import DataTestFailed, require_area
 from reachline.schemas import AREA
-from reachline.session import PARTITION_DAYS
+from reachline.session import KEPT_VERSIONS, PARTITION_DAYS, PENDING_CHANGE_SETS
 from reachline.sources.files import Folder
 from reachline.sources.merge import LayoutChange, layout_change, replace_part, upsert
 from reachline.sources.store import Table
@@ -18,7 +20,8 @@ STORED = [("a", JANUARY, 1.0), ("b", FEBRUARY, 2.0), ("c", None, 3e15)]
 
 
 @pytest.fixture
-def table(spark, tmp_path):
+def table(spark, configure, tmp_path):
+    configure(PARTITION_DAYS, 7)
     return Table(spark, str(tmp_path / "table"), "time").replace(frame(spark, LAYOUT, STORED))
 
 
@@ -70,7 +73,8 @@ def test_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table):
     assert untouched and untouched < set(table.read().inputFiles())
 
 
-def test_only_replaced_partitions_are_superseded(spark, table):
+def test_only_replaced_partitions_are_superseded(spark, configure, table):
+    configure(PENDING_CHANGE_SETS, 1)
     upsert(table, frame(spark, LAYOUT, [("a", JANUARY, 9.0)]), ["id"])
     [folder] = table.superseded_folders(keep_versions=1)
     assert folder.endswith("2024-01-08")
@@ -105,7 +109,7 @@ def test_upsert_follows_a_new_layout(spark, table):
 
 def test_replacing_a_part_reports_changes_once(spark, table):
     def all_but_b(stored):
-        return stored.where("id != 'b'")
+        return stored.read().where("id != 'b'")
 
     rows = frame(spark, LAYOUT, [("c", MARCH, 3.0), ("d", None, None)])
     changes = replace_part(table, all_but_b, rows, ["id"])
@@ -117,3 +121,35 @@ def test_replacing_a_part_reports_changes_once(spark, table):
     assert rows_of(table.read()) == [STORED[1], ("c", MARCH, 3.0), ("d", None, None)]
     assert replace_part(table, all_but_b, rows, ["id"]).isEmpty()
     assert table.version == 2
+
+
+def test_change_sets_are_folded_in_and_outdated_files_removed(spark, configure, table):
+    configure(PENDING_CHANGE_SETS, 3)
+    configure(KEPT_VERSIONS, 2)
+    rng, states = random.Random(0), [{row[0]: row for row in STORED}]
+    for step in range(8):
+        times = rng.choices([JANUARY, FEBRUARY, MARCH, None], k=2)
+        batch = [(key, time, float(step)) for key, time in zip(rng.sample("abc", 2), times)]
+        upsert(table, frame(spark, LAYOUT, batch), ["id"])
+        states.append(states[-1] | {row[0]: row for row in batch})
+        assert rows_of(table.read()) == sorted(states[-1].values())
+        assert table.latest_time() == max((t for _, t, _ in states[-1].values() if t), default=None)
+    before, after = (set(state.values()) for state in (states[-3], states[-1]))
+    signed = {(*row, 1 if row in after else -1) for row in before ^ after}
+    assert set(rows_of(table.changes_since(table.version - 2))) == signed
+    assert table.changes_since(1) is None
+    assert not [f for f in table.superseded_folders(keep_versions=3) if Path(f).exists()]
+
+
+def test_files_from_an_earlier_run_are_never_removed(spark, configure, table):
+    configure(KEPT_VERSIONS, 0)
+    Table(spark, table.path, "time").replace(frame(spark, LAYOUT, []))
+    assert rows_of(table.read(version=1)) == STORED
+
+
+def test_appended_folders_are_merged(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(17):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert rows_of(table.read()) == [(number,) for number in range(17)]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3

@@ -1,10 +1,13 @@
 """Streams end with the batch result, however their rows are ordered, batched and interrupted."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reachline.catalog import jobs, sql_query
+from reachline.functions.clock import DAY, HOUR
 from reachline.plans.revision import Revision
 from reachline.schemas import PURCHASE
 from reachline.session import FILES_PER_BATCH
@@ -12,7 +15,7 @@ from reachline.streaming.ingest import CsvIngest, LateRouter
 from reachline.streaming.live import LiveTables
 from tests.compare import assert_same, rows_of, run_sql
 from tests.stops import stopping_before
-from tests.tables import add_file, at, awkward_tables, frame, write_tables
+from tests.tables import add_file, at, awkward_tables, frame, periods, write_tables
 
 # Each job, and the last table that its micro-batches write.
 LAST_TABLES = {
@@ -43,6 +46,44 @@ def test_any_arrival_order_with_a_stop(spark, tmp_path, name):
     assert_same(jobs()[name](spark, data_dir, out_dir), run_sql(data_dir, sql_query(name)))
 
 
+def spoil_rows(path: Path) -> None:
+    """Corrupt a Parquet file on purpose, so that only its statistics and its ids can be read."""
+    groups, content = pq.read_metadata(path).to_dict()["row_groups"], bytearray(path.read_bytes())
+    for column in (column for group in groups for column in group["columns"]):
+        if column["physical_type"] != "BYTE_ARRAY":
+            start, size = column["data_page_offset"], 16
+            content[start : start + size] = b"\xff" * size
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.parametrize("name", LAST_TABLES)
+def test_a_batch_with_late_rows_neither_reads_nor_rewrites_history(spark, tmp_path, name):
+    rng, out_dir = random.Random(1), tmp_path / "out"
+    times = [at("2024-01-01") + n * 6 * HOUR for n in range(4 * 50)]
+    sales = [(f"{rng.getrandbits(96):x}", t, None, 9.0, 3000, a, t) for t in times for a in "AB"]
+    radii = [(a, 2000 if n % 8 else 5000, t, t) for n, t in enumerate(times) for a in "AB" if n % 8 in (0, 7)]
+    hours = periods(times[0] + n * HOUR for n in range(24 * 52))
+    data_dir = write_tables(tmp_path, radius_log=radii, purchases=sales, hourly_periods=hours)
+    jobs()[name](spark, data_dir, str(out_dir))
+    stored = set(out_dir.rglob("*.parquet"))
+    old = {path: path.read_bytes() for path in stored if path.parent.name < "first_day=2024-01-21"}
+    for path in old:
+        spoil_rows(path)
+
+    now = times[-1] + HOUR
+    corrected = (sales[-40][0], now - 6 * DAY, None, 1.0, 9000, "B", now)
+    add_file(data_dir, "purchases", [corrected, ("7new", now, None, 5.0, 9000, "A", now)])
+    add_file(data_dir, "radius_log", [("A", 1000, now - 5 * DAY, now)])
+    result = jobs()[name](spark, data_dir, str(out_dir))
+    written = set(out_dir.rglob("*.parquet")) - stored
+    assert len(old) >= 10 and 0 < sum(pq.read_metadata(path).num_rows for path in written) < 100
+
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert_same(result, run_sql(data_dir, sql_query(name)))
+
+
 def test_history_is_redone_from_the_last_settled_run(spark, tmp_path):
     def log(*events):
         return frame(spark, "radius_log", [(a, r, at(t), at(t)) for a, r, t in events])
@@ -52,8 +93,8 @@ def test_history_is_redone_from_the_last_settled_run(spark, tmp_path):
     live.update_timeline(log(("A", 5000, "2024-01-01"), widened, reduced, ("B", 1, "2024-01-01")))
     revision = Revision.of(live.timeline, log(("A", 1000, "2024-01-06"), ("new", 1, "2024-01-07")))
     assert rows_of(revision.restarts.table) == [
-        ("A", at("2024-01-05 09:00"), 5000),
-        ("new", at("2024-01-07"), None),
+        ("A", at("2024-01-05 09:00"), 5000, True),
+        ("new", at("2024-01-07"), None, False),
     ]
 
 
@@ -101,6 +142,24 @@ def test_routing_does_not_depend_on_how_loads_are_batched(spark, tmp_path):
     assert main.read().count() + late.count() == len(rows)
 
 
+@pytest.mark.parametrize("files_per_batch", [0, 1])
+def test_routing_does_not_depend_on_the_order_of_loads(spark, configure, tmp_path, files_per_batch):
+    configure(FILES_PER_BATCH, files_per_batch)
+    name, out_dir = "stream_late_purchase_routing", str(tmp_path / "out")
+    rows = awkward_tables(seed=3)["purchases"][:300]
+    add_file(tmp_path, "purchases", rows[:100])
+    jobs()[name](spark, str(tmp_path), out_dir)
+    add_file(tmp_path, "purchases", rows[100:200])
+    add_file(tmp_path, "purchases", rows[200:])
+    with stopping_before("main"):
+        jobs()[name](spark, str(tmp_path), out_dir)
+
+    late = jobs()[name](spark, str(tmp_path), out_dir)
+    assert_same(late, run_sql(str(tmp_path), sql_query(name)))
+    main = LateRouter(spark, f"{out_dir}/streams/late_purchases").main
+    assert main.read().count() + late.count() == len(rows)
+
+
 def test_csv_files_are_ingested_once(spark, configure, tmp_path):
     configure(FILES_PER_BATCH, 1)
     landing, out_dir = tmp_path / "landing", str(tmp_path / "out")
