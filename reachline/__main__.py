@@ -7,15 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from reachline.catalog import jobs
+from reachline.catalog import PACKAGES, jobs
 from reachline.session import local_session
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's own parameters as options."""
     parser = argparse.ArgumentParser(prog="reachline", description="Delivery-radius analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the raw tables")
@@ -34,14 +34,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(packages).parse_args(argv))
     job, cores, target = (options.pop(name) for name in ("job", "cores", "save"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("reachline").setLevel(logging.INFO)
     spark = local_session(cores) if cores else SparkSession.builder.getOrCreate()
-    result = jobs()[job](spark, **options)
+    result = jobs(packages)[job](spark, **options)
     if target:
         result.write.parquet(target)
     else:

@@ -1,7 +1,7 @@
 """The library's jobs by name, and the plain SQL that states what the exact ones return."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from importlib import import_module, resources
 
@@ -12,9 +12,9 @@ PACKAGES = ("sources", "plans", "quality", "reports", "estimates", "streaming")
 _USES = "-- uses:"
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``jobs`` module. Each takes a session and a data folder."""
-    modules = [import_module(f"reachline.{package}.jobs") for package in PACKAGES]
+    modules = [import_module(f"reachline.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
