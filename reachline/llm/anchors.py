@@ -1,8 +1,9 @@
 """Anchors: content-defined labels under which all copies of a string of bytes can be gathered.
 
-A *window* is a string of a fixed length, and its anchor is the least hash among its short substrings
-(a minimizer; Roberts et al., 2004). Equal windows have equal anchors, and neighbouring windows mostly
-do too. A window whose anchor occurs in no other text therefore occurs in none itself.
+A *window* is a string of a fixed length, and its anchor is the least hash among its short
+substrings (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, and neighbouring
+windows mostly do too. A window whose anchor occurs in no other text therefore occurs in none
+itself.
 """
 
 from collections.abc import Sequence
@@ -68,12 +69,13 @@ class Runs(NamedTuple):
         return self.anchor[earliest] >> 32, seen
 
     def passages(self, anchors: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Group, text, start and end of the runs under the sorted ``anchors``, joined where possible."""
+        """Group, text, start and end of the stretches of runs under the sorted ``anchors``."""
         place = np.searchsorted(anchors[:-1], self.anchor)
         runs = np.flatnonzero(anchors[place] == self.anchor)
         group, text = groups[place[runs]], self.text[runs]
         is_apart = (np.diff(runs) > 1) | (group[1:] != group[:-1]) | (text[1:] != text[:-1])
-        firsts, lasts = np.append(True, is_apart)[: len(runs)], np.append(is_apart, True)[: len(runs)]
+        firsts = np.append(True, is_apart)[: len(runs)]
+        lasts = np.append(is_apart, True)[: len(runs)]
         return group[firsts], text[firsts], self.start[runs[firsts]], self.end[runs[lasts]]
 
 
@@ -82,11 +84,14 @@ def route(
 ) -> tuple[np.ndarray, np.ndarray]:
     """From all sightings in a bucket, by ascending parcel: the parcel and `ROUTE` of shared ones.
 
-    A rare anchor goes to the group of the page where it was first seen, so a copied passage stays in
-    one piece. A frequent one has a group to itself. One that would overfill even that is spread over
-    several, which have negative numbers.
+    A rare anchor goes to the group of the page where it was first seen, so a copied passage stays
+    in one piece. A frequent one has a group to itself. One that would overfill even that is spread
+    over several, which have negative numbers.
     """
-    ranked = np.sort(seen["mark"].astype(np.uint64) << np.uint64(32) | np.arange(len(seen), dtype="u8"))
+    # Sorting the marks with their places attached is a stable argsort, but several times faster.
+    ranked = np.sort(
+        seen["mark"].astype(np.uint64) << np.uint64(32) | np.arange(len(seen), dtype="u8")
+    )
     order = (ranked & np.uint64(0xFFFFFFFF)).view(np.int64)
     counts = np.diff(run_starts(ranked >> np.uint64(32)), append=len(order))
     order = order[np.repeat(counts > 1, counts) | seen["is_shared"][order]]
@@ -99,7 +104,9 @@ def route(
     own = (own >> np.uint64(1)).view(np.int64)
     routes = np.empty(len(order), ROUTE)
     routes["mark"] = marks
-    routes["group"] = np.select([total <= group_bytes // 16, total <= group_bytes], [home, own], ~own)
+    routes["group"] = np.select(
+        [total <= group_bytes // 16, total <= group_bytes], [home, own], ~own
+    )
     back = np.argsort(order)
     return parcels[order[back]], routes[back]
 

@@ -46,8 +46,8 @@ def map_groups(
 ) -> DataFrame:
     """Call ``function`` with about a megabyte of whole groups, and the rows at which they part.
 
-    The ``key`` is a non-null number, and the caller sees to it that every group is small. The number
-    of ``tasks`` is fixed, since Spark would merge them by their bytes and not by their work.
+    The ``key`` is a non-null number, and the caller sees to it that every group is small. The
+    number of ``tasks`` is fixed, since Spark would merge them by their bytes and not by their work.
     """
 
     def apply(groups: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -37,13 +37,13 @@ _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
 
 # How byte-level BPE vocabularies split a text before merging.
 _BPE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces that end where a word does, if there is such a place: merging is quadratic in a word's size.
+# Pieces that end where a word does, if possible: merging is quadratic in a word's size.
 _PIECE = re.compile(r".{1,4096}(?:\Z|(?<=\S)(?= ))|.{1,4096}", re.DOTALL)
 _ROWS_PER_BATCH = 1000
 
 
 class TokenCounter:
-    """Counts tokens by a ``.tiktoken`` rank file. Only the process that creates it reads the file."""
+    """Counts tokens by a ``.tiktoken`` rank file. Executors need no access to the file."""
 
     def __init__(self, path: str):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
@@ -72,8 +72,8 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
     A part is a struct with a ``type`` and any of ``text``, ``uri``, ``width``, ``height``,
-    ``seconds`` and ``pages``. The result has a row per ``conv_id``, ``section`` and ``segment``, with
-    the ``formatted`` text, the ``loss_spans`` over the texts of the ``trained_roles``, the
+    ``seconds`` and ``pages``. The result has a row per ``conv_id``, ``section`` and ``segment``,
+    with the ``formatted`` text, the ``loss_spans`` over the texts of the ``trained_roles``, the
     ``attachments`` in order, and ``n_tokens`` once placeholders are expanded.
 
     Most conversations give one row. A longer one is spread over tasks in sections of
@@ -94,7 +94,9 @@ def format_conversations(
             rows.append((turn.formatted, loss_spans, turn.attachments, turn.n_tokens))
         return pa.array(rows, layout)
 
-    formatted = turns.select("conv_id", "turn", format_turns(or_empty("role"), "parts").alias("own"))
+    formatted = turns.select(
+        "conv_id", "turn", format_turns(or_empty("role"), "parts").alias("own")
+    )
     if section_turns is None:
         return _join_turns(formatted, ["conv_id"], segment_chars).withColumn("section", F.lit(0))
     sections = formatted.withColumn("section", F.expr(f"turn div {section_turns}"))
@@ -108,7 +110,7 @@ def _join_turns(turns: DataFrame, keys: list[str], segment_chars: int) -> DataFr
     before = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - size
     shift = "t.before - turns[0].before"
     span = f"(s.start + {shift} AS start, s.end + {shift} AS end)"
-    attachment = f"struct(a.kind, a.uri, a.position + {shift} AS position, a.n_tokens)"
+    moved = f"a -> struct(a.kind, a.uri, a.position + {shift} AS position, a.n_tokens)"
     return (
         turns.repartition(*keys)
         .withColumn("before", before)
@@ -119,7 +121,7 @@ def _join_turns(turns: DataFrame, keys: list[str], segment_chars: int) -> DataFr
             "segment",
             "array_join(turns.formatted, '') AS formatted",
             f"flatten(transform(turns, t -> transform(t.loss_spans, s -> {span}))) AS loss_spans",
-            f"flatten(transform(turns, t -> transform(t.attachments, a -> {attachment}))) attachments",
+            f"flatten(transform(turns, t -> transform(t.attachments, {moved}))) AS attachments",
             "aggregate(turns.n_tokens, 0L, (total, more) -> total + more) AS n_tokens",
         )
     )
@@ -141,7 +143,8 @@ def read_back(segments: DataFrame) -> DataFrame:
 
     ship_library(segments.sparkSession)
     in_order = "conv_id", F.asc_nulls_last("section"), "segment"
-    return segments.repartition("conv_id").sortWithinPartitions(*in_order).mapInArrow(digest_all, _DIGESTS)
+    arranged = segments.repartition("conv_id").sortWithinPartitions(*in_order)
+    return arranged.mapInArrow(digest_all, _DIGESTS)
 
 
 def _digests(conv_id: int | None, segments: Iterable[dict]) -> tuple:
@@ -158,4 +161,5 @@ def _digests(conv_id: int | None, segments: Iterable[dict]) -> tuple:
         chars += len(segment["formatted"])
         tokens += segment["n_tokens"]
         attachments += len(segment["attachments"])
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, tokens, attachments
+    read = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
+    return conv_id, *read, chars, tokens, attachments

@@ -100,7 +100,9 @@ class TurnWriter:
         self._attach("image", part.uri, tiles * self._rates.per_image_tile)
 
     def visit_audio(self, part: Audio) -> None:
-        self._attach("audio", part.uri, math.ceil(_size(part.seconds) * self._rates.per_audio_second))
+        self._attach(
+            "audio", part.uri, math.ceil(_size(part.seconds) * self._rates.per_audio_second)
+        )
 
     def visit_document(self, part: Document) -> None:
         self._attach("document", part.uri, _size(part.pages) * self._rates.per_document_page)

@@ -29,12 +29,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = standard_rules()
     base_rules = [number for number, rule in enumerate(rules) if rule.pattern in BASE_PHRASES]
-    scanned = scan_licenses(read_texts(spark, data_dir).select("doc_id", "text"), rules).withColumns(
-        {
-            "base": F.filter("detections", lambda one: one.rule.isin(base_rules)),
-            "shown": F.filter("detections", lambda one: one.rule.isin(base_rules) | ~one.suppressed),
-        }
-    )
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    base = F.filter("detections", lambda one: one.rule.isin(base_rules))
+    shown = F.filter("detections", lambda one: one.rule.isin(base_rules) | ~one.suppressed)
+    scanned = scan_licenses(docs, rules).withColumns({"base": base, "shown": shown})
 
     def labels(detections: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{detections}.label")), ",")
@@ -58,7 +56,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_texts(spark, data_dir).select("doc_id", "text")
     model = SeverityModel.fit(docs, training_labels(spark, data_dir), split_binary=True)
-    return model.score(docs).selectExpr("doc_id", "expected_severity", "grade", "grade > 0 AS toxic")
+    return model.score(docs).selectExpr(
+        "doc_id", "expected_severity", "grade", "grade > 0 AS toxic"
+    )
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = recipe.SHARDS) -> DataFrame:
@@ -70,10 +70,11 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = recipe.SH
         F.crc32(data).alias("text_crc32"),
         digest(data).alias("digest"),
     )
-    columns = map(F.col, ("digest", "size", "doc_id"))
-    return assign_shards(materialize(measured), shards, *columns).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    sharded = assign_shards(
+        materialize(measured), shards, F.col("digest"), F.col("size"), F.col("doc_id")
     )
+    placement = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= recipe.GOOD_ENOUGH).cast("int"))
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
     """The ``k`` largest inner products of each embedding whose id is divisible by ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)

@@ -21,11 +21,11 @@ from reachline.llm.columns import whole_row, words
 # Everything in ASCII but letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _LAST_GROUP = re.compile(r"\(([^()]*)\)([?*+]|\{[^}]*\})?(?=[^(]*$)")
-_RULE = "struct<rule: int, label: string, confidence: double, regex: string, keywords: array<string>>"
+_RULE = "struct<rule int, label string, confidence double, regex string, keywords array<string>>"
 
 
 class Rule(NamedTuple):
-    """A ``pattern`` over lower-case words with single spaces between them. It matches whole words."""
+    """A ``pattern`` that matches whole lower-case words with single spaces between them."""
 
     label: str
     pattern: str
@@ -56,8 +56,9 @@ def _is_plain(word: str) -> bool:
 
 def standard_rules() -> list[Rule]:
     """The rules that come with the library, in falling priority."""
+    listing = (resources.files(__package__) / "license_rules.txt").read_text("utf-8")
     rules, confidence = [], 1.0
-    for line in (resources.files(__package__) / "license_rules.txt").read_text("utf-8").splitlines():
+    for line in listing.splitlines():
         if heading := re.match(r"\[(.*?)\]", line):
             confidence = float(heading[1])
         elif line and not line.startswith("#"):
@@ -86,13 +87,14 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     gated = F.filter(candidates, lambda rule: F.size(F.array_except(rule.keywords, "present")) == 0)
     spaced = F.trim(F.regexp_replace("row.text", f"[{_SEPARATORS}]+", " "))
     plain = F.when(F.size("gated") > 0, F.translate(spaced, ascii_uppercase, ascii_lowercase))
-    found = _let(plain, lambda text: F.flatten(F.transform("gated", lambda rule: _matches(text, rule))))
+    found = _let(
+        plain, lambda text: F.flatten(F.transform("gated", lambda rule: _matches(text, rule)))
+    )
     scanned = F.col("row").withField("n_words", F.col("n_words"))
     return (
         docs.select(whole_row(), lowered.alias("words"))
-        .withColumns(
-            {"n_words": F.size("words").cast("long"), "present": F.array_intersect("words", keywords)}
-        )
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("present", F.array_intersect("words", keywords))
         .withColumn("gated", gated)
         .withColumn("detections", _let(F.sort_array(found), _resolved))
         .select(scanned.withField("detections", F.col("detections")).alias("row"))
@@ -106,10 +108,12 @@ def _let(value: Column, body) -> Column:
 
 
 def _matches(text: Column, rule: Column) -> Column:
-    """A rule's detections. Brackets, which no word can hold, mark where its matches begin and end."""
+    """A rule's detections. Brackets, which no word can hold, mark the ends of its matches."""
 
     def places(marked: Column, bracket: str) -> Column:
-        return F.array_compact(F.transform(marked, lambda word, i: F.when(word.contains(bracket), i)))
+        return F.array_compact(
+            F.transform(marked, lambda word, i: F.when(word.contains(bracket), i))
+        )
 
     def detection(first: Column, last: Column) -> Column:
         about = (rule[name].alias(name) for name in ("rule", "label", "confidence"))
@@ -124,7 +128,8 @@ def _matches(text: Column, rule: Column) -> Column:
 
 def _resolved(found: Column) -> Column:
     """Mark the ``suppressed`` among detections that are sorted by their first word."""
-    # A rule starts at most one match per word, so detections further apart than this cannot overlap.
+    # A rule starts at most one match per word, so detections further apart than this cannot
+    # overlap.
     longest = F.array_max(F.transform(found, lambda one: one.last_word - one.first_word + 1))
     reach = longest * F.size(F.array_distinct(found["rule"]))
 
@@ -144,6 +149,7 @@ def _resolved(found: Column) -> Column:
 
         return F.transform(detections, judged)
 
-    return _let(
-        reach, lambda n: _let(suppress(found, contains, n), lambda outer: suppress(outer, outranks, n))
-    )
+    def in_two_steps(reach: Column) -> Column:
+        return _let(suppress(found, contains, reach), lambda rest: suppress(rest, outranks, reach))
+
+    return _let(reach, in_two_steps)

@@ -1,8 +1,9 @@
 """Word shingles, their min-max hash signatures, and exact links within a small block of texts.
 
-Min-max hashing (Ji et al., 2013) keeps both the least and the greatest value under each permutation.
-Two sets agree in either with their Jaccard similarity as the probability, so a signature takes half
-the permutations of plain MinHash, and the estimate from it has a slightly lower variance.
+Min-max hashing (Ji et al., 2013) keeps both the least and the greatest value under each
+permutation. Two sets agree in either with their Jaccard similarity as the probability, so a
+signature takes half the permutations of plain MinHash, and the estimate from it has a slightly
+lower variance.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,8 +24,8 @@ _SHINGLES_AT_ONCE = 2048
 class MinMaxHasher:
     """Links texts whose sets of ``shingle_words``-word shingles are ``percent`` % alike or more.
 
-    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared as 64-bit
-    hashes. A text with fewer words has one shingle; a text without words has none.
+    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared as
+    64-bit hashes. A text with fewer words has one shingle; a text without words has none.
     """
 
     percent: int = 80
@@ -87,7 +88,9 @@ class MinMaxHasher:
                 break
             probe = waiting[0]
             probed[probe] = True
-            first, end = (np.searchsorted(shingles, sets[probe], side) for side in ("left", "right"))
+            first, end = (
+                np.searchsorted(shingles, sets[probe], side) for side in ("left", "right")
+            )
             shared = np.bincount(holders[ranges(first, end - first)], minlength=len(sets))
             linked = labels[100 * shared >= self.percent * (sizes + sizes[probe] - shared)]
             labels[np.isin(labels, linked, kind="table")] = linked.min()

@@ -30,8 +30,8 @@ class PermutationIndex:
     """The ``pivots`` and, for every vector, a stored row with its ``nearest`` ones in order.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or a value
-    that is not finite. A repeated id counts once, with its greatest vector. Vectors of unequal length
-    are compared as if the shorter went on with zeros.
+    that is not finite. A repeated id counts once, with its greatest vector. Vectors of unequal
+    length are compared as if the shorter went on with zeros.
     """
 
     pivots: np.ndarray
@@ -111,7 +111,9 @@ class _Shard:
             best, products = self._rerank(candidates, own_id, vector, k)
             found.append(self.ids[best])
             scores.append(products)
-        return pa.record_batch([ids, pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"])
+        return pa.record_batch(
+            [ids, pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"]
+        )
 
     def footrule(self, pivots: np.ndarray) -> np.ndarray:
         """Each entry's summed differences in place; a pivot outside a list comes just after it."""
@@ -161,9 +163,11 @@ def _with_nearest(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFr
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
         lists = []
         for start in range(0, len(embeddings), _VECTORS_AT_ONCE):
-            away = _matrix(embeddings[start : start + _VECTORS_AT_ONCE], pivots.shape[1]) @ -pivots.T
+            some = _matrix(embeddings[start : start + _VECTORS_AT_ONCE], pivots.shape[1])
+            away = some @ -pivots.T
             chosen = np.argpartition(away, prefix - 1)[:, :prefix]
-            lists.extend(np.take_along_axis(chosen, np.take_along_axis(away, chosen, 1).argsort(), 1))
+            nearest_first = np.take_along_axis(away, chosen, 1).argsort()
+            lists.extend(np.take_along_axis(chosen, nearest_first, 1))
         return pa.array(lists, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
 
     return vectors.withColumn("nearest", nearest_pivots("embedding"))
@@ -175,4 +179,5 @@ def _unpack(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         column.combine_chunks()
         for column in rows.sort_by("vec_id").select(["vec_id", "embedding", "nearest"]).columns
     )
-    return ids.to_numpy(), _matrix(vectors, width), nearest.flatten().to_numpy().reshape(len(ids), -1)
+    pivot_lists = nearest.flatten().to_numpy().reshape(len(ids), -1)
+    return ids.to_numpy(), _matrix(vectors, width), pivot_lists

@@ -22,7 +22,8 @@ def with_offsets(
     rows = rows.withColumn("_stretch", F.shiftright("_order", 64 - bits))
 
     def total_before(group: Sequence[str], order: Sequence[str]) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_length").over(so_far) - F.col("_length")
 
     stretches = (

@@ -29,14 +29,16 @@ def fit_cumulative_logit(
     shares = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     plain = np.log(shares / (1 - shares))
 
-    # Thresholds are fitted as the first one and the logarithms of the gaps, which keeps their order.
+    # Fitting the first threshold and the logarithms of the gaps keeps the thresholds in order.
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, (first, *log_gaps) = point[: features.width], point[features.width :]
         return weights, np.cumsum([first, *np.exp(log_gaps)])
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        latent = np.bincount(features.rows, features.values * weights[features.columns], len(grades))
+        latent = np.bincount(
+            features.rows, features.values * weights[features.columns], len(grades)
+        )
         edges = np.array([-np.inf, *thresholds, np.inf])
         upper, lower = edges[grades + 1] - latent, edges[grades] - latent
         # P(grade) = logistic(upper) * logistic(-lower) * (1 - exp(lower - upper)), in logarithms.

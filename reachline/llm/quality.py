@@ -1,11 +1,12 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
-One dictionary is trained on good text and one on bad. A text's *gain* is the bytes that the good one
-saves over the bad one, per byte of text. A logistic curve, fitted on documents that neither
+One dictionary is trained on good text and one on bad. A text's *gain* is the bytes that the good
+one saves over the bad one, per byte of text. A logistic curve, fitted on documents that neither
 dictionary has seen, turns the gain into the probability that the text is good.
 
-A long text would soon compress against itself and ignore the dictionary, so every text is compressed
-whole but in separate pieces. A short text says little, so its gain is drawn towards the typical one.
+A long text would soon compress against itself and ignore the dictionary, so every text is
+compressed whole but in separate pieces. A short text says little, so its gain is drawn towards the
+typical one.
 """
 
 import math
@@ -83,7 +84,8 @@ class CompressionClassifier:
 
 def _dictionary(texts: DataFrame, size: int) -> bytes:
     """A dictionary of at most ``size`` bytes, from a bounded random choice of the texts' pieces."""
-    cut = f"transform(sequence(1, length(data), {_PIECE_BYTES}), i -> substr(data, i, {_PIECE_BYTES}))"
+    starts = f"sequence(1, length(data), {_PIECE_BYTES})"
+    cut = f"transform({starts}, start -> substr(data, start, {_PIECE_BYTES}))"
     chosen = (
         texts.where(F.length("data") > 0)
         .select(F.explode(F.expr(cut)).alias("piece"))

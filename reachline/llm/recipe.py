@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table that takes much work per row. One small file is dealt out, as Spark cannot split it."""
+    """A table with much work per row. One small file is dealt out, as Spark cannot split it."""
     rows = read_table(spark, data_dir, name)
     if len(rows.inputFiles()) == 1 and rows.count() <= _SMALL_TABLE_ROWS:
         return rows.repartition(spark.sparkContext.defaultParallelism)

@@ -6,7 +6,7 @@ anchors (see `reachline.llm.anchors`), such that all that begin alike meet in on
 1. The texts are shuffled once, into parcels of a few megabytes that later steps read again. Exact
    copies meet there and count as one text; a crowd that would overfill its parcel sends only one.
 2. Each parcel reports its anchors and learns the group of those that occur in two texts.
-3. The passages under these anchors go to their groups, and each group gets a suffix array. Neighbours
+3. The passages under these anchors go to their groups, and each gets a suffix array. Neighbours
    in it that agree over the whole length are repeats of the one with the smallest ``doc_id``.
 4. Where one anchor had to be spread over several groups, their first occurrences are compared.
 5. The repeats go back to their parcels and are cut out.
@@ -46,10 +46,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out each byte under a string of ``length`` bytes that a smaller ``doc_id`` has too.
 
-    Every row gives its ``doc_id``, ``n_bytes`` in UTF-8, the maximal byte ranges ``removed`` and the
-    bytes ``kept``, which may end within a character. Strings are judged on the input. A null text is
-    empty. Rows with one id do not shorten each other, and a row without an id takes no part and stays
-    whole. ``parcel_bytes`` and ``group_bytes`` only size the tasks.
+    Every row gives its ``doc_id``, ``n_bytes`` in UTF-8, the maximal byte ranges ``removed`` and
+    the bytes ``kept``, which may end within a character. Strings are judged on the input. A null
+    text is empty. Rows with one id do not shorten each other, and a row without an id takes no part
+    and stays whole. ``parcel_bytes`` and ``group_bytes`` only size the tasks.
     """
     if length < 8:
         raise ValueError("the length must be at least 8 bytes")
@@ -107,7 +107,8 @@ class _Search:
         routes = self._by(sightings, "bucket").applyInArrow(lambda seen: self._route(seen), mail)
         place = "parcel long, text long, doc_id long, start long"
         passages = parcels.cogroup(self._by(routes, "parcel")).applyInArrow(
-            lambda texts, routes: self._passages(texts, routes), f"group long, {place}, passage binary"
+            lambda texts, routes: self._passages(texts, routes),
+            f"group long, {place}, passage binary",
         )
         schema = f"{place}, end long, undecided binary"
         spans = self._settle(map_groups(passages, "group", self._match, schema, self.tasks))
@@ -162,7 +163,9 @@ class _Search:
         for i in np.flatnonzero(~is_repeat[firsts]):
             undecided[i] = found["passage"][i].as_py()[offset[i] : offset[i] + sizes[i]]
         start = found["start"].to_numpy() + offset
-        spans = {"start": start, "end": start + sizes, "undecided": pa.array(undecided, pa.binary())}
+        spans = {
+            "start": start, "end": start + sizes, "undecided": pa.array(undecided, pa.binary())
+        }
         place = {name: found[name] for name in ("parcel", "text", "doc_id")}
         yield from pa.table(place | spans).to_batches()
 
@@ -205,8 +208,10 @@ def _unwrap(mail: pa.Table, sender: str, layout: np.dtype) -> tuple[np.ndarray,
     return np.repeat(mail[sender].to_numpy(), counts), np.frombuffer(b"".join(wrapped), layout)
 
 
-def _repeated_windows(passages: pa.Table, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For every window of every passage: its row, its offset, and whether an earlier text has it."""
+def _repeated_windows(
+    passages: pa.Table, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, ...]:
+    """For every window: its passage's row, its offset, and whether an earlier text has it."""
     coded = passages["passage"].combine_chunks().dictionary_encode()
     code, strings = coded.indices.to_numpy(), coded.dictionary.to_pylist()
     data, starts = b"".join(strings), np.cumsum([0, *map(len, strings)])
@@ -214,8 +219,12 @@ def _repeated_windows(passages: pa.Table, bounds: np.ndarray, length: int) -> tu
 
     # Each distinct passage is sorted once. They are numbered as they appear, so group by group.
     group_starts = starts[np.append(0, np.maximum.accumulate(code) + 1)[bounds]]
-    cuts = distinct(np.append(group_starts[run_starts(group_starts // _LEAST_SORT_BYTES)], len(data)))
-    order = np.concatenate([first + suffix_array(data[first:end]) for first, end in zip(cuts, cuts[1:])])
+    cuts = distinct(
+        np.append(group_starts[run_starts(group_starts // _LEAST_SORT_BYTES)], len(data))
+    )
+    order = np.concatenate(
+        [first + suffix_array(data[first:end]) for first, end in zip(cuts, cuts[1:])]
+    )
 
     is_window = np.zeros(len(data), bool)
     is_window[ranges(starts[:-1], windows)] = True

@@ -1,8 +1,9 @@
 """Suffix sorting in linear time by grouping, without recursion.
 
 The method is from Baier, "Linear-time Suffix Sorting - A New Approach for Suffix Array
-Construction" (2016). The *Lyndon prefix* of a suffix reaches up to the next smaller suffix. Suffixes
-are first put into ordered groups of equal Lyndon prefix, and then ordered within each group.
+Construction" (2016). The *Lyndon prefix* of a suffix reaches up to the next smaller suffix.
+Suffixes are first put into ordered groups of equal Lyndon prefix, and then ordered within each
+group.
 """
 
 from typing import NamedTuple

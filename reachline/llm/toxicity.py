@@ -1,8 +1,9 @@
 """Toxicity grades by ordinal regression on sparse text features.
 
-A text's *terms* are its lower-cased words and their first four to eight bytes, which lets one weight
-cover all forms of a stem. The terms most clearly tied to grades above 0 are the features. One weight
-vector gives each text a latent score, and ordered thresholds cut that scale into the grades.
+A text's *terms* are its lower-cased words and their first four to eight bytes, which lets one
+weight cover all forms of a stem. The terms most clearly tied to grades above 0 are the features.
+One weight vector gives each text a latent score, and ordered thresholds cut that scale into the
+grades.
 """
 
 from collections.abc import Iterator, Sequence
@@ -135,8 +136,8 @@ class SeverityModel:
 
 def _is_severe(features: SparseMatrix, is_toxic: np.ndarray) -> np.ndarray:
     rows, columns, values, width = features
-    toxic_texts, texts = np.bincount(columns, is_toxic[rows], width), np.bincount(columns, None, width)
-    is_abusive = toxic_texts >= _ABUSIVE_SHARE * texts
+    texts = np.bincount(columns, minlength=width)
+    is_abusive = np.bincount(columns, is_toxic[rows], width) >= _ABUSIVE_SHARE * texts
     abuse = np.bincount(rows, values * is_abusive[columns], len(is_toxic))
     return is_toxic & (abuse > np.median(abuse[is_toxic]))
 

@@ -6,7 +6,7 @@ import re
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for working columns or results.
-CLASHING = "row data node document size group shard slot words seed score grade _order count".split()
+CLASHING = "row data node document size group shard slot words seed score grade count".split()
 
 _SYLLABLES = "ka lo mi ne su ta vé ri on pa ül de".split()
 

@@ -17,7 +17,7 @@ from tests.llm.corpus import in_order, prose
 
 TURNS = "conv_id long, turn long, role string, text string"
 PARTS = """conv_id long, turn long, role string, parts array<struct<
-    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+    type string, text string, uri string, width int, height int, seconds double, pages int>>"""
 TRICKY = ["<", "\\", "/", "turn", "</turn>\n", "<turn user>\n", "<image/>", ">", "\n", "%41", "é😀"]
 
 
@@ -48,7 +48,9 @@ def test_typed_parts_become_ordered_placeholders(spark):
         None,
         {"type": "audio", "uri": "a.wav", "seconds": 1.01},
     ]
-    answer = [{"text": "😀"}, {"type": "document", "pages": 3}, {"type": "image"}, {"text": "<audio/>"}]
+    answer = [
+        {"text": "😀"}, {"type": "document", "pages": 3}, {"type": "image"}, {"text": "<audio/>"}
+    ]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
     (chat,) = format_conversations(spark.createDataFrame(rows, PARTS), len).collect()
     assert chat.formatted == (
@@ -57,7 +59,9 @@ def test_typed_parts_become_ordered_placeholders(spark):
         "<turn user>\n</turn>\n"
     )
     assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["😀", "<\\audio/>"]
-    assert all(chat.formatted.startswith(f"<{one.kind}/>", one.position) for one in chat.attachments)
+    assert all(
+        chat.formatted.startswith(f"<{one.kind}/>", one.position) for one in chat.attachments
+    )
     expanded = [(one.uri, one.n_tokens) for one in chat.attachments]
     assert expanded == [("i.png", 512), ("a.wav", 26), (None, 1536), (None, 256)]
     assert chat.n_tokens == 3 * 2 + len("userassistantusera<b 😀<\\audio/>") + 512 + 26 + 1536 + 256
@@ -68,14 +72,18 @@ def test_odd_and_long_conversations_read_back_exactly(spark, section_turns):
     rng = random.Random(14)
     roles = ["user", "assistant"]
     rows = [(1, n - 20, roles[n % 2], "".join(rng.choices(TRICKY, k=9))) for n in range(300)]
-    rows += [(2, 0, None, None), (2, None, "assistant", "last"), (2, 5, "assistant", prose(rng, 50_000))]
+    rows += [
+        (2, 0, None, None), (2, None, "assistant", "last"), (2, 5, "assistant", prose(rng, 50_000))
+    ]
     rows += [(3, 0, "assistant", "b"), (3, 0, "assistant", "a"), (3, 0, "assistant", "a")]
     rows += [(None, 1, "user", ""), (None, 0, "system", "x")]
     turns = spark.createDataFrame(rows, TURNS).withColumn("parts", text_parts("text"))
     turns = turns.selectExpr("*", "1 AS own", "2 AS section", "3 AS formatted")
     segments = format_conversations(turns, len, segment_chars=500, section_turns=section_turns)
     assert segments.where("conv_id = 1").selectExpr("max(length(formatted))").first()[0] < 700
-    assert in_order(row[:5] for row in read_back(segments).collect()) == in_order(expected_digests(rows))
+    assert in_order(row[:5] for row in read_back(segments).collect()) == in_order(
+        expected_digests(rows)
+    )
     assert read_back(format_conversations(turns.limit(0), len)).collect() == []
 
 
@@ -86,7 +94,8 @@ def test_the_sample_conversations_read_back_exactly(spark, medium_dir):
 
 
 def test_token_counts_equal_those_of_another_library():
-    folder, text = os.environ["TOKENIZER_DIR"], prose(random.Random(15), 5_000).replace("a ", "a.\n  ")
+    folder = os.environ["TOKENIZER_DIR"]
+    text = prose(random.Random(15), 5_000).replace("a ", "a.\n  ")
     count = TokenCounter(f"{folder}/byte_bpe_50k.tiktoken")
     assert count(text) == len(Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text))
     assert count("") == 0 < count(" " * 300_000)

@@ -28,7 +28,9 @@ def test_the_sample_is_bounded_and_has_each_id_once(spark):
     docs = documents(spark, [(i, "a") for i in range(50)] + odd_rows(10))
     labels = spark.createDataFrame([(i, 1, 0) for i in range(50)] + ODD_LABELS, LABELS)
     everything = labelled_sample(docs, labels, "quality", 100).collect()
-    assert sorted((row.doc_id, row.label) for row in everything) == [(i, 1) for i in [-7, *range(50)]]
+    assert sorted((row.doc_id, row.label) for row in everything) == [
+        (i, 1) for i in [-7, *range(50)]
+    ]
     assert labelled_sample(docs, labels, "quality", 20).count() == 20
 
 
@@ -36,10 +38,8 @@ def test_severity_grades_of_unseen_texts(spark):
     # The marked stems are made up; each grade has its own, with many endings.
     rng, stems = random.Random(12), {0: "", 1: "grumb", 2: "snarl", 5: "vexor"}
     grades = rng.choices(list(stems), k=800)
-    rows = [
-        (i, " ".join([prose(rng, 60), *(stems[grade].upper() + prose(rng, 1) + "!" for _ in range(3))]))
-        for i, grade in enumerate(grades)
-    ]
+    marks = ["".join(f" {stems[g].upper()}{prose(rng, 1)}!" for _ in range(3)) for g in grades]
+    rows = [(i, prose(rng, 60) + marked) for i, marked in enumerate(marks)]
     docs = documents(spark, rows + odd_rows(), clashing=True)
     labels = [(i, None, grade) for i, grade in enumerate(grades[:500])] + ODD_LABELS
     model = SeverityModel.fit(docs, spark.createDataFrame(labels, LABELS))
@@ -63,9 +63,13 @@ def test_yes_or_no_labels_are_split_by_the_density_of_abuse(spark):
 
 
 def test_toxicity_on_held_out_documents(spark, large_dir):
-    labels = spark.read.parquet(f"{large_dir}/labels.parquet").where("crc32(string(doc_id)) % 4 = 2")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet").where(
+        "crc32(string(doc_id)) % 4 = 2"
+    )
     scored = jobs.toxicity_scores(spark, large_dir).withColumnRenamed("toxic", "flagged")
-    rates = dict(scored.join(labels, "doc_id").groupBy("toxic").agg(F.expr("avg(int(flagged))")).collect())
+    rates = dict(
+        scored.join(labels, "doc_id").groupBy("toxic").agg(F.expr("avg(int(flagged))")).collect()
+    )
     assert rates[0] < 0.005 and rates[1] > 0.9
 
 
@@ -75,7 +79,9 @@ def test_quality_on_held_out_documents_whose_labels_are_never_read(spark, medium
     truth = dict(labels.select("doc_id", "quality").collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores)
     for label, least in ((0, 0.85), (1, 0.98)):
-        tested = [row.predicted for row in scores if row.held_out and truth.get(row.doc_id) == label]
+        tested = [
+            row.predicted for row in scores if row.held_out and truth.get(row.doc_id) == label
+        ]
         assert tested.count(label) >= least * len(tested) > 0
 
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
@@ -94,7 +100,9 @@ def test_quality_reads_whole_texts_and_scores_odd_rows(spark):
 
     rows = [(i, junk(150) if i % 4 == 0 else prose(rng, 150)) for i in range(200)]
     rows += [(1000, f"{prose(rng, 1_000)} {junk(20_000)}"), *odd_rows()]
-    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(200)] + ODD_LABELS, LABELS)
+    labels = spark.createDataFrame(
+        [(i, int(i % 4 > 0), 0) for i in range(200)] + ODD_LABELS, LABELS
+    )
     docs = documents(spark, rows, clashing=True)
     scores = docs.select("doc_id", CompressionClassifier.fit(docs, labels).score("text")).collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)

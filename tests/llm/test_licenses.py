@@ -41,7 +41,9 @@ def brute_force(text, rules):
         for a, b, r in found
         if not any(c <= a and b <= d and ((c, d) != (a, b) or s < r) for c, d, s in found)
     ]
-    standing = [(a, b, r) for a, b, r in outer if not any(c <= b and a <= d and s < r for c, d, s in outer)]
+    standing = [
+        (a, b, r) for a, b, r in outer if not any(c <= b and a <= d and s < r for c, d, s in outer)
+    ]
     return [(*one, one not in standing) for one in found]
 
 
@@ -63,23 +65,31 @@ def test_equals_an_ungated_scan_also_on_odd_rows(spark):
     scanned = scan_licenses(documents(spark, rows, clashing=True), RULES).collect()
     assert len(scanned) == len(rows) and {row.words for row in scanned} == {"words"}
     for row in scanned:
-        assert (row.n_words, detections(row)) == (len(words_of(row.text)), brute_force(row.text, RULES))
+        assert (row.n_words, detections(row)) == (
+            len(words_of(row.text)), brute_force(row.text, RULES)
+        )
     assert scan_licenses(documents(spark, []), RULES).collect() == []
 
 
 def test_priority_settles_overlaps_that_containment_leaves(spark):
-    rules = [Rule(pattern, pattern, 1.0) for pattern in ("b", "a b", "b c", "c a( a)?", "a b", "a c b")]
+    rules = [
+        Rule(pattern, pattern, 1.0) for pattern in ("b", "a b", "b c", "c a( a)?", "a b", "a c b")
+    ]
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices("abc", k=60))) for i in range(30)]
     for row in scan_licenses(documents(spark, rows), rules).collect():
         assert detections(row) == brute_force(row.text, rules)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
+@settings(
+    max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate]
+)
 @given(st.data())
 def test_every_match_holds_the_keywords_of_its_rule(data):
     for rule in RULES:
-        assert set(rule.keywords) <= set(data.draw(st.from_regex(rule.pattern, fullmatch=True)).split())
+        assert set(rule.keywords) <= set(
+            data.draw(st.from_regex(rule.pattern, fullmatch=True)).split()
+        )
 
 
 @pytest.mark.parametrize("pattern", ["(a|b)", "a|b", "gpl ?3", "licen[sc]e"])

@@ -42,7 +42,9 @@ def mix(spark):
 
 def test_every_size_and_key_gives_a_permutation(spark):
     cases = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
-    sent = cases.withColumns({k: permuted(F.col("index"), F.col("size"), F.lit(k)) for k in "ab"}).collect()
+    sent = cases.withColumns(
+        {k: permuted(F.col("index"), F.col("size"), F.lit(k)) for k in "ab"}
+    ).collect()
     for key in "ab":
         assert sorted((r.size, r[key]) for r in sent) == sorted((r.size, r["index"]) for r in sent)
     assert sum(r.a == r.b for r in sent) < 80 and sum(r.a == r["index"] for r in sent) < 80

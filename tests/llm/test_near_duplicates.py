@@ -46,7 +46,9 @@ def planted():
 
 
 @pytest.mark.parametrize("block_shingles, broadcast_bytes", [(200_000, 1 << 20), (8_000, -1)])
-def test_equals_brute_force_however_crowds_are_cut(spark, configure, block_shingles, broadcast_bytes):
+def test_equals_brute_force_however_crowds_are_cut(
+    spark, configure, block_shingles, broadcast_bytes
+):
     configure(BROADCAST_BYTES, broadcast_bytes)
     rows = planted() + odd_rows()
     found = near_duplicate_groups(documents(spark, rows, clashing=True), HASHER, block_shingles)

@@ -42,7 +42,9 @@ def test_recall_over_many_tiles_with_uneven_lengths(spark):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(3_000, 24)) * rng.lognormal(sigma=0.5, size=(3_000, 1))
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
-    found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 20, block_rows=120)
+    found = PermutationIndex.build(vectors).search(
+        vectors.where("vec_id % 20 = 0"), 20, block_rows=120
+    )
     assert recall(found, matrix) >= 0.95
 
 

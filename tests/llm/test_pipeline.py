@@ -8,8 +8,12 @@ from tests.llm.corpus import changed, documents, odd_rows, prose, split_words
 
 def write_tables(spark, folder, rows, labels, items):
     documents(spark, rows, clashing=True).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -43,7 +43,9 @@ def brute_force(rows, length):
         for i in range(len(data) - length + 1):
             if doc_id is not None and earliest[data[i : i + length]] < doc_id:
                 gone[i : i + length] = b"\1" * length
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone
+        ]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -60,7 +62,9 @@ def planted():
     texts = [base, base, *(changed(rng, base, rng.sample(range(300), 4)) for _ in range(20))]
     texts += [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(60)]
     texts += ["".join(rng.choices("ab", k=12)).join(["-" * 9, line, "-" * 9]) for _ in range(60)]
-    texts += [f"{rng.random()}#{passage.encode()[:n].hex()[:n]}${rng.random()}" for n in (47, 47, 48, 48)]
+    texts += [
+        f"{rng.random()}#{passage.encode()[:n].hex()[:n]}${rng.random()}" for n in (47, 47, 48, 48)
+    ]
     texts += ["ab" * 900, "ba" * 30, "z" * 50, "z" * 49, "z" * 49, prose(rng, 40) * 2]
     rng.shuffle(texts)
     return list(enumerate(texts))

@@ -21,7 +21,9 @@ def loads_one_by_one(sizes, shards):
 
 
 def by_text(docs, shards):
-    return assign_shards(docs, shards, digest(utf8("text")), F.length(utf8("text")) + 1, F.col("doc_id"))
+    return assign_shards(
+        docs, shards, digest(utf8("text")), F.length(utf8("text")) + 1, F.col("doc_id")
+    )
 
 
 @settings(deadline=None, database=None)
@@ -59,7 +61,9 @@ def test_an_empty_table_has_empty_shards(spark):
 
 
 def test_the_report_and_the_written_shards(spark, tmp_path):
-    documents(spark, [(1, "éa"), (2, None), (3, "b")]).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, [(1, "éa"), (2, None), (3, "b")]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     write_shards(jobs.shard_assignment(spark, str(tmp_path)), f"{tmp_path}/shards")
     assert in_order(spark.read.parquet(f"{tmp_path}/shards").collect()) == [
         (1, 4, zlib.crc32("éa".encode()), "bytes", 0, None, 0),
