@@ -53,7 +53,9 @@ def episode_losses(
     """
     key, span = [AREA, "episode_start", "episode_end"], ("episode_start", "until")
     calendar_end = tick_start(F.lit(calendar.last + 1), HOUR)
-    spans = checkpoint(episodes.select(*key, F.coalesce("episode_end", calendar_end).alias("until")))
+    spans = checkpoint(
+        episodes.select(*key, F.coalesce("episode_end", calendar_end).alias("until"))
+    )
     pieces = calendar.spread(spans, *ticks_touched(*span, HOUR))
     pieces = pieces.withColumn("share", overlap_micros(*span, "hour", HOUR) / MICROS_PER_HOUR)
 

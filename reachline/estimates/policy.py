@@ -5,8 +5,8 @@ a price for every minute that its deliveries take. The recommended radius is the
 the greatest net value.
 
 Every purchase with a distance counts, however far, slow or undelivered it is. Advice may exceed the
-current default, but never the widest default that the area has had (without one, its widest radius).
-Orders from beyond that belong to the outermost ring.
+current default, but never the widest default that the area has had (without one, its widest
+radius). Orders from beyond that belong to the outermost ring.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +39,7 @@ def recommended_radii(
     euros_per_minute: float,
     step_meters: int,
 ) -> DataFrame:
-    """For each area of ``runs`` and each hour of the week, the best radius and what to expect of it.
+    """Per area of ``runs`` and hour of the week, the best radius and what to expect of it.
 
     Where an area ``has_orders`` to go by, that is. The others are advised to keep their default, or
     without one their radius.
@@ -50,7 +50,7 @@ def recommended_radii(
     is_normal = F.col("reduced_micros") == 0
     orders = areas.join(purchases.where(F.col(DISTANCE) >= 0), "inner")
     rings = _rings(orders, usual, area_hours.where(~is_normal), step_meters)
-    # The rings are about to be multiplied by 168, so their tasks must not be merged for being small.
+    # The rings will be multiplied by 168, so their tasks must not be merged for being small.
     rings = rings.repartition(shuffle_tasks(purchases.sparkSession), AREA)
     choices = _choices(usual.predict(_every_slot(rings)), euros_per_minute)
     rate = "nvl(rate, 0)"
@@ -86,7 +86,7 @@ def _every_slot(rows: DataFrame) -> DataFrame:
 
 
 def _choices(timed_rings: DataFrame, euros_per_minute: float) -> DataFrame:
-    """The ``best`` and the ``widest`` radius of each area and slot, with figures per order placed."""
+    """The ``best`` and the ``widest`` radius per area and slot, with figures per order placed."""
 
     def within_radius(per_order: Column | float) -> Column:
         inner_rings = Window.partitionBy(AREA, "slot").orderBy("radius")

@@ -3,8 +3,9 @@
 ``Window.partitionBy(key)`` sends all rows of a key to one task. A `History` first counts rows per
 key. If none is far above a task's fair share, it uses that plain window. Otherwise it cuts large
 keys into consecutive slices, runs the window inside each slice, and completes the results from a
-one-row summary of the other slices. The rows of those keys are stored between scans, so that no scan
-repeats an earlier one; all other keys still take the plain window. Results are the same either way.
+one-row summary of the other slices. The rows of those keys are stored between scans, so that no
+scan repeats an earlier one; all other keys still take the plain window. Results are the same either
+way.
 """
 
 from __future__ import annotations

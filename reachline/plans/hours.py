@@ -90,7 +90,8 @@ def completed_calendar(periods: DataFrame, log: DataFrame, purchases: DataFrame)
     )
     frontfill_end = ticks(add_month(tick_start(F.max("hour"), HOUR)), HOUR)
     first, last = counts.agg(F.min("hour"), frontfill_end).first()
-    needed = periods.sparkSession.range(*((0,) if first is None else (first, last + 1))).toDF("hour")
+    first, last = (0, -1) if first is None else (first, last)
+    needed = periods.sparkSession.range(first, last + 1).toDF("hour")
     listed = periods.select(ticks(PERIOD_START, HOUR).alias("hour"), F.lit(True).alias("is_listed"))
     start = tick_start("hour", HOUR)
     return (

@@ -278,7 +278,8 @@ def full_warehouse_build(
 ) -> DataFrame:
     """Load the CSV exports, publish staging, build and test the five tables, and size them up.
 
-    The exports are the ``*_csv`` tables or, with ``csv_dir``, the files in its folder for each table.
+    The exports are the ``*_csv`` tables or, with ``csv_dir``, the files in its folder for each
+    table.
     """
     warehouse = _warehouse(spark, out_dir)
     warehouse.build(RawTables(spark, data_dir, csv_dir), csv_loaded_at)

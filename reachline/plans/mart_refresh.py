@@ -48,10 +48,11 @@ class StoredMart:
             "purchases": self.purchases.version,
             "calendar": self.calendar.hours_by_day(),
         }
-        if self.table.notes == inputs:
+        seen = self.table.notes
+        if seen == inputs:
             return
         with temporary_results(self.table.spark):
-            if self.table.notes.keys() != inputs.keys() or not self._update(self.table.notes, inputs):
+            if seen.keys() != inputs.keys() or not self._update(seen, inputs):
                 events = self.events.read()
                 rows = self.rules(events, self.purchases.read(), self.calendar)
                 self.table.replace(with_blank_hours(rows, events, self.calendar), inputs)

@@ -1,5 +1,7 @@
 """The Spark session, the library's settings and the shared folder for intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -63,6 +65,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.mkdtemp(prefix="reachline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only local mode can do without."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
@@ -70,7 +78,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if configured is None and context.master.split("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reachline-"))
+            context.setCheckpointDir(configured or _folder_until_exit())
     return f"{configured or context.getCheckpointDir()}/{context.applicationId}"
 
 

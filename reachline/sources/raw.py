@@ -38,7 +38,8 @@ class RawTables:
             raise FileNotFoundError(f"{self.csv_folder} has none of the folders {list(RECORDS)}")
         if table not in present:
             return self.spark.createDataFrame([], RAW_TABLES[f"{table}_csv"])
-        return (numbered_lines if numbered else read_lines)(self.spark, f"{self.csv_folder}/{table}")
+        read = numbered_lines if numbered else read_lines
+        return read(self.spark, f"{self.csv_folder}/{table}")
 
     def stream(self, table: str) -> DataFrame:
         """The table's rows as its files appear."""

@@ -155,7 +155,7 @@ class Table:
         return self.read({stored for stored in self.days if stored >= day or stored == UNDATED})
 
     def changes_since(self, version: int) -> DataFrame | None:
-        """The rows that came (``sign`` 1) or went (-1) after a version; None if that is not known."""
+        """The rows that came (``sign`` 1) or went (-1) after a version; None if that is unknown."""
         latest = self._latest()
         if latest.number - version > KEPT_VERSIONS.get(self.spark):
             return None
@@ -246,7 +246,9 @@ class Table:
                 self._publish(replace(latest, changes=[]), notes)
             return self._change_sets(latest, [])
         self._written[folder] = latest.number
-        state = replace(latest, pending=latest.pending | {folder: sorted(touched)}, changes=[folder])
+        state = replace(
+            latest, pending=latest.pending | {folder: sorted(touched)}, changes=[folder]
+        )
         is_due = len(state.pending) >= PENDING_CHANGE_SETS.get(self.spark)
         self._publish(self._folded(state) if is_due else state, notes)
         return stored
@@ -269,9 +271,13 @@ class Table:
 
     def _change_sets(self, state: _Version, folders: Iterable[str]) -> DataFrame:
         columns = StructType.fromJson(state.schema)
-        rows = ArrayType(StructType([column for column in columns if column.name not in state.keys]))
+        rows = ArrayType(
+            StructType([column for column in columns if column.name not in state.keys])
+        )
         schema = StructType([columns[key] for key in state.keys])
-        return self._scan(schema.add("old", rows).add("new", rows).add("version", "integer"), folders)
+        return self._scan(
+            schema.add("old", rows).add("new", rows).add("version", "integer"), folders
+        )
 
     def _rows(self, state: _Version, partitions: set[str]) -> DataFrame:
         """The rows of some partitions, with the pending change sets laid over those they touch."""

@@ -76,8 +76,9 @@ class LateRouter:
     def _loads_after(self, purchases: DataFrame) -> DataFrame:
         """Each load's latest time and ``cutoff``, and whether the batch raises a stored cutoff."""
         arrived = purchases.select(LOADED_AT, RECEIVED, moment(None).alias("cutoff"))
-        known = [self._loads.read().withColumn("is_stored", F.lit(True))] if self._loads.version else []
-        times = stack([arrived.withColumn("is_stored", F.lit(False)), *known])
+        times = arrived.withColumn("is_stored", F.lit(False))
+        if self._loads.version:
+            times = stack([times, self._loads.read().withColumn("is_stored", F.lit(True))])
         greatest = [F.max(name).alias(name) for name in (RECEIVED, "cutoff", "is_stored")]
         loads = History.of(checkpoint(times.groupBy(LOADED_AT).agg(*greatest)), [], [LOADED_AT])
         cutoff = previous_midnight("latest")

@@ -115,7 +115,9 @@ class LiveTables:
 
         end = F.coalesce("episode_end", moment(now))
         is_due = end > F.col("episode_start") + alert_minutes * MINUTE
-        replace_part(self.alerts, revised_or_open, revised_or_open(self.episodes).where(is_due), key)
+        replace_part(
+            self.alerts, revised_or_open, revised_or_open(self.episodes).where(is_due), key
+        )
 
     def update_findings(self, log: DataFrame, purchases: DataFrame) -> None:
         """Judge the changed purchases, and those on the days where their area's radius changed."""
@@ -129,12 +131,14 @@ class LiveTables:
         sold = self.purchases.changes_since(seen.get("purchases", 0))
         runs = self.timeline.changes_since(seen.get("timeline", 0))
         if sold is None or runs is None:
-            self.findings.replace(_beyond_radius(self.purchases.read(), self.timeline.read()), inputs)
+            self.findings.replace(
+                _beyond_radius(self.purchases.read(), self.timeline.read()), inputs
+            )
             return
         revised = materialize(_days_with_another_radius(runs, self.purchases.days - {UNDATED}))
         nearby = self.purchases.read(days_of(revised)).withColumn("day", ticks(RECEIVED, DAY))
-        affected = nearby.join(revised, [AREA, "day"], "semi").drop("day").withColumn(SIGN, F.lit(1))
-        suspects = materialize(stack([sold, affected]).distinct())
+        affected = nearby.join(revised, [AREA, "day"], "semi").drop("day")
+        suspects = materialize(stack([sold, affected.withColumn(SIGN, F.lit(1))]).distinct())
         days = self.findings.days_around(suspects) - {UNDATED}
 
         def judged(table: Table) -> DataFrame:

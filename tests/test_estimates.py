@@ -226,9 +226,9 @@ def planted_dir(tmp_path_factory):
     """Made-up areas with a known truth.
 
     Orders are worth 20 euros, lie within 6 km and take 10 minutes plus 5 per km, and 15 more in
-    the evening. Demand swings together in all areas. Each area is reduced twice a day, off the hour,
-    for 120 and for 10 minutes. That halves the orders in the areas 'hit...' and does nothing in the
-    areas 'placebo...'.
+    the evening. Demand swings together in all areas. Each area is reduced twice a day, off the
+    hour, for 120 and for 10 minutes. That halves the orders in the areas 'hit...' and does nothing
+    in the areas 'placebo...'.
     """
     rng = np.random.default_rng(0)
     hours = [MONDAY + n * HOUR for n in range(28 * 24)]
@@ -253,7 +253,8 @@ def planted_dir(tmp_path_factory):
 def test_causal_losses_recover_a_planted_effect(spark, planted_dir):
     losses = jobs.episode_causal_loss(spark, planted_dir).toPandas()
     assert len(losses) == 2 * 12 * 28
-    # Ten minutes hold about one order, so chance moves their mean by 13 %; three times that is allowed.
+    # Ten minutes hold about one order, so chance moves their mean by 13 %; three times that is
+    # allowed.
     for minutes, error in ((120, 0.1), (10, 0.4)):
         alike = losses[losses.episode_end - losses.episode_start == minutes * MINUTE]
         is_hit = alike[AREA].str.startswith("hit")
@@ -288,13 +289,23 @@ def test_slow_far_and_undelivered_orders_all_weigh_in(spark, tmp_path):
     others = {"fast": (4000, 20), "slow": (4000, 300), "far": (25_000, 20), "open": (4000, None)}
     hours = [MONDAY + n * HOUR for n in range(168)]
     purchases = [
-        (f"{area}{meters}{hour}", hour, minutes and hour + minutes * MINUTE, 20.0, meters, area, hour)
+        (
+            f"{area}{meters}{hour}",
+            hour,
+            minutes and hour + minutes * MINUTE,
+            20.0,
+            meters,
+            area,
+            hour
+        )
         for area, other in others.items()
         for meters, minutes in ((1000, 20), other)
         for hour in hours
     ]
     log = [(area, 24_000, MONDAY, MONDAY) for area in [*others, "idle"]]
-    folder = write_tables(tmp_path, radius_log=log, purchases=purchases, hourly_periods=periods(hours))
+    folder = write_tables(
+        tmp_path, radius_log=log, purchases=purchases, hourly_periods=periods(hours)
+    )
     advice = jobs.radius_recommendation(spark, folder)
     assert rows_of(advice.groupBy(AREA, "recommended_radius", "has_orders").count()) == [
         ("far", 24_000, True, 168),

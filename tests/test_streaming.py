@@ -62,7 +62,11 @@ def test_a_batch_with_late_rows_neither_reads_nor_rewrites_history(spark, tmp_pa
     rng, out_dir = random.Random(1), tmp_path / "out"
     times = [at("2024-01-01") + n * 6 * HOUR for n in range(4 * 50)]
     sales = [(f"{rng.getrandbits(96):x}", t, None, 9.0, 3000, a, t) for t in times for a in "AB"]
-    radii = [(a, 2000 if n % 8 else 5000, t, t) for n, t in enumerate(times) for a in "AB" if n % 8 in (0, 7)]
+    radii = [
+        (a, 2000 if n % 8 else 5000, t, t)
+        for n, t in enumerate(times)
+        for a in "AB" if n % 8 in (0, 7)
+    ]
     hours = periods(times[0] + n * HOUR for n in range(24 * 52))
     data_dir = write_tables(tmp_path, radius_log=radii, purchases=sales, hourly_periods=hours)
     jobs()[name](spark, data_dir, str(out_dir))
