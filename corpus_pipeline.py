@@ -23,8 +23,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, per group of near duplicates. Wordless rows all stay."""
-    return drop_near_duplicates(docs, recipe.NEAR_DUPLICATES)
+    """Keep the smallest id of each group of texts that are 80 % alike. Wordless rows all stay."""
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def balance_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` and a ``slot``. Equal texts share a shard; null counts as empty."""
+    """Give every row a ``shard`` and a ``slot``. Equal texts share a shard; null is empty."""
     data = utf8("text")
     return assign_shards(docs, recipe.SHARDS, digest(data), F.length(data) + 1, F.col("doc_id"))
 
