@@ -7,6 +7,7 @@ from reachline.llm import recipe
 from reachline.llm.columns import digest, utf8
 from reachline.llm.decontamination import contamination
 from reachline.llm.licenses import scan_licenses, standard_rules
+from reachline.llm.minmax import MinMaxHasher
 from reachline.llm.near_duplicates import near_duplicate_groups
 from reachline.llm.neighbours import PermutationIndex
 from reachline.llm.quality import CompressionClassifier
@@ -77,9 +78,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = recipe.SH
     return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_groups(read_texts(spark, data_dir), recipe.NEAR_DUPLICATES)
+def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Every document's group of texts that are ``percent`` % alike, and whether it is kept."""
+    return near_duplicate_groups(read_texts(spark, data_dir), MinMaxHasher(percent))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

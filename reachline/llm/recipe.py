@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.llm.chat import TokenCounter, format_conversations, read_back, text_parts
-from reachline.llm.minmax import MinMaxHasher
 from reachline.llm.mixing import Mix
 from reachline.llm.training import is_held_out
 
 GOOD_ENOUGH = 0.7
-NEAR_DUPLICATES = MinMaxHasher(percent=85)
 SHARDS = 16
 
 _SMALL_TABLE_ROWS = 100_000
