@@ -48,7 +48,7 @@ def episode_losses(
     """One row per episode, with the revenue over exactly its span, its loss and an interval.
 
     A part of an hour gets that share of the hour's counterfactual and variance. The loss covers the
-    ``covered_share`` of the episode that lies in the area hours, and is null if there is none. An
+    ``covered_share`` of the episode that lies in the area hours, and so is 0 if there is none. An
     episode that ``is_open`` takes all later revenue, and its share runs to the calendar's end.
     """
     key, span = [AREA, "episode_start", "episode_end"], ("episode_start", "until")
@@ -81,14 +81,13 @@ def episode_losses(
         .groupBy(*key)
         .agg(
             F.isnull("episode_end").alias("is_open"),
-            F.zeroifnull(F.try_divide(covered_micros, F.max(elapsed_micros(*span)))).alias(
-                "covered_share"
-            ),
+            F.try_divide(covered_micros, F.max(elapsed_micros(*span))).alias("covered_share"),
             F.min("peer_areas").alias("peer_areas"),
             euros(F.sum(F.when(F.isnull("hour"), gain))).alias("actual_revenue"),
             missed.alias("revenue_loss"),
             F.expr("sqrt(sum(share * variance))").alias("standard_error"),
         )
+        .fillna(0, ["covered_share", "peer_areas", "revenue_loss", "standard_error"])
         .withColumn("counterfactual_revenue", F.col("actual_revenue") + loss)
         .withColumns({"loss_low": loss - margin, "loss_high": loss + margin})
     )

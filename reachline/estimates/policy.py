@@ -31,6 +31,14 @@ from reachline.session import shuffle_tasks
 _RING_PRIOR = 500
 _DELAY_PRIOR = 20
 
+_EXPECTATIONS = [
+    "expected_purchases",
+    "expected_revenue",
+    "revenue_given_up",
+    "expected_delivery_minutes",
+    "minutes_saved",
+]
+
 
 def recommended_radii(
     runs: DataFrame,
@@ -41,8 +49,8 @@ def recommended_radii(
 ) -> DataFrame:
     """Per area of ``runs`` and hour of the week, the best radius and what to expect of it.
 
-    Where an area ``has_orders`` to go by, that is. The others are advised to keep their default, or
-    without one their radius.
+    An area without any order to go by (see ``has_orders``) is advised to keep its default or, if it
+    has none, its radius. All its expectations are 0.
     """
     areas = Lookup(_offered_radii(runs), [AREA])
     # The model gives the usual time by distance and hour; each ring adds its own mean delay.
@@ -70,6 +78,7 @@ def recommended_radii(
             "best.minutes / best.orders AS expected_delivery_minutes",
             "widest.minutes / widest.orders - best.minutes / best.orders AS minutes_saved",
         )
+        .fillna(0, _EXPECTATIONS)
     )
 
 

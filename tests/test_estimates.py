@@ -9,7 +9,7 @@ from reachline.estimates import jobs
 from reachline.estimates.baseline import unreduced_baseline
 from reachline.estimates.effects import two_way_effect
 from reachline.functions.clock import DAY, HOUR, MICROS_PER_HOUR, MINUTE, WEEK
-from reachline.schemas import AREA
+from reachline.schemas import AREA, DEFAULT
 from tests.compare import rows_of, run_sql
 from tests.tables import at, frame, periods, write_tables
 
@@ -192,7 +192,8 @@ def test_forecasts_do_not_see_the_future(spark, awkward_dir, tmp_path, job, tabl
     ],
 )
 def test_models_stay_finite_and_keyed_on_awkward_rows(spark, awkward_dir, job, key_length):
-    result = job(spark, awkward_dir).toPandas()
+    # An open episode has no end and a young area no default; the tests below pin down both.
+    result = job(spark, awkward_dir).drop("episode_end", "current_default").toPandas()
     assert len(result) and result.notna().all(axis=None)
     assert np.isfinite(result.select_dtypes("number")).all(axis=None)
     assert not result.duplicated(list(result.columns[:key_length])).any()
@@ -268,11 +269,12 @@ def test_every_episode_has_a_row_with_the_revenue_of_its_exact_span(spark, data_
     key, losses = [AREA, "episode_start"], jobs.episode_causal_loss(spark, data_dir).toPandas()
     episodes = run_sql(data_dir, sql_query("reduction_episodes")).to_pandas()
     ended = losses.merge(run_sql(data_dir, sql_query("episode_revenue_impact")).to_pandas(), on=key)
-    assert len(losses) == len(losses.merge(episodes, on=key)) == len(episodes)
+    assert len(losses) == len(losses.merge(episodes, on=[*key, "episode_end"])) == len(episodes)
     assert len(ended) == (~losses.is_open).sum() < len(losses)
     assert list(ended.actual_revenue) == list(ended.revenue)
     assert losses.covered_share.between(0, 1 + 1e-9).all()
-    assert (losses.revenue_loss.isna() == (losses.covered_share == 0)).all()
+    assert (losses.revenue_loss[losses.covered_share == 0] == 0).all()
+    assert (losses.episode_end.isna() == losses.is_open).all()
 
 
 def test_the_recommended_radius_is_where_an_order_stops_paying(spark, planted_dir):
@@ -317,7 +319,10 @@ def test_slow_far_and_undelivered_orders_all_weigh_in(spark, tmp_path):
 
 
 def test_every_logged_area_is_advised_within_what_it_has_offered(spark, data_dir):
-    advice = jobs.radius_recommendation(spark, data_dir).toPandas().groupby(AREA).recommended_radius
+    advice = jobs.radius_recommendation(spark, data_dir).toArrow()
+    states = run_sql(data_dir, sql_query("current_area_state")).select([AREA, DEFAULT])
+    assert set(rows_of(advice.select([AREA, "current_default"]))) == set(rows_of(states))
+    advice = advice.to_pandas().groupby(AREA).recommended_radius
     log = run_sql(data_dir, "FROM radius_log").to_pandas().dropna().groupby(AREA)
     assert advice.count().to_dict() == dict.fromkeys(log.groups, 168)
     assert (advice.max() <= log.delivery_radius_meters.max()).all()
