@@ -195,12 +195,13 @@ def _fill(template: str, value: str, **parts: str) -> Column:
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, ...]:
-    """The rows of small keys, and those of the others with their slice, numbered from 0.
+    """The rows of keys below a task's share, and those of the others with their slice, from 0.
 
     The cuts lie at evenly spaced rows of a sample, which only balances the slices: no row is lost.
     """
-    slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SLICES)
-    slice_rows = rows.count() // slices + 1
+    tasks, total = shuffle_tasks(rows.sparkSession), rows.count()
+    slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+    slice_rows = total // slices + 1
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     position = F.struct(*order)
     cuts = checkpoint(
@@ -210,6 +211,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
         .where(F.col("_rank") % samples == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") >= total // tasks // slice_rows)
     )
     rows = attach(rows, cuts, keys)
 

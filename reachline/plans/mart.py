@@ -38,7 +38,7 @@ from reachline.schemas import (
     PERIOD_START,
     RECEIVED,
 )
-from reachline.session import checkpoint
+from reachline.session import checkpoint, run_together
 from reachline.sources.raw import RawTables
 
 SALES = ["cents", "purchase_count"]
@@ -154,8 +154,11 @@ def raw_mart(raw: RawTables, corrected: bool = False) -> DataFrame:
     """The whole mart straight from the raw tables, by the original or the corrected rules."""
     classify = corrected_events if corrected else original_events
     rules = corrected_rows if corrected else original_rows
-    events = checkpoint(classify(log_history(raw.radius_log)))
-    calendar = Calendar.of(raw.hourly_periods)
+    events, calendar = run_together(
+        raw.spark,
+        lambda: checkpoint(classify(log_history(raw.radius_log))),
+        lambda: Calendar.of(raw.hourly_periods),
+    )
     area_rows = rules(events, current_purchases(raw.purchases), calendar)
     return with_blank_hours(area_rows, events, calendar)
 

@@ -62,11 +62,13 @@ def upsert(
     _follow_layout(table, batch.schema)
     with temporary_results(table.spark):
         batch = materialize(batch)
-        changes = _changes(_stored_versions(table, batch, keys), batch, keys)
+        old, new = _sides(_stored_versions(table, batch, keys), batch, keys)
+        changes = new.join(old, list(keys), "left").where("old IS DISTINCT FROM new")
         if precedence:
-            old, new = (F.struct(*[F.get(side, 0)[name] for name in precedence]) for side in _SIDES)
-            changes = changes.where((F.size("old") == 0) | (new >= old))
-        table.amend(changes, keys, notes)
+            stored, offered = (F.struct(*[f"{s}.{name}" for name in precedence]) for s in _SIDES)
+            changes = changes.where(F.isnull("old") | (offered >= stored))
+        as_arrays = "if(old IS NULL, array(), array(old)) AS old", "array(new) AS new"
+        table.amend(changes.selectExpr(*keys, *as_arrays), keys, notes)
 
 
 def replace_part(
@@ -111,9 +113,12 @@ def _stored_versions(table: Table, batch: DataFrame, keys: Sequence[str]) -> Dat
     return candidates.join(batch, list(keys), "semi")
 
 
+def _sides(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    values = F.struct(*[name for name in new.columns if name not in keys])
+    return [rows.select(*keys, values.alias(side)) for side, rows in zip(_SIDES, (old, new))]
+
+
 def _changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with those rows as the arrays ``old`` and ``new``."""
-    values = F.struct(*[name for name in new.columns if name not in keys])
-    both = stack(rows.select(*keys, values.alias(side)) for side, rows in zip(_SIDES, (old, new)))
-    sides = [F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES]
-    return both.groupBy(*keys).agg(*sides).where("old != new")
+    arrays = [F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES]
+    return stack(_sides(old, new, keys)).groupBy(*keys).agg(*arrays).where("old != new")
