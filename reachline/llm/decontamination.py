@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from reachline.llm.columns import document_key, whole_row, words
 from reachline.operators.relational import lookup
+from reachline.session import BROADCAST_BYTES, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Texts are cut into overlapping stretches, so that no seed's row has to carry a whole long text.
 _STRETCH = 512
+_CELL_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFa
     """
     training = _seeds(docs.select(document_key().alias("id"), "text"), family)
     test = _seeds(items.select(F.col("item_id").alias("id"), "text").distinct(), family)
-    test = test.toDF("item_id", "item_position", "item_context", "seed")
+    test = materialize(test.toDF("item_id", "item_position", "item_context", "seed"))
     reach, needed = family.window - 1, family.window - family.substitutions
     # Bit i of `agree` says that the two contexts have the same word at place i.
     equal = "reverse(zip_with(context, item_context, (own, theirs) -> own = theirs))"
@@ -68,7 +70,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFa
     around = f"sequence(position - {reach}, position + {reach})"
     matched = f"filter({around}, (word, place) -> getbit(verified, place) = 1)"
     return (
-        lookup(training, test, ["seed"], "inner")
+        lookup(materialize(_sifted(training, test)), test, ["seed"], "inner")
         # Generators keep Spark from copying these expressions into the loops that use them.
         .withColumn("agree", F.expr(f"explode(array({agree}))"))
         .withColumn("verified", F.expr(f"explode(array_remove(array({verified}), 0L))"))
@@ -111,6 +113,20 @@ def decontaminate(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFa
     return lookup(keyed, leaked, ["document"], "anti").select("row.*")
 
 
+def _sifted(training: DataFrame, test: DataFrame) -> DataFrame:
+    """The training seeds that pass a Bloom filter of the test seeds; only these are ever moved.
+
+    The filter is a table of 64-bit cells that never exceeds the broadcast limit. A very large
+    benchmark fills it up, which lets more seeds through to the exact join but loses none.
+    """
+    cells = max(min(2 * test.count(), BROADCAST_BYTES.get(test.sparkSession) // _CELL_BYTES), 1)
+    cell = f"pmod(shiftright(seed, 24), {cells})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in range(0, 24, 6))
+    sieve = test.groupBy(F.expr(f"{cell} AS cell")).agg(F.expr(f"bit_or({bits}) AS filled"))
+    passes = F.expr(f"cell = {cell} AND (({bits}) & ~filled) = 0")
+    return training.join(F.broadcast(sieve), passes, "semi")
+
+
 def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     """Every ``seed`` of rows of ``id`` and ``text``, with its ``position`` and ``context``.
 
