@@ -67,8 +67,9 @@ def _grouped(docs: DataFrame, hasher: MinMaxHasher, block_shingles: int) -> Data
     signed = materialize(_sign(texts, hasher))
     members = materialize(_neighbourhoods(signed))
     wanted = members.select("node").distinct()
-    candidates = lookup(texts.drop("doc_id"), wanted, ["node"], "semi", sized_by=signed)
-    roots = _connect(members, materialize(candidates.dropDuplicates(["node"])), hasher, block_shingles)
+    candidates = lookup(texts, wanted, ["node"], "semi", sized_by=signed).drop("doc_id")
+    candidates = materialize(candidates.dropDuplicates(["node"]))
+    roots = _connect(members, candidates, hasher, block_shingles)
     rooted = materialize(_with_roots(signed.drop("bands"), roots))
     firsts = rooted.where("n_shingles > 0").groupBy("root")
     firsts = firsts.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
@@ -120,9 +121,10 @@ def _connect(
     unsettled = materialize(_unsettled(_with_roots(crowds, roots)))
     if unsettled.isEmpty():
         return roots
-    linkable = _linkable(texts.join(unsettled, "node", "semi"), hasher)
-    tiles = _outsider_tiles(materialize(unsettled.join(linkable, "node", "semi")), block_shingles)
-    return smallest_connected(stack([roots, _links(tiles, texts, hasher)]))
+    loners = _loners(texts.join(unsettled, "node", "semi"), hasher)
+    linkable = materialize(unsettled.join(loners, F.xxhash64("node") == F.col("short"), "anti"))
+    links = materialize(_links(_outsider_tiles(linkable, block_shingles), texts, hasher))
+    return roots if links.isEmpty() else smallest_connected(stack([roots, links]))
 
 
 def _up_to(count: Column) -> Column:
@@ -153,28 +155,23 @@ def _unsettled(crowds: DataFrame) -> DataFrame:
     )
 
 
-def _linkable(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    """The nodes of which enough shingles occur in other ``texts`` for a link to be possible."""
+def _loners(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    """The ``short`` hash of each node that shares too few shingles with all others to link."""
 
     @batch_function("array<long>")
     def shingles(data: pa.Array) -> pa.Array:
         sets = hasher.shingle_sets(text.as_py() for text in data)
         return pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
 
-    sets = texts.select("node", shingles("data").alias("shingles"))
-    holder = F.xxhash64("node").alias("holder")
-    posted = sets.select(holder, F.size("shingles").alias("size"), F.explode_outer("shingles"))
+    sets = texts.select(F.xxhash64("node").alias("short"), shingles("data").alias("shingles"))
     private = (
-        posted.groupBy("col")
-        .agg(F.min("holder").alias("holder"), F.min("size").alias("size"), F.count("*").alias("n"))
+        sets.selectExpr("short", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.min("short").alias("short"), F.min("size").alias("size"), F.count("*").alias("n"))
         .where("n = 1")
     )
-    hopeless = private.groupBy("holder", "size").count()
-    hopeless = hopeless.where(f"100 * (size - count) < {hasher.percent}L * size")
-    holders = texts.groupBy(holder).agg(F.collect_list("node").alias("nodes"))
-    # Two nodes under one short hash would be counted together, so they are never ruled out.
-    is_ruled_out = (holders["holder"] == hopeless["holder"]) & (F.size("nodes") == 1)
-    return holders.join(hopeless, is_ruled_out, "anti").select(F.explode("nodes").alias("node"))
+    counted = private.groupBy("short", "size").count()
+    return counted.where(f"100 * (size - count) < {hasher.percent}L * size").select("short")
 
 
 def _outsider_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
