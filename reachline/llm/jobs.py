@@ -79,7 +79,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = recipe.SH
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
-    """Every document's group of texts that are ``percent`` % alike, and whether it is kept."""
+    """Every document's group of texts that are so many percent alike, and whether it is kept."""
     return near_duplicate_groups(read_texts(spark, data_dir), MinMaxHasher(percent))
 
 
