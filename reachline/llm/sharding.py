@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reachline.llm.columns import whole_row
 from reachline.llm.offsets import with_offsets
-from reachline.operators.relational import lookup
+from reachline.operators.relational import lookup, salted_join
 from reachline.session import materialize
 
 # Sizes that agree in this many leading bits share a class, and are scheduled at the class's mean.
@@ -48,7 +48,8 @@ def assign_shards(
         keyed.groupBy(*member).agg(F.sum("size").alias("size"), F.count("*").alias("repeats"))
     )
     groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size")))
-    placed = materialize(lookup(members, _place_groups(groups, shards), ["group"], "inner"))
+    places = materialize(_place_groups(groups, shards))
+    placed = materialize(salted_join(members, places, ["group"], "inner"))
     slots = with_offsets(placed, "shard", member, F.col("repeats"), "first_slot")
     repeat = F.row_number().over(Window.partitionBy(*member).orderBy("member")) - 1
     own = F.col("row").withField("shard", F.col("shard"))
