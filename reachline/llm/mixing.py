@@ -20,7 +20,7 @@ from reachline.llm.columns import document_key, whole_row, words
 from reachline.llm.offsets import with_offsets
 from reachline.operators.history import History, running_total
 from reachline.operators.relational import lookup
-from reachline.session import materialize
+from reachline.session import materialize, shuffle_tasks
 
 _SWAP_STEPS = 32
 # Draws are generated in lots of this size, so that a dominant source is spread over many tasks.
@@ -57,7 +57,7 @@ class Mix:
         sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = capped_targets(materialize(_weighted(sources, weights)), total_share, max_epochs)
         packed, draws = pack(sized, seed), draw_blocks(targets, block_tokens, shard_blocks, seed)
-        return cls(docs, targets, packed, join_blocks(packed, draws, block_tokens))
+        return cls(docs, targets, packed, join_blocks(packed, materialize(draws), block_tokens))
 
     def ledger(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
@@ -166,9 +166,10 @@ def draw_blocks(targets: DataFrame, block_tokens: int, shard_blocks: int, seed:
     )
     total = quotas.selectExpr("nvl(sum(draws), 0)").first()[0]
     counts = materialize(_source_counts(quotas, total, shard_blocks, seed))
+    # These few rows are about to be multiplied, so their tasks must not be merged for being small.
     draws = (
         lookup(counts, quotas, ["source"], "inner")
-        .repartition("shard", "source")
+        .repartition(shuffle_tasks(counts.sparkSession), "shard", "source")
         .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
         .withColumn("epoch", F.expr("(first_draw + nth) div blocks"))
         .withColumn("index", F.expr("(first_draw + nth) % blocks"))
@@ -202,7 +203,7 @@ def _source_counts(quotas: DataFrame, total: int, shard_blocks: int, seed: int)
 
     return (
         tickets.selectExpr("source", "end", f"explode(sequence(end - draws, end - 1, {_LOT})) AS lot")
-        .repartition("lot")
+        .repartition(shuffle_tasks(quotas.sparkSession), "lot")
         .selectExpr("source", f"explode(sequence(lot, least(lot + {_LOT}, end) - 1)) AS ticket")
         .select("source", position.alias("position"))
         .groupBy(F.expr(f"position div {shard_blocks}").alias("shard"), "source")
