@@ -51,7 +51,9 @@ class SeedFamily:
         return [[i for i, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
 
 
-def find_overlaps(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+def find_overlaps(
+    docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFamily()
+) -> DataFrame:
     """One row per ``document`` key, ``item_id`` and alignment at which the two overlap.
 
     ``first_word`` and ``last_word`` bound the overlap in the document, counting from 0, and
@@ -87,7 +89,9 @@ def find_overlaps(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFa
     )
 
 
-def contamination(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+def contamination(
+    docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFamily()
+) -> DataFrame:
     """For every row its ``doc_id``, whether it is ``contaminated`` and by how many items.
 
     ``matched_words`` is the size of its largest overlap, or 0. Null ids are ids like any other.
@@ -106,7 +110,9 @@ def contamination(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFa
     )
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, items: DataFrame, family: SeedFamily = SeedFamily()
+) -> DataFrame:
     """The rows that overlap no item, with all their columns."""
     leaked = find_overlaps(docs, items, family).select("document").distinct()
     keyed = docs.select(whole_row(), document_key().alias("document"))
@@ -137,18 +143,21 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     hashes = F.concat(lead_in, F.transform(words(F.lower("text"), _WORD), lambda w: F.xxhash64(w)))
     stretch = f"slice(hashes, start + 1, {_STRETCH + 2 * reach}) AS stretch"
     starts = f"sequence(0, size(hashes) - {reach}, {_STRETCH})"
-    seeds = [
-        f"if(i + {reach + places[-1]} < size(stretch), "
-        f"xxhash64({number}, {', '.join(f'stretch[i + {reach + place}]' for place in places)}), NULL)"
-        for number, places in enumerate(family.places)
-    ]
+    context = f"slice(stretch, i + 1, {2 * reach + 1}) AS context"
+    seeds = []
+    for number, places in enumerate(family.places):
+        fits = f"i + {reach + places[-1]} < size(stretch)"
+        chosen = ", ".join(f"stretch[i + {reach + place}]" for place in places)
+        seeds.append(f"if({fits}, xxhash64({number}, {chosen}), NULL)")
     return (
         texts.select("id", hashes.alias("hashes"))
-        .selectExpr("id", f"inline(transform({starts}, start -> struct(start AS start, {stretch})))")
-        .selectExpr("*", f"explode(sequence(0, least({_STRETCH - 1}, size(stretch) - {reach}))) AS i")
-        .selectExpr("*", f"explode(array({', '.join(seeds)})) AS seed")
-        .where("seed IS NOT NULL")
         .selectExpr(
-            "id", "start + i AS position", f"slice(stretch, i + 1, {2 * reach + 1}) AS context", "seed"
+            "id", f"inline(transform({starts}, start -> struct(start AS start, {stretch})))"
+        )
+        .selectExpr(
+            "*", f"explode(sequence(0, least({_STRETCH - 1}, size(stretch) - {reach}))) AS i"
         )
+        .selectExpr("*", f"explode(array({', '.join(seeds)})) AS seed")
+        .where("seed IS NOT NULL")
+        .selectExpr("id", "start + i AS position", context, "seed")
     )

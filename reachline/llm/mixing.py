@@ -60,7 +60,7 @@ class Mix:
         return cls(docs, targets, packed, join_blocks(packed, materialize(draws), block_tokens))
 
     def ledger(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
         place = ["document", "source", "start"]
         taken = self.pieces.groupBy(*place).agg(F.sum("length").alias("taken"))
         return (
@@ -72,7 +72,9 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The training data: the ``source`` and the ``tokens`` of every ``shard`` and ``slot``."""
         place = F.struct("shard", "slot", "start", "first_token", "length")
-        wanted = self.pieces.groupBy("document", "source").agg(F.collect_list(place).alias("places"))
+        wanted = self.pieces.groupBy("document", "source").agg(
+            F.collect_list(place).alias("places")
+        )
         part = "slice(tokens, place.first_token + 1, place.length) AS part"
         in_order = F.sort_array(F.collect_list(F.struct("place.start", "part")))
         return (
@@ -103,13 +105,17 @@ def _keys() -> list[Column]:
     return [document_key().alias("document"), _source_key(F.col("source")).alias("source")]
 
 
-def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+def _weighted(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
     if isinstance(weights, Mapping):
         keys = F.array(*[_source_key(F.lit(name)) for name in weights])
         by_key = F.map_from_arrays(keys, F.lit([float(weight) for weight in weights.values()]))
         return sources.withColumn("weight", F.coalesce(by_key[F.col("source")], F.lit(0.0)))
     numbered = History.of(sources, [], ["source"]).scan(number=running_total("1")).rows
-    weight = F.get(F.lit([float(weight) for weight in weights]), (F.col("number") - 1) % len(weights))
+    weight = F.get(
+        F.lit([float(weight) for weight in weights]), (F.col("number") - 1) % len(weights)
+    )
     return numbered.withColumn("weight", weight).drop("number")
 
 
@@ -151,7 +157,9 @@ def pack(sized: DataFrame, seed: int = 0) -> DataFrame:
     return materialize(with_offsets(sized, "source", ["document"], F.col("size"), "start", seed))
 
 
-def draw_blocks(targets: DataFrame, block_tokens: int, shard_blocks: int, seed: int = 0) -> DataFrame:
+def draw_blocks(
+    targets: DataFrame, block_tokens: int, shard_blocks: int, seed: int = 0
+) -> DataFrame:
     """One row per ``shard`` and ``slot``: its ``source``, ``epoch``, ``block`` and ``tokens``.
 
     Each source gives its ``target``, rounded to a whole token. For that its short last block comes
@@ -161,7 +169,9 @@ def draw_blocks(targets: DataFrame, block_tokens: int, shard_blocks: int, seed:
         targets.selectExpr("source", "source_size", "bigint(round(target)) AS quota")
         .where("quota > 0")
         .withColumn("blocks", F.expr(f"(source_size + {block_tokens - 1}) div {block_tokens}"))
-        .withColumn("rest", F.expr(f"(quota % source_size + {block_tokens - 1}) div {block_tokens}"))
+        .withColumn(
+            "rest", F.expr(f"(quota % source_size + {block_tokens - 1}) div {block_tokens}")
+        )
         .withColumn("draws", F.expr("quota div source_size * blocks + rest"))
     )
     total = quotas.selectExpr("nvl(sum(draws), 0)").first()[0]
@@ -202,7 +212,9 @@ def _source_counts(quotas: DataFrame, total: int, shard_blocks: int, seed: int)
         return F.sum("count").over(Window.partitionBy(key).orderBy(order)) - F.col("count")
 
     return (
-        tickets.selectExpr("source", "end", f"explode(sequence(end - draws, end - 1, {_LOT})) AS lot")
+        tickets.selectExpr(
+            "source", "end", f"explode(sequence(end - draws, end - 1, {_LOT})) AS lot"
+        )
         .repartition(shuffle_tasks(quotas.sparkSession), "lot")
         .selectExpr("source", f"explode(sequence(lot, least(lot + {_LOT}, end) - 1)) AS ticket")
         .select("source", position.alias("position"))

@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents, by banded min-max hashes and exact verification.
 
-Every distinct text is a *node*, so exact copies cost nothing more. Nodes that share a band fall into
-one bucket, and all buckets with the same least node, their *leader*, form a neighbourhood. Pairs are
-never listed: a task gets the texts of a neighbourhood and returns which of them are connected.
+Every distinct text is a *node*, so exact copies cost nothing more. Nodes that share a band fall
+into one bucket, and all buckets with the same least node, their *leader*, form a neighbourhood.
+Pairs are never listed: a task gets the texts of a neighbourhood and returns which of them are
+connected.
 
 A neighbourhood that is too heavy for one task is cut into blocks, each with a copy of the leader.
 That connects a crowd of near copies in linear time. Whatever then remains outside the crowd's main
@@ -34,10 +35,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    The component id is the smallest ``doc_id`` that links lead to, and the row with that id is kept.
-    A null text, or one without words, is linked with nothing. Rows are linked by their texts alone,
-    so a repeated id does not join two groups and repeated rows get the same answer. A null id is
-    passed over unless the group has no other. ``block_shingles`` only sizes the tasks.
+    The component id is the smallest ``doc_id`` that links lead to, and the row with that id is
+    kept. A null text, or one without words, is linked with nothing. Rows are linked by their texts
+    alone, so a repeated id does not join two groups and repeated rows get the same answer. A null
+    id is passed over unless the group has no other. ``block_shingles`` only sizes the tasks.
     """
     return _grouped(docs, hasher, block_shingles).select(
         "doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept")
@@ -55,7 +56,9 @@ def drop_near_duplicates(
     first = F.min(F.when(F.expr("doc_id <=> component_id"), F.col("node"))).alias("first_node")
     groups = grouped.groupBy("root", "component_id").agg(first, F.count("*").alias("rows"))
     nodes = grouped.select("node", "root").distinct().join(groups.where("rows > 1"), "root")
-    copied = Lookup(nodes.selectExpr("node", "component_id", "node = first_node AS stays"), ["node"])
+    copied = Lookup(
+        nodes.selectExpr("node", "component_id", "node = first_node AS stays"), ["node"]
+    )
     keyed = docs.select(whole_row(), digest(utf8("text")).alias("node"))
     chosen = copied.join(keyed, "inner", grouped).where("stays AND row.doc_id <=> component_id")
     alone = copied.join(keyed, "anti", grouped)
@@ -72,8 +75,8 @@ def _grouped(docs: DataFrame, hasher: MinMaxHasher, block_shingles: int) -> Data
     roots = _connect(members, candidates, hasher, block_shingles)
     rooted = materialize(_with_roots(signed.drop("bands"), roots))
     firsts = rooted.where("n_shingles > 0").groupBy("root")
-    firsts = firsts.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    found = lookup(rooted, firsts.drop("rows"), ["root"])
+    firsts = firsts.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    found = lookup(rooted, firsts.where("rows > 1").drop("rows"), ["root"])
     return found.withColumn("component_id", F.coalesce("first", "doc_id"))
 
 
@@ -87,7 +90,9 @@ def _sign(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
             keys.append(hasher.band_keys(filter(len, sets)).ravel())
         bounds = np.cumsum([0, *(hasher.bands if size else 0 for size in sizes)])
         bands = pa.ListArray.from_arrays(bounds, np.concatenate(keys))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), bands], ["n_shingles", "bands"])
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), bands], ["n_shingles", "bands"]
+        )
 
     return texts.withColumn("signed", sign("data")).select("doc_id", "node", "signed.*")
 
@@ -99,7 +104,9 @@ def _neighbourhoods(signed: DataFrame) -> DataFrame:
     posted = signed.dropDuplicates(["node"]).select(
         F.explode("bands").alias("band"), F.xxhash64("node").alias("short")
     )
-    buckets = posted.groupBy("band").agg(F.min("short").alias("leader"), F.count("*").alias("nodes"))
+    buckets = posted.groupBy("band").agg(
+        F.min("short").alias("leader"), F.count("*").alias("nodes")
+    )
     shared = materialize(buckets.where("nodes > 1").drop("nodes"))
     led = posted.join(shared, "band").select("short", "leader").distinct()
     nodes = signed.select("node", F.xxhash64("node").alias("short"), weight).where("n_shingles > 0")
@@ -113,7 +120,9 @@ def _connect(
     blocked = materialize(_with_blocks(members, block_shingles))
     is_leader = F.xxhash64("node") == F.col("leader")
     blocks = F.when(is_leader, _up_to(F.col("blocks"))).otherwise(F.array("block"))
-    tiles = blocked.select("leader", F.explode(blocks).alias("tile"), "node", F.col("node").alias("root"))
+    tiles = blocked.select(
+        "leader", F.explode(blocks).alias("tile"), "node", F.col("node").alias("root")
+    )
     roots = smallest_connected(_links(tiles, texts, hasher))
     crowds = blocked.where("blocks > 1")
     if crowds.isEmpty():
@@ -177,7 +186,7 @@ def _loners(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
 def _outsider_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which every block of a crowd's outsiders meets every block of the whole crowd."""
     shape = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(F.col("is_outsider"), F.col("weight"))) / block_shingles).alias("height"),
+        F.ceil(F.expr("sum(if(is_outsider, weight, 0))") / block_shingles).alias("height"),
         F.ceil(F.sum("weight") / block_shingles).alias("width"),
     )
     row, column = "pmod(xxhash64(node), height)", "pmod(xxhash64(node), width)"
@@ -201,5 +210,7 @@ def _links(tiles: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> DataFram
         ends = (roots.dictionary.take(labels[before != after]) for labels in (before, after))
         yield pa.record_batch(list(ends), ["node", "root"])
 
-    loaded = tiles.join(texts, "node").select(F.xxhash64("leader", "tile").alias("tile"), "root", "data")
+    loaded = tiles.join(texts, "node").select(
+        F.xxhash64("leader", "tile").alias("tile"), "root", "data"
+    )
     return map_groups(loaded, "tile", connect, "node binary, root binary")

@@ -2,8 +2,8 @@
 
 Groups of rows that must stay together are taken largest first, and each goes to the shard that is
 least loaded so far. Groups of one size are interchangeable in that schedule. So the heap runs over
-the histogram of sizes alone and says how many groups of each size every shard takes, and Spark deals
-out the groups. The loads are those of scheduling the groups one by one.
+the histogram of sizes alone and says how many groups of each size every shard takes, and Spark
+deals out the groups. The loads are those of scheduling the groups one by one.
 """
 
 import heapq
@@ -30,9 +30,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in it, both from 0 and without gaps.
 
-    ``group`` must not be null; a null ``size`` counts as 0. Slots follow a hash of the group and the
-    ``identity``, which shuffles each shard in a repeatable way. Repeated rows each get a slot. Ties
-    in load go to the lower shard, shards may stay empty, and input columns named ``shard`` or
+    ``group`` must not be null; a null ``size`` counts as 0. Slots follow a hash of the group and
+    the ``identity``, which shuffles each shard in a repeatable way. Repeated rows each get a slot.
+    Ties in load go to the lower shard, shards may stay empty, and input columns named ``shard`` or
     ``slot`` are replaced. ``rows`` is read twice and shuffled once.
     """
     if shards < 1:
@@ -98,7 +98,9 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     histogram = groups.groupBy("class").agg(mean, F.count("*").alias("groups")).toArrow()
     histogram = histogram.sort_by([("class", "descending")])
     takers, ends = [], []
-    for taken in schedule(zip(histogram["size"].to_pylist(), histogram["groups"].to_pylist()), shards):
+    for taken in schedule(
+        zip(histogram["size"].to_pylist(), histogram["groups"].to_pylist()), shards
+    ):
         takers.append(list(taken))
         ends.append(list(accumulate(taken.values())))
     quotas = groups.sparkSession.createDataFrame(
