@@ -69,17 +69,18 @@ def revenue_drops(area_hours: DataFrame) -> DataFrame:
         F.sum("cents").alias("cents"), F.sum("reduced_micros").alias("reduced_micros")
     )
     four_weeks = Window.partitionBy(AREA, F.col("day") % 7).orderBy("day").rangeBetween(-28, -7)
-    median_of_four = F.expr("if(size(earlier) = 4, (earlier[1] + earlier[2]) / 2, NULL)")
+    # Doubling keeps the median whole; Spark rounds fractions away when it compares wide decimals.
+    twice_the_median = F.expr("if(size(earlier) = 4, earlier[1] + earlier[2], NULL)")
     return (
         days.withColumn("earlier", F.sort_array(F.collect_list("cents").over(four_weeks)))
-        .withColumn("baseline", median_of_four)
-        .where("baseline > 0 AND cents < baseline / 2")
+        .withColumn("twice", twice_the_median)
+        .where("twice > 0 AND 4 * cents < twice")
         .select(
             AREA,
             day_date("day").alias("period_date"),
             euros("cents").alias("revenue"),
-            euros("baseline").alias("baseline_revenue"),
-            euros(F.col("baseline") - F.col("cents")).alias("shortfall"),
+            (euros("twice") / 2).alias("baseline_revenue"),
+            (euros("twice - 2 * cents") / 2).alias("shortfall"),
             (F.col("reduced_micros") / MICROS_PER_HOUR).alias("reduction_hours"),
         )
     )
