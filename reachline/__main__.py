@@ -22,10 +22,14 @@ def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
         command.add_argument("--cores", help="run on this machine with so many cores")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
+            flag = f"--{option.name.replace('_', '-')}"
+            if option.default is False:
+                command.add_argument(flag, action="store_true")
+                continue
             is_list = isinstance(option.default, tuple)
             example = option.default[0] if is_list else option.default
             command.add_argument(
-                f"--{option.name.replace('_', '-')}",
+                flag,
                 type=str if example is None else type(example),
                 nargs="*" if is_list else None,
                 default=option.default,

@@ -13,16 +13,26 @@ from pyspark.sql import functions as F
 
 from reachline.functions.clock import HOUR, Moment, boundaries_crossed, register_sql_functions
 from reachline.operators.history import History
-from reachline.plans import facts, hours, mart, refresh, timeline
+from reachline.operators.relational import stack
+from reachline.plans import facts, hours, mart, refresh, timeline, versions
 from reachline.plans.runs import log_history
 from reachline.plans.warehouse import Warehouse
 from reachline.quality.checks import repeated_ids, require_area, require_unique_ids
-from reachline.quality.reconcile import restated_days
-from reachline.schemas import AREA, DEFAULT, EVENT_END, EVENT_TIME, LOADED_AT, PERIOD_START
-from reachline.session import scratch_folder
+from reachline.quality.reconcile import restated_days, row_turnover
+from reachline.schemas import (
+    AREA,
+    DEFAULT,
+    EVENT_END,
+    EVENT_TIME,
+    LOADED_AT,
+    PERIOD_START,
+    PURCHASE_ID,
+)
+from reachline.session import materialize, scratch_folder
+from reachline.sources.csv_lines import read_lines
 from reachline.sources.merge import upsert
 from reachline.sources.raw import RawTables, loaded_before
-from reachline.sources.store import output_table
+from reachline.sources.store import Table, output_table
 
 logger = logging.getLogger(__name__)
 
@@ -166,11 +176,12 @@ def incremental_radius_log(
     catch_up: Sequence[Moment] = CATCH_UP,
 ) -> DataFrame:
     """Keep the keyed radius log up to date by upserting events from a one-day lookback."""
-    log, table = RawTables(spark, data_dir).radius_log, _warehouse(spark, out_dir).radius_log
+    log, warehouse = RawTables(spark, data_dir).radius_log, _warehouse(spark, out_dir)
     for time in catch_up:
-        refresh.refresh_radius_log(table, log, replay_at=time)
-    refresh.refresh_radius_log(table, log, backfill_from)
-    return table.read()
+        refresh.refresh_radius_log(warehouse.radius_log, log, replay_at=time)
+    refresh.refresh_radius_log(warehouse.radius_log, log, backfill_from)
+    warehouse.releases.release(warehouse.radius_log)
+    return warehouse.radius_log.read()
 
 
 def incremental_purchases(
@@ -181,11 +192,12 @@ def incremental_purchases(
     catch_up: Sequence[Moment] = CATCH_UP,
 ) -> DataFrame:
     """Keep the warehouse purchases up to date by upserting from a one-day lookback."""
-    purchases, table = RawTables(spark, data_dir).purchases, _warehouse(spark, out_dir).purchases
+    purchases, warehouse = RawTables(spark, data_dir).purchases, _warehouse(spark, out_dir)
     for time in catch_up:
-        refresh.refresh_purchases(table, purchases, replay_at=time)
-    refresh.refresh_purchases(table, purchases, backfill_from)
-    return table.read()
+        refresh.refresh_purchases(warehouse.purchases, purchases, replay_at=time)
+    refresh.refresh_purchases(warehouse.purchases, purchases, backfill_from)
+    warehouse.releases.release(warehouse.purchases)
+    return warehouse.purchases.read()
 
 
 def backfill_purchases(
@@ -219,12 +231,19 @@ def incremental_hourly_impact(
     out_dir: str | None = None,
     backfill_from: Moment | None = None,
     catch_up: Sequence[Moment] = CATCH_UP,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Refresh the whole warehouse and return the hourly mart, which equals a full rebuild."""
+    """Refresh the whole warehouse and return the hourly mart, which equals a full rebuild.
+
+    With ``full_refresh``, all five tables are replaced from all raw rows, without any cutoff.
+    """
     raw, warehouse = RawTables(spark, data_dir), _warehouse(spark, out_dir)
-    for time in catch_up:
-        warehouse.replay(raw, time)
-    warehouse.refresh(raw.radius_log, raw.purchases, raw.hourly_periods, backfill_from)
+    if full_refresh:
+        warehouse.rebuild(raw.radius_log, raw.purchases, raw.hourly_periods)
+    else:
+        for time in catch_up:
+            warehouse.replay(raw, time)
+        warehouse.refresh(raw.radius_log, raw.purchases, raw.hourly_periods, backfill_from)
     return warehouse.mart.read()
 
 
@@ -284,3 +303,81 @@ def full_warehouse_build(
     warehouse = _warehouse(spark, out_dir)
     warehouse.build(RawTables(spark, data_dir, csv_dir), csv_loaded_at)
     return warehouse.summary()
+
+
+def full_refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catch_up: Sequence[Moment] = CATCH_UP,
+) -> DataFrame:
+    """Rebuild the warehouse in place from all raw rows, and count the rows that came and went.
+
+    This recovers what no lookback or backfill reaches, and drops what the sources no longer hold.
+    A warehouse that does not exist yet first gets its scheduled refreshes. The comparison is with
+    the last finished run, also when this one resumes after a stop.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    warehouse = _warehouse(spark, out_dir)
+    if warehouse.mart.name not in (before := warehouse.releases.latest()):
+        incremental_hourly_impact(spark, data_dir, out_dir, catch_up=catch_up)
+        before = warehouse.releases.latest()
+    incremental_hourly_impact(spark, data_dir, out_dir, full_refresh=True)
+    after = warehouse.releases.latest()
+    return stack(row_turnover(name, before[name], after[name]) for name in after)
+
+
+def csv_files_to_mart(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    radius_log_dir: str | None = None,
+    purchases_dir: str | None = None,
+    hours_dir: str | None = None,
+    loaded_at: Moment = "2024-04-09",
+) -> DataFrame:
+    """Take three folders of CSV files to the hourly mart, and list the refused files' bad lines.
+
+    The folders default to ``radius_log``, ``purchases`` and ``hourly_periods`` in ``data_dir``. The
+    bad lines go to the warehouse's table ``csv_errors``. A later run adds new and repaired files.
+    All rows count as one load, so the order in which files arrive does not matter.
+    """
+    named = {"radius_log": radius_log_dir, "purchases": purchases_dir, "hourly_periods": hours_dir}
+    lines = {table: read_lines(spark, named[table] or f"{data_dir}/{table}") for table in named}
+    warehouse = _warehouse(spark, out_dir)
+    warehouse.build_from_csv(lines, loaded_at)
+    return warehouse.mart.read()
+
+
+def publish_warehouse_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catch_up: Sequence[Moment] = CATCH_UP,
+) -> DataFrame:
+    """Refresh the warehouse, and show what SQL finds under the five names after each refresh."""
+    raw, warehouse = RawTables(spark, data_dir), _warehouse(spark, out_dir)
+    reports = []
+    for number, time in enumerate([*catch_up, None], start=1):
+        if time is None:
+            warehouse.refresh(raw.radius_log, raw.purchases, raw.hourly_periods)
+        else:
+            warehouse.replay(raw, time)
+        shown = warehouse.view_summary().select(F.lit(number).alias("refresh_number"), "*")
+        reports.append(materialize(shown))
+    return stack(reports)
+
+
+def purchase_version_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catch_up: Sequence[Moment] = CATCH_UP,
+) -> DataFrame:
+    """Keep every state of every purchase and when it held, to explain restated figures."""
+    purchases = RawTables(spark, data_dir).purchases
+    path = f"{out_dir or scratch_folder(spark)}/purchase_versions"
+    table = Table(spark, path, versions.VALID_FROM, PURCHASE_ID)
+    for time in [*catch_up, None]:
+        versions.refresh_versions(table, purchases, replay_at=time)
+    return table.read()

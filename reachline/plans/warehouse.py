@@ -1,7 +1,7 @@
 """The five stored warehouse tables, and building or refreshing them in dependency order."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -24,18 +24,21 @@ from reachline.schemas import (
     LOADED_AT,
     PERIOD_START,
     PURCHASE_ID,
+    RAW_TABLES,
     RECEIVED,
     RECORDS,
 )
 from reachline.session import run_together
 from reachline.sources.csv_load import CsvLoader
-from reachline.sources.files import Folder
 from reachline.sources.raw import RawTables, loaded_before
+from reachline.sources.releases import Releases
 from reachline.sources.staging import publish_view
 from reachline.sources.store import Table
 
 logger = logging.getLogger(__name__)
 
+_TIME_COLUMNS = {EVENT_TIME, RECEIVED, "event_started", PERIOD_START}
+
 
 class Warehouse:
     """The tables below ``folder``. Every method can be rerun after a stop."""
@@ -49,15 +52,17 @@ class Warehouse:
         self.events = Table(spark, f"{folder}/reduction_events")
         self.mart = Table(spark, f"{folder}/hourly_financial_impact", PERIOD_START)
         self.checks = Table(spark, f"{folder}/not_null_checks")
+        self.csv_errors = Table(spark, f"{folder}/csv_errors")
         self.tables = [self.radius_log, self.purchases, self.timeline, self.events, self.mart]
+        self.releases = Releases(spark, f"{folder}/releases", self.tables)
 
     def publish(self) -> None:
-        """Offer the five tables, as they are now, to this session's SQL under their names.
+        """Offer the five tables, as the last finished run left them, to this session's SQL.
 
-        Every build and refresh ends with this. Another session calls it to see their results.
+        The names then follow every run of this Spark application. To see the later runs of another
+        application, call this again.
         """
-        for table in self.tables:
-            table.read().createOrReplaceTempView(table.name)
+        self.releases.publish()
 
     def refresh(
         self,
@@ -84,25 +89,32 @@ class Warehouse:
                 raw.hourly_periods,
             )
 
-    def build(self, raw: RawTables, csv_loaded_at: Moment) -> None:
-        """Load the CSV exports, publish staging, and replace all five tables.
+    def rebuild(self, log: DataFrame, purchases: DataFrame, periods: DataFrame) -> None:
+        """Replace all five tables from all raw rows, whatever is stored, and test them.
 
-        After a build that was stopped, the tables that it finished are kept if their input is.
+        After a rebuild that was stopped, the tables that it finished are kept if their input is.
         """
-        finished = Folder(self.spark, f"{self.folder}/finished_builds")
-        build = len(finished.names("*.done")) + 1
-        gathered = [partial(self._with_exports, raw, table, csv_loaded_at) for table in RECORDS]
-        sources = dict(zip(RECORDS, run_together(self.spark, *gathered)))
-        for table, rows in sources.items():
-            rows.createOrReplaceTempView(f"raw_{table}")
-            publish_view(self.spark, table, f"raw_{table}")
+        build = self.releases.count + 1
         self._update(
-            partial(_build_facts, self.radius_log, sources["radius_log"], keyed_events, build),
-            partial(_build_facts, self.purchases, sources["purchases"], current_purchases, build),
-            self.spark.table("stg_radius_log"),
-            self.spark.table("stg_hourly_periods"),
+            partial(_build_facts, self.radius_log, log, keyed_events, build),
+            partial(_build_facts, self.purchases, purchases, current_purchases, build),
+            log,
+            periods,
         )
-        finished.create(f"{build}.done", "")
+
+    def build(self, raw: RawTables, csv_loaded_at: Moment) -> None:
+        """Load the CSV exports beside the raw tables, publish staging, and `rebuild`."""
+        exported = self._load({table: raw.exports(table) for table in RECORDS}, csv_loaded_at)
+        self._stage_and_rebuild({t: stack([raw.read(t), rows]) for t, rows in exported.items()})
+
+    def build_from_csv(self, lines: Mapping[str, DataFrame], loaded_at: Moment) -> None:
+        """Like `build`, from nothing but the CSV ``lines`` of each of the three raw tables."""
+        self._stage_and_rebuild(self._load(lines, loaded_at))
+
+    def view_summary(self) -> DataFrame:
+        """The columns, rows, areas and latest time that SQL users find under each name now."""
+        self.publish()
+        return stack(_describe_view(self.spark, table.name) for table in self.tables)
 
     def summary(self) -> DataFrame:
         """The number of rows, areas and rows without an area in each stored table."""
@@ -116,16 +128,27 @@ class Warehouse:
             for table in self.tables
         )
 
-    def _with_exports(self, raw: RawTables, table: str, loaded_at: Moment) -> DataFrame:
-        """A raw table together with its CSV exports; of the calendar, only valid hours."""
-        loader = CsvLoader(self.spark, f"{self.folder}/raw_{table}", RECORDS[table])
-        exported = loader.load(raw.exports(table))
-        if table != "hourly_periods":
-            return stack([raw.read(table), exported.withColumn(LOADED_AT, moment(loaded_at))])
-        periods = stack([raw.hourly_periods, exported])
-        if invalid := periods.where(~is_clock_hour()).count():
-            logger.warning("left out %d calendar rows that are not whole clock hours", invalid)
-        return periods.where(is_clock_hour()).distinct()
+    def _load(self, lines: Mapping[str, DataFrame], loaded_at: Moment) -> dict[str, DataFrame]:
+        """Load the new, faultless files into typed raw tables and list the others' bad lines."""
+        errors = {name: Table(self.spark, f"{self.folder}/raw_{name}_errors") for name in RECORDS}
+
+        def load(table: str) -> DataFrame:
+            loader = CsvLoader(self.spark, f"{self.folder}/raw_{table}", RECORDS[table])
+            rows = loader.load(lines[table], errors[table])
+            return rows.withColumn(LOADED_AT, moment(loaded_at)).select(RAW_TABLES[table].names)
+
+        loaded = run_together(self.spark, *[partial(load, table) for table in RECORDS])
+        self.csv_errors.replace(
+            stack(errors[t].read().select(F.lit(t).alias("source_table"), "*") for t in RECORDS)
+        )
+        return dict(zip(RECORDS, loaded))
+
+    def _stage_and_rebuild(self, sources: dict[str, DataFrame]) -> None:
+        sources = sources | {"hourly_periods": _clock_hours(sources["hourly_periods"])}
+        for table, rows in sources.items():
+            rows.createOrReplaceTempView(f"raw_{table}")
+            publish_view(self.spark, table, f"raw_{table}")
+        self.rebuild(sources["radius_log"], sources["purchases"], sources["hourly_periods"])
 
     def _update(
         self,
@@ -144,7 +167,7 @@ class Warehouse:
         inputs = self.radius_log, self.events, self.purchases, calendar
         mart = StoredMart(self.mart, *inputs, original_rows)
         run_together(self.spark, mart.refresh, partial(self._test, staged_log))
-        self.publish()
+        self.releases.release(*self.tables)
 
     def _rebuild_from_log(self) -> None:
         """Rebuild the timeline and the events from one and the same version of the log."""
@@ -161,6 +184,24 @@ class Warehouse:
             logger.warning("%s has %d rows without an area", check.model_name, check.failures)
 
 
+def _clock_hours(periods: DataFrame) -> DataFrame:
+    if invalid := periods.where(~is_clock_hour()).count():
+        logger.warning("left out %d calendar rows that are not whole clock hours", invalid)
+    return periods.where(is_clock_hour()).distinct()
+
+
+def _describe_view(spark: SparkSession, name: str) -> DataFrame:
+    rows = spark.table(name)
+    [time] = _TIME_COLUMNS.intersection(rows.columns)
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(",".join(rows.columns)).alias("column_names"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(AREA).alias("area_count"),
+        F.max(time).alias("latest_time"),
+    )
+
+
 def _build_facts(
     table: Table, source: DataFrame, pick: Callable[[DataFrame], DataFrame], build: int
 ) -> None:

@@ -1,6 +1,7 @@
 """Files on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ class Folder:
         self._root = self._new_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The folder's full URI, which is the same however its path was spelled."""
+        return self._system.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
@@ -31,6 +37,16 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern)) or []
         return [match.getPath().getName() for match in matches]
 
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of the files that are numbered from 1 without gaps, found without listing."""
+        number, step = known, 1
+        while step:
+            if self.has(name_of(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def read(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -62,7 +62,7 @@ def upsert(
     _follow_layout(table, batch.schema)
     with temporary_results(table.spark):
         batch = materialize(batch)
-        old, new = _sides(_stored_versions(table, batch, keys), batch, keys)
+        old, new = _sides(stored_matches(table, batch, keys), batch, keys)
         changes = new.join(old, list(keys), "left").where("old IS DISTINCT FROM new")
         if precedence:
             stored, offered = (F.struct(*[f"{s}.{name}" for name in precedence]) for s in _SIDES)
@@ -99,7 +99,7 @@ def _follow_layout(table: Table, layout: StructType) -> None:
         table.replace(conform(table.read(), layout), table.notes)
 
 
-def _stored_versions(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stored_matches(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that have a key of the batch, found with as little reading as possible."""
     if table.time_column in keys:
         candidates = table.read(table.days_around(batch))

@@ -347,14 +347,7 @@ class Table:
         return self
 
     def _latest(self) -> _Version:
-        # Versions are consecutive, so growing steps find the last one without listing them all.
-        number, step = self._known.number, 1
-        while step:
-            if self._folder.has(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        self._known = self._load(number)
+        self._known = self._load(self._folder.last_number(_version_file, self._known.number))
         return self._known
 
     def _load(self, number: int) -> _Version:
