@@ -51,18 +51,34 @@ def drop_near_duplicates(
     """One row of each of the `near_duplicate_groups`, with all its columns.
 
     It has the group's smallest id, and stays once even if it is repeated. Rows without words stay.
+    The texts meet the verdicts in one join; only rows that stay and are repeated need a second.
     """
-    grouped = materialize(_grouped(docs, hasher, block_shingles).where("n_shingles > 0"))
-    first = F.min(F.when(F.expr("doc_id <=> component_id"), F.col("node"))).alias("first_node")
-    groups = grouped.groupBy("root", "component_id").agg(first, F.count("*").alias("rows"))
-    nodes = grouped.select("node", "root").distinct().join(groups.where("rows > 1"), "root")
-    copied = Lookup(
-        nodes.selectExpr("node", "component_id", "node = first_node AS stays"), ["node"]
-    )
+    grouped = materialize(_grouped(docs, hasher, block_shingles))
+    verdicts = Lookup(_verdicts(grouped.where("n_shingles > 0")), ["node"])
     keyed = docs.select(whole_row(), digest(utf8("text")).alias("node"))
-    chosen = copied.join(keyed, "inner", grouped).where("stays AND row.doc_id <=> component_id")
-    alone = copied.join(keyed, "anti", grouped)
-    return stack([alone, chosen.dropDuplicates(["node"])]).select("row.*")
+    is_first = "row.doc_id <=> component_id"
+    judged = verdicts.join(keyed, "left", grouped)
+    staying = [judged.where(f"winners IS NULL OR (winners = 1 AND {is_first})")]
+    if not (repeated := verdicts.table.where("winners > 1")).isEmpty():
+        repeats = lookup(keyed, repeated, ["node"], "inner", grouped).where(is_first)
+        staying.append(repeats.dropDuplicates(["node"]))
+    return stack(staying).select("row.*")
+
+
+def _verdicts(grouped: DataFrame) -> DataFrame:
+    """Each ``node`` in a group of several rows, with its ``component_id`` and ``winners``.
+
+    One node of a group has winners: the number of its rows that have the group's smallest id.
+    """
+    nodes = grouped.groupBy("node", "root", "component_id").agg(
+        F.count("*").alias("rows"), F.expr("count_if(doc_id <=> component_id) AS firsts")
+    )
+    groups = nodes.groupBy("root").agg(
+        F.expr("min(if(firsts > 0, node, NULL)) AS first_node"), F.sum("rows").alias("members")
+    )
+    return lookup(nodes, groups.where("members > 1"), ["root"], "inner", grouped).selectExpr(
+        "node", "component_id", "if(node = first_node, firsts, 0) AS winners"
+    )
 
 
 def _grouped(docs: DataFrame, hasher: MinMaxHasher, block_shingles: int) -> DataFrame:

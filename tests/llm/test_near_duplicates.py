@@ -61,7 +61,9 @@ def test_equals_brute_force_on_the_sample_corpus(spark, small_dir):
     assert in_order(near_duplicate_groups(docs, HASHER).collect()) == in_order(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_exactly_one_row_of_each_group_stays(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
     rng = random.Random(6)
     a, b, c = (prose(rng, 100) for _ in range(3))
     staying = [(1, a), (4, b), (None, c), (7, None), (8, ""), (8, "")]
@@ -70,6 +72,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert in_order(kept.collect()) == in_order(documents(spark, staying, clashing=True).collect())
 
 
+def test_without_repeated_rows_the_texts_meet_the_verdicts_once(spark, tmp_path):
+    rows = [(1, "a b c"), (2, "a b c"), (3, "A B C"), (4, "d"), (5, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, []), HASHER).collect() == []
 
