@@ -1,7 +1,7 @@
 """Toxicity grades by ordinal regression on sparse text features.
 
 A text's *terms* are its lower-cased words and their first four to eight bytes, which lets one
-weight cover all forms of a stem. The terms most clearly tied to grades above 0 are the features.
+weight cover all forms of a stem. All terms clearly tied to grades above 0 are the features.
 One weight vector gives each text a latent score, and ordered thresholds cut that scale into the
 grades.
 """
@@ -24,7 +24,7 @@ from reachline.llm.training import labelled_sample
 _FOLD = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _STEM_BYTES = range(4, 9)
 # A term needs this log-likelihood ratio statistic to become a feature. The value is high because
-# hundreds of thousands of terms compete, and copies of a text repeat its chance words.
+# hundreds of thousands of terms compete.
 _LEAST_EVIDENCE = 18.0
 # Added to a text's words when a term's rate is taken, so that a tiny text has no extreme rate.
 _PRIOR_WORDS = 100
@@ -76,11 +76,10 @@ class SeverityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_rows: int = 20_000,
-        max_terms: int = 1_000,
         ridge: float = 0.01,
         split_binary: bool = False,
     ) -> "SeverityModel":
-        """Learn from at most ``max_rows`` labelled documents, with at most ``max_terms`` features.
+        """Learn from at most ``max_rows`` labelled documents, among which copies count once.
 
         The label is a whole number on any ordered scale on which 0 means clean. If the sample
         shows only one grade, every text gets that grade; without labels, grade 0.
@@ -95,7 +94,7 @@ class SeverityModel:
         grades = sorted(sizes) or [0]
         if len(grades) == 1:
             return cls(Vocabulary(np.empty(0, np.uint64)), np.empty(0), grades, [])
-        vocabulary = Vocabulary(_telling_terms(sample, sizes, max_terms))
+        vocabulary = Vocabulary(_telling_terms(sample, sizes))
         features, given = _collect_features(sample, vocabulary)
         if split_binary and len(grades) == 2:
             given = given + _is_severe(features, given == grades[1])
@@ -160,8 +159,8 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> np.ndarray:
-    """The terms that are most surely more common above the lowest grade, by Dunning's G-test."""
+def _telling_terms(sample: DataFrame, sizes: dict[int, int]) -> np.ndarray:
+    """All terms that are clearly more common above the lowest grade, by Dunning's G-test."""
     lowest, total = min(sizes), sum(sizes.values())
     raised = total - sizes[lowest]
 
@@ -190,8 +189,7 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> np.n
         .agg(F.sum("texts").alias("texts"), F.sum("raised").alias("raised"))
         .withColumn("evidence", 2 * (apart - pooled))
         .where((hits * total > trials * raised) & is_clear)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
+        .select("term")
     )
     return np.sort(chosen.toArrow()["term"].to_numpy().view(np.uint64))
 
@@ -205,7 +203,7 @@ def _once_per_text(texts: Sequence[bytes]) -> np.ndarray:
 
 
 def _collect_features(sample: DataFrame, vocabulary: Vocabulary) -> tuple[SparseMatrix, np.ndarray]:
-    """The features and labels of the sample: at most ``max_rows`` times ``max_terms`` numbers."""
+    """The features and labels of the sample: one number for each known term of each text."""
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.llm.columns import or_empty
+from reachline.llm.near_duplicates import near_duplicate_groups
+from reachline.operators.relational import lookup
 from reachline.session import materialize
 
 
@@ -16,20 +18,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, the same on every run.
 
     Labels that are null or lack an id are ignored. An id with several labels or texts counts once,
-    with the greatest of each. The labels are sampled first, so only the sample's texts are moved.
+    with the greatest of each. Copies are dropped before the draw, so they neither pass for fresh
+    evidence nor take the places of other texts.
     """
-    chosen = (
+    given = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .dropna()
-        .join(docs.select("doc_id").distinct(), "doc_id", "semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
-    return materialize(
-        docs.select("doc_id", or_empty("text").alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+    labelled = materialize(
+        lookup(docs.select("doc_id", or_empty("text").alias("text")), given, ["doc_id"], "inner")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
+    chosen = _originals(labelled).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return materialize(labelled.join(F.broadcast(chosen), "doc_id", "semi"))
+
+
+def _originals(labelled: DataFrame) -> DataFrame:
+    """The least ``doc_id`` of each group of exact and near copies. Wordless texts are one group.
+
+    A group whose labels differ keeps one text for each, as a few changed words may be the reason.
+    """
+    groups = near_duplicate_groups(labelled).select(
+        "doc_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")
+    )
+    return (
+        groups.join(labelled.select("doc_id", "label"), "doc_id")
+        .groupBy("group", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id")
+    )

@@ -5,12 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reachline.llm import jobs
+from reachline.llm import jobs, recipe
 from reachline.llm.ordinal import SparseMatrix, fit_cumulative_logit
 from reachline.llm.quality import CompressionClassifier
 from reachline.llm.toxicity import SeverityModel
-from reachline.llm.training import labelled_sample
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from reachline.llm.training import is_held_out, labelled_sample
+from tests.llm.corpus import changed, documents, in_order, odd_rows, prose
 
 LABELS = "doc_id long, quality int, toxic int"
 ODD_LABELS = [(None, 1, 1), (-1, None, None), (-7, 0, 0), (-7, 1, 0), (10**9, 1, 0)]
@@ -25,7 +25,7 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
 
 
 def test_the_sample_is_bounded_and_has_each_id_once(spark):
-    docs = documents(spark, [(i, "a") for i in range(50)] + odd_rows(10))
+    docs = documents(spark, [(i, f"a{i}") for i in range(50)] + odd_rows(10))
     labels = spark.createDataFrame([(i, 1, 0) for i in range(50)] + ODD_LABELS, LABELS)
     everything = labelled_sample(docs, labels, "quality", 100).collect()
     assert sorted((row.doc_id, row.label) for row in everything) == [
@@ -34,6 +34,31 @@ def test_the_sample_is_bounded_and_has_each_id_once(spark):
     assert labelled_sample(docs, labels, "quality", 20).count() == 20
 
 
+def test_copies_count_once_per_label_and_leave_room_for_other_texts(spark):
+    rng = random.Random(18)
+    text = prose(rng, 300)
+    texts = [prose(rng, 30) for _ in range(10)] + ["a"] * 50 + [None, "", " "] + [text] * 50
+    texts += [changed(rng, text, [place]) for place in range(50)]
+    last = len(texts) - 1
+    labels = spark.createDataFrame([(i, 1, int(i == last)) for i in range(len(texts))], LABELS)
+    sample = labelled_sample(documents(spark, enumerate(texts)), labels, "toxic", 14).collect()
+    expected = [(i, 0) for i in [*range(11), 60, 63]] + [(last, 1)]
+    assert sorted((row.doc_id, row.label) for row in sample) == expected
+
+
+def test_a_telling_term_counts_however_many_others_tell_more(spark):
+    # "grumb" is a made-up insult, and the jargon is made up too.
+    rng = random.Random(19)
+    jargon = [f"{rng.getrandbits(40):x}" for _ in range(1_200)]
+    texts = [" ".join(rng.sample(jargon, len(jargon))) for _ in range(40)]
+    texts += [f"{prose(rng, 30)} grumb" for _ in range(20)] + [prose(rng, 30) for _ in range(200)]
+    labels = spark.createDataFrame([(i, 1, int(i < 60)) for i in range(len(texts))], LABELS)
+    model = SeverityModel.fit(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, [(0, prose(rng, 30)), (1, f"{prose(rng, 30)} grumb")])
+    assert in_order(model.score(unseen).select("doc_id", "grade").collect()) == [(0, 0), (1, 1)]
+    assert len(model.vocabulary.terms) > len(jargon)
+
+
 def test_severity_grades_of_unseen_texts(spark):
     # The marked stems are made up; each grade has its own, with many endings.
     rng, stems = random.Random(12), {0: "", 1: "grumb", 2: "snarl", 5: "vexor"}
@@ -73,6 +98,25 @@ def test_toxicity_on_held_out_documents(spark, large_dir):
     assert rates[0] < 0.005 and rates[1] > 0.9
 
 
+def test_copies_of_a_long_toxic_text_do_not_hide_other_toxic_texts(spark, large_dir):
+    docs = recipe.read_texts(spark, large_dir).select("doc_id", "text")
+    labels = recipe.training_labels(spark, large_dir).select("doc_id", "toxic")
+    toxic = docs.join(labels.where("toxic = 1"), "doc_id")
+    text = toxic.where("size(split(text, ' ')) > 1300").orderBy("doc_id").first().text
+    # The copies and their changed words are made up for this test.
+    rng = random.Random(20)
+    texts = [text] * 150 + [changed(rng, text, rng.sample(range(1300), 5)) for _ in range(150)]
+    copies = documents(spark, enumerate(texts, 10**9)).select("doc_id", "text")
+    model = SeverityModel.fit(
+        docs.union(copies), labels.union(copies.select("doc_id", F.lit(1))), split_binary=True
+    )
+    held_out = recipe.read_table(spark, large_dir, "labels").where(is_held_out(F.col("doc_id")))
+    scored = model.score(docs).join(held_out, "doc_id").groupBy("toxic")
+    counts = scored.agg(F.expr("count_if(grade > 0)"), F.count("*")).orderBy("toxic")
+    (_, mistaken, clean), (_, found, abusive) = counts.collect()
+    assert found / abusive > 0.9 and mistaken / clean < 0.005
+
+
 def test_quality_on_held_out_documents_whose_labels_are_never_read(spark, medium_dir, tmp_path):
     scores = jobs.quality_scores(spark, medium_dir).collect()
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
