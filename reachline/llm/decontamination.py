@@ -6,49 +6,78 @@ a substitution under a 0. With a lossless family of masks (Kucherov, Noe and Roy
 overlap leaves at least one seed intact. Seeds of both sides are joined, and the words around each
 hit are then compared, so the result is that of comparing every window with every other.
 
-Words are runs of letters and digits, without regard to case. Null and empty texts have none. A text
-or item with fewer words than a window must agree in overlaps nothing.
+An item shorter than the window is compared over its whole length and must agree in the same share
+of its words. Its seeds are contiguous, and so short that the substitutions cannot break them all.
+
+Words are runs of letters and digits, without regard to case. Null and empty texts have none. Items
+of so few words that texts hold them by chance are not matched but reported: see `unjudged_items`.
 """
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.llm.columns import document_key, whole_row, words
-from reachline.operators.relational import lookup
+from reachline.operators.relational import lookup, stack
 from reachline.session import BROADCAST_BYTES, materialize
 
+logger = logging.getLogger(__name__)
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Texts are cut into overlapping stretches, so that no seed's row has to carry a whole long text.
 _STRETCH = 512
 _CELL_BYTES = 16
 
 
+def _places(mask: str) -> list[int]:
+    """The positions that a mask looks at."""
+    return [i for i, bit in enumerate(mask.strip("0")) if bit == "1"]
+
+
 @dataclass(frozen=True)
 class SeedFamily:
-    """Masks that find every ``window`` of words with at most so many ``substitutions``."""
+    """Masks that find every ``window`` of words with at most so many ``substitutions``.
+
+    An item needs ``least_words`` to be told from an everyday phrase.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11101111", "110101111", "11110010011")
+    least_words: int = 4
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 32:
             raise ValueError("a window has up to 32 words, and more words than substitutions")
+        if self.least_words < 1:
+            raise ValueError("an item needs at least one word to be matched")
         for changed in combinations(range(self.window), self.substitutions):
             if not any(
                 all(shift + place not in changed for place in places)
-                for places in self.places
+                for places in map(_places, self.masks)
                 for shift in range(self.window - places[-1])
             ):
                 raise ValueError(f"no mask survives substitutions at {changed}")
 
-    @property
-    def places(self) -> list[list[int]]:
-        """For each mask, the positions that it looks at."""
-        return [[i for i, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
+    def needed(self, span: int) -> int:
+        """How many of ``span`` words must agree: the same share as of a window, rounded up."""
+        return span - span * self.substitutions // self.window
+
+    def masks_for(self, span: int) -> tuple[str, ...]:
+        """Masks of which one stays intact wherever enough of ``span`` words agree."""
+        if span == self.window:
+            return self.masks
+        return ("1" * (span // (span - self.needed(span) + 1)),)
+
+
+def unjudged_items(items: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+    """``item_id``, ``text`` and ``n_words`` of the items that are too short to be searched for."""
+    sized = items.select("item_id", "text", F.size(_words()).alias("n_words"))
+    return sized.where(F.col("n_words") < family.least_words).distinct()
 
 
 def find_overlaps(
@@ -57,17 +86,19 @@ def find_overlaps(
     """One row per ``document`` key, ``item_id`` and alignment at which the two overlap.
 
     ``first_word`` and ``last_word`` bound the overlap in the document, counting from 0, and
-    ``matched_words`` of the words between agree with the item. Repeated rows count once.
+    ``matched_words`` of the words between agree with the item. Repeated rows count once. A warning
+    is logged if there are `unjudged_items`.
     """
-    training = _seeds(docs.select(document_key().alias("id"), "text"), family)
-    test = _seeds(items.select(F.col("item_id").alias("id"), "text").distinct(), family)
-    test = materialize(test.toDF("item_id", "item_position", "item_context", "seed"))
-    reach, needed = family.window - 1, family.window - family.substitutions
+    if unjudged := unjudged_items(items, family).count():
+        logger.warning("%d benchmark items are too short to judge; see unjudged_items", unjudged)
+    test, masks = _item_seeds(items, family)
+    training = _seeds(docs.select(document_key().alias("id"), "text"), family.window, masks)
+    reach = family.window - 1
     # Bit i of `agree` says that the two contexts have the same word at place i.
     equal = "reverse(zip_with(context, item_context, (own, theirs) -> own = theirs))"
     agree = f"aggregate({equal}, 0L, (bits, is_equal) -> 2 * bits + if(is_equal, 1, 0))"
     windows = ", ".join(f"{((1 << family.window) - 1) << start}L" for start in range(family.window))
-    passing = f"if(bit_count(agree & window) >= {needed}, agree & window, 0)"
+    passing = "if(bit_count(agree & window) >= needed, agree & window, 0)"
     verified = f"aggregate(array({windows}), 0L, (bits, window) -> bits | {passing})"
     around = f"sequence(position - {reach}, position + {reach})"
     matched = f"filter({around}, (word, place) -> getbit(verified, place) = 1)"
@@ -119,6 +150,30 @@ def decontaminate(
     return lookup(keyed, leaked, ["document"], "anti").select("row.*")
 
 
+def _words() -> Column:
+    return words(F.lower("text"), _WORD)
+
+
+def _item_seeds(items: DataFrame, family: SeedFamily) -> tuple[DataFrame, list[str]]:
+    """The items' seeds, each with the agreeing words ``needed``, and the masks that made them.
+
+    Only the lengths that occur add a mask, so a benchmark without short items costs nothing more.
+    """
+    texts = items.select(F.col("item_id").alias("id"), "text")
+    texts = texts.where(F.size(_words()) >= family.least_words)
+    own_span = F.least(F.size(_words()), F.lit(family.window))
+    spans = {family.window, *(span for (span,) in texts.select(own_span).distinct().collect())}
+
+    def seeds_of(span: int) -> DataFrame:
+        alike = texts.where(own_span == span).distinct()
+        seeds = _seeds(alike, family.window, family.masks_for(span))
+        named = seeds.toDF("item_id", "item_position", "item_context", "seed")
+        return named.withColumn("needed", F.lit(family.needed(span)))
+
+    masks = {mask for span in spans for mask in family.masks_for(span)}
+    return materialize(stack(map(seeds_of, spans))), sorted(masks)
+
+
 def _sifted(training: DataFrame, test: DataFrame) -> DataFrame:
     """The training seeds that pass a Bloom filter of the test seeds; only these are ever moved.
 
@@ -133,22 +188,23 @@ def _sifted(training: DataFrame, test: DataFrame) -> DataFrame:
     return training.join(F.broadcast(sieve), passes, "semi")
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
+def _seeds(texts: DataFrame, window: int, masks: Iterable[str]) -> DataFrame:
     """Every ``seed`` of rows of ``id`` and ``text``, with its ``position`` and ``context``.
 
     The context has the hash of each word that can share a window with the seed's first.
     """
-    reach = family.window - 1
+    reach = window - 1
     lead_in = F.array_repeat(F.lit(None).cast("long"), reach)
-    hashes = F.concat(lead_in, F.transform(words(F.lower("text"), _WORD), lambda w: F.xxhash64(w)))
+    hashes = F.concat(lead_in, F.transform(_words(), lambda w: F.xxhash64(w)))
     stretch = f"slice(hashes, start + 1, {_STRETCH + 2 * reach}) AS stretch"
     starts = f"sequence(0, size(hashes) - {reach}, {_STRETCH})"
     context = f"slice(stretch, i + 1, {2 * reach + 1}) AS context"
     seeds = []
-    for number, places in enumerate(family.places):
+    for mask in masks:
+        places = _places(mask)
         fits = f"i + {reach + places[-1]} < size(stretch)"
         chosen = ", ".join(f"stretch[i + {reach + place}]" for place in places)
-        seeds.append(f"if({fits}, xxhash64({number}, {chosen}), NULL)")
+        seeds.append(f"if({fits}, xxhash64({int(mask, 2)}, {chosen}), NULL)")
     return (
         texts.select("id", hashes.alias("hashes"))
         .selectExpr(

@@ -125,5 +125,8 @@ def chat_digests(spark: SparkSession, data_dir: str, rank_file: str | None = Non
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document has 13 words in a row of a benchmark item, but for two changed ones."""
+    """Whether each document has 13 words in a row of a benchmark item, but for two changed ones.
+
+    A shorter item counts as a whole. Items under four words are reported in a warning instead.
+    """
     return contamination(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))

@@ -1,8 +1,10 @@
+import math
 import random
 import re
 
 import pytest
 
+from reachline.llm import decontamination
 from reachline.llm.columns import document_key
 from reachline.llm.decontamination import SeedFamily, contamination, decontaminate, find_overlaps
 from reachline.session import BROADCAST_BYTES
@@ -17,6 +19,7 @@ def brute_force(rows, items):
         own = re.findall(r"\w+", (text or "").lower())
         for item_id, item in set(items):
             theirs = re.findall(r"\w+", (item or "").lower())
+            needed = math.ceil(11 * min(len(theirs), 13) / 13)
             for shift in range(-len(theirs), len(own)):
                 equal = [
                     i + shift
@@ -24,7 +27,7 @@ def brute_force(rows, items):
                     if 0 <= i + shift < len(own) and own[i + shift] == word
                 ]
                 windows = [[i for i in equal if start <= i < start + 13] for start in equal]
-                if matched := {i for window in windows if len(window) >= 11 for i in window}:
+                if matched := {i for window in windows if len(window) >= needed for i in window}:
                     yield doc_id, item_id, min(matched), max(matched), len(matched)
 
 
@@ -52,6 +55,36 @@ def test_seeds_find_what_brute_force_finds(spark, configure, broadcast_bytes):
     assert 40 < len({row[0] for row in expected}) < 100 and not runs_python(overlaps)
 
 
+def test_short_items_are_matched_on_their_whole_length(spark):
+    rng = random.Random(21)
+    items = [(words, prose(rng, words)) for words in range(4, 14)]
+    leaks = []
+    for words, item in items:
+        leaks += [(item, True), (changed(rng, item, [1, words - 2]), words == 13)]
+        leaks += [(changed(rng, item, [place]), words >= 7) for place in range(words)]
+    rows = [
+        (i, f"{prose(rng, rng.choice([0, 3, 509]))} {leak.upper()}, {prose(rng, i % 3)}")
+        for i, (leak, _) in enumerate(leaks)
+    ]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, ITEMS)
+    kept = {row.doc_id for row in decontaminate(docs, benchmark).collect()}
+    assert kept == {i for i, (_, is_leak) in enumerate(leaks) if not is_leak}
+    keys = docs.select("doc_id", document_key().alias("document"))
+    found = keys.join(find_overlaps(docs, benchmark), "document").drop("document")
+    assert in_order(found.collect()) == in_order(brute_force(rows, items))
+
+
+def test_items_too_short_to_judge_are_reported(spark, caplog):
+    items = spark.createDataFrame([(0, None), (1, "ka"), (3, "ka lo mi"), (4, "a b c d")], ITEMS)
+    docs = documents(spark, [(1, "ne ka lo mi su")])
+    assert in_order(contamination(docs, items).collect()) == [(1, False, 0, 0)]
+    assert "3 benchmark items are too short to judge" in caplog.text
+    reported = decontamination.unjudged_items(items).select("item_id", "n_words")
+    assert in_order(reported.collect()) == [(0, 0), (1, 1), (3, 3)]
+    every_item = SeedFamily(least_words=1)
+    assert in_order(contamination(docs, items, every_item).collect()) == [(1, True, 2, 3)]
+
+
 def test_only_leaked_rows_go_among_odd_ones(spark):
     item = prose(random.Random(9), 20)
     leaked = [(None, item), (-7, f"a {item}"), (5, item), (5, item)]
