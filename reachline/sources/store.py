@@ -14,6 +14,7 @@ Days are day ticks (see `reachline.functions.clock`); rows without a time are on
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -25,12 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from reachline.functions.clock import DAY, day_date, is_among, ticks
-from reachline.operators.relational import greatest_per_key, stack
-from reachline.session import KEPT_VERSIONS, PARTITION_DAYS, PENDING_CHANGE_SETS, scratch_folder
+from reachline.operators.relational import stack
+from reachline.session import (
+    BROADCAST_BYTES,
+    KEPT_VERSIONS,
+    PARTITION_DAYS,
+    PENDING_CHANGE_SETS,
+    scratch_folder,
+)
 from reachline.sources.files import Folder
 
 UNDATED = -1
 SIGN = "sign"
+# Hexadecimal ids make up most of the bytes, and the default codec cannot shorten them.
+CODEC = "zstd"
 
 _PARTITION = "first_day"
 _UNDATED_PARTITION = "undated"
@@ -65,6 +74,8 @@ class _Version:
     pending: dict[str, list[str]] = field(default_factory=dict)
     # The change sets that lead here from the version before; None if this one was written directly.
     changes: list[str] | None = None
+    # For each pending change set, the size of the keys whose stored rows it replaces or removes.
+    replaced_bytes: dict[str, int] = field(default_factory=dict)
 
     @property
     def partitions(self) -> set[str]:
@@ -201,16 +212,24 @@ class Table:
         rows: DataFrame,
         notes: Notes | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        arranged: bool = False,
     ) -> Table:
-        """Replace the whole table. ``audit`` sees the written rows and can refuse by raising."""
+        """Replace the whole table. ``audit`` sees the written rows and can refuse by raising.
+
+        Rows that are ``arranged``, with each day in few tasks, are written without a shuffle.
+        """
         partition_days = PARTITION_DAYS.get(self.spark)
-        folders = self._write(rows, partition_days)
+        folders = self._write(rows, partition_days, arranged=arranged)
         if audit is not None:
             audit(self._scan(rows.schema, [folder for (folder,) in folders.values()]))
         return self._publish(_Version(0, rows.schema.jsonValue(), partition_days, folders), notes)
 
     def replace_days(
-        self, rows: DataFrame, days: Collection[int], notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[int],
+        notes: Notes | None = None,
+        arranged: bool = False,
     ) -> Table:
         """In one step, drop ``days``, which must make up whole partitions, and add ``rows``."""
         latest = self._latest()
@@ -223,7 +242,7 @@ class Table:
             raise ValueError(f"the days to replace in {self.path} are not whole partitions")
         latest = self._folded(latest)
         folders = {p: kept for p, kept in latest.folders.items() if p not in dropped}
-        for partition, added in self._write(rows, latest.partition_days).items():
+        for partition, added in self._write(rows, latest.partition_days, arranged=arranged).items():
             folders[partition] = self._merged(latest, folders.get(partition, []) + added)
         return self._publish(replace(latest, folders=folders, changes=None), notes)
 
@@ -236,10 +255,15 @@ class Table:
         if latest.keys != list(keys):
             latest = replace(self._folded(latest), keys=list(keys))
         numbered = changes.withColumn("version", F.lit(latest.number + 1))
-        numbered.write.parquet(f"{self.path}/{folder}")
+        numbered.write.parquet(f"{self.path}/{folder}", compression=CODEC)
         stored = self._change_sets(latest, [folder])
-        old_and_new = stored.select(*keys, F.inline(F.concat("old", "new")))
-        touched = latest.partitions_of(self.days_around(old_and_new))
+        key_bytes = F.octet_length(F.to_json(F.struct(*keys)))
+        sides = stack(
+            stored.select(*keys, F.inline(side), size.alias("_bytes"))
+            for side, size in (("old", key_bytes), ("new", F.lit(0)))
+        ).withColumn("_day", self._day())
+        bytes_by_day = dict(sides.groupBy("_day").agg(F.sum("_bytes")).collect())
+        touched = latest.partitions_of(bytes_by_day)
         if not touched:
             self._folder.remove(folder)
             if (notes or {}) != latest.notes:
@@ -247,7 +271,10 @@ class Table:
             return self._change_sets(latest, [])
         self._written[folder] = latest.number
         state = replace(
-            latest, pending=latest.pending | {folder: sorted(touched)}, changes=[folder]
+            latest,
+            pending=latest.pending | {folder: sorted(touched)},
+            changes=[folder],
+            replaced_bytes=latest.replaced_bytes | {folder: sum(bytes_by_day.values())},
         )
         is_due = len(state.pending) >= PENDING_CHANGE_SETS.get(self.spark)
         self._publish(self._folded(state) if is_due else state, notes)
@@ -291,11 +318,18 @@ class Table:
             return stored(partitions)
         amended = partitions & set().union(*state.pending.values())
         changes = self._change_sets(state, pending)
-        last = greatest_per_key(changes, state.keys, ["version"]) if len(pending) > 1 else changes
-        added = last.select(*state.keys, F.inline("new"))
-        kept = stored(amended).join(changes, state.keys, "anti")
+        added = changes.select(*state.keys, F.inline("new"), F.col("version").alias("_added_in"))
         is_wanted = is_among(self._day(), state.days_of(amended))
-        return stack([stored(partitions - amended), kept, added.where(is_wanted)])
+        rows = stack([stored(amended).withColumn("_added_in", F.lit(0)), added.where(is_wanted)])
+        # A new key hides no row. The others are usually few, and then reading takes no shuffle.
+        replaced = changes.where(F.size("old") > 0).select(*state.keys, "version")
+        size = sum(state.replaced_bytes.get(folder, math.inf) for folder in pending)
+        if size <= BROADCAST_BYTES.get(self.spark):
+            replaced = F.broadcast(replaced)
+        is_hidden = [F.col(f"own.{key}") == F.col(f"later.{key}") for key in state.keys]
+        is_hidden.append(F.col("own._added_in") < F.col("later.version"))
+        kept = rows.alias("own").join(replaced.alias("later"), is_hidden, "anti")
+        return stack([stored(partitions - amended), kept.drop("_added_in")])
 
     def _folded(self, state: _Version) -> _Version:
         """The same rows without pending change sets."""
@@ -304,7 +338,7 @@ class Table:
             return state
         rewritten = self._write(self._rows(state, amended), state.partition_days)
         kept = {p: folders for p, folders in state.folders.items() if p not in amended}
-        return replace(state, folders=kept | rewritten, pending={})
+        return replace(state, folders=kept | rewritten, pending={}, replaced_bytes={})
 
     def _merged(self, state: _Version, folders: list[str]) -> list[str]:
         """One partition's rows in a number of folders that is logarithmic in its appends."""
@@ -316,18 +350,22 @@ class Table:
             folders = folders[:-_FOLDERS_PER_TIER] + [folder for (folder,) in merged]
         return folders
 
-    def _write(self, rows: DataFrame, partition_days: int, tier: int = 0) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, partition_days: int, tier: int = 0, arranged: bool = False
+    ) -> dict[str, list[str]]:
         folder = f"data/{tier}-{uuid.uuid4().hex}"
         index = {k.format(self.id_column): v for k, v in _BLOOM_FILTER.items() if self.id_column}
         if self.time_column is None:
-            rows.write.options(**index).parquet(f"{self.path}/{folder}")
+            rows.write.options(**index).parquet(f"{self.path}/{folder}", compression=CODEC)
             written = {_UNDATED_PARTITION: [folder]}
         else:
             first_day = day_date(ticks(self.time_column, DAY * partition_days) * partition_days)
             partition = F.coalesce(first_day.cast("string"), F.lit(_UNDATED_PARTITION))
+            dated = rows.withColumn(_PARTITION, partition)
             # Rebalancing merges small partitions into one task and splits large ones over several.
-            arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            arranged.write.options(**index).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+            dated = dated if arranged else dated.hint("rebalance", _PARTITION)
+            writer = dated.write.options(**index).partitionBy(_PARTITION)
+            writer.parquet(f"{self.path}/{folder}", compression=CODEC)
             names = self._folder.names(f"{folder}/{_PARTITION}=*")
             written = {name.split("=")[1]: [f"{folder}/{name}"] for name in names}
         self._written |= {made: self._known.number for (made,) in written.values()}
