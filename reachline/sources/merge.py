@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachline.operators.relational import is_one_of, stack
+from reachline.operators.repeats import Repeats, is_bulk
 from reachline.session import materialize, temporary_results
-from reachline.sources.store import Notes, Table
+from reachline.sources.store import CODEC, Notes, Table
 
 logger = logging.getLogger(__name__)
 
@@ -61,14 +62,15 @@ def upsert(
         return
     _follow_layout(table, batch.schema)
     with temporary_results(table.spark):
-        batch = materialize(batch)
-        old, new = _sides(stored_matches(table, batch, keys), batch, keys)
+        fresh, others, candidates = sift_batch(table, materialize(batch, CODEC), keys)
+        old, new = _sides(candidates, others, keys)
         changes = new.join(old, list(keys), "left").where("old IS DISTINCT FROM new")
         if precedence:
             stored, offered = (F.struct(*[f"{s}.{name}" for name in precedence]) for s in _SIDES)
             changes = changes.where(F.isnull("old") | (offered >= stored))
         as_arrays = "if(old IS NULL, array(), array(old)) AS old", "array(new) AS new"
-        table.amend(changes.selectExpr(*keys, *as_arrays), keys, notes)
+        changes = stack([changes.selectExpr(*keys, *as_arrays), _insertions(fresh, keys)])
+        table.amend(changes, keys, notes)
 
 
 def replace_part(
@@ -77,18 +79,23 @@ def replace_part(
     rows: DataFrame,
     keys: Sequence[str],
     notes: Notes | None = None,
+    fresh: DataFrame | None = None,
 ) -> DataFrame:
     """Put ``rows`` in place of the stored rows that ``part`` reads, and return what changed.
 
     ``part`` must read either all rows of a key or none, and is not called if the table is new.
     The result has the ``keys`` and the other columns of their first rows as structs ``old`` and
     ``new``, each null where the key is absent.
+
+    ``fresh`` rows are added without a comparison, so each must have a key that no other row has.
     """
+    added = [] if fresh is None else [fresh.select(*rows.columns)]
     if table.version:
         _follow_layout(table, rows.schema)
-        changes = table.amend(_changes(part(table), rows, keys), keys, notes)
+        inserted = [_insertions(new, keys) for new in added]
+        changes = table.amend(stack([_changes(part(table), rows, keys), *inserted]), keys, notes)
     else:
-        stored = table.replace(rows, notes).read()
+        stored = table.replace(stack([rows, *added]), notes).read()
         changes = _changes(stored.where("false"), stored, keys)
     return changes.select(*keys, *[F.get(side, 0).alias(side) for side in _SIDES])
 
@@ -99,6 +106,21 @@ def _follow_layout(table: Table, layout: StructType) -> None:
         table.replace(conform(table.read(), layout), table.notes)
 
 
+def sift_batch(
+    table: Table, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Set apart the rows of a large batch that need no comparison, as no other row has their key.
+
+    Returns those rows, the rest of the batch, and stored rows that include all its matches.
+    """
+    if not is_bulk(batch):
+        return batch.where("false"), batch, stored_matches(table, batch, keys)
+    stored = table.read(table.days_around(batch) if table.time_column in keys else None)
+    repeats = Repeats([batch, stored], keys)
+    _, candidates = repeats.split(stored)
+    return *repeats.split(batch), candidates
+
+
 def stored_matches(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that have a key of the batch, found with as little reading as possible."""
     if table.time_column in keys:
@@ -118,6 +140,11 @@ def _sides(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> list[DataFram
     return [rows.select(*keys, values.alias(side)) for side, rows in zip(_SIDES, (old, new))]
 
 
+def _insertions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    _, new = _sides(rows, rows, keys)
+    return new.selectExpr(*keys, "array_repeat(new, 0) AS old", "array(new) AS new")
+
+
 def _changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with those rows as the arrays ``old`` and ``new``."""
     arrays = [F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES]
