@@ -100,7 +100,7 @@ def hourly_financial_impact(
     """
     rows = mart.raw_mart(RawTables(spark, data_dir))
     table = output_table(spark, out_dir, "hourly_financial_impact", PERIOD_START)
-    stored = table.replace(rows).read()
+    stored = table.replace(rows, arranged=True).read()
     repeats = output_table(spark, out_dir, "repeated_mart_ids").replace(repeated_ids(stored))
     if not repeats.read().isEmpty():
         logger.warning("some mart ids occur more than once; they are listed in %s", repeats.path)
@@ -113,7 +113,7 @@ def hourly_financial_impact_corrected(
     """Build the hourly mart with each purchase counted once and true reduced time."""
     rows = mart.raw_mart(RawTables(spark, data_dir), corrected=True)
     table = output_table(spark, out_dir, "hourly_financial_impact_corrected", PERIOD_START)
-    return table.replace(rows, audit=require_unique_ids).read()
+    return table.replace(rows, audit=require_unique_ids, arranged=True).read()
 
 
 def round_to_closest_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ one aggregation and no join, and a busy area's purchases are combined before the
 
 *Area hours* are the mart's rows in exact units: the ``hour`` tick, ``cents``, ``purchase_count``,
 ``reduction_count`` and, under the corrected rules, ``reduced_micros``.
+
+A *lane* is one weekday of one group of areas. It holds all that its sums and their week-over-week
+changes need, and only a seventh of the days. So rows that are shuffled once, into lanes, can be
+added up, compared and stored by day without moving again.
 """
 
 from collections.abc import Sequence
@@ -13,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.clock import (
+    DAYS_PER_WEEK,
     HOUR,
+    HOURS_PER_DAY,
     HOURS_PER_WEEK,
     MICROS_PER_HOUR,
     MICROSECOND,
@@ -43,6 +49,9 @@ from reachline.sources.raw import RawTables
 
 SALES = ["cents", "purchase_count"]
 
+_LANE = "lane"
+_AREA_HOURS_PER_LANE = 250_000
+
 
 def sales_totals() -> list[Column]:
     """The aggregates ``cents`` and ``purchase_count`` over purchases."""
@@ -55,18 +64,27 @@ def hourly_sales(purchases: DataFrame, time: str = RECEIVED) -> DataFrame:
     return placed.groupBy(AREA, ticks(time, HOUR).alias("hour")).agg(*sales_totals())
 
 
+def area_groups(events: DataFrame, calendar: Calendar) -> int:
+    """Into how many groups the areas must be dealt for a lane to fit in a task's memory."""
+    areas = events.agg(F.approx_count_distinct(AREA)).first()[0]
+    return areas * calendar.hours.count() // (DAYS_PER_WEEK * _AREA_HOURS_PER_LANE) + 1
+
+
 def with_prior_week(area_hours: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add the struct ``prior``: the area's measures seven days earlier, null without such a row.
 
     Takes one row per area and hour, so a window holds at most one row for each week.
     """
-    weeks = f"OVER (PARTITION BY {AREA}, hour % {HOURS_PER_WEEK} ORDER BY hour)"
+    area = ", ".join(_area_key(area_hours))
+    weeks = f"OVER (PARTITION BY {area}, hour % {HOURS_PER_WEEK} ORDER BY hour)"
     earlier = ", ".join(f"lag({measure}) {weeks} AS {measure}" for measure in measures)
     is_adjacent = f"lag(hour) {weeks} = hour - {HOURS_PER_WEEK}"
     return area_hours.selectExpr("*", f"if({is_adjacent}, struct({earlier}), NULL) AS prior")
 
 
-def corrected_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+def corrected_area_hours(
+    events: DataFrame, purchases: DataFrame, calendar: Calendar, groups: int | None = None
+) -> DataFrame:
     """Area hours in which each purchase counts once and reduced time is the true overlap."""
     opens, closes = f"hour * {MICROS_PER_HOUR}", f"(hour + 1) * {MICROS_PER_HOUR}"
     overlap = f"least(end, {closes}) - greatest(start, {opens})"
@@ -79,10 +97,12 @@ def corrected_area_hours(events: DataFrame, purchases: DataFrame, calendar: Cale
         f"if(is_radius_reduction = 1, {overlap}, 0) AS reduced_micros",
         "coalesce(is_radius_reduction, 0) AS reduction_count",
     )
-    return _add_up(event_hours, _sold(purchases, ticks(RECEIVED, HOUR))).drop("events")
+    return _add_up(event_hours, _sold(purchases, ticks(RECEIVED, HOUR)), groups).drop("events")
 
 
-def original_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+def original_area_hours(
+    events: DataFrame, purchases: DataFrame, calendar: Calendar, groups: int | None = None
+) -> DataFrame:
     """Per area and hour, the array ``totals`` by the original rules, with one entry per default.
 
     An hour is covered by a real event, a frontfill event or both. The rules count every pairing of
@@ -116,25 +136,31 @@ def original_area_hours(events: DataFrame, purchases: DataFrame, calendar: Calen
                       WHEN events = 1 THEN array({blank})
                       WHEN real_default <=> frontfill_default THEN array({both})
                       ELSE array({real}, {blank}) END AS totals"""
-    return _add_up(event_hours, _sold(purchases, F.explode(hours))).selectExpr(AREA, "hour", totals)
+    sums = _add_up(event_hours, _sold(purchases, F.explode(hours)), groups)
+    return sums.selectExpr(*_area_key(sums), "hour", totals)
 
 
-def original_rows(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+def original_rows(
+    events: DataFrame, purchases: DataFrame, calendar: Calendar, groups: int | None = None
+) -> DataFrame:
     """The mart's area rows by the original rules, from `original_events` and unique purchases.
 
-    Where an hour had two defaults a week earlier, each gives a row of changes.
+    Where an hour had two defaults a week earlier, each gives a row of changes. With ``groups``
+    (see `area_groups`), the rows are made in lanes.
     """
     compared = (
-        with_prior_week(original_area_hours(events, purchases, calendar), ["totals"])
+        with_prior_week(original_area_hours(events, purchases, calendar, groups), ["totals"])
         .selectExpr(AREA, "hour", "totals", "explode_outer(prior.totals) AS prior")
         .selectExpr(AREA, "hour", "prior", "inline(totals)")
     )
     return _as_mart_rows(compared, "reduction_duration")
 
 
-def corrected_rows(events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+def corrected_rows(
+    events: DataFrame, purchases: DataFrame, calendar: Calendar, groups: int | None = None
+) -> DataFrame:
     """The mart's area rows by the corrected rules, from `corrected_events` and unique purchases."""
-    area_hours = corrected_area_hours(events, purchases, calendar)
+    area_hours = corrected_area_hours(events, purchases, calendar, groups)
     compared = with_prior_week(area_hours, [*SALES, "reduced_micros", "reduction_count"])
     mart = _as_mart_rows(compared, "reduced_micros")
     durations = ["reduction_duration", "reduction_duration_wow_variation"]
@@ -151,7 +177,7 @@ def with_blank_hours(area_rows: DataFrame, events: DataFrame, calendar: Calendar
 
 
 def raw_mart(raw: RawTables, corrected: bool = False) -> DataFrame:
-    """The whole mart straight from the raw tables, by the original or the corrected rules."""
+    """The whole mart, in lanes, from the raw tables, by the original or the corrected rules."""
     classify = corrected_events if corrected else original_events
     rules = corrected_rows if corrected else original_rows
     events, calendar = run_together(
@@ -159,7 +185,8 @@ def raw_mart(raw: RawTables, corrected: bool = False) -> DataFrame:
         lambda: checkpoint(classify(log_history(raw.radius_log))),
         lambda: Calendar.of(raw.hourly_periods),
     )
-    area_rows = rules(events, current_purchases(raw.purchases), calendar)
+    groups = area_groups(events, calendar)
+    area_rows = rules(events, current_purchases(raw.purchases), calendar, groups)
     return with_blank_hours(area_rows, events, calendar)
 
 
@@ -197,7 +224,21 @@ def _sold(purchases: DataFrame, hour: Column) -> DataFrame:
     )
 
 
-def _add_up(event_hours: DataFrame, sold: DataFrame) -> DataFrame:
+def _area_key(rows: DataFrame) -> list[str]:
+    """The area and any lane: grouping by both tells Spark that no row has to leave its lane."""
+    return [AREA, _LANE] if _LANE in rows.columns else [AREA]
+
+
+def _in_lanes(event_hours: DataFrame, sold: DataFrame, groups: int) -> DataFrame:
+    # Sales are combined first, so that a busy area weighs no more on its lanes than any other.
+    sales = sold.groupBy(AREA, "hour").agg(*[F.sum(name).alias(name) for name in SALES])
+    weekday = f"pmod(hour DIV {HOURS_PER_DAY}, {DAYS_PER_WEEK})"
+    lane = F.expr(f"int({weekday} * {groups} + pmod(hash({AREA}), {groups}))")
+    rows = stack([event_hours, sales.dropna(subset="hour")]).withColumn(_LANE, lane)
+    return rows.repartitionById(DAYS_PER_WEEK * groups, F.col(_LANE))
+
+
+def _add_up(event_hours: DataFrame, sold: DataFrame, groups: int | None) -> DataFrame:
     """Sum all columns of both sides for every area and hour that an event covers.
 
     A default is filled in one of an hour's rows at most, so its sum is its value.
@@ -205,7 +246,8 @@ def _add_up(event_hours: DataFrame, sold: DataFrame) -> DataFrame:
     measures = [name for name in event_hours.columns if name not in (AREA, "hour")]
     sums = [f"sum({name}) AS {name}" for name in measures]
     sums += [f"coalesce(sum({name}), 0) AS {name}" for name in SALES]
-    totals = stack([event_hours, sold]).groupBy(AREA, "hour").agg(*map(F.expr, sums))
+    rows = stack([event_hours, sold]) if groups is None else _in_lanes(event_hours, sold, groups)
+    totals = rows.groupBy(*_area_key(rows), "hour").agg(*map(F.expr, sums))
     return totals.where("events > 0")
 
 
