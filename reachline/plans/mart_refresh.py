@@ -12,16 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.clock import DAY, DAYS_PER_WEEK, MICROSECOND, is_among, ticks
+from reachline.functions.clock import (
+    DAY,
+    DAYS_PER_WEEK,
+    HOURS_PER_DAY,
+    MICROSECOND,
+    is_among,
+    ticks,
+)
 from reachline.operators.relational import Lookup, differing_rows, stack
 from reachline.operators.spans import spread
 from reachline.plans.hours import Calendar
-from reachline.plans.mart import with_blank_hours
+from reachline.plans.mart import area_groups, with_blank_hours
 from reachline.schemas import AREA, AREA_HOUR_ID, EVENT_END, EVENT_TIME, PERIOD_START, RECEIVED
-from reachline.session import materialize, temporary_results
+from reachline.session import BULK_ROWS, materialize, temporary_results
 from reachline.sources.merge import replace_part
 from reachline.sources.store import Notes, Table
 
+# Comparing an hour with its stored row moves about as many bytes as writing so many hours anew.
+_COMPARISON_COST = 8
+
 
 @dataclass(frozen=True)
 class StoredMart:
@@ -35,11 +45,12 @@ class StoredMart:
     events: Table
     purchases: Table
     calendar: Calendar
-    rules: Callable[[DataFrame, DataFrame, Calendar], DataFrame]
+    rules: Callable[[DataFrame, DataFrame, Calendar, int | None], DataFrame]
 
     def refresh(self) -> None:
         """Recompute the areas and days that changed rows reach, and store the hours that differ.
 
+        A large change that reaches a good part of its days has those days written anew instead.
         The whole mart is rebuilt if its facts were, or if the rules now give other columns.
         """
         inputs = {
@@ -53,9 +64,12 @@ class StoredMart:
             return
         with temporary_results(self.table.spark):
             if seen.keys() != inputs.keys() or not self._update(seen, inputs):
-                events = self.events.read()
-                rows = self.rules(events, self.purchases.read(), self.calendar)
-                self.table.replace(with_blank_hours(rows, events, self.calendar), inputs)
+                rows = self._all_rows(self.events.read(), self.purchases.read(), self.calendar)
+                self.table.replace(rows, inputs, arranged=True)
+
+    def _all_rows(self, events: DataFrame, purchases: DataFrame, calendar: Calendar) -> DataFrame:
+        rows = self.rules(events, purchases, calendar, area_groups(events, calendar))
+        return with_blank_hours(rows, events, calendar)
 
     def _update(self, seen: Notes, inputs: Notes) -> bool:
         """Bring the mart up to date in place, and say whether that was possible."""
@@ -72,7 +86,12 @@ class StoredMart:
         a_week_on = F.explode(F.array("day", F.col("day") + DAYS_PER_WEEK))
         reached = stack(touched).dropna().withColumn("day", a_week_on)
         reached = materialize(reached.where(is_among("day", listed)).distinct())
-        days = days_of(reached) | relisted
+        areas_by_day = dict(reached.groupBy("day").count().collect())
+        days = relisted.union(areas_by_day)
+        hours, whole = sum(areas_by_day.values()) * HOURS_PER_DAY, self.table.whole_partitions(days)
+        is_large = hours >= BULK_ROWS.get(self.table.spark)
+        if is_large and hours * _COMPARISON_COST >= self.table.read(whole).count():
+            return self._rewrite(whole, inputs)
 
         def within_reach(rows: DataFrame) -> DataFrame:
             dated = rows.withColumn("day", ticks(PERIOD_START, DAY))
@@ -86,13 +105,24 @@ class StoredMart:
         events = self.events.read_from(min(needed, default=math.inf))
         areas = Lookup(reached.select(AREA).distinct(), [AREA])
         facts = (areas.join(f, "semi") for f in (events, self.purchases.read(_widened(needed, 1))))
-        rows = within_reach(self.rules(*facts, self.calendar.on_days(needed)))
+        rows = within_reach(self.rules(*facts, self.calendar.on_days(needed), None))
         rows = with_blank_hours(rows, events, self.calendar.on_days(days))
         if not self.table.has_layout(rows.schema):
             return False
         replace_part(self.table, replaced, rows, [AREA_HOUR_ID], inputs)
         return True
 
+    def _rewrite(self, days: set[int], inputs: Notes) -> bool:
+        """Replace the rows of all areas on some days, and say whether that was possible."""
+        needed = _widened(days, -DAYS_PER_WEEK)
+        facts = self.events.read_from(min(needed)), self.purchases.read(_widened(needed, 1))
+        rows = self._all_rows(*facts, self.calendar.on_days(needed))
+        if not self.table.has_layout(rows.schema):
+            return False
+        wanted = rows.where(is_among(ticks(PERIOD_START, DAY), days))
+        self.table.replace_days(wanted, days, inputs, arranged=True)
+        return True
+
     def _revised_events(self, seen: Notes) -> DataFrame | None:
         """The events that came or went. Of a rebuilt table, only areas with new log rows differ."""
         if (recorded := self.events.changes_since(seen["events"])) is not None:
