@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from reachline.functions.clock import Moment, moment
 from reachline.operators.history import History, following, previous, running_total
 from reachline.operators.relational import greatest_per_key, stack
+from reachline.operators.repeats import split_repeats
 from reachline.plans.facts import PURCHASE_KEY
 from reachline.plans.refresh import Arrivals, is_replayed
 from reachline.schemas import LOADED_AT, PURCHASE, PURCHASE_ID
 from reachline.session import materialize, temporary_results
-from reachline.sources.merge import replace_part, stored_matches
+from reachline.sources.merge import replace_part, sift_batch
 from reachline.sources.raw import loaded_before
-from reachline.sources.store import Table
+from reachline.sources.store import CODEC, Table
 
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
 
@@ -47,8 +48,9 @@ def refresh_versions(table: Table, purchases: DataFrame, replay_at: Moment | Non
     """Close the stored versions that new loads replace, and add the new ones.
 
     Stored versions stand in for all earlier loads, so only the new loads are shuffled, with the
-    versions of the purchases that they name. With ``replay_at``, do the refresh of that past time,
-    unless the table is already that far.
+    versions of the purchases that they name. In a large load, purchases that occur just once skip
+    even that. With ``replay_at``, do the refresh of that past time, unless the table is already
+    that far.
     """
     notes = dict(table.notes)
     if replay_at is not None:
@@ -57,13 +59,26 @@ def refresh_versions(table: Table, purchases: DataFrame, replay_at: Moment | Non
         purchases, notes["replayed_until"] = loaded_before(purchases, replay_at), str(replay_at)
     arrivals = Arrivals.of(table, purchases)
     notes |= arrivals.notes
+    identified = purchases.dropna(subset=[PURCHASE_ID])
     if not table.version:
-        table.replace(purchase_versions(purchases), notes)
+        single, others = split_repeats(identified, PURCHASE_KEY)
+        table.replace(stack([purchase_versions(others), _only_versions(single)]), notes)
         return
     with temporary_results(table.spark):
-        recent = materialize(purchases.where(F.col(LOADED_AT) >= moment(arrivals.since)))
-        named = recent.select(PURCHASE_ID).dropna().distinct()
-        stored = materialize(stored_matches(table, named, PURCHASE_KEY))
+        recent = materialize(identified.where(F.col(LOADED_AT) >= moment(arrivals.since)), CODEC)
+        single, others, candidates = sift_batch(table, recent, PURCHASE_KEY)
+        stored = materialize(candidates.join(others, PURCHASE_ID, "semi"))
         as_loads = stored.select(*PURCHASE.names, F.col(VALID_FROM).alias(LOADED_AT))
-        revised = purchase_versions(stack([loaded_before(as_loads, arrivals.since), recent]))
-        replace_part(table, lambda _: stored, revised, _VERSION_KEY, notes)
+        revised = purchase_versions(stack([loaded_before(as_loads, arrivals.since), others]))
+        replace_part(table, lambda _: stored, revised, _VERSION_KEY, notes, _only_versions(single))
+
+
+def _only_versions(purchases: DataFrame) -> DataFrame:
+    """`purchase_versions` of purchases that have one row each."""
+    return purchases.select(
+        PURCHASE_ID,
+        F.lit(1).cast("long").alias("version_number"),
+        F.col(LOADED_AT).alias(VALID_FROM),
+        moment(None).alias(VALID_TO),
+        *_STATE,
+    )
