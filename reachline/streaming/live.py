@@ -67,7 +67,7 @@ class LiveTables:
     def update_purchases(self, purchases: DataFrame) -> None:
         """Keep the winning version of every purchase."""
         precedence = facts.precedence(purchases, facts.PURCHASE_KEY)
-        upsert(self.purchases, facts.current_purchases(purchases), facts.PURCHASE_KEY, precedence)
+        upsert(self.purchases, facts.sifted_purchases(purchases), facts.PURCHASE_KEY, precedence)
 
     def update_sales(self, purchases: DataFrame) -> None:
         """Add each new version to its hour's ``cents`` and count, and take back the old one."""
