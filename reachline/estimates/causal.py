@@ -27,11 +27,12 @@ from reachline.functions.clock import (
 )
 from reachline.functions.money import cents, euros
 from reachline.operators.as_of import totals_before_each
-from reachline.operators.relational import stack
+from reachline.operators.relational import lookup, stack
 from reachline.operators.spans import overlap_micros, ticks_touched
 from reachline.plans.hours import Calendar
+from reachline.plans.mart import SALES
 from reachline.schemas import AMOUNT, AREA, RECEIVED
-from reachline.session import checkpoint
+from reachline.session import checkpoint, materialize
 
 # The expected purchases at which a group of peers weighs as much as the next wider fallback.
 _PEER_PRIOR = 50
@@ -67,7 +68,7 @@ def episode_losses(
     }
     sales = purchases.select(AREA, RECEIVED, cents(AMOUNT).alias("cents"))
     earned = totals_before_each(stack([spans, pieces]), bounds, sales, AREA, RECEIVED, [purchases])
-    expected = _counterfactuals(area_hours, segments).select(
+    expected = _counterfactuals(area_hours, segments, pieces).select(
         AREA, "hour", "peer_areas", "counterfactual", "variance"
     )
 
@@ -93,12 +94,22 @@ def episode_losses(
     )
 
 
-def _counterfactuals(area_hours: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each area hour's ``revenue``, its ``counterfactual`` and the ``variance`` between them."""
+def _counterfactuals(area_hours: DataFrame, segments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted area hour's ``revenue``, ``counterfactual`` and the ``variance`` between them.
+
+    All area hours are learned from, but through totals, so that they are shuffled only once.
+    """
     is_normal = F.col("reduced_micros") == 0
-    area_hours = checkpoint(area_hours.withColumn("slot", hour_of_week("hour")))
+    area_hours = materialize(area_hours.select(AREA, "hour", "reduced_micros", *SALES))
     rates = normal_rates(area_hours, is_normal).join(segments.select(AREA, "segment"), AREA, "left")
-    rows = checkpoint(area_hours.join(rates.fillna(-1, "segment"), [AREA, "slot"]))
+    cell, slot = [AREA, "slot"], hour_of_week("hour").alias("slot")
+    listed = wanted.groupBy(AREA, slot).agg(F.collect_set("hour").alias("wanted"))
+    rows = materialize(
+        area_hours.select("*", slot)
+        .join(rates.fillna(-1, "segment").hint("merge"), cell)
+        .join(listed.hint("merge"), cell, "left")
+        .withColumn("wanted", F.array_contains("wanted", F.col("hour")))
+    ).withColumn("revenue", euros("cents"))
 
     network = Window.partitionBy("hour")
     peers = (
@@ -119,13 +130,12 @@ def _counterfactuals(area_hours: DataFrame, segments: DataFrame) -> DataFrame:
 
     size = F.abs("counterfactual")
     squared_error = F.pow(F.col("revenue") - F.col("counterfactual"), 2)
-    average_order = _normal_ratio("revenue", "purchase_count")
-    return (
-        rows.join(peers, ["hour", "segment"])
-        .withColumn("revenue", euros("cents"))
-        .withColumn("counterfactual", F.col("rate") * index * average_order)
-        .withColumn("variance", size * _normal_ratio(squared_error, size))
-    )
+    orders = rows.groupBy(AREA).agg(_normal_ratio("revenue", "purchase_count").alias("per_order"))
+    compared = lookup(lookup(rows, peers, ["hour", "segment"]), orders, [AREA], sized_by=rows)
+    estimated = compared.withColumn("counterfactual", F.col("rate") * index * F.col("per_order"))
+    errors = estimated.groupBy(AREA).agg(_normal_ratio(squared_error, size).alias("dispersion"))
+    reported = lookup(estimated.where("wanted"), errors, [AREA], sized_by=rows)
+    return reported.withColumn("variance", size * F.col("dispersion"))
 
 
 def _if_normal(value: Column | str) -> Column:
@@ -133,6 +143,6 @@ def _if_normal(value: Column | str) -> Column:
 
 
 def _normal_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The ratio of two totals over the area's unreduced hours; 0 if there is nothing to go by."""
-    totals = [F.sum(_if_normal(v)).over(Window.partitionBy(AREA)) for v in (numerator, denominator)]
+    """The ratio of two totals over a group's unreduced hours; 0 if there is nothing to go by."""
+    totals = [F.sum(_if_normal(value)) for value in (numerator, denominator)]
     return F.zeroifnull(F.try_divide(*totals))

@@ -15,7 +15,7 @@ from reachline.estimates import (
     sketches,
 )
 from reachline.functions.clock import Moment
-from reachline.plans.facts import current_purchases
+from reachline.plans.facts import current_purchases, sifted_purchases
 from reachline.plans.hours import Calendar
 from reachline.plans.mart import raw_area_hours
 from reachline.plans.runs import episodes, log_history, log_runs
@@ -120,7 +120,7 @@ def episode_causal_loss(
 ) -> DataFrame:
     """Estimate each reduction's revenue loss, with an interval, from similar unreduced areas."""
     raw = RawTables(spark, data_dir)
-    purchases = materialize(current_purchases(raw.purchases).select(AREA, RECEIVED, AMOUNT))
+    purchases = materialize(sifted_purchases(raw.purchases).select(AREA, RECEIVED, AMOUNT))
     return causal.episode_losses(
         episodes(log_runs(raw.radius_log)),
         purchases,
